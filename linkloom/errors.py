@@ -10,7 +10,7 @@ log = logging.getLogger(__name__)
 
 
 class InputError(ValueError):
-    """An input is missing, malformed or breaks a constraint."""
+    """An input table, file or configuration is missing, malformed or breaks a constraint."""
 
 
 class StepError(RuntimeError):

@@ -23,7 +23,7 @@ EXAMPLES_PER_PARTITION = 500_000
 def train_forest(examples: DataFrame, features: Sequence[str], label: str, seed: int = 0) -> PipelineModel:
     """Fit a model that adds the column `estimate`. The same examples always give the same model."""
     examples = materialize(examples.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in [*features, label])))
-    # Rows are drawn by their position, so the layout has to follow from the examples alone.
+    # Split points come from rows drawn by position, so the layout has to follow from the examples alone.
     partitions = max(MIN_PARTITIONS, math.ceil(examples.count() / EXAMPLES_PER_PARTITION))
     # One undecided example keeps a model trainable before there are any labels.
     prior = small_table(examples.sparkSession, [[0.0] * len(features) + [0.5]], examples.schema)
@@ -36,6 +36,8 @@ def train_forest(examples: DataFrame, features: Sequence[str], label: str, seed:
         numTrees=TREES,
         maxDepth=DEPTH,
         minInstancesPerNode=SMALLEST_LEAF,
+        # Equal examples are one weighted row, so trees differ by their features instead of by resampling.
+        bootstrap=False,
         seed=seed,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest]).fit(laid_out)

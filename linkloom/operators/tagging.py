@@ -25,16 +25,20 @@ BEFORE_LOCATION = "in at near from aus nach à dans desde".split()
 # How many votes a cue inside a name, and one before it, give to a type.
 INNER_VOTES, OUTER_VOTES = 3, 1
 
-_WORD = r"\p{Lu}(?:\.|[\p{L}\p{M}\p{N}]*+(?:['’-][\p{L}\p{M}]++)*+)"
-_CAPITALIZED_RUN = rf"(?<![\p{{L}}\p{{M}}\p{{N}}@/_=.-]){_WORD}(?:\h{_WORD}|(?<=\.){_WORD})*+(?![@/_=])"
-_SENTENCE_BREAK = rf"\R\s*+|(?<=[.!?])(?<!\b\p{{Lu}}\.)(?<!\b(?i:{'|'.join(TITLES)})\.)\s++"
+_TITLE = f"(?i:{'|'.join(TITLES)})"
+# An initial, or a capitalized word other than a title, perhaps with an apostrophe or hyphen.
+_WORD = r"(?=\p{Lu})(?!%s\b).(?:\.|[\p{L}\p{M}\p{N}]*+(?:['’-][\p{L}\p{M}]{2,}+)*+)" % _TITLE
+# Such words in a row, but not as a part of an address, path or identifier.
+_CAPITALIZED_RUN = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}@/_=.-])%s(?:(?:\h|(?<=\.))%s)*+(?![@/_=])" % (_WORD, _WORD)
+# A line break, or the space after the end of a sentence; the dot of an initial or title ends none.
+_SENTENCE_BREAK = r"\R\s*+|(?<=[.!?])(?<!\b\p{Lu}\.)(?<!\b%s\.)\s++" % _TITLE
 
 
 def tag_names(documents: DataFrame) -> DataFrame:
     """(mid, doc_id, sentence_id, mention_text, mention_type) for the names in rows of (doc_id, text).
 
-    A name is a run of capitalized words. The first word of a sentence is capitalized anyway, so it counts
-    only as far as the corpus bears it out. All occurrences of a name vote on one type for it.
+    A name is a run of capitalized words. A word that stands alone or opens a sentence counts only if the
+    corpus does not usually write it in lower case. All occurrences of a name vote on one type for it.
     """
     runs, lower_case = materialize_all(_capitalized_runs(documents), _lower_case_counts(documents))
     names = materialize(_without_sentence_capitals(runs, lower_case))
@@ -70,21 +74,21 @@ def _lower_case_counts(documents: DataFrame) -> DataFrame:
 
 
 def _without_sentence_capitals(runs: DataFrame, lower_case: DataFrame) -> DataFrame:
-    """Strip ordinary words and titles from the front of the runs, and keep what is still a name."""
-    # A run that mostly repeats itself is noise.
-    runs = runs.where("2 * size(array_distinct(words)) >= size(words)")
+    """Strip an ordinary word from the front of the runs, and keep what is still a name."""
+    # A run that keeps repeating itself is noise.
+    runs = runs.where("2 * size(array_distinct(words)) > size(words)")
     inner_words = runs.selectExpr("explode(slice(words, if(opens, 2, 1), size(words))) AS word")
     upper_case = inner_words.groupBy(lowercase("word").alias("word")).agg(F.count("*").alias("n_upper"))
     usage = upper_case.join(lower_case, "word", "full")
     runs = split_join(runs.withColumn("word", lowercase(F.get("words", 0))), usage, "word", "left")
 
     lead = F.zeroifnull("n_upper") - F.zeroifnull("n_lower")
-    is_ordinary = F.col("opens") & ((lead < 0) | ((lead == 0) & (F.size("words") == 1)))
-    is_dropped = is_ordinary | F.col("word").isin(TITLES)
+    opens, is_alone = F.col("opens"), F.size("words") == 1
+    is_ordinary = ((opens | is_alone) & (lead < 0)) | (opens & is_alone & (lead == 0))
     stripped = runs.withColumns(
         {
-            "words": F.when(is_dropped, F.slice("words", 2, F.size("words"))).otherwise(F.col("words")),
-            "before": F.when(is_dropped, F.col("word")).otherwise(F.col("before")),
+            "words": F.when(is_ordinary, F.slice("words", 2, F.size("words"))).otherwise(F.col("words")),
+            "before": F.when(is_ordinary, F.col("word")).otherwise(F.col("before")),
         }
     )
     names = stripped.withColumn("mention_text", F.array_join("words", " ")).where(r"mention_text RLIKE '\\p{L}.*\\p{L}'")

@@ -63,6 +63,7 @@ def load_answer_key(spark: SparkSession, path: str, output_dir: str | None = Non
 
 def load_submissions(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder with one answer file per run as the table `submission_line`. A run has its file's name."""
-    run_name = F.substring_index("file", "/", -1).alias("run_name")
+    # Files come as URLs, in which a plus sign is not a space.
+    run_name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS run_name")
     lines = read_numbered_lines(spark, path).select("line_no", run_name, "line_text")
     return TableStore(spark, output_dir).save("submission_line", lines)

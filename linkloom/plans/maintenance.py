@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.dataset import Dataset
@@ -21,6 +21,31 @@ from linkloom.sources.scratch import concurrently, materialize
 from linkloom.sources.store import TableStore
 
 
+def merge_new_documents(
+    spark: SparkSession, data_dir: str, output_dir: str, delivery: int, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
+    """Link the `mention` table as a numbered delivery, merge it into the stored links, and return those."""
+    data = Dataset(spark, data_dir)
+    links = LinkTable(data, TableStore(spark, output_dir), rules)
+    links.merge(data["mention"], delivery)
+    return links.read()
+
+
+def relink_after_kb_update(
+    spark: SparkSession, data_dir: str, output_dir: str, update_dir: str, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
+    """Apply a knowledge-base update to the stored annotations, and report the mentions whose link changed.
+
+    `update_dir` has the tables `redirects` (entity_id, title) and `withdrawn` (entity_id). The first run
+    annotates the corpus under the knowledge base of `data_dir`.
+    """
+    corpus = AnnotatedCorpus(Dataset(spark, data_dir), TableStore(spark, output_dir), rules)
+    update = TableStore(spark, update_dir)
+    redirects, withdrawn = update.load("redirects"), update.load("withdrawn")
+    corpus.create()
+    return corpus.update(redirects, withdrawn)
+
+
 class LinkTable:
     """The stored links of all deliveries so far.
 

@@ -11,6 +11,7 @@ from linkloom.operators import prepare
 from linkloom.operators.constraints import Check, count_violations, enforce, not_null, refers_to, unique
 from linkloom.operators.frames import union_all
 from linkloom.operators.numbering import number_rows
+from linkloom.sources.filesystem import qualified
 from linkloom.sources.schemas import INPUT_SCHEMAS
 from linkloom.sources.store import TableStore
 
@@ -87,7 +88,9 @@ def write_base_tables(data: Dataset, store: TableStore, strict: bool = False) ->
 
     In strict mode a rejected row stops the job before any base table is replaced.
     """
-    with step("check the input schemas"):
+    with step("check the inputs"):
+        if data.folder and qualified(data.spark, data.folder) == qualified(data.spark, store.folder):
+            raise InputError("the base tables would replace inputs; write them to another folder")
         data.verify(*BASE_INPUTS)
     rejected = {"rejected_entities": _rejected_entities(data), "rejected_mentions": _rejected_mentions(data)}
     if strict:

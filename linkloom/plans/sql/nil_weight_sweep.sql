@@ -1,7 +1,9 @@
 -- The answers under ten weights of the NIL rule.
-WITH answered AS (
+WITH steps AS (
+    SELECT range::INT AS step_no FROM range(10)
+), answered AS (
     SELECT step_no, query_id, coalesce(external_id, 'NIL') AS answer
-    FROM (SELECT query_id, unnest(range(10))::INT AS step_no FROM eval_query)
+    FROM (SELECT query_id, step_no FROM eval_query, steps)
     LEFT JOIN query_results USING (query_id)
     LEFT JOIN external_ids USING (entity_id)
     QUALIFY row_number() OVER (
@@ -15,6 +17,7 @@ SELECT
     count(accepted) AS n_judged,
     count(*) FILTER (list_contains(accepted, answer)) AS n_correct,
     n_correct / nullif(n_judged, 0) AS accuracy
-FROM answered
+FROM steps
+LEFT JOIN answered USING (step_no)
 LEFT JOIN judged_queries USING (query_id)
 GROUP BY step_no

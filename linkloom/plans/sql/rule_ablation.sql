@@ -1,9 +1,10 @@
 -- The answers without each candidate rule in turn.
-WITH trials AS (
-    SELECT query_id, unnest([
+WITH variants AS (
+    SELECT unnest([
         'none', 'everything_nil', 'exact_str_match', 'wiki_link', 'wiki_redirect', 'top_bing_result', 'bing_result'
     ]) AS dropped_rule
-    FROM eval_query
+), trials AS (
+    SELECT query_id, dropped_rule FROM eval_query, variants
 ), scored AS (
     SELECT dropped_rule, query_id, mention_id, entity_id, sum(weight::DECIMAL(9, 3)) AS score
     FROM trials
@@ -24,7 +25,8 @@ SELECT
     count(accepted) AS n_judged,
     count(*) FILTER (list_contains(accepted, given)) AS n_correct,
     n_correct / nullif(n_judged, 0) AS accuracy
-FROM answered
-JOIN link_queries USING (query_id)
+FROM variants
+LEFT JOIN answered USING (dropped_rule)
+LEFT JOIN link_queries USING (query_id)
 LEFT JOIN judged_queries USING (query_id)
 GROUP BY dropped_rule

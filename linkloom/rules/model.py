@@ -11,6 +11,8 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from linkloom.errors import InputError
+
 if TYPE_CHECKING:
     from linkloom.dataset import Scope
 
@@ -51,9 +53,9 @@ class Rule:
 
     def __post_init__(self) -> None:
         if not re.fullmatch("[a-z][a-z0-9_]*", self.name) or self.name in RESERVED_NAMES:
-            raise ValueError(f"'{self.name}' cannot name a rule")
+            raise InputError(f"'{self.name}' cannot name a rule")
         if not math.isfinite(self.weight):
-            raise ValueError(f"rule '{self.name}' needs a finite weight")
+            raise InputError(f"rule '{self.name}' needs a finite weight")
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,9 @@ class RuleSet:
 
     def __post_init__(self) -> None:
         if len(set(self.names)) != len(self.rules):
-            raise ValueError(f"rule set '{self.name}' has a rule twice")
+            raise InputError(f"rule set '{self.name}' has a rule twice")
         if not self.candidate_rules or len(self.rules) > MAX_RULES:
-            raise ValueError(f"rule set '{self.name}' needs a candidate rule, and at most {MAX_RULES} rules")
+            raise InputError(f"rule set '{self.name}' needs a candidate rule, and at most {MAX_RULES} rules")
 
     def __iter__(self) -> Iterator[Rule]:
         return iter(self.rules)
@@ -102,12 +104,12 @@ class RuleSet:
     def require_candidate_rules_only(self) -> None:
         """Raise if a rule refines. Such rules look beyond a mention, so its links cannot be updated by themselves."""
         if self.refinement_rules:
-            raise ValueError(f"rule set '{self.name}' has refinement rules, which incremental jobs cannot apply")
+            raise InputError(f"rule set '{self.name}' has refinement rules, which incremental jobs cannot apply")
 
     def configured(self, name: str, weights: Mapping[str, float]) -> RuleSet:
         """A set of just the rules named in `weights`, with those weights. Unknown names are refused."""
         if unknown := sorted(set(weights) - set(self.names)):
-            raise ValueError(f"unknown rules {unknown}; choose from {self.names}")
+            raise InputError(f"unknown rules {unknown}; choose from {self.names}")
         return RuleSet(name, tuple(replace(rule, weight=weights[rule.name]) for rule in self if rule.name in weights))
 
     def reweighted(self, **weights: float) -> RuleSet:

@@ -16,12 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from linkloom.sources.schemas import INPUT_SCHEMAS
 
 
+def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
+    """Write one Parquet file with the schema of an input table. Fields missing at the end of a row are null."""
+    schema = to_arrow_schema(INPUT_SCHEMAS[table])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write a complete input folder. Tables that are not given are empty, and missing last fields are null."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_SCHEMAS.items():
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    """Write a complete input folder. Tables that are not given are empty."""
+    for name in INPUT_SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
