@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import InputError
 from linkloom.functions.identifiers import NIL_ENTITY, QUERY_SEPARATOR, is_nil_entity
 from linkloom.operators import prepare
+from linkloom.operators.frames import without_nulls
 from linkloom.operators.knowledge_base import title_qualifiers
 from linkloom.operators.skew import hot_keys, split_join
 from linkloom.sources import filesystem
@@ -41,18 +42,21 @@ class Dataset:
         self.folder = folder
         self.file_format = file_format
         self._tables = dict(tables or {})
+        self._opened: dict[str, DataFrame] = {}
         self._storing_mentions = Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = self._store(name).load(name, INPUT_SCHEMAS[name])
-        return self._tables[name]
+        if name in self._tables:
+            return self._tables[name]
+        if name not in self._opened:
+            self._opened[name] = self._store(name).load(name, INPUT_SCHEMAS[name])
+        return self._opened[name]
 
     def spread(self, name: str) -> DataFrame:
-        """A raw table for work that is heavy per row: shuffled if it has too few files to keep the cores busy."""
+        """A raw table for work that is heavy per row: shuffled if its files are too few to keep the cores busy."""
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        return rows if name in self._tables or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
     def replace(self, **tables: DataFrame) -> Dataset:
         """The same inputs with some tables exchanged. Prepared tables are kept unless their sources are."""
@@ -106,7 +110,7 @@ class Dataset:
     @cached_property
     def marked_mentions(self) -> DataFrame:
         """What `mentions` stores, for jobs that keep it as a table of their own."""
-        return prepare.build_marked_mentions(self["mention"], self._queries_asked)
+        return prepare.build_marked_mentions(self.spread("mention"), self._queries_asked)
 
     @cached_property
     def queried_mentions(self) -> DataFrame:
@@ -204,14 +208,16 @@ class Scope:
         return self.mentions.where("NOT is_plain") if self.part is None else self.part
 
     @cached_property
-    def hot_texts(self) -> DataFrame:
+    def hot_texts(self) -> dict[int, int]:
         """The most frequent mention texts, for `salted_join`."""
-        return hot_keys(self.mentions, "mention_text")
+        return hot_keys(self.data.phrases if self.part is None else self.part, "mention_text")
 
     @cached_property
     def described_links(self) -> DataFrame:
         """The links worth joining to facts about entities. Every mention has a NIL link, so this saves much."""
-        return self.links if self.data.describes_nil else self.links.where(~is_nil_entity())
+        # Spelling out what some joins would infer lets all of them share one shuffle of the links.
+        links = without_nulls(self.links)
+        return links if self.data.describes_nil else links.where(~is_nil_entity())
 
     @cached_property
     def mention_types(self) -> DataFrame:

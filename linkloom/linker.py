@@ -36,15 +36,13 @@ class Linker:
     def for_delivery(self, mention: DataFrame) -> Linker:
         """A linker for other raw mention rows. What follows from the knowledge base alone is not computed again."""
         linker = Linker(self.data.replace(mention=mention), self.rules)
-        if "mention" not in self.rules.inputs:
-            linker._dictionaries = self._dictionaries
+        linker._dictionaries = self._dictionaries
         return linker
 
     def candidates(self, mentions: DataFrame | None = None) -> DataFrame:
         """The candidate links, with a column for each candidate rule."""
         if mentions is not None:
-            rules, scope = self.rules.candidate_rules, Scope(self.data, mentions)
-            return Proposals(rules, scope, propose(rules, scope)).evidence(mentions)
+            return self._proposals_in(Scope(self.data, mentions)).evidence(mentions)
         proposals = self._proposals
         if not proposals.follow_from_text:
             return proposals.evidence(self.data.mentions)
@@ -54,8 +52,7 @@ class Linker:
 
     def spellings(self) -> DataFrame:
         """The candidates of each known spelling by itself, with `mention_text` in place of a mention id."""
-        rules = self.rules.candidate_rules
-        return Proposals(rules, self._corpus, propose(rules, self._corpus)).by_text()
+        return self._proposals_in(self._corpus).by_text()
 
     def refine(self, candidates: DataFrame, mentions: DataFrame | None = None) -> DataFrame:
         """Add a column for each refinement rule. The candidates are read several times, so store them first."""
@@ -91,6 +88,7 @@ class Linker:
 
     def query_results(self) -> DataFrame:
         """The marginals of the links that may answer each query."""
+        concurrently(self.data.spark, self._store_dictionaries, lambda: self.query_mentions)
         return decisions.query_results(self.query_mentions, self.marginals(self.data.queried_mentions))
 
     def answers(self, results: DataFrame | None = None) -> DataFrame:
@@ -100,11 +98,17 @@ class Linker:
 
     @cached_property
     def _proposals(self) -> Proposals:
-        concurrently(self.data.spark, self._store_dictionaries, lambda: self.data.mentions)
-        return Proposals(self.rules.candidate_rules, self._corpus, self._dictionaries)
+        corpus = self._corpus
+        concurrently(self.data.spark, self._store_dictionaries, lambda: corpus.mentions, lambda: corpus.hot_texts)
+        return self._proposals_in(corpus)
+
+    def _proposals_in(self, scope: Scope) -> Proposals:
+        rules = self.rules.candidate_rules
+        return Proposals(rules, scope, self._dictionaries or propose(rules, scope))
 
     def _store_dictionaries(self) -> None:
-        if not self._dictionaries:
+        """Compute what the rules propose once and for all, unless it depends on which mentions are linked."""
+        if not self._dictionaries and "mention" not in self.rules.inputs:
             proposed = propose(self.rules.candidate_rules, self._corpus)
             self._dictionaries.update(zip(proposed, materialize_all(*proposed.values()), strict=True))
 

@@ -91,7 +91,7 @@ def malformed_run_lines(lines: DataFrame) -> DataFrame:
 
 def refused_runs(malformed: DataFrame) -> DataFrame:
     """Each run's first malformed line, with `n_malformed`, the number it has."""
-    return first_per_group(malformed, ["run_name"], [F.col("line_no")], F.count("*").alias("n_malformed"))
+    return first_per_group(malformed, ["run_name"], "line_no", F.count("*").alias("n_malformed"))
 
 
 def predictions(lines: DataFrame, malformed: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def nil_links(mentions: DataFrame) -> DataFrame:
 
 def spellings(aliases: DataFrame, text_column: str) -> DataFrame:
     """Propose an entity for the mentions whose text is exactly its name, anchor or title in `text_column`."""
-    return aliases.select(F.trim(text_column).alias("mention_text"), "entity_id")
+    return aliases.selectExpr(f"trim({text_column}) AS mention_text", "entity_id")
 
 
 def search_hits(search_result: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def search_hits(search_result: DataFrame) -> DataFrame:
 
     The `rank` stays text, so '01' is not the top hit. A row without a rank is no hit at all.
     """
-    return without_nulls(search_result).select(
-        F.trim("query1").alias("search_text"), F.trim("eid2").alias("entity_id"), F.trim("rank3").alias("rank")
-    )
+    hits = without_nulls(search_result)
+    return hits.selectExpr("trim(query1) AS search_text", "trim(eid2) AS entity_id", "trim(rank3) AS rank")
 
 
 def search_texts(mentions: DataFrame, query_texts: DataFrame) -> DataFrame:

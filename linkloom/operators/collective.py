@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import is_nil_entity
-from linkloom.operators.decisions import best_first
+from linkloom.operators.decisions import BEST_FIRST
 from linkloom.operators.skew import first_per_group, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
@@ -80,4 +80,4 @@ def _supported_winners(contenders: DataFrame, related: DataFrame, previous: Data
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     supported = split_join(contenders, support, ["doc_id", "entity_id"]).where("first != mid OR last != mid")
-    return first_per_group(supported.select("mention_id", "entity_id", "score"), ["mention_id"], best_first())
+    return first_per_group(supported.select("mention_id", "entity_id", "score"), ["mention_id"], BEST_FIRST)

@@ -15,15 +15,13 @@ from linkloom.operators.skew import first_per_group, split_join
 
 QUERY_KEY = ["query_id", "doc_id", "text_lc"]
 
-
-def best_first(tie_breaker: str = "entity_id") -> list[Column]:
-    """The order of links: the highest score first, and of equal scores the smallest id."""
-    return [-F.col("score"), F.col(tie_breaker)]
+# The order of links: the highest score first, and of equal scores the smallest entity id.
+BEST_FIRST = "-score, entity_id"
 
 
 def best_links(links: DataFrame, per: str = "mention_id") -> DataFrame:
     """Each mention's best scored link, possibly NIL, with `n_candidates`: how many of its links are not NIL."""
-    return first_per_group(links, [per], best_first(), F.count_if(~is_nil_entity()).alias("n_candidates"))
+    return first_per_group(links, [per], BEST_FIRST, F.count_if(~is_nil_entity()).alias("n_candidates"))
 
 
 def asked_keys(queries: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def query_mentions(queries: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def query_results(query_mentions: DataFrame, marginals: DataFrame) -> DataFrame:
     """The scored links of each query's mentions, with the `query_id` in front."""
-    return split_join(marginals, query_mentions, "mention_id").select("query_id", *marginals.columns)
+    return split_join(marginals, query_mentions, "mention_id").selectExpr("query_id", "* EXCEPT (query_id)")
 
 
 def external_ids(id_map: DataFrame) -> DataFrame:
@@ -53,8 +51,8 @@ def external_ids(id_map: DataFrame) -> DataFrame:
 
 def mapped_winners(results: DataFrame, id_map: DataFrame, per: Sequence[str] = ("query_id",)) -> DataFrame:
     """(*per, entity_id, score, probability, external_id) of each query's best link."""
-    links = results.select(*per, "entity_id", "score", "probability")
-    return split_join(first_per_group(links, per, best_first()), external_ids(id_map), "entity_id", "left")
+    links = results.selectExpr(*per, "entity_id", "score", "probability")
+    return split_join(first_per_group(links, per, BEST_FIRST), external_ids(id_map), "entity_id", "left")
 
 
 def answer_queries(queries: DataFrame, winners: DataFrame) -> DataFrame:
@@ -93,8 +91,8 @@ def top_candidates(results: DataFrame, entities: DataFrame, rule_names: Sequence
     links = results.select("query_id", "entity_id", "mention_id", "score", reasons)
     # Spark applies the limit on the row number in every task before it shuffles.
     ranked = (
-        first_per_group(links, ["query_id", "entity_id"], best_first("mention_id"))
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first())))
+        first_per_group(links, ["query_id", "entity_id"], "-score, mention_id")
+        .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "entity_id")))
         .where(F.col("rank_no") <= top)
     )
     names = entities.groupBy("entity_id").agg(F.min("entity_name").alias("entity_name"))

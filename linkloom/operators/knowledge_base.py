@@ -26,7 +26,7 @@ def lowercase_names(entities: DataFrame) -> DataFrame:
 def anchors(page_link: DataFrame) -> DataFrame:
     """(entity_id, anchor) for every page link that has a target and a text."""
     links = without_nulls(page_link, "target_eid", "anchor")
-    return links.select(F.trim("target_eid").alias("entity_id"), F.trim("anchor").alias("anchor"))
+    return links.selectExpr("trim(target_eid) AS entity_id", "trim(anchor) AS anchor")
 
 
 def anchor_frequencies(page_link: DataFrame) -> DataFrame:

@@ -32,21 +32,18 @@ def rejected_rows(raw: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def build_entities(entity: DataFrame) -> DataFrame:
     """(entity_id, entity_name), trimmed, plus one row for NIL. Repeats stay, and an id may have many names."""
-    named = without_nulls(entity, *ENTITY_REQUIRED).select(
-        F.trim("eid1").alias("entity_id"), F.trim("word2").alias("entity_name")
-    )
+    named = without_nulls(entity, *ENTITY_REQUIRED).selectExpr("trim(eid1) AS entity_id", "trim(word2) AS entity_name")
     nil = entity.sparkSession.range(1, numPartitions=1).select(F.lit(NIL_ENTITY), F.lit(NIL_ENTITY))
     return named.union(nil)
 
 
 def _raw_feature(entity_feature: DataFrame, feature: str, name: str) -> DataFrame:
-    rows = entity_feature.where(F.col("feature_name") == feature)
-    return rows.select("eid1", F.col("featurevalue2").alias(name))
+    return entity_feature.where(f"feature_name = '{feature}'").selectExpr("eid1", f"featurevalue2 AS {name}")
 
 
 def feature_values(entity_feature: DataFrame, feature: str, name: str) -> DataFrame:
     """One dump of the feature table as (entity_id, `name`), without nulls. Values keep their padding."""
-    return without_nulls(_raw_feature(entity_feature, feature, name)).select(F.trim("eid1").alias("entity_id"), name)
+    return without_nulls(_raw_feature(entity_feature, feature, name)).selectExpr("trim(eid1) AS entity_id", name)
 
 
 def build_entity_types(entity: DataFrame, entity_feature: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def types_of_entities(entity: DataFrame, entity_feature: DataFrame, feature: str
     """The distinct values of one type column of `build_entity_types`, without pairing it with the other."""
     known = without_nulls(entity, *ENTITY_REQUIRED).select("eid1")
     types = keep_matching(without_nulls(_raw_feature(entity_feature, feature, name)), known)
-    return types.select(F.trim("eid1").alias("entity_id"), name).distinct()
+    return types.selectExpr("trim(eid1) AS entity_id", name).distinct()
 
 
 def clean_phrases(mention: DataFrame, *keep: str) -> DataFrame:
@@ -98,10 +95,10 @@ def build_marked_mentions(mention: DataFrame, asquery: DataFrame) -> DataFrame:
     `asquery`, and does not look like the id of a queried mention. Ids are counted by their hash, which is
     cheap; a collision only leaves a plain row unmarked, and that changes no result.
     """
-    mid_hash = F.xxhash64(F.trim("mid1")).alias("mid_hash")
-    hashed = without_nulls(mention, *MENTION_REQUIRED).select("*", mid_hash)
-    own = hashed.select("mid_hash", F.when(F.col("mid1").contains(QUERY_SEPARATOR), 2).otherwise(1).alias("uses"))
-    uses = own.union(asquery.select(mid_hash, F.lit(2))).groupBy("mid_hash").agg(F.sum("uses").alias("uses"))
+    mid_hash = "xxhash64(trim(mid1)) AS mid_hash"
+    hashed = without_nulls(mention, *MENTION_REQUIRED).selectExpr("*", mid_hash)
+    own = hashed.selectExpr("mid_hash", f"if(contains(mid1, '{QUERY_SEPARATOR}'), 2, 1) AS uses")
+    uses = own.union(asquery.selectExpr(mid_hash, "2")).groupBy("mid_hash").agg(F.expr("sum(uses) AS uses"))
     special = uses.where("uses > 1")
     plain = _as_mentions(split_join(hashed, special, "mid_hash", "left_anti").withColumn("query_id", F.lit(None)))
     others = build_mentions(split_join(hashed, special, "mid_hash", "left_semi"), asquery)
@@ -117,16 +114,16 @@ def queried_mentions(mentions: DataFrame) -> DataFrame:
 
     A row without a query shares its mention id with a queried row only if its own id holds the separator.
     """
-    return mentions.where(F.col("query_id").isNotNull() | F.col("mid").contains(QUERY_SEPARATOR))
+    return mentions.where(f"query_id IS NOT NULL OR contains(mid, '{QUERY_SEPARATOR}')")
 
 
 def mention_types(mention_feature_type: DataFrame) -> DataFrame:
     """(mid, mention_type) as the tagger gave them, trimmed. Repeats stay."""
     types = without_nulls(mention_feature_type)
-    return types.select(F.trim("mid1").alias("mid"), F.trim("featurevalue2").alias("mention_type"))
+    return types.selectExpr("trim(mid1) AS mid", "trim(featurevalue2) AS mention_type")
 
 
 def query_texts(asquery: DataFrame) -> DataFrame:
     """(mid, search_text): the texts under which a phrase was asked about, with their padding."""
     rows = without_nulls(asquery, "mid1", "word3")
-    return rows.select(F.trim("mid1").alias("mid"), F.col("word3").alias("search_text"))
+    return rows.selectExpr("trim(mid1) AS mid", "word3 AS search_text")

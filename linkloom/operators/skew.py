@@ -7,11 +7,14 @@ into pieces, either at run time (`split_join`) or beforehand (`salted_join`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.frames import small_table
+
 MAX_HOT_KEYS = 1000
 MAX_PIECES = 1024
 ROWS_PER_PIECE = 10_000
@@ -52,18 +55,18 @@ def split_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return split_join(left, right, key).unionByName(unmatched, allowMissingColumns=True)
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """(key_hash, pieces) for `salted_join`: the most frequent keys, and into how many pieces to cut each.
+def hot_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> dict[int, int]:
+    """For `salted_join`: the hashes of the most frequent keys, and into how many pieces to cut each.
 
     The result is at most `MAX_HOT_KEYS` pairs of numbers, whatever the data, so it is safe to broadcast.
     """
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count().where(F.col("count") > rows_per_piece)
-    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")
-    return counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", pieces.alias("pieces"))
+    counts = rows.selectExpr(f"xxhash64(`{key}`) AS key_hash").groupBy("key_hash").count()
+    hottest = counts.where(f"count > {rows_per_piece}").orderBy("count", ascending=False).take(MAX_HOT_KEYS)
+    return {key_hash: min(math.ceil(count / rows_per_piece), MAX_PIECES) for key_hash, count in hottest}
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread_by: str, how: str = "inner"
+    left: DataFrame, right: DataFrame, key: str, hot: Mapping[int, int], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """A `split_join` for a right side that multiplies rows, such as the many meanings of a common name.
 
@@ -71,26 +74,27 @@ def salted_join(
     rows of each key in `hot` are dealt into pieces by their `spread_by` column, and each piece meets its own
     copy of the key's right rows. The result is the same whichever keys `hot` lists.
     """
-
-    is_listed = F.xxhash64(key) == F.col("key_hash")
+    if not hot:
+        return split_join(left, right, key, how)
+    pieces = F.broadcast(small_table(left.sparkSession, hot.items(), "key_hash long, pieces int"))
+    is_listed = F.expr(f"xxhash64(`{key}`) = key_hash")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(F.broadcast(hot), is_listed, "left").selectExpr(*_quoted(rows.columns), f"{salt} AS _salt")
+        return rows.join(pieces, is_listed, "left").selectExpr(*_quoted(rows.columns), f"{salt} AS _salt")
 
     dealt = salted(left, f"pmod(hash(`{spread_by}`), coalesce(pieces, 1))")
     copied = salted(right, "explode(sequence(0, coalesce(pieces, 1) - 1))")
     return split_join(dealt, copied, [key, "_salt"], how).drop("_salt")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *extra: Column) -> DataFrame:
-    """The first row of each group in ascending `order`, with any `extra` aggregates of the group.
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
+    """The first row of each group by `order`, a list of SQL expressions, with any `extra` aggregates.
 
     Each task reduces its own rows before the shuffle, so no group is ever gathered in one place.
     """
-    others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    grouped = rows.groupBy(*keys).agg(first, *extra)
-    return grouped.select(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
+    others = ", ".join(_quoted([name for name in rows.columns if name not in keys]))
+    grouped = rows.groupBy(*keys).agg(F.expr(f"min_by(struct({others}), struct({order})) AS _first"), *extra)
+    return grouped.selectExpr(*_quoted(keys), "_first.*", *_quoted(grouped.columns[len(keys) + 1 :]))
 
 
 def _quoted(names: Sequence[str]) -> list[str]:

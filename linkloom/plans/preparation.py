@@ -101,7 +101,7 @@ def write_base_tables(data: Dataset, store: TableStore, strict: bool = False) ->
     tables = {
         "entities": data.entities,
         "entity_types": prepare.build_entity_types(data["entity"], data["entity_feature"]),
-        "mentions": prepare.build_marked_mentions(data["mention"], data["asquery"]),
+        "mentions": prepare.build_marked_mentions(data.spread("mention"), data["asquery"]),
         "id_map": data["id_map"],
         "queries": data["eval_query"],
     }

@@ -87,5 +87,5 @@ class UpsertTable(AppendTable):
         newer = self._scan(folders[1:])
         if len(folders) > 2:
             batch = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]*$", 1).cast("long")
-            newer = first_per_group(newer.withColumn("_batch", batch), self.keys, [-F.col("_batch")]).drop("_batch")
+            newer = first_per_group(newer.withColumn("_batch", batch), self.keys, "-_batch").drop("_batch")
         return oldest.join(newer, self.keys, "left_anti").unionByName(newer).select(*self.schema.names)

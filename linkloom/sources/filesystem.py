@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,3 +52,9 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder when the application ends. Only for folders that this application has made."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.deleteOnExit(location)

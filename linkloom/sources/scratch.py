@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.sources.filesystem import remove_at_exit
+
 T = TypeVar("T")
 
 
@@ -37,11 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that outlives any executor. Unlike a cache, it also lets each reader
-    prune columns, and tells the optimizer the true size.
+    prune columns, and tells the optimizer the true size. The table is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "work")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
