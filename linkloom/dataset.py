@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import computed_once, concurrently
 from linkloom.errors import InputError
 from linkloom.functions.identifiers import NIL_ENTITY, QUERY_SEPARATOR, is_nil_entity
-from linkloom.operators import prepare
+from linkloom.operators import prepare, refinement
 from linkloom.operators.frames import without_nulls
 from linkloom.operators.knowledge_base import title_qualifiers
 from linkloom.operators.skew import hot_keys, split_join
 from linkloom.sources import filesystem
 from linkloom.sources.schemas import INPUT_SCHEMAS, require_columns
-from linkloom.sources.scratch import concurrently, materialize
+from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
 
 PREPARED_FROM = {"entities": ("entity",), "mentions": ("mention", "asquery")}
@@ -43,7 +43,6 @@ class Dataset:
         self.file_format = file_format
         self._tables = dict(tables or {})
         self._opened: dict[str, DataFrame] = {}
-        self._storing_mentions = Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema."""
@@ -99,12 +98,11 @@ class Dataset:
         """The prepared mention rows, with every repeat of the raw tables."""
         return prepare.build_mentions(self["mention"], self["asquery"])
 
-    @property
+    @computed_once
     def mentions(self) -> DataFrame:
         """The prepared mention rows with `is_plain`, stored on first use because every rule reads them."""
-        with self._storing_mentions:
-            if "mentions" not in self._tables:
-                self._tables["mentions"] = materialize(self.marked_mentions)
+        if "mentions" not in self._tables:
+            self._tables["mentions"] = materialize(self.marked_mentions)
         return self._tables["mentions"]
 
     @cached_property
@@ -112,7 +110,7 @@ class Dataset:
         """What `mentions` stores, for jobs that keep it as a table of their own."""
         return prepare.build_marked_mentions(self.spread("mention"), self._queries_asked)
 
-    @cached_property
+    @computed_once
     def queried_mentions(self) -> DataFrame:
         """The rows of the mentions that queries ask about. Only these need linking to answer the queries."""
         if "mentions" in self._tables:
@@ -144,15 +142,18 @@ class Dataset:
         """(mid, search_text)."""
         return prepare.query_texts(self["asquery"])
 
-    @cached_property
+    @computed_once
     def fine_types(self) -> DataFrame:
-        """(entity_id, raw_type)."""
-        return prepare.types_of_entities(self["entity"], self["entity_feature"], prepare.FINE_TYPE, "raw_type")
+        """(entity_id, raw_type), stored."""
+        return self._types(prepare.FINE_TYPE, "raw_type")
 
-    @cached_property
+    @computed_once
     def coarse_types(self) -> DataFrame:
-        """(entity_id, coarse_type)."""
-        return prepare.types_of_entities(self["entity"], self["entity_feature"], prepare.COARSE_TYPE, "coarse_type")
+        """(entity_id, coarse_type), stored."""
+        return self._types(prepare.COARSE_TYPE, "coarse_type")
+
+    def _types(self, feature: str, name: str) -> DataFrame:
+        return materialize(prepare.types_of_entities(self["entity"], self["entity_feature"], feature, name))
 
     @cached_property
     def popularity(self) -> DataFrame:
@@ -169,12 +170,17 @@ class Dataset:
         """(entity_id, title)."""
         return prepare.feature_values(self["entity_feature"], prepare.DISAMBIGUATION, "title")
 
-    @cached_property
+    @computed_once
     def qualifiers(self) -> DataFrame:
-        """(entity_id, qualifier)."""
-        return title_qualifiers(self.entities)
+        """(entity_id, qualifier), stored."""
+        return materialize(title_qualifiers(self.entities))
 
-    @cached_property
+    @computed_once
+    def qualifier_spans(self) -> DataFrame:
+        """(doc_id, qualifier, first, last) of the whole corpus, stored."""
+        return materialize(refinement.qualifier_spans(self.phrases, self.qualifiers))
+
+    @computed_once
     def describes_nil(self) -> bool:
         """Whether the dumps have rows of their own for the id of NIL, which they seldom do."""
         ids = self["entity"].select("eid1").union(self["entity_feature"].select("eid1"))
@@ -190,12 +196,23 @@ class Dataset:
 class Scope:
     """What a rule sees: the inputs, the mentions being linked and, for refinement, their candidate links.
 
-    `part` holds all rows of the mentions being linked, or is None for the whole corpus.
+    `part` holds all rows of the mentions being linked, or is None for the whole corpus. `store_candidates`
+    is called when the first rule asks for the links, so rules that ask late prepare their tables meanwhile.
     """
 
     data: Dataset
     part: DataFrame | None = None
-    links: DataFrame | None = None
+    store_candidates: Callable[[], DataFrame] | None = None
+
+    @computed_once
+    def candidates(self) -> DataFrame:
+        """The evidence of the candidate rules."""
+        return self.store_candidates()
+
+    @property
+    def links(self) -> DataFrame:
+        """The distinct (mention_id, entity_id) of the candidates."""
+        return self.candidates.select("mention_id", "entity_id")
 
     @property
     def mentions(self) -> DataFrame:
@@ -207,19 +224,19 @@ class Scope:
         """`mentions` without the rows known to be plain. Every phrase that was asked about is among them."""
         return self.mentions.where("NOT is_plain") if self.part is None else self.part
 
-    @cached_property
+    @computed_once
     def hot_texts(self) -> dict[int, int]:
         """The most frequent mention texts, for `salted_join`."""
         return hot_keys(self.data.phrases if self.part is None else self.part, "mention_text")
 
-    @cached_property
+    @computed_once
     def described_links(self) -> DataFrame:
         """The links worth joining to facts about entities. Every mention has a NIL link, so this saves much."""
-        # Spelling out what some joins would infer lets all of them share one shuffle of the links.
-        links = without_nulls(self.links)
-        return links if self.data.describes_nil else links.where(~is_nil_entity())
+        is_described = F.lit(True) if self.data.describes_nil else ~is_nil_entity()
+        # Spelling out the null filters that some joins would infer lets all of them share one shuffle.
+        return without_nulls(self.links).where(is_described)
 
-    @cached_property
+    @computed_once
     def mention_types(self) -> DataFrame:
         """(mention_id, mention_type), possibly with repeats and with ids that no mention has."""
         types = self.data.phrase_types

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.functions.text import capitals, normal_form, word_count
@@ -14,7 +15,7 @@ from linkloom.operators.inference import summed_weight
 from linkloom.operators.knowledge_base import anchor_frequencies
 from linkloom.operators.skew import keep_matching, split_join
 from linkloom.rules.model import RuleSet
-from linkloom.sources.scratch import concurrently, materialize
+from linkloom.sources.scratch import materialize
 
 # What speaks for an entity beside the rules, each also compared with the query's best mapped candidate.
 STRENGTHS = ("score", "prior", "anchor_links", "anchor_share", "popularity", "named_in_document")
@@ -85,7 +86,8 @@ def _anchor_shares(data: Dataset) -> DataFrame:
 
 def _entity_traits(data: Dataset) -> DataFrame:
     popularity = data.popularity.groupBy("entity_id").agg(F.expr("max(try_cast(popularity AS INT)) AS popularity"))
-    return popularity.join(external_ids(data["id_map"]).selectExpr("entity_id", "true AS is_mapped"), "entity_id", "full")
+    mapped = external_ids(data["id_map"]).selectExpr("entity_id", "true AS is_mapped")
+    return popularity.join(mapped, "entity_id", "full")
 
 
 def _named_in_documents(data: Dataset) -> DataFrame:

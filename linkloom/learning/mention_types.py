@@ -46,7 +46,8 @@ def text_cues(texts: DataFrame, data: Dataset) -> DataFrame:
     distinct = texts.select("mention_text").distinct().withColumn("form", normal_form("mention_text"))
     words = tokens(lowercase("mention_text"))
     shape = F.regexp_replace(F.regexp_replace("mention_text", r"\p{Lu}+", "A"), r"[\p{Ll}\p{M}]+", "a")
-    single = {"form": "form", "known": "known_types", "shape": shape, "first": F.get(words, 0), "last": F.try_element_at(words, F.lit(-1))}
+    first, last = (F.try_element_at(words, F.lit(place)) for place in (1, -1))
+    single = {"form": "form", "known": "known_types", "shape": shape, "first": first, "last": last}
     cues = F.concat(words, F.array(*(F.concat_ws(" ", F.lit(f"<{name}>"), cue) for name, cue in single.items())))
     return split_join(distinct, known, "form", "left").select("mention_text", cues.alias("cues"))
 
@@ -58,7 +59,7 @@ def train_type_model(training: DataFrame, cues: DataFrame) -> PipelineModel:
     examples = counts.join(cues, "mention_text").select("cues", "label", F.sqrt("count").alias("weight"))
     # One example without cues makes every type a class, whether or not the data has it.
     priors = [([], label, 1.0) for label in range(len(COARSE_TYPES))]
-    examples = examples.union(small_table(training.sparkSession, priors, "cues array<string>, label long, weight double"))
+    examples = examples.union(small_table(cues.sparkSession, priors, "cues array<string>, label long, weight double"))
     hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=HASHED_CUES, binary=True)
     return Pipeline(stages=[hashing, NaiveBayes(weightCol="weight", smoothing=0.1)]).fit(examples)
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset, Scope
 from linkloom.operators import decisions, inference
-from linkloom.operators.evidence import LINK, Proposals, propose, refine
+from linkloom.operators.evidence import LINK, refine
 from linkloom.operators.skew import split_join
+from linkloom.proposals import Proposals
 from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
-from linkloom.sources.scratch import concurrently, materialize, materialize_all
+from linkloom.sources.scratch import materialize
 
 BEST_LINK_SCHEMA = "mention_id string, entity_id string, score double, probability double, n_candidates long"
 
@@ -31,37 +34,37 @@ class Linker:
         self.data = data
         self.rules = rules
         self._corpus = Scope(data)
-        self._dictionaries: dict[str, DataFrame] = {}
+        self.proposals = Proposals(rules, self._corpus)
 
     def for_delivery(self, mention: DataFrame) -> Linker:
         """A linker for other raw mention rows. What follows from the knowledge base alone is not computed again."""
         linker = Linker(self.data.replace(mention=mention), self.rules)
-        linker._dictionaries = self._dictionaries
+        linker.proposals = self._proposals_for(linker._corpus)
         return linker
 
     def candidates(self, mentions: DataFrame | None = None) -> DataFrame:
         """The candidate links, with a column for each candidate rule."""
         if mentions is not None:
-            return self._proposals_in(Scope(self.data, mentions)).evidence(mentions)
-        proposals = self._proposals
-        if not proposals.follow_from_text:
-            return proposals.evidence(self.data.mentions)
+            return self._aggregated(Scope(self.data, mentions))
+        self._prepare_corpus(lambda: self.proposals.dictionaries)
+        if not self.proposals.follow_from_text:
+            return self.proposals.evidence(self.data.mentions, self._corpus.hot_texts)
         plain = self.data.mentions.where("is_plain").select("mention_id", "mention_text")
-        looked_up = proposals.look_up(plain, proposals.by_text()).drop("mention_text")
-        return proposals.evidence(self._corpus.special_mentions).unionByName(looked_up)
+        looked_up = self.proposals.look_up(plain, self.proposals.by_text, self._corpus.hot_texts)
+        return self._special_candidates().unionByName(looked_up.drop("mention_text"))
 
-    def spellings(self) -> DataFrame:
-        """The candidates of each known spelling by itself, with `mention_text` in place of a mention id."""
-        return self._proposals_in(self._corpus).by_text()
+    def refine(self, candidates: Callable[[], DataFrame], mentions: DataFrame | None = None) -> DataFrame:
+        """Add a column for each refinement rule to the stored table that `candidates` returns.
 
-    def refine(self, candidates: DataFrame, mentions: DataFrame | None = None) -> DataFrame:
-        """Add a column for each refinement rule. The candidates are read several times, so store them first."""
-        return refine(candidates, self.rules.refinement_rules, Scope(self.data, mentions, candidates.select(*LINK)))
+        The function is called once, while the rules prepare their own tables.
+        """
+        return refine(self.rules.refinement_rules, Scope(self.data, mentions, candidates))
 
     def evidence(self, mentions: DataFrame | None = None) -> DataFrame:
         """The candidate links, with a column for every rule."""
-        candidates = self.candidates(mentions)
-        return self.refine(materialize(candidates), mentions) if self.rules.refinement_rules else candidates
+        if not self.rules.refinement_rules:
+            return self.candidates(mentions)
+        return self.refine(lambda: materialize(self.candidates(mentions)), mentions)
 
     def marginals(self, mentions: DataFrame | None = None) -> DataFrame:
         """The evidence, with each link's score and probability."""
@@ -69,17 +72,18 @@ class Linker:
 
     def best_links(self, mentions: DataFrame | None = None) -> DataFrame:
         """(mention_id, entity_id, score, probability, n_candidates): each mention's best link."""
-        if mentions is None and self._text_decides:
-            special = self._best_of_special()
-            return special.union(self._annotate_plain().select(*special.columns))
-        return self._best(self.evidence(mentions))
+        if mentions is not None or not self._text_decides:
+            return self._best(self.evidence(mentions))
+        plain, special = self._annotate_plain(), self._best(self._special_candidates())
+        return special.union(plain.selectExpr(*special.columns))
 
     def annotated_rows(self) -> DataFrame:
         """Every mention row of the corpus, with the columns of its mention's best link."""
         if not self._text_decides:
             return split_join(self.data.mentions, self.best_links(), "mention_id")
-        special = split_join(self._corpus.special_mentions, self._best_of_special(), "mention_id")
-        return special.union(self._annotate_plain().select(*special.columns))
+        plain = self._annotate_plain()
+        special = split_join(self._corpus.special_mentions, self._best(self._special_candidates()), "mention_id")
+        return special.union(plain.selectExpr(*special.columns))
 
     @cached_property
     def query_mentions(self) -> DataFrame:
@@ -88,7 +92,8 @@ class Linker:
 
     def query_results(self) -> DataFrame:
         """The marginals of the links that may answer each query."""
-        concurrently(self.data.spark, self._store_dictionaries, lambda: self.query_mentions)
+        if self._shares_proposals:
+            concurrently(self.data.spark, lambda: self.proposals.dictionaries, lambda: self.query_mentions)
         return decisions.query_results(self.query_mentions, self.marginals(self.data.queried_mentions))
 
     def answers(self, results: DataFrame | None = None) -> DataFrame:
@@ -96,34 +101,32 @@ class Linker:
         winners = decisions.mapped_winners(self.query_results() if results is None else results, self.data["id_map"])
         return decisions.answer_queries(self.data["eval_query"].select("query_id"), winners)
 
-    @cached_property
-    def _proposals(self) -> Proposals:
-        corpus = self._corpus
-        concurrently(self.data.spark, self._store_dictionaries, lambda: corpus.mentions, lambda: corpus.hot_texts)
-        return self._proposals_in(corpus)
-
-    def _proposals_in(self, scope: Scope) -> Proposals:
-        rules = self.rules.candidate_rules
-        return Proposals(rules, scope, self._dictionaries or propose(rules, scope))
-
-    def _store_dictionaries(self) -> None:
-        """Compute what the rules propose once and for all, unless it depends on which mentions are linked."""
-        if not self._dictionaries and "mention" not in self.rules.inputs:
-            proposed = propose(self.rules.candidate_rules, self._corpus)
-            self._dictionaries.update(zip(proposed, materialize_all(*proposed.values()), strict=True))
+    @property
+    def _shares_proposals(self) -> bool:
+        return not any("mention" in rule.reads for rule in self.rules.candidate_rules)
 
     @property
     def _text_decides(self) -> bool:
-        return not self.rules.refinement_rules and self._proposals.follow_from_text
+        return not self.rules.refinement_rules and self.proposals.follow_from_text
 
-    def _best(self, evidence: DataFrame) -> DataFrame:
-        return decisions.best_links(inference.marginals(evidence, self.rules).select(*LINK, "score", "probability"))
+    def _proposals_for(self, scope: Scope) -> Proposals:
+        return self.proposals if self._shares_proposals else Proposals(self.rules, scope)
 
-    def _best_of_special(self) -> DataFrame:
-        return self._best(self._proposals.evidence(self._corpus.special_mentions))
+    def _prepare_corpus(self, prepare_knowledge: Callable[[], object]) -> None:
+        concurrently(self.data.spark, prepare_knowledge, lambda: self.data.mentions, lambda: self._corpus.hot_texts)
+
+    def _aggregated(self, scope: Scope) -> DataFrame:
+        proposals = self._proposals_for(scope)
+        return proposals.evidence(scope.mentions, scope.hot_texts if "mention_text" in proposals.dictionaries else {})
+
+    def _special_candidates(self) -> DataFrame:
+        return self.proposals.evidence(self._corpus.special_mentions, self._corpus.hot_texts)
+
+    def _best(self, evidence: DataFrame) -> DataFrame:
+        return decisions.best_links(inference.marginals(evidence, self.rules).selectExpr(*LINK, "score", "probability"))
 
     def _annotate_plain(self) -> DataFrame:
-        scored = self._proposals.by_text().withColumn("score", inference.ranking_score(self.rules))
-        winners = decisions.best_links(scored, per="mention_text").drop("score")
-        annotated = self._proposals.look_up(self.data.mentions.where("is_plain"), winners)
+        self._prepare_corpus(lambda: self.proposals.best_by_text)
+        plain = self.data.mentions.where("is_plain")
+        annotated = self.proposals.look_up(plain, self.proposals.best_by_text, self._corpus.hot_texts)
         return inference.marginals(annotated.fillna({"n_candidates": 0}), self.rules)

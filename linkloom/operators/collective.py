@@ -23,7 +23,8 @@ def relink_documents(
     rows = materialize(
         annotated.selectExpr("mention_id", "mid", "doc_id", "entity_id AS start", "score AS start_score").distinct()
     )
-    boosted = marginals.where(~is_nil_entity()).select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
+    links = marginals.where(~is_nil_entity())
+    boosted = links.select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
     would_win = "score > start_score OR (score = start_score AND entity_id <= start)"
     contenders, edges = materialize_all(
         split_join(boosted, rows, "mention_id").where(would_win), _towards_hubs(page_graph)

@@ -22,7 +22,8 @@ PERCENTILE_ACCURACY = 10_000
 
 def entity_profiles(annotated: DataFrame) -> DataFrame:
     """(entity_id, n_mids, n_docs, n_texts, top_text, first_seen, last_seen) of each entity that is linked to."""
-    rows = materialize(annotated.where(~is_nil_entity()).select("entity_id", "mid", "doc_id", "mention_text", "doc_time"))
+    linked = annotated.where(~is_nil_entity())
+    rows = materialize(linked.select("entity_id", "mid", "doc_id", "mention_text", "doc_time"))
     spread = rows.groupBy("entity_id").agg(
         F.count_distinct("mid").alias("n_mids"),
         F.count_distinct("doc_id").alias("n_docs"),
@@ -33,7 +34,7 @@ def entity_profiles(annotated: DataFrame) -> DataFrame:
     names = (
         texts.agg(F.count_distinct("mid").alias("n"))
         .groupBy("entity_id")
-        .agg(F.count("*").alias("n_texts"), F.min(F.struct(-F.col("n"), "mention_text"))["mention_text"].alias("top_text"))
+        .agg(F.count("*").alias("n_texts"), F.expr("min_by(mention_text, struct(-n, mention_text)) AS top_text"))
     )
     profiles = spread.join(names, "entity_id", "left").fillna({"n_texts": 0})
     return profiles.select("entity_id", "n_mids", "n_docs", "n_texts", "top_text", "first_seen", "last_seen")
@@ -86,7 +87,8 @@ def candidate_count_quantiles(
 
     A mention counts once under each of its types, or as 'UNTYPED'. Only the percentiles are approximate.
     """
-    typed = split_left_join(materialize(best_links.select("mention_id", "n_candidates")), mention_types.distinct(), "mention_id")
+    sizes = materialize(best_links.select("mention_id", "n_candidates"))
+    typed = split_left_join(sizes, mention_types.distinct(), "mention_id")
     quantiles = F.percentile_approx("n_candidates", [share / 100 for share in percentiles], PERCENTILE_ACCURACY)
     return typed.groupBy(F.coalesce("mention_type", F.lit("UNTYPED")).alias("mention_type")).agg(
         F.count("*").alias("n_mentions"),

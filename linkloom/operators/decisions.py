@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ANSWER, is_nil_entity
@@ -36,7 +36,8 @@ def offered_keys(mentions: DataFrame) -> DataFrame:
 
 def query_mentions(queries: DataFrame, mentions: DataFrame) -> DataFrame:
     """The distinct (query_id, mention_id) that agree in query id, in document and, but for case, in text."""
-    return split_join(offered_keys(mentions), asked_keys(queries), QUERY_KEY).select("query_id", "mention_id").distinct()
+    agreeing = split_join(offered_keys(mentions), asked_keys(queries), QUERY_KEY)
+    return agreeing.select("query_id", "mention_id").distinct()
 
 
 def query_results(query_mentions: DataFrame, marginals: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def top_candidates(results: DataFrame, entities: DataFrame, rule_names: Sequence
     # Spark applies the limit on the row number in every task before it shuffles.
     ranked = (
         first_per_group(links, ["query_id", "entity_id"], "-score, mention_id")
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "entity_id")))
+        .withColumn("rank_no", F.expr(f"row_number() OVER (PARTITION BY query_id ORDER BY {BEST_FIRST})"))
         .where(F.col("rank_no") <= top)
     )
     names = entities.groupBy("entity_id").agg(F.min("entity_name").alias("entity_name"))

@@ -7,97 +7,46 @@ rule and combines different rules in the same step, so any number of rules costs
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.identifiers import NIL_ENTITY, is_nil_entity
-from linkloom.operators.candidates import nil_links, search_texts
-from linkloom.operators.frames import union_all, without_nulls
-from linkloom.operators.skew import keep_matching, salted_join, split_join
+from linkloom.concurrency import concurrently
+from linkloom.operators.frames import union_all
+from linkloom.operators.skew import split_join
 from linkloom.rules.model import Rule
 
 if TYPE_CHECKING:
     from linkloom.dataset import Scope
 
 LINK = ["mention_id", "entity_id"]
-
-_BITS = "_rule_bits"
-
-
-def propose(rules: Sequence[Rule], scope: Scope) -> dict[str, DataFrame]:
-    """What candidate rules propose, merged per column that it goes by and limited to known entities."""
-    return {
-        key: keep_matching(_combine(without_nulls(rows)), scope.data.entities.select("entity_id"))
-        for key, rows in _findings(rules, scope, keys=("mention_id", "mention_text", "search_text")).items()
-    }
-
-
-class Proposals:
-    """Turns the result of `propose` into the evidence of a scope's mentions."""
-
-    def __init__(self, rules: Sequence[Rule], scope: Scope, proposed: Mapping[str, DataFrame]):
-        self._names = [rule.name for rule in rules]
-        self._nil_bits = _unconditional_bits(rules)
-        self._scope = scope
-        self._by_key = proposed
-
-    @property
-    def follow_from_text(self) -> bool:
-        """Whether `by_text` holds all the evidence of a plain mention, as `operators.prepare` defines one."""
-        return "mention_text" in self._by_key and "mention_id" not in self._by_key
-
-    def evidence(self, mentions: DataFrame) -> DataFrame:
-        """The evidence of some of the scope's mentions, given with all their rows."""
-        parts = [nil_links(mentions).withColumn(_BITS, F.lit(self._nil_bits))] if self._nil_bits else []
-        for key, proposed in self._by_key.items():
-            if key == "mention_text":
-                parts.append(self._join_on_text(mentions.select("mention_id", key), proposed, "inner"))
-            elif key == "search_text":
-                parts.append(split_join(search_texts(mentions, self._scope.data.query_texts), proposed, key))
-            else:
-                parts.append(keep_matching(proposed, mentions.select(key)))
-        return _unpack(_combine(union_all(part.selectExpr(*LINK, _BITS) for part in parts)), self._names)
-
-    def by_text(self) -> DataFrame:
-        """The evidence of a plain mention for each known spelling, with `mention_text` in place of its id."""
-        spellings = self._by_key["mention_text"]
-        if self._nil_bits:
-            bits = F.when(is_nil_entity(), F.col(_BITS)).otherwise(0).bitwiseOR(self._nil_bits)
-            nil = _combine(spellings.withColumns({"entity_id": F.lit(NIL_ENTITY), _BITS: bits}))
-            spellings = spellings.where(~is_nil_entity()).union(nil)
-        return _unpack(spellings, self._names)
-
-    def look_up(self, plain_mentions: DataFrame, by_text: DataFrame) -> DataFrame:
-        """Give plain mentions the rows that `by_text`, or a selection from it, has for their text."""
-        links = self._join_on_text(plain_mentions, _pack(by_text, self._names), "left" if self._nil_bits else "inner")
-        return _unpack(links.fillna({"entity_id": NIL_ENTITY, _BITS: self._nil_bits}), self._names)
-
-    def _join_on_text(self, mentions: DataFrame, spellings: DataFrame, how: str) -> DataFrame:
-        return salted_join(mentions, spellings, "mention_text", self._scope.hot_texts, "mention_id", how)
+BITS = "_rule_bits"
 
 
 def selected_links(rules: Sequence[Rule], scope: Scope) -> DataFrame:
     """The evidence of the links that at least one of some refinement rules finds; see `operators.refinement`."""
-    found = _findings(rules, scope, keys=("mention_id", "entity_id"))
+    found = findings(rules, scope, keys=("mention_id", "entity_id"))
     if "entity_id" in found:
-        found["entity_id"] = split_join(scope.described_links, _combine(found["entity_id"]), "entity_id")
-    return _unpack(_combine(union_all(found.values())), [rule.name for rule in rules])
+        found["entity_id"] = split_join(scope.described_links, combine_bits(found["entity_id"]), "entity_id")
+    return unpack_bits(combine_bits(union_all(found.values())), [rule.name for rule in rules])
 
 
-def refine(candidates: DataFrame, rules: Sequence[Rule], scope: Scope) -> DataFrame:
-    """Add refinement rules to candidate evidence. No link is added or removed."""
+def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
+    """The scope's candidates with the columns of refinement rules. No link is added or removed."""
     selective = [rule for rule in rules if rule.find]
-    joined = candidates.join(selected_links(selective, scope), LINK, "left") if selective else candidates
+    selected = selected_links(selective, scope) if selective else None
+    joined = scope.candidates if selected is None else scope.candidates.join(selected, LINK, "left")
     flags = (f"`{rule.name}` IS TRUE AS `{rule.name}`" if rule.find else f"true AS `{rule.name}`" for rule in rules)
-    return joined.selectExpr(*candidates.columns, *flags)
+    return joined.selectExpr(*scope.candidates.columns, *flags)
 
 
 def rules_that_hold(rule_names: Sequence[str]) -> Column:
     """The array of the names of those rules that hold for a row of evidence."""
-    return F.array_remove(F.array(*(F.expr(f"if(`{name}`, '{name}', '')") for name in rule_names)), "")
+    names = ", ".join(f"if(`{name}`, '{name}', '')" for name in rule_names)
+    return F.expr(f"array_remove(array({names}), '')")
 
 
 def rule_links(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
@@ -105,37 +54,37 @@ def rule_links(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     return evidence.select(*LINK, F.explode(rules_that_hold(rule_names)).alias("rule_name"))
 
 
-def _findings(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows that the rules find, marked with their bits and united by the first of `keys` that they have."""
+def findings(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows that rules find, with their `BITS`, united by the first of `keys` that they have as a column."""
     sharing = defaultdict(list)
     for bit, rule in enumerate(rules):
         if rule.find:
             sharing[rule.find].append((bit, rule))
-    groups = defaultdict(list)
-    for find, members in sharing.items():
-        rows = find(scope)
+    frames = concurrently(scope.data.spark, *(partial(find, scope) for find in sharing))
+
+    by_key = defaultdict(list)
+    for rows, members in zip(frames, sharing.values(), strict=True):
         key = next((name for name in keys if name in rows.columns), None)
         if key is None or "entity_id" not in rows.columns:
             raise ValueError(f"rule '{members[0][1].name}' gives {rows.columns}, not entity_id and one of {keys}")
         bits = " + ".join(f"if({rule.where}, {1 << bit}L, 0L)" for bit, rule in members)
-        marked = rows.selectExpr(*dict.fromkeys([key, "entity_id"]), f"{bits} AS {_BITS}")
-        groups[key].append(marked.where(f"{_BITS} != 0"))
-    return {key: union_all(frames) for key, frames in groups.items()}
-
-
-def _unconditional_bits(rules: Sequence[Rule]) -> int:
-    return sum(1 << bit for bit, rule in enumerate(rules) if not rule.find)
+        marked = rows.selectExpr(*dict.fromkeys([key, "entity_id"]), f"{bits} AS {BITS}")
+        by_key[key].append(marked.where(f"{BITS} != 0"))
+    return {key: union_all(marked) for key, marked in by_key.items()}
 
 
-def _combine(marked: DataFrame) -> DataFrame:
-    return marked.groupBy(*(name for name in marked.columns if name != _BITS)).agg(F.bit_or(_BITS).alias(_BITS))
+def combine_bits(marked: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in their `BITS`."""
+    return marked.groupBy(*(name for name in marked.columns if name != BITS)).agg(F.expr(f"bit_or({BITS}) AS {BITS}"))
 
 
-def _pack(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+def pack_bits(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+    """Replace the columns of rules by `BITS`."""
     bits = " + ".join(f"if(`{name}`, {1 << bit}L, 0L)" for bit, name in enumerate(rule_names))
-    return evidence.selectExpr(*(name for name in evidence.columns if name not in rule_names), f"{bits} AS {_BITS}")
+    return evidence.selectExpr(*(name for name in evidence.columns if name not in rule_names), f"{bits} AS {BITS}")
 
 
-def _unpack(marked: DataFrame, rule_names: Sequence[str]) -> DataFrame:
-    flags = (f"bit_get(bigint({_BITS}), {bit}) = 1 AS `{name}`" for bit, name in enumerate(rule_names))
-    return marked.selectExpr(f"* EXCEPT ({_BITS})", *flags)
+def unpack_bits(marked: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+    """Replace `BITS` by a column per rule."""
+    flags = (f"bit_get(bigint({BITS}), {bit}) = 1 AS `{name}`" for bit, name in enumerate(rule_names))
+    return marked.selectExpr(f"* EXCEPT ({BITS})", *flags)

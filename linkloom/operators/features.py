@@ -35,14 +35,13 @@ def abbreviation_expansions(phrases: DataFrame) -> DataFrame:
     Returns (doc_id, short_text, long_text, n_short, n_long), counting the distinct phrases with each text.
     A long text spells one abbreviation only, so the result is never larger than the document.
     """
-    is_short = F.col("mention_text") == F.col("short_text")
-    texts = (
-        phrases.withColumn("short_text", text.capitals("mention_text"))
-        .where((F.length("short_text") >= 2) & (is_short | (text.word_count("mention_text") >= 2)))
-        .groupBy("doc_id", "short_text", "mention_text")
-        .agg(F.count_distinct("mid").alias("n"))
+    shorts = (
+        phrases.where(F.col("mention_text").rlike(r"\A[A-Z]{2,}\z"))
+        .groupBy("doc_id", F.col("mention_text").alias("short_text"))
+        .agg(F.count_distinct("mid").alias("n_short"))
+    )
+    longs = phrases.where(text.word_count("mention_text") >= 2).select(
+        "doc_id", text.capitals("mention_text").alias("short_text"), F.col("mention_text").alias("long_text"), "mid"
     )
-    shorts = texts.where(is_short).select("doc_id", "short_text", F.col("n").alias("n_short"))
-    longs = texts.where(~is_short).withColumnsRenamed({"mention_text": "long_text", "n": "n_long"})
     pairs = split_join(longs, shorts, ["doc_id", "short_text"])
-    return pairs.select("doc_id", "short_text", "long_text", "n_short", "n_long")
+    return pairs.groupBy("doc_id", "short_text", "long_text", "n_short").agg(F.count_distinct("mid").alias("n_long"))

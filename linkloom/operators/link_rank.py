@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import union_all
 from linkloom.operators.skew import split_join
 from linkloom.sources.scratch import materialize
 
 STEPS_PER_BLOCK = 6
 EXTRAPOLATED_BLOCK = 3
 MAX_BLOCKS = 100
+HUB_DEGREE = 2000
 
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -22,42 +22,48 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     share `tolerance`, no rank is off by more than that share, and the iteration stops.
     """
     edges = materialize(edges)
-    ends = (
-        nodes.selectExpr("node", "0 AS incoming", "0 AS outgoing"),
-        edges.selectExpr("target AS node", "1 AS incoming", "0 AS outgoing"),
-        edges.selectExpr("source AS node", "0 AS incoming", "1 AS outgoing"),
-    )
-    degrees = union_all(ends).groupBy("node").sum("incoming", "outgoing").toDF("node", "in_degree", "out_degree")
-    degrees = materialize(degrees)
+    # Numbers join faster than names, and once stored they stay the same whatever task is retried.
+    degrees = materialize(_degrees(nodes, edges).withColumn("id", F.monotonically_increasing_id()))
     flows = materialize(_flows(edges, degrees, damping))
 
     ranks = degrees.withColumn("rank", F.lit(1.0))
-    base = 1 - damping * (degrees.select(F.avg((F.col("out_degree") > 0).cast("int"))).first()[0] or 0)
+    linking_share, has_hub = degrees.selectExpr("avg(int(out_degree > 0))", f"max(out_degree) > {HUB_DEGREE}").first()
+    base = 1 - damping * (linking_share or 0)
     for block in range(1, MAX_BLOCKS + 1):
         start = ranks
         for _ in range(STEPS_PER_BLOCK):
-            ranks = _step(ranks, flows, base)
+            ranks = _step(ranks, flows, base, has_hub)
         ranks = materialize(ranks)
-        low, high, base, mean = ranks.select(F.min("gap"), F.max("gap"), F.avg("gap"), F.avg("rank")).first()
+        low, high, base, mean = ranks.selectExpr("min(gap)", "max(gap)", "avg(gap)", "avg(rank)").first()
         if mean is None or 0 < high <= low * (1 + tolerance):
-            return degrees.join(ranks.select("node", (F.col("rank") / (mean or 1)).alias("link_rank")), "node")
+            scaled = ranks.select("id", (F.col("rank") / (mean or 1)).alias("link_rank"))
+            return degrees.join(scaled, "id").drop("id")
         if block == EXTRAPOLATED_BLOCK:
             ranks = _extrapolate(start, ranks, damping**STEPS_PER_BLOCK)
     raise RuntimeError(f"the ranks did not settle within {MAX_BLOCKS * STEPS_PER_BLOCK} steps")
 
 
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, target, 1, 0, source, 0, 1) AS (node, incoming, outgoing)")
+    totals = ends.union(nodes.selectExpr("node", "0", "0")).groupBy("node").sum("incoming", "outgoing")
+    return totals.toDF("node", "in_degree", "out_degree")
+
+
 def _flows(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
-    """The share of its rank that a node passes to each target. An empty flow to itself keeps it in every step."""
-    outgoing = split_join(edges.withColumnRenamed("source", "node"), degrees, "node")
-    shares = outgoing.select("node", "target", (damping / F.col("out_degree")).alias("share"))
-    return shares.union(degrees.select("node", "node", F.lit(0.0)))
+    """The share of its rank that an `id` passes to each `receiver`. An empty flow to itself keeps it in every step."""
+    sent = split_join(edges, degrees.withColumnRenamed("node", "source"), "source")
+    received = split_join(sent, degrees.selectExpr("node AS target", "id AS receiver"), "target")
+    shares = received.select("id", "receiver", (damping / F.col("out_degree")).alias("share"))
+    return shares.union(degrees.select("id", "id", F.lit(0.0)))
 
 
-def _step(ranks: DataFrame, flows: DataFrame, base: float) -> DataFrame:
+def _step(ranks: DataFrame, flows: DataFrame, base: float, has_hub: bool) -> DataFrame:
     """The next ranks, and the `gap` between each earlier rank and its inflow."""
-    inflow, earlier = "sum(rank * share)", "sum(if(share = 0, rank, 0))"
-    arrivals = split_join(flows, ranks, "node").groupBy(F.expr("target AS node"))
-    return arrivals.agg(F.expr(f"{base!r}D + {inflow} AS rank"), F.expr(f"{earlier} - {inflow} AS gap"))
+    inflow, earlier = "sum(rank * share)", "sum(if(id = receiver, rank, 0))"
+    # Unless a hub's flows have to be split, the ranks are joined where the step before left them.
+    sent = split_join(flows, ranks, "id") if has_hub else flows.join(ranks.hint("merge"), "id")
+    stepped = sent.groupBy("receiver").agg(F.expr(f"{base!r}D + {inflow}"), F.expr(f"{earlier} - {inflow}"))
+    return stepped.toDF("id", "rank", "gap")
 
 
 def _extrapolate(start: DataFrame, end: DataFrame, decay: float) -> DataFrame:
@@ -65,5 +71,5 @@ def _extrapolate(start: DataFrame, end: DataFrame, decay: float) -> DataFrame:
 
     This is the power extrapolation of Haveliwala et al. (2003).
     """
-    both = end.join(start.selectExpr("node", "rank AS start"), "node")
-    return both.select("node", ((F.col("rank") - decay * F.col("start")) / (1 - decay)).alias("rank"))
+    both = end.join(start.selectExpr("id", "rank AS start"), "id")
+    return both.select("id", ((F.col("rank") - decay * F.col("start")) / (1 - decay)).alias("rank"))

@@ -52,10 +52,10 @@ def single_names(links: DataFrame, mentions: DataFrame, mention_types: DataFrame
     return nil_links(keep_matching(links.where(~is_nil_entity()), lone_names))
 
 
-def document_context(links: DataFrame, mentions: DataFrame, phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
-    """Links to 'Town, State' where one of `phrases` reads 'State' in another sentence of the document."""
+def document_context(links: DataFrame, mentions: DataFrame, qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
+    """Links to 'Town, State' where, by `qualifier_spans`, another sentence of the document mentions 'State'."""
     qualified = split_join(links, qualifiers, "entity_id")
-    found = found_qualifiers(wanted_qualifiers(qualified, mentions), qualifier_spans(phrases, qualifiers))
+    found = found_qualifiers(wanted_qualifiers(qualified, mentions), spans)
     return keep_matching(qualified, found).select("mention_id", "entity_id")
 
 

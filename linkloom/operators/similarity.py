@@ -38,7 +38,8 @@ def one_edit_matches(texts: DataFrame, entities: DataFrame) -> DataFrame:
         blocks = sized.withColumn("width", width).selectExpr(
             "*", "explode(sequence(0, greatest(length - 1, 0), width)) AS start"
         )
-        return blocks.selectExpr("id", "xxhash64(length, start, left(text, start), right(text, length - start - width))")
+        around_block = "left(text, start), right(text, length - start - width)"
+        return blocks.selectExpr("id", f"xxhash64(length, start, {around_block})")
 
     texts, names = _sides(texts, entities)
     of_texts = signatures(texts, "array(length(text))")
@@ -54,8 +55,9 @@ def word_overlap_matches(texts: DataFrame, entities: DataFrame, threshold: Fract
     itself. Long texts have too many subsets, and meet on their rarest words instead.
     """
     texts, names = _sides(texts, entities, word_set)
-    may_have_long_partner = F.size("items") > MAX_ENUMERATED_WORDS * threshold.numerator // threshold.denominator
-    long_texts, long_names = _rarest_items(texts.where(may_have_long_partner), names.where(may_have_long_partner), threshold)
+    # Long sets, and those that could be similar to a long one.
+    is_longish = F.size("items") > MAX_ENUMERATED_WORDS * threshold.numerator // threshold.denominator
+    long_texts, long_names = _rarest_items(texts.where(is_longish), names.where(is_longish), threshold)
 
     # Sets of the sizes m and n are similar exactly if they share ceil((m + n) * t / (1 + t)) words.
     of_texts = (
@@ -84,15 +86,23 @@ def trigram_matches(
     of_texts, of_names = materialize_all(*(_minhash_bands(side, bands, band_size) for side in (texts, names)))
     crowded = materialize(of_names.groupBy("signature").count().where(F.col("count") > CROWDED_BUCKET).drop("count"))
     if not crowded.isEmpty():
-        in_crowds = materialize_all(keep_matching(of_texts, crowded), keep_matching(of_names, crowded))
-        members = (keep_matching(side, rows.select("id")) for side, rows in zip((texts, names), in_crowds))
-        of_texts, of_names = (
-            drop_matching(signed, crowded).union(split_join(rows, rarest, "id").select("id", F.xxhash64("signature", "item")))
-            for signed, rows, rarest in zip((of_texts, of_names), in_crowds, _rarest_items(*members, threshold))
-        )
+        members = materialize_all(_members_of(crowded, texts, of_texts), _members_of(crowded, names, of_names))
+        rarest_of_texts, rarest_of_names = _rarest_items(*members, threshold)
+        of_texts = _split_buckets(of_texts, crowded, rarest_of_texts)
+        of_names = _split_buckets(of_names, crowded, rarest_of_names)
     return _similar_entities(_pair_up(of_texts, of_names, texts, names), entities, threshold)
 
 
+def _members_of(buckets: DataFrame, side: DataFrame, signatures: DataFrame) -> DataFrame:
+    return keep_matching(side, keep_matching(signatures, buckets).select("id"))
+
+
+def _split_buckets(signatures: DataFrame, crowded: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Replace each crowded signature of a set by one for each of its rarest items."""
+    split = split_join(keep_matching(signatures, crowded), rarest, "id").select("id", F.xxhash64("signature", "item"))
+    return drop_matching(signatures, crowded).union(split)
+
+
 def _sides(texts: DataFrame, entities: DataFrame, to_set: Callable[[str], Column] | None = None) -> list[DataFrame]:
     """The distinct texts and names as (id, text) and, with `to_set`, their non-empty set of `items`."""
     sides = []

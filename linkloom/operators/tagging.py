@@ -17,7 +17,9 @@ ORGANIZATION_WORDS = """
     agency association bank club college committee company corp corporation council foundation group inc
     institute ltd ministry party press school society trust union university works gmbh verein société sociedad
 """.split()
-LOCATION_WORDS = "bay cape city county fort island lake mount port province river street valley stadt ville ciudad".split()
+LOCATION_WORDS = """
+    bay cape city county fort island lake mount port province river street valley stadt ville ciudad
+""".split()
 BEFORE_PERSON = "by said says told with".split()
 BEFORE_ORGANIZATION = "the".split()
 BEFORE_LOCATION = "in at near from aus nach à dans desde".split()
@@ -31,7 +33,7 @@ _WORD = r"(?=\p{Lu})(?!%s\b).(?:\.|[\p{L}\p{M}\p{N}]*+(?:['’-][\p{L}\p{M}]{2,}
 # Such words in a row, but not as a part of an address, path or identifier.
 _CAPITALIZED_RUN = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}@/_=.-])%s(?:(?:\h|(?<=\.))%s)*+(?![@/_=])" % (_WORD, _WORD)
 # A line break, or the space after the end of a sentence; the dot of an initial or title ends none.
-_SENTENCE_BREAK = r"\R\s*+|(?<=[.!?])(?<!\b\p{Lu}\.)(?<!\b%s\.)\s++" % _TITLE
+_SENTENCE_BREAK = r"\s(?<=\n|[.!?]\s)(?<!\b\p{Lu}\.\h)(?<!\b%s\.\h)\s*+" % _TITLE
 
 
 def tag_names(documents: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ def _capitalized_runs(documents: DataFrame) -> DataFrame:
     """Each run's `words`, the word `before` it, and whether it `opens` its sentence."""
     sentences = documents.select("doc_id", F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("sentence_no", "text"))
     found = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(_CAPITALIZED_RUN), 0).alias("run"), F.split("text", _CAPITALIZED_RUN).alias("gap")
+        F.regexp_extract_all("text", F.lit(_CAPITALIZED_RUN), 0).alias("run"),
+        F.split("text", _CAPITALIZED_RUN).alias("gap"),
     )
     runs = sentences.select("doc_id", "sentence_no", F.posexplode(found).alias("run_no", "found"))
     return runs.where("found.run IS NOT NULL").select(
@@ -91,7 +94,8 @@ def _without_sentence_capitals(runs: DataFrame, lower_case: DataFrame) -> DataFr
             "before": F.when(is_ordinary, F.col("word")).otherwise(F.col("before")),
         }
     )
-    names = stripped.withColumn("mention_text", F.array_join("words", " ")).where(r"mention_text RLIKE '\\p{L}.*\\p{L}'")
+    has_two_letters = F.col("mention_text").rlike(r"\p{L}.*\p{L}")
+    names = stripped.withColumn("mention_text", F.array_join("words", " ")).where(has_two_letters)
     return names.select("doc_id", "sentence_no", "run_no", "mention_text", "before")
 
 

@@ -15,7 +15,7 @@ from linkloom.sources.store import TableStore
 def title_qualifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what follows the comma in titles as `qualifiers`, and the ids that have one as `qualified_entities`."""
     store = TableStore(spark, output_dir)
-    qualifiers = store.save("qualifiers", Dataset(spark, data_dir).qualifiers)
+    qualifiers = store.save("qualifiers", knowledge_base.title_qualifiers(Dataset(spark, data_dir).entities))
     store.save("qualified_entities", qualifiers.select("entity_id").distinct())
     return qualifiers
 
@@ -47,7 +47,9 @@ def coarse_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `aliases`: every way an entity is written, with sources, ambiguity and share of page links."""
     data = Dataset(spark, data_dir)
-    aliases = knowledge_base.alias_dictionary(data.real_entities, data["page_link"], data.redirects, data.disambiguations)
+    aliases = knowledge_base.alias_dictionary(
+        data.real_entities, data["page_link"], data.redirects, data.disambiguations
+    )
     return TableStore(spark, output_dir).save("aliases", aliases)
 
 

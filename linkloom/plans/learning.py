@@ -60,7 +60,8 @@ def learned_query_linker(spark: SparkSession, data_dir: str, output_dir: str | N
 def learned_nil_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to tell which queries name something that the knowledge base lacks, and store the model."""
     data = Dataset(spark, data_dir)
-    queries = materialize(link_features.query_features(link_features.described_results(Linker(data, REFINED_RULES)), data))
+    described = link_features.described_results(Linker(data, REFINED_RULES))
+    queries = materialize(link_features.query_features(described, data))
     training = queries.where(~is_held_out("query_id")).join(AnswerKey(data["answer_key"]).queries, "query_id")
     model = train_forest(training, link_features.QUERY_FEATURES, "accepts_nil")
     estimated = _stored(model, TableStore(spark, output_dir), "nil_detector").transform(queries)
@@ -78,7 +79,8 @@ def learned_mention_types(spark: SparkSession, data_dir: str, output_dir: str |
     model = mention_types.train_type_model(phrases.where("given_type IS NOT NULL AND NOT held_out"), cues)
     predicted = materialize(mention_types.predict_types(_stored(model, store, "type_classifier"), cues))
     typed = split_join(phrases, predicted, "mention_text")
-    store.save("predicted_types", typed.where("given_type IS NULL").selectExpr("mid AS mid1", "predicted_type AS featurevalue2"))
+    untyped = typed.where("given_type IS NULL")
+    store.save("predicted_types", untyped.selectExpr("mid AS mid1", "predicted_type AS featurevalue2"))
     return typed.select("mid", "held_out", "given_type", "predicted_type")
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.errors import step
 from linkloom.linker import Linker
@@ -15,7 +16,7 @@ from linkloom.rules.catalog import DEFAULT_RULES, REFINED_RULES, SEARCH_FREE_RUL
 from linkloom.rules.model import RuleSet
 from linkloom.sources.database import Database
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import concurrently, materialize, materialize_all
+from linkloom.sources.scratch import materialize, materialize_all
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import write_tsv
 
@@ -102,12 +103,17 @@ def write_predictions(
 
 
 def link_queries_in_database(
-    spark: SparkSession, data_dir: str, database: Database, answer_table: str = "answers", rules: RuleSet = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    database: Database,
+    answer_table: str = "answers",
+    rules: RuleSet = DEFAULT_RULES,
 ) -> DataFrame:
     """Answer the queries with `DATABASE_INPUTS` read from a database, and replace its table of answers."""
     with step("read the database"):
         # Copying each table once spares the database repeated scans, and gives all steps the same rows.
-        copies = materialize_all(*(database.read(spark, name).select(INPUT_SCHEMAS[name].names) for name in DATABASE_INPUTS))
+        tables = [database.read(spark, name).select(INPUT_SCHEMAS[name].names) for name in DATABASE_INPUTS]
+        copies = materialize_all(*tables)
     data = Dataset(spark, data_dir, dict(zip(DATABASE_INPUTS, copies, strict=True)))
     answers = materialize(Linker(data, rules).answers().select("query_id", "answer"))
     with step("write the answers to the database"):
@@ -117,8 +123,8 @@ def link_queries_in_database(
 
 def write_evidence(linker: Linker, store: TableStore) -> DataFrame:
     """Store the `candidates` and, with refinement rules, the `refined_candidates`. Returns the last of them."""
-    candidates = store.save("candidates", linker.candidates())
-    return store.save("refined_candidates", linker.refine(candidates)) if linker.rules.refinement_rules else candidates
+    evidence = linker.refine(lambda: store.save("candidates", linker.candidates()))
+    return store.save("refined_candidates", evidence) if linker.rules.refinement_rules else evidence
 
 
 def write_marginals(evidence: DataFrame, rules: RuleSet, store: TableStore) -> DataFrame:

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.errors import step
 from linkloom.operators.constraints import enforce, profile_text_columns, unique
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import concurrently
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import read_csv, read_numbered_lines, read_tsv
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.linker import BEST_LINK_SCHEMA, Linker
 from linkloom.operators import inference
@@ -17,7 +18,7 @@ from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.batches import AppendTable, UpsertTable
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import concurrently, materialize
+from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
 
 
@@ -56,7 +57,8 @@ class LinkTable:
         rules.require_candidate_rules_only()
         self._linker = Linker(data, rules)
         flags = "".join(f"`{name}` boolean, " for name in rules.names)
-        self._links = UpsertTable(store, "links", f"mention_id string, entity_id string, {flags}first_delivery int", LINK)
+        schema = f"mention_id string, entity_id string, {flags}first_delivery int"
+        self._links = UpsertTable(store, "links", schema, LINK)
 
     def merge(self, mention: DataFrame, delivery: int) -> DataFrame:
         """Link raw mention rows, and upsert and return the links that are new or have gained a rule."""
@@ -118,10 +120,11 @@ class AnnotatedCorpus:
         batch = self.annotations.next_batch()
         old = self.dataset()
         features = redirects.dropna().select("entity_id", F.lit(REDIRECT), "title").toDF(*self._features.schema.names)
+        withdrawn_ids = withdrawn.selectExpr("trim(entity_id) AS entity_id").dropna()
         added, removed = concurrently(
             self._data.spark,
             partial(self._append_new, self._features, features, batch),
-            partial(self._append_new, self._withdrawn, withdrawn.dropna().selectExpr("trim(entity_id) AS entity_id"), batch),
+            partial(self._append_new, self._withdrawn, withdrawn_ids, batch),
         )
 
         affected = materialize(keep_matching(old.mentions, self._touched_mentions(old, added, removed)))
@@ -142,5 +145,6 @@ class AnnotatedCorpus:
         """The ids of the mentions that spell an added title or had a withdrawn entity as a candidate."""
         spelled = keep_matching(old.mentions, added.select(F.trim("featurevalue2").alias("mention_text")))
         proposing = self._rules.only(*(rule.name for rule in self._rules if rule.find))
-        orphaned = Linker(old.replace(entities=keep_matching(old.entities, removed)), proposing).candidates(old.mentions)
+        only_withdrawn = old.replace(entities=keep_matching(old.entities, removed))
+        orphaned = Linker(only_withdrawn, proposing).candidates(old.mentions)
         return spelled.select("mention_id").union(orphaned.select("mention_id"))

@@ -61,8 +61,12 @@ def _links_of(rule_name: str, scope: Scope) -> DataFrame:
 def _all_candidates(spark: SparkSession, data_dir: str, stored: bool = False) -> Scope:
     """The scope for a rule that reads the candidates; `stored` if it reads them more than once."""
     data = Dataset(spark, data_dir)
-    links = Linker(data).candidates().select(*LINK)
-    return Scope(data, links=materialize(links) if stored else links)
+
+    def links() -> DataFrame:
+        rows = Linker(data).candidates().select(*LINK)
+        return materialize(rows) if stored else rows
+
+    return Scope(data, store_candidates=links)
 
 
 def _all_mentions(spark: SparkSession, data_dir: str) -> Scope:

@@ -3,7 +3,11 @@ WITH sets AS (
     SELECT text, list_distinct([substr(text_lc, start, 3) FOR start IN range(1, length(text_lc) - 1)]) AS trigrams
     FROM text_forms
 ), members AS (
-    SELECT text, text IN (SELECT entity_name FROM build_entities) AS is_name, len(trigrams) AS size, unnest(trigrams) AS item
+    SELECT
+        text,
+        text IN (SELECT entity_name FROM build_entities) AS is_name,
+        len(trigrams) AS size,
+        unnest(trigrams) AS item
     FROM sets
 ), pairs AS (
     SELECT t.text AS mention_text, n.text AS entity_name, count(*) AS shared, t.size + n.size - count(*) AS either

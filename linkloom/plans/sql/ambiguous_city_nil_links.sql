@@ -6,7 +6,8 @@ WITH towns AS (
 ), states AS (
     SELECT trim(word1, ' ') FROM word_list WHERE list_name = 'usstate'
     INTERSECT
-    SELECT featurevalue2 FROM entity_feature WHERE feature_name = 'wikidisambiguation' AND trim(eid1, ' ') IN (FROM towns)
+    SELECT featurevalue2 FROM entity_feature
+    WHERE feature_name = 'wikidisambiguation' AND trim(eid1, ' ') IN (FROM towns)
 )
 SELECT DISTINCT mention_id, 'NIL0000' AS entity_id
 FROM mention_rows

@@ -14,7 +14,10 @@ WITH raw_cells AS (
 ), cells AS (
     SELECT table_name || '.' || column_name AS place, trim(cell, ' ') AS cell FROM raw_cells
 ), counted AS (
-    SELECT place, 'not_null' AS check_kind, (SELECT count(*) - count(cell) FROM cells WHERE place = c.place) AS violations
+    SELECT
+        place,
+        'not_null' AS check_kind,
+        (SELECT count(*) - count(cell) FROM cells WHERE place = c.place) AS violations
     FROM (
         VALUES ('entity.eid1'), ('entity.word2'), ('mention.mid1'), ('mention.sentid2'), ('mention.docid3'),
             ('id_map.external_id'), ('id_map.entity_id'),
@@ -26,7 +29,8 @@ WITH raw_cells AS (
     UNION ALL
     SELECT place, 'reference', (
         SELECT count(cell) FROM cells child
-        WHERE child.place = c.place AND NOT EXISTS (SELECT 1 FROM cells p WHERE p.place = c.parent AND p.cell = child.cell)
+        WHERE child.place = c.place
+            AND NOT EXISTS (SELECT 1 FROM cells p WHERE p.place = c.parent AND p.cell = child.cell)
     )
     FROM (
         VALUES ('asquery.mid1', 'mention.mid1'), ('mention_feature_type.mid1', 'mention.mid1'),

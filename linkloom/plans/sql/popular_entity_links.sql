@@ -7,5 +7,6 @@ WITH rated AS (
 SELECT DISTINCT mention_id, entity_id
 FROM rated own
 WHERE is_top AND EXISTS (
-    SELECT 1 FROM rated rival WHERE rival.mention_id = own.mention_id AND rival.entity_id <> own.entity_id AND NOT rival.is_top
+    SELECT 1 FROM rated rival
+    WHERE rival.mention_id = own.mention_id AND rival.entity_id <> own.entity_id AND NOT rival.is_top
 )

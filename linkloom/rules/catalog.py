@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from linkloom.dataset import Scope
 from linkloom.operators import candidates, refinement
 from linkloom.operators.knowledge_base import anchors
+from linkloom.operators.skew import keep_matching
 from linkloom.rules.model import Kind, Rule, RuleSet
+from linkloom.sources.scratch import materialize
 
 
 def _names(scope: Scope) -> DataFrame:
@@ -31,7 +33,8 @@ def _normalized_names(scope: Scope) -> DataFrame:
 
 
 def _consistent_types(scope: Scope) -> DataFrame:
-    return refinement.consistent_types(scope.described_links, scope.mention_types, scope.data.coarse_types)
+    entity_types = scope.data.coarse_types
+    return refinement.consistent_types(scope.described_links, scope.mention_types, entity_types)
 
 
 def _popular_entities(scope: Scope) -> DataFrame:
@@ -43,20 +46,22 @@ def _single_names(scope: Scope) -> DataFrame:
 
 
 def _document_context(scope: Scope) -> DataFrame:
-    return refinement.document_context(scope.described_links, scope.mentions, scope.data.phrases, scope.data.qualifiers)
+    spans = scope.data.qualifier_spans
+    mentioned = materialize(keep_matching(scope.data.qualifiers, spans.select("qualifier")))
+    return refinement.document_context(scope.described_links, scope.mentions, mentioned, spans)
 
 
 def _ambiguous_towns(scope: Scope) -> DataFrame:
     data = scope.data
-    states = refinement.states_shared_with_towns(
-        data.word_list("usstate"), data.disambiguations, data.fine_types, data.qualifiers
-    )
-    return refinement.ambiguous_queries(scope.mentions, data.query_texts, states, trim=True)
+    states = data.word_list("usstate")
+    shared = refinement.states_shared_with_towns(states, data.disambiguations, data.fine_types, data.qualifiers)
+    words = materialize(shared)
+    return refinement.ambiguous_queries(scope.special_mentions, data.query_texts, words, trim=True)
 
 
 def _ambiguous_codes(scope: Scope) -> DataFrame:
-    data = scope.data
-    return refinement.ambiguous_queries(scope.mentions, data.query_texts, data.word_list("ambcode"), trim=False)
+    words = scope.data.word_list("ambcode")
+    return refinement.ambiguous_queries(scope.special_mentions, scope.data.query_texts, words, trim=False)
 
 
 def _fine_types(scope: Scope) -> DataFrame:

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.concurrency import concurrently
 from linkloom.sources.filesystem import remove_at_exit
 
-T = TypeVar("T")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without the setting."""
@@ -51,10 +46,3 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames)) if frames else []
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkloom.concurrency import concurrently
 from linkloom.errors import InputError, step
-from linkloom.sources.scratch import concurrently, new_folder
+from linkloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,9 @@ class TableStore:
 
     def load(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table, with the schema of its files unless one is declared."""
+        schema = schema or self._saved_schemas.get(name)
         try:
-            return self.spark.read.load(self.table_path(name), self.file_format, schema or self._saved_schemas.get(name))
+            return self.spark.read.load(self.table_path(name), self.file_format, schema)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise InputError(f"table '{name}' is missing from {self.folder}") from error

@@ -12,6 +12,8 @@ from linkloom.sources.batches import AppendTable
 from linkloom.sources.schemas import INPUT_SCHEMAS
 from linkloom.sources.store import TableStore
 
+MAX_FILES_PER_BATCH = 1000
+
 
 class Stream(ABC):
     """Reads the files that arrive below `incoming_dir` as the input table `source`; `data` has the static ones.
@@ -22,29 +24,28 @@ class Stream(ABC):
 
     source: str
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, max_files_per_batch: int = 1000):
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore):
         self.data = data
         self.incoming_dir = incoming_dir
         self.store = store
-        self.max_files_per_batch = max_files_per_batch
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
+    def start(self, max_files_per_batch: int = MAX_FILES_PER_BATCH, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped, with a trigger such as `processingTime="1 minute"`."""
         arriving = self.data.spark.readStream.load(
             self.incoming_dir,
             "parquet",
             INPUT_SCHEMAS[self.source],
             recursiveFileLookup=True,
-            maxFilesPerTrigger=self.max_files_per_batch,
+            maxFilesPerTrigger=max_files_per_batch,
             # By default, Spark skips a file that was written a week before the newest one it has seen.
             maxFileAge="36500d",
         )
         writer = self._writer(arriving).option("checkpointLocation", self.store.path("progress"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
         """Work through the files that have arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(max_files_per_batch, availableNow=True).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -27,8 +27,8 @@ class QueryAnswerStream(Stream):
 
     source = "eval_query"
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, marginals: DataFrame, **pace: int):
-        super().__init__(data, incoming_dir, store, **pace)
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, marginals: DataFrame):
+        super().__init__(data, incoming_dir, store)
         self._marginals = marginals
 
     def result(self) -> DataFrame:
@@ -55,8 +55,8 @@ class LeaderboardStream(Stream):
 
     source = "submission_line"
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, **pace: int):
-        super().__init__(data, incoming_dir, store, **pace)
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore):
+        super().__init__(data, incoming_dir, store)
         self._key = AnswerKey(data["answer_key"])
         schema = "run_name string, n_lines long, n_malformed long, n_correct long, accuracy double"
         self._board = UpsertTable(store, "leaderboard", schema, ["run_name"])

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.functions.dates import utc_day
 from linkloom.functions.identifiers import QUERY_SEPARATOR, is_nil_entity
@@ -19,7 +20,7 @@ from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.batches import AppendTable, UpsertTable
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import concurrently, materialize
+from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
 from linkloom.streaming.base import BatchStream
 
@@ -59,8 +60,8 @@ class MentionLinkStream(BatchStream):
 
     source = "mention"
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES, **pace: int):
-        super().__init__(data, incoming_dir, store, **pace)
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES):
+        super().__init__(data, incoming_dir, store)
         rules.require_candidate_rules_only()
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
@@ -80,25 +81,23 @@ class ContextLinkStream(BatchStream):
 
     source = "mention"
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES, **pace: int):
-        super().__init__(data, incoming_dir, store, **pace)
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES):
+        super().__init__(data, incoming_dir, store)
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
         self._qualified = AppendTable(store, "qualified_links", "mention_id string, entity_id string, qualifier string")
-        self._wanted = AppendTable(store, "wanted", "mention_id string, qualifier string, doc_id string, sentence_id string")
+        self._wanted = AppendTable(
+            store, "wanted", "mention_id string, qualifier string, doc_id string, sentence_id string"
+        )
         self._spans = AppendTable(store, "spans", "doc_id string, qualifier string, first string, last string")
         self.output = AppendTable(store, "context_links", "mention_id string, entity_id string")
 
-    @cached_property
-    def _qualifiers(self) -> DataFrame:
-        return materialize(self.data.qualifiers)
-
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
-        linker = self._linker.for_delivery(self.history.add(rows, batch))
+        linker, qualifiers = self._linker.for_delivery(self.history.add(rows, batch)), self.data.qualifiers
         qualified, spans = concurrently(
             self.data.spark,
-            partial(self._qualified.write, split_join(linker.candidates(), self._qualifiers, "entity_id"), batch),
-            partial(self._spans.write, refinement.qualifier_spans(linker.data.mentions, self._qualifiers), batch),
+            partial(self._qualified.write, split_join(linker.candidates(), qualifiers, "entity_id"), batch),
+            partial(self._spans.write, refinement.qualifier_spans(linker.data.mentions, qualifiers), batch),
         )
         wanted = self._wanted.write(refinement.wanted_qualifiers(qualified, linker.data.mentions), batch)
         found = refinement.found_qualifiers(wanted, self._spans.read(before=batch + 1)).union(
@@ -117,15 +116,15 @@ class DailyEntityCountStream(BatchStream):
 
     source = "mention"
 
-    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, **pace: int):
-        super().__init__(data, incoming_dir, store, **pace)
+    def __init__(self, data: Dataset, incoming_dir: str, store: TableStore):
+        super().__init__(data, incoming_dir, store)
         day = "doc_day date, entity_id string"
         self._counted = AppendTable(store, "counted", f"{day}, is_doc boolean, member string")
         self.output = UpsertTable(store, "daily_counts", f"{day}, n_mids long, n_docs long", ["doc_day", "entity_id"])
 
     @cached_property
     def _winners(self) -> DataFrame:
-        scored = inference.marginals(Linker(self.data, SPELLING_POINTS).spellings(), SPELLING_POINTS)
+        scored = inference.marginals(Linker(self.data, SPELLING_POINTS).proposals.by_text, SPELLING_POINTS)
         eligible = scored.where(~is_nil_entity() & (F.col("score") >= MIN_POINTS))
         return materialize(decisions.best_links(eligible, per="mention_text").select("mention_text", "entity_id"))
 

@@ -22,7 +22,6 @@ def spark() -> SparkSession:
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -55,7 +55,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
 
     asked = dict(zip(QUERY_IDS, [*phrases[1:3], *rng.choices(phrases, k=len(QUERY_IDS))]))
     asquery = [(mid, query, pick([text, text, pick(texts)])) for query, (mid, _, _, text) in asked.items()]
-    asquery += [(other[0], query, other[3]) for query, own in asked.items() for other in phrases if other[2:] == own[2:]]
+    asquery += [(twin[0], query, twin[3]) for query, own in asked.items() for twin in phrases if twin[2:] == own[2:]]
     asquery += [("M1#EL1", "EL2", "Pell"), ("M1", "EL1#EL2", "Ohra"), ("M3", "", "Tesk")]
 
     entity = [(entity_id, pick(NAMES)) for entity_id in ENTITY_IDS[2:] + rng.sample(ENTITY_IDS, 20)]

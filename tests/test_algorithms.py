@@ -38,7 +38,8 @@ def test_numbering_is_dense_when_most_rows_are_equal(spark):
 def test_components_of_long_chains_hubs_and_loops(spark):
     rng = random.Random(0)
     names = rng.sample([f"{prefix}{number}" for prefix in ("n", "é", "😀") for number in range(400)], 1200)
-    chain, ordered, hub, loop, alone = names[:500], sorted(names[500:800]), names[800:1100], names[1100:1190], names[1190:]
+    chain, ordered, hub = names[:500], sorted(names[500:800]), names[800:1100]
+    loop, alone = names[1100:1190], names[1190:]
     edges = [*zip(chain, chain[1:]), *zip(ordered, ordered[1:]), *((hub[0], node) for node in hub)]
     edges += [*zip(loop, loop[1:] + loop[:1])] * 2
     with settings(spark, MANY_SMALL_TASKS):
@@ -97,7 +98,9 @@ def as_sides(spark, texts, names):
 
 
 def similar_pairs(texts, names, to_set, threshold):
-    scores = ((t, n, Fraction(len(to_set(t) & to_set(n)), len(to_set(t) | to_set(n)) or 1)) for t in set(texts) for n in set(names))
+    sets = {text: to_set(text) for text in [*texts, *names]}
+    pairs = product(set(texts), set(names))
+    scores = ((t, n, Fraction(len(sets[t] & sets[n]), len(sets[t] | sets[n]) or 1)) for t, n in pairs)
     return sorted((text, name, float(score)) for text, name, score in scores if score >= threshold)
 
 
@@ -148,7 +151,7 @@ def test_similar_spellings_are_found_among_names_with_a_long_common_part(spark):
         return {text.lower()[start : start + 3] for start in range(len(text) - 2)}
 
     found = rows_of(similarity.trigram_matches(*as_sides(spark, texts, names)))
-    assert_nearly_all_found(found, similar_pairs(texts, names, {t: trigrams(t) for t in texts + names}.get, Fraction(7, 10)))
+    assert_nearly_all_found(found, similar_pairs(texts, names, trigrams, Fraction(7, 10)))
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "tangled_dir", "empty_dir"])
@@ -170,12 +173,13 @@ class TestApproximateJobs:
         for mention_type, size in rows_of(sql_result(statement("candidate_counts"), data_dir)):
             groups[mention_type].append(size)
         assert rows_of(corpus.candidate_count_quantiles(spark, data_dir)) == [
-            (name, len(sizes), pytest.approx(np.mean(sizes)), max(sizes), *np.percentile(sizes, [50, 90, 99], method="inverted_cdf"))
+            (name, len(sizes), pytest.approx(np.mean(sizes)), max(sizes))
+            + tuple(np.percentile(sizes, [50, 90, 99], method="inverted_cdf"))
             for name, sizes in groups.items()
         ]
 
 
-@pytest.mark.parametrize(("exclusive", "weight"), [(True, None), (True, 2.0), (False, 2.0), (True, -1.0), (False, None)])
+@pytest.mark.parametrize(("exclusive", "weight"), [(True, None), (True, 2), (False, 2), (True, -1), (False, None)])
 def test_coupled_probabilities_equal_those_of_enumerating_all_worlds(spark, exclusive, weight):
     scores = {("m1", "a"): 2.0, ("m1", "nil"): 0.5, ("m2", "a"): -1.0, ("m2", "b"): 1.0, ("m2", "nil"): 0.5}
     scores |= {("m3", "b"): 0.0, ("m3", "nil"): 0.5, ("m4", "a"): 1.0, ("m4", "nil"): 0.5, ("m5", "nil"): 0.5}
@@ -191,7 +195,8 @@ def test_coupled_probabilities_equal_those_of_enumerating_all_worlds(spark, excl
                 senses = {entity for mention, entity in scores if mention in group}
                 masses[world] *= sum(math.exp(weight * sum((m, sense) in world for m in group)) for sense in senses)
     independent = {link: 1 / (1 + math.exp(-score)) for link, score in scores.items()}
-    exact = {link: sum(mass for world, mass in masses.items() if link in world) / sum(masses.values()) for link in scores}
+    total = sum(masses.values())
+    exact = {link: sum(mass for world, mass in masses.items() if link in world) / total for link in scores}
 
     found = couple_links(
         small_table(
@@ -202,7 +207,8 @@ def test_coupled_probabilities_equal_those_of_enumerating_all_worlds(spark, excl
         small_table(spark, [*texts.items()] * 2, "mention_id string, mention_text string"),
         [OneEntityPerMention()] * exclusive + [SameEntity(("mention_text",), weight)] * bool(weight),
     )
-    assert_same_rows(found, small_table(spark, [(*link, independent[link], exact[link]) for link in scores], found.schema))
+    expected = [(*link, independent[link], exact[link]) for link in scores]
+    assert_same_rows(found, small_table(spark, expected, found.schema))
 
 
 def test_coupling_keeps_every_link_and_fits_the_key_better(spark, small_dir):
@@ -210,5 +216,6 @@ def test_coupling_keeps_every_link_and_fits_the_key_better(spark, small_dir):
     assert len(coupled) == len(sql_result(statement("union_candidates"), small_dir))
     assert np.allclose(coupled.groupby("mention_id").probability.sum(), 1)
     judged = coupled.merge(sql_result(statement("label_links"), small_dir).to_pandas())
-    before, after = (((judged[name] - judged.is_correct) ** 2).mean() for name in ("independent_probability", "probability"))
+    before = ((judged.independent_probability - judged.is_correct) ** 2).mean()
+    after = ((judged.probability - judged.is_correct) ** 2).mean()
     assert after < before / 2

@@ -75,11 +75,15 @@ def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tangled_dir, tmp_
 
 
 def test_stages_are_not_reused_for_other_inputs_or_rules(spark, tmp_path):
-    for seed, rules, name in [(2, DEFAULT_RULES, "link_queries"), (3, DEFAULT_RULES, "link_queries"), (3, REFINED_RULES, "link_queries_refined")]:
-        data_dir = write_tables(tmp_path / "inputs", **tangled_tables(seed)) if rules is DEFAULT_RULES else f"{tmp_path}/inputs"
+    def check(rules, name):
         answers = application.resume_linking_run(spark, data_dir, f"{tmp_path}/run", rules)
         assert_same_rows(answers, sql_result(statement(name), data_dir).select(["query_id", "answer"]))
 
+    for seed in (2, 3):
+        data_dir = write_tables(tmp_path / "inputs", **tangled_tables(seed))
+        check(DEFAULT_RULES, "link_queries")
+    check(REFINED_RULES, "link_queries_refined")
+
 
 def test_a_missing_input_stops_the_run_before_it_writes(spark, tangled_dir, tmp_path):
     complete = Dataset(spark, tangled_dir)

@@ -19,7 +19,8 @@ def test_jobs_are_listed_and_helpers_are_not():
 
 def test_a_job_runs_with_a_preset(spark, tangled_dir, tmp_path):
     cli.main(["link_queries_custom_rules", tangled_dir, "--rules", "refined", "--result", f"{tmp_path}/result"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), sql_result(statement("link_queries_refined"), tangled_dir))
+    expected = sql_result(statement("link_queries_refined"), tangled_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
 def test_a_result_is_shown(spark, tangled_dir, capsys):

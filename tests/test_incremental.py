@@ -58,7 +58,8 @@ def test_daily_counts_take_late_rows_and_skip_repeated_ones(spark, inputs, tmp_p
     )
     early, late = datetime(2020, 1, 1, 23, 59, tzinfo=UTC), datetime(2024, 1, 2, tzinfo=UTC)
     parts = [
-        [("M1", "S1", "DOC_x.sgm", "Pell", late), ("M2", "S1", "x", "Name only", late), ("M3", "S1", "x", "NIL0000", late)],
+        [("M1", "S1", "DOC_x.sgm", "Pell", late), ("M2", "S1", "x", "Name only", late)],
+        [("M3", "S1", "x", "NIL0000", late)],
         [],
         [(" M1", "S1", "x", "Pell ", late), ("M4", "S1", "x", "Pell", late), ("M5", None, "y", "Pell", late)],
         [("M6", "S1", "y", "Pell", early), ("M7", "S1", "z", "Pell", late), ("M8", "S1", "y", "Pell", None)],
@@ -151,11 +152,13 @@ def test_a_knowledge_base_update_equals_linking_afresh(spark, tangled_dir, input
         "entity_feature": TABLES["entity_feature"] + [(eid, "wikiredirect", title) for eid, title in redirects],
     }
     before, after = (sql_result(statement("link_all_mentions"), folder) for folder in (tangled_dir, inputs(**updated)))
-    changes = [(old[0], old[1], new[1], old[2], new[2]) for old, new in zip(rows_of(before), rows_of(after)) if old[:3] != new[:3]]
+    both = zip(rows_of(before), rows_of(after), strict=True)
+    changes = [(old[0], old[1], new[1], old[2], new[2]) for old, new in both if old[:3] != new[:3]]
     assert changes
 
     for expected in (changes, []):
-        assert rows_of(maintenance.relink_after_kb_update(spark, tangled_dir, tmp_path / "kb", tmp_path / "update")) == expected
+        report = maintenance.relink_after_kb_update(spark, tangled_dir, tmp_path / "kb", tmp_path / "update")
+        assert rows_of(report) == expected
         assert_same_rows(AnnotatedCorpus(Dataset(spark), TableStore(spark, tmp_path / "kb")).annotations.read(), after)
 
 

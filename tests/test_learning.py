@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from linkloom import DEFAULT_RULES, REFINED_RULES, Dataset, Linker
+from linkloom.concurrency import concurrently
 from linkloom.plans import diagnostics, features, learning
-from linkloom.plans.sql import statement, with_relations
+from linkloom.plans.sql import with_relations
 from linkloom.rules.storage import load_rules
-from linkloom.sources.scratch import concurrently
 from linkloom.sources.store import TableStore
 from tests.support import assert_same_rows, rows_of, sql_result
 from tests.tangled import tangled_tables
@@ -25,13 +25,14 @@ def held_out_queries(data_dir):
 @pytest.mark.parametrize("folder", ["small_dir", "tangled_dir", "empty_dir"])
 def test_learned_weights_minimize_the_loss(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    learned = learning.learn_rule_weights(spark, data_dir, tmp_path).toPandas().set_index("rule_name").loc[DEFAULT_RULES.names]
+    learned = learning.learn_rule_weights(spark, data_dir, tmp_path).toPandas().set_index("rule_name")
+    assert sorted(learned.index) == sorted(DEFAULT_RULES.names)
     examples = """
         SELECT any_value(is_correct) AS label, list(rule_name) AS rules
         FROM label_links JOIN candidate_factors USING (mention_id, entity_id) GROUP BY query_id, mention_id, entity_id
     """
     examples = sql_result(with_relations(examples), data_dir).to_pydict()
-    holds = np.array([[name in rules for name in learned.index] for rules in examples["rules"]]).reshape(-1, len(learned))
+    holds = np.array([name in rules for rules in examples["rules"] for name in learned.index]).reshape(-1, len(learned))
     weights = learned.weight.to_numpy()
     gradient = holds.T @ (1 / (1 + np.exp(-(holds @ weights))) - examples["label"]) + weights
     assert np.abs(gradient).max() < 1e-4
@@ -44,7 +45,8 @@ def test_learned_refinement_weights_lower_the_held_out_loss(spark, medium_dir, t
     losses = []
     for rules in (load_rules(spark, f"{tmp_path}/rules.json"), REFINED_RULES):
         data = Dataset(spark, medium_dir)
-        links = diagnostics.labelled(Linker(data, rules).query_results(), data).select("*", learning.is_held_out("query_id")).toPandas()
+        results = Linker(data, rules).query_results().select("*", learning.is_held_out("query_id"))
+        links = diagnostics.labelled(results, data).toPandas()
         held_out = links[links.held_out]
         losses.append(log_loss(held_out.probability, held_out.is_correct))
     assert losses[0] < min(losses[1], 0.9 * log_loss(links[~links.held_out].is_correct.mean(), held_out.is_correct))
@@ -56,7 +58,8 @@ def log_loss(probability, label):
 
 def test_the_learned_linker_beats_the_default_rules(spark, medium_dir):
     queries = learning.learned_query_linker(spark, medium_dir).toPandas().merge(held_out_queries(medium_dir))
-    learned, default = (np.mean([a in key for a, key in zip(queries[name], queries.accepted)]) for name in ("answer", "default_answer"))
+    learned = np.mean([answer in key for answer, key in zip(queries.answer, queries.accepted)])
+    default = np.mean([answer in key for answer, key in zip(queries.default_answer, queries.accepted)])
     assert queries.held_out.all() and learned >= default + 0.01
 
 
@@ -72,10 +75,13 @@ def test_learned_types_agree_with_the_tagger(spark, medium_dir, tmp_path):
     held_out = phrases[phrases.held_out & phrases.given_type.notna()]
     assert (held_out.predicted_type == held_out.given_type).mean() >= 0.8
     untyped = phrases[phrases.given_type.isna()]
-    assert rows_of(TableStore(spark, tmp_path).load("predicted_types")) == sorted(zip(untyped.mid, untyped.predicted_type))
+    stored = TableStore(spark, tmp_path).load("predicted_types")
+    assert rows_of(stored) == sorted(zip(untyped.mid, untyped.predicted_type))
 
 
-@pytest.mark.parametrize("job", [learning.learn_refined_weights, learning.learned_query_linker, learning.learned_nil_detector])
+@pytest.mark.parametrize(
+    "job", [learning.learn_refined_weights, learning.learned_query_linker, learning.learned_nil_detector]
+)
 def test_held_out_answers_have_no_influence(spark, inputs, tangled_dir, job):
     tables = tangled_tables(seed=1)
     kept = [(number, line) for number, line in tables["answer_key"] if not re.match(r"EL\d*[89]\s", line)]
@@ -86,8 +92,9 @@ def test_held_out_answers_have_no_influence(spark, inputs, tangled_dir, job):
 def test_held_out_types_have_no_influence(spark, inputs):
     mention = [("M1", "S", "d1", "Ann Marsh"), ("M2", "S", "d1", "Port Pell"), ("M3", "S", "d8", "Ann Quill")]
     mention += [("M4", "S", "d9", "Port Ohra"), ("M4", "S", "d2", "Port Ohra"), ("M5", "S", "d1", None)]
-    types = [("M1", "PERSON"), ("M1", "MISC"), (" M2", "LOCATION "), ("M3", "LOCATION"), ("M4", "PERSON"), ("M4", "LOCATION")]
-    found = rows_of(learning.learned_mention_types(spark, inputs(mention=mention, mention_feature_type=[*types, ("M6", "PERSON")])))
+    types = [("M1", "PERSON"), ("M1", "MISC"), (" M2", "LOCATION "), ("M3", "LOCATION")]
+    types += [("M4", "PERSON"), ("M4", "LOCATION"), ("M6", "PERSON")]
+    found = rows_of(learning.learned_mention_types(spark, inputs(mention=mention, mention_feature_type=types)))
     assert found[:4] == [
         ("M1", False, "PERSON", "PERSON"),
         ("M2", False, "LOCATION", "LOCATION"),

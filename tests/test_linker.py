@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkloom import DEFAULT_RULES, KNOWN_RULES, REFINED_RULES, SEARCH_FREE_RULES, Dataset, Kind, Linker, Rule, RuleSet
 from linkloom.errors import InputError
@@ -42,13 +41,18 @@ def test_decisions(spark, inputs):
     }
     data_dir = inputs(
         **asking_about(*cases),
-        entity=[("1", "name only"), ("2", "name and anchor"), ("3", "c"), ("4", "tie"), ("5", "tie"), ("6", "unmapped winner")],
+        entity=list(zip("123456", ["name only", "name and anchor", "other", "tie", "tie", "unmapped winner"])),
         page_link=[
             *[("1", "2", " name and anchor "), ("1", "1", "one anchor twice"), ("2", "1", "one anchor twice")],
             *[("1", "5", "tie"), ("1", "4", "tie"), ("1", "6", "unmapped winner"), ("1", "7", "unknown target")],
         ],
-        search_result=[("top hit", "3", " 1 "), ("hit 01", "3", "01"), ("unmapped winner", "3", "1"), ("unknown target", "7", "1")],
-        id_map=[("E1", "1"), ("E2", "2"), ("E3", "3"), ("E4b", "4"), ("E4a", "4"), ("E0", "5"), ("E6", " 6"), ("E7", "7")],
+        search_result=[
+            ("top hit", "3", " 1 "),
+            ("hit 01", "3", "01"),
+            ("unmapped winner", "3", "1"),
+            ("unknown target", "7", "1"),
+        ],
+        id_map=[*((f"E{entity}", entity) for entity in "1237"), ("E4b", "4"), ("E4a", "4"), ("E0", "5"), ("E6", " 6")],
     )
     assert answers_of(Linker(Dataset(spark, data_dir))) == list(cases.values())
 
@@ -62,8 +66,10 @@ def test_refinement_rules(spark, inputs):
         page_link=[("film", "town", "Pell")],
         entity_feature=[
             *[("town", "type", "/location/citytown"), ("film", "type", "/base/wfilmbase/film")],
-            *[("town", "wikidisambiguation", "Ohra"), ("ann", "type_formatted", "PERSON"), ("bo", "type_formatted", "PERSON ")],
-            *[(entity, "popularity", value) for entity, value in [("ann", "80"), ("bo", "80.0"), ("town", "80"), ("film", "80")]],
+            ("town", "wikidisambiguation", "Ohra"),
+            *[("ann", "type_formatted", "PERSON"), ("bo", "type_formatted", "PERSON ")],
+            *[(entity, "popularity", "80") for entity in ("ann", "town", "film")],
+            ("bo", "popularity", "80.0"),
         ],
         mention_feature_type=[("M2", " PERSON"), ("M3", "PERSON")],
         word_list=[("usstate", "Ohra "), ("ambcode", "Nobody"), ("ambcode", "Marsh ")],
@@ -150,7 +156,7 @@ def test_a_rule_needs_only_the_tables_it_declares(spark, tangled_dir, name):
     rules, complete = KNOWN_RULES.only("everything_nil", name), Dataset(spark, tangled_dir)
     data = Dataset(spark, tables={table: complete[table] for table in {"mention", "asquery", "entity", *rules.inputs}})
     linker = Linker(data, rules)
-    assert name in linker.refine(linker.candidates(data.mention_rows), data.mention_rows).columns
+    assert name in linker.refine(lambda: linker.candidates(data.mention_rows), data.mention_rows).columns
 
 
 def test_rule_sets_refuse_mistakes():

@@ -57,7 +57,8 @@ def test_intervals_agree_with_resampling_the_entities_themselves(spark):
         "one": [0.25],
         "perfect": [1.0] * 40,
     }
-    accuracies = small_table(spark, [(name, a) for name, run in runs.items() for a in run], "run_name string, accuracy double")
+    rows = [(name, accuracy) for name, run in runs.items() for accuracy in run]
+    accuracies = small_table(spark, rows, "run_name string, accuracy double")
     intervals = rows_of(accuracy_intervals(accuracies))
     assert intervals == rows_of(accuracy_intervals(accuracies.repartition(5)))
     for name, n, accuracy, lower, upper in intervals:

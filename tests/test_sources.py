@@ -59,7 +59,8 @@ def test_dumps_load_into_a_folder_that_jobs_can_read(spark, tangled_dir, tmp_pat
     for name in loading.DUMPED_TABLES:
         assert_same_rows(Dataset(spark, f"{tmp_path}/tables")[name], source[name])
     names = [name for _, name in rows_of(source["entity"])]
-    expected = ("entity", "word2", len(names), names.count(None), names.count(""), sum(len(name or "") for name in names))
+    n_chars = sum(len(name or "") for name in names)
+    expected = ("entity", "word2", len(names), names.count(None), names.count(""), n_chars)
     assert expected in rows_of(profile)
 
 
@@ -179,6 +180,7 @@ def test_working_tables_go_to_the_shared_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)) == "hdfs:///work"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

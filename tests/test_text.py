@@ -56,7 +56,8 @@ def test_trigrams_count_code_points(spark):
 
 def test_document_ids_lose_every_decoration(spark):
     raw = [" DOC_a.sgm ", "DOC_DOC_a.sgm.sgm", "a.sDOC_gm", "doc_a.SGM"]
-    assert list(spark.range(1).select(*(clean_doc_id(F.lit(value)) for value in raw)).first()) == ["a", "a", "a", "doc_a.SGM"]
+    cleaned = spark.range(1).select(*(clean_doc_id(F.lit(value)) for value in raw)).first()
+    assert list(cleaned) == ["a", "a", "a", "doc_a.SGM"]
 
 
 def test_feature_tables_are_replaced_and_hold_no_nulls(spark, inputs, tmp_path):
