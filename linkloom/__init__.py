@@ -2,12 +2,13 @@
 
 from linkloom.dataset import Dataset, Scope
 from linkloom.linker import Linker
-from linkloom.rules.catalog import DEFAULT_RULES, KNOWN_RULES, REFINED_RULES, SEARCH_FREE_RULES
+from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, KNOWN_RULES, REFINED_RULES, SEARCH_FREE_RULES
 from linkloom.rules.model import Kind, Rule, RuleSet
 from linkloom.session import build_session
 
 __all__ = [
     "DEFAULT_RULES",
+    "FUZZY_RULES",
     "KNOWN_RULES",
     "REFINED_RULES",
     "SEARCH_FREE_RULES",

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom import plans
 from linkloom.errors import InputError, StepError
-from linkloom.rules.catalog import DEFAULT_RULES, REFINED_RULES, SEARCH_FREE_RULES
+from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SEARCH_FREE_RULES
 from linkloom.rules.storage import load_rules
 from linkloom.session import build_session
 from linkloom.sources.database import Database
 
-PRESETS = {rules.name: rules for rules in (DEFAULT_RULES, REFINED_RULES, SEARCH_FREE_RULES)}
+PRESETS = {rules.name: rules for rules in (DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SEARCH_FREE_RULES)}
 
 # How a parameter is given, by its annotation. Parameters of other types keep their defaults.
 OPTIONS = {

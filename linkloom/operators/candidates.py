@@ -58,3 +58,10 @@ def normalized_name_matches(mentions: DataFrame, entities: DataFrame) -> DataFra
         .groupBy("mention_id", "entity_id")
         .agg(F.bool_and(F.col("mention_text") != F.col("entity_name")).alias("is_new"))
     )
+
+
+def expanded_abbreviations(mentions: DataFrame, expansions: DataFrame, entities: DataFrame) -> DataFrame:
+    """Link an abbreviation to the entities whose name spells it out elsewhere in its document."""
+    named = split_join(expansions.withColumnRenamed("long_text", "entity_name"), entities, "entity_name")
+    meanings = named.selectExpr("doc_id", "short_text AS mention_text", "entity_id").distinct()
+    return as_links(split_join(mentions, meanings, ["doc_id", "mention_text"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ANSWER, is_nil_entity, stable_fraction
@@ -17,6 +17,7 @@ from linkloom.operators.inference import SCORE_DECIMALS, log_odds, ranking_score
 from linkloom.operators.prepare import COARSE_TYPES
 from linkloom.operators.skew import split_join
 from linkloom.rules.model import RuleSet
+from linkloom.sources.scratch import materialize
 
 LINK_COUNTS = ("n_links", "n_labelled", "n_correct")
 
@@ -83,6 +84,53 @@ def rule_precision(patterns: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     )
 
 
+def source_recall(labelled: DataFrame, rule_names: Sequence[str], key: AnswerKey) -> DataFrame:
+    """(rule_name, n_links, n_found, n_found_alone, recall): what each candidate source costs and brings.
+
+    `n_links` counts its labelled links to real entities, `n_found` the queries for which one of them is true,
+    and `n_found_alone` those that no other source finds. Recall is over the key's queries that have an entity.
+    """
+    links = labelled.where(~is_nil_entity()).withColumn("rule_name", F.explode(rules_that_hold(rule_names)))
+    per_rule = links.groupBy("query_id", "rule_name").agg(F.expr("count(*) AS n"), F.expr("any(is_correct) AS found"))
+    # A query has one row per rule here, so the window is small.
+    shared = per_rule.selectExpr("*", "count_if(found) OVER (PARTITION BY query_id) AS finders")
+    rules = small_table(labelled.sparkSession, zip(rule_names), "rule_name string")
+    counts = (
+        shared.unionByName(rules, allowMissingColumns=True)
+        .groupBy("rule_name")
+        .agg(
+            total("n").alias("n_links"),
+            F.expr("count_if(found) AS n_found"),
+            F.expr("count_if(found AND finders = 1) AS n_found_alone"),
+        )
+    )
+    return counts.withColumn("recall", F.try_divide("n_found", key.queries.select(F.count_if("in_kb")).scalar()))
+
+
+def nil_cluster_quality(clusters: DataFrame, query_mentions: DataFrame, key: AnswerKey) -> DataFrame:
+    """One row of B-cubed precision, recall and F1 (Bagga and Baldwin, 1998) of NIL clusters against the key.
+
+    The items are the queries whose first id is a numbered NIL and that have a clustered mention. Both figures
+    follow from how many items each cluster shares with each id, so items are not compared in pairs.
+    """
+    placed = split_join(query_mentions, clusters, "mention_id").groupBy("query_id")
+    items = placed.agg(F.min("cluster_id").alias("cluster_id")).join(key.queries, "query_id")
+    numbered = items.where(F.col("canonical").rlike(rf"\A{NIL_ANSWER}[0-9]+\z"))
+    overlaps = materialize(numbered.groupBy("cluster_id", "canonical").count())
+
+    def purity(side: str) -> Column:
+        groups = overlaps.groupBy(side).agg(F.expr("sum(pow(count, 2)) / sum(count) AS credit"))
+        return F.try_divide(groups.select(F.sum("credit")).scalar(), "n_queries")
+
+    sizes = overlaps.select(
+        total("count").alias("n_queries"),
+        F.count_distinct("cluster_id").alias("n_clusters"),
+        F.count_distinct("canonical").alias("n_true_clusters"),
+    )
+    scored = sizes.withColumns({"b3_precision": purity("cluster_id"), "b3_recall": purity("canonical")})
+    return scored.selectExpr("*", "2 * b3_precision * b3_recall / (b3_precision + b3_recall) AS b3_f1")
+
+
 def compare_rule_sets(
     results: DataFrame, queries: DataFrame, id_map: DataFrame, key: AnswerKey, variants: Mapping[str | int, RuleSet]
 ) -> DataFrame:

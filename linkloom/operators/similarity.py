@@ -1,7 +1,7 @@
 """Inexact matching of mention texts to entity names, without comparing all with all.
 
 Each matcher gives texts and names signatures that similar ones share, joins on the signature, and verifies
-the pairs that result. `texts` has distinct `mention_text`s and `entities` has (entity_id, entity_name).
+the pairs that result. `texts` has `mention_text` and `entities` has (entity_id, entity_name).
 Signatures carry a hash in place of their text, so a long text is not shuffled once per signature; colliding
 hashes only add pairs to verify.
 """
@@ -20,11 +20,20 @@ from linkloom.functions.text import trigram_set, word_set
 from linkloom.operators.skew import drop_matching, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
+# A shorter text is one edit away from too many names to be taken for a misspelling.
+MIN_MISSPELLED_LENGTH = 6
+
 MAX_BLOCKS = 16
 MAX_ENUMERATED_WORDS = 8
 CROWDED_BUCKET = 64
 
 
+def unknown_texts(mentions: DataFrame, entities: DataFrame, min_length: int = 0) -> DataFrame:
+    """The distinct `mention_text`s of some length that are no entity's name."""
+    texts = mentions.select("mention_text").where(F.length("mention_text") >= min_length).distinct()
+    return texts.join(entities.selectExpr("entity_name AS mention_text").distinct(), "mention_text", "left_anti")
+
+
 def one_edit_matches(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """All (mention_text, entity_id) where inserting, deleting or replacing one code point gives a name.
 

@@ -11,9 +11,10 @@ from linkloom.dataset import Dataset, Scope
 from linkloom.linker import Linker
 from linkloom.operators import decisions, diagnostics, inference
 from linkloom.operators.answer_files import AnswerKey
+from linkloom.operators.corpus import nil_clusters
 from linkloom.operators.evidence import LINK
 from linkloom.operators.skew import split_join
-from linkloom.rules.catalog import DEFAULT_RULES, REFINED_RULES
+from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
 
@@ -44,6 +45,21 @@ def rule_precision(spark: SparkSession, data_dir: str, rules: RuleSet = REFINED_
     return diagnostics.rule_precision(patterns, rules.names)
 
 
+def candidate_source_recall(spark: SparkSession, data_dir: str, rules: RuleSet = FUZZY_RULES) -> DataFrame:
+    """Measure for how many queries each candidate source finds the true entity, and how many no other does."""
+    data = Dataset(spark, data_dir)
+    sources = [rule.name for rule in rules.candidate_rules if rule.find]
+    links = labelled(Linker(data, rules).query_results(), data)
+    return diagnostics.source_recall(links, sources, AnswerKey(data["answer_key"]))
+
+
+def nil_cluster_quality(spark: SparkSession, data_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """Score the clusters of unlinked mentions against the key's numbered NIL ids, before they become entities."""
+    linker = Linker(Dataset(spark, data_dir), rules)
+    clusters = nil_clusters(linker.annotated_rows())
+    return diagnostics.nil_cluster_quality(clusters, linker.query_mentions, AnswerKey(linker.data["answer_key"]))
+
+
 def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each candidate rule contributes, by answering all queries without it."""
     variants = {"none": DEFAULT_RULES} | {name: DEFAULT_RULES.without(name) for name in DEFAULT_RULES.names}

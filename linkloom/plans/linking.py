@@ -12,7 +12,7 @@ from linkloom.errors import step
 from linkloom.linker import Linker
 from linkloom.operators import decisions, inference
 from linkloom.operators.evidence import LINK, rule_links
-from linkloom.rules.catalog import DEFAULT_RULES, REFINED_RULES, SEARCH_FREE_RULES
+from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SEARCH_FREE_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.database import Database
 from linkloom.sources.schemas import INPUT_SCHEMAS
@@ -37,6 +37,11 @@ def link_queries_refined(spark: SparkSession, data_dir: str, output_dir: str | N
     return link_queries_custom_rules(spark, data_dir, output_dir, REFINED_RULES)
 
 
+def link_queries_fuzzy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each query with inexact names as further evidence: case, typos, word overlap and abbreviations."""
+    return link_queries(spark, data_dir, output_dir, FUZZY_RULES)
+
+
 def link_queries_custom_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = SEARCH_FREE_RULES
 ) -> DataFrame:

@@ -54,7 +54,7 @@ class LinkTable:
     """
 
     def __init__(self, data: Dataset, store: TableStore, rules: RuleSet = DEFAULT_RULES):
-        rules.require_candidate_rules_only()
+        rules.require_incremental()
         self._linker = Linker(data, rules)
         flags = "".join(f"`{name}` boolean, " for name in rules.names)
         schema = f"mention_id string, entity_id string, {flags}first_delivery int"
@@ -84,7 +84,7 @@ class AnnotatedCorpus:
     """
 
     def __init__(self, data: Dataset, store: TableStore, rules: RuleSet = DEFAULT_RULES):
-        rules.require_candidate_rules_only()
+        rules.require_incremental()
         self._data, self._store, self._rules = data, store, rules
         self._features = AppendTable(store, "entity_features", INPUT_SCHEMAS["entity_feature"])
         self._withdrawn = AppendTable(store, "withdrawn_entities", "entity_id string")

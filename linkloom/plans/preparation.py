@@ -37,9 +37,11 @@ RAW_TABLE_CHECKS = (
 )
 
 
-def check_constraints(spark: SparkSession, data_dir: str, checks: tuple[Check, ...] = RAW_TABLE_CHECKS) -> DataFrame:
-    """Count the violations of required fields, unique keys and foreign keys in the raw tables."""
-    return count_violations(Dataset(spark, data_dir), checks)
+def check_constraints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, checks: tuple[Check, ...] = RAW_TABLE_CHECKS
+) -> DataFrame:
+    """Count the `violations` of required fields, unique keys and foreign keys in the raw tables, and store them."""
+    return TableStore(spark, output_dir).save("violations", count_violations(Dataset(spark, data_dir), checks))
 
 
 def build_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.dataset import Dataset
 from linkloom.operators import answer_files, bootstrap, scoring
 from linkloom.operators.answer_files import AnswerKey
+from linkloom.plans import loading
 from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import write_tsv
@@ -62,6 +63,16 @@ def score_submissions(
     return write_report(scoring.accuracy_report(judged, key, per=["run_name"]), store)
 
 
+def score_answer_files(
+    spark: SparkSession, key_path: str, runs_path: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load a key file and the answer files that `runs_path` names (a file, folder or glob), and score them."""
+    folder = TableStore(spark, output_dir).folder
+    loading.load_answer_key(spark, key_path, folder)
+    loading.load_submissions(spark, runs_path, folder)
+    return score_submissions(spark, folder, folder, strict)
+
+
 def judge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every answer of every well-formed run right or wrong."""
     return scoring.judge(*_predictions_and_key(Dataset(spark, data_dir)))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from linkloom.dataset import Scope
-from linkloom.operators import candidates, refinement
+from linkloom.operators import candidates, refinement, similarity
+from linkloom.operators.features import abbreviation_expansions
 from linkloom.operators.knowledge_base import anchors
 from linkloom.operators.skew import keep_matching
 from linkloom.rules.model import Kind, Rule, RuleSet
@@ -32,6 +33,20 @@ def _normalized_names(scope: Scope) -> DataFrame:
     return candidates.as_links(candidates.normalized_name_matches(scope.mentions, scope.data.real_entities))
 
 
+def _misspelled_names(scope: Scope) -> DataFrame:
+    texts = similarity.unknown_texts(scope.mentions, scope.data.entities, similarity.MIN_MISSPELLED_LENGTH)
+    return similarity.one_edit_matches(texts, scope.data.real_entities)
+
+
+def _overlapping_names(scope: Scope) -> DataFrame:
+    return similarity.word_overlap_matches(scope.mentions, scope.data.real_entities)
+
+
+def _expanded_abbreviations(scope: Scope) -> DataFrame:
+    expansions = abbreviation_expansions(scope.data.phrases)
+    return candidates.expanded_abbreviations(scope.mentions, expansions, scope.data.real_entities)
+
+
 def _consistent_types(scope: Scope) -> DataFrame:
     entity_types = scope.data.coarse_types
     return refinement.consistent_types(scope.described_links, scope.mention_types, entity_types)
@@ -107,10 +122,19 @@ PENALTY_RULES = (
 
 REFINED_RULES = RuleSet("refined", (*DEFAULT_RULES, *SUPPORT_RULES, *PENALTY_RULES))
 
-NORMALIZED_NAME_RULE = Rule("normalized_name", Kind.CANDIDATE, 1, _normalized_names, ("mention",))
+# Further candidate sources, for texts that are not spelled like any alias. A spelling one character off, and
+# an abbreviation that its document spells out, are each trusted over NIL; the others only add to other rules.
+INEXACT_RULES = (
+    Rule("normalized_name", Kind.CANDIDATE, 2, _normalized_names, ("mention",)),
+    Rule("misspelled_name", Kind.CANDIDATE, 3, _misspelled_names, ("mention",)),
+    Rule("token_overlap", Kind.CANDIDATE, 1, _overlapping_names, ("mention",)),
+    Rule("expanded_abbreviation", Kind.CANDIDATE, 3, _expanded_abbreviations, ("mention",)),
+)
+
+FUZZY_RULES = RuleSet("fuzzy", (*DEFAULT_RULES, *INEXACT_RULES))
 
 # Everything that a configuration may name.
-KNOWN_RULES = RuleSet("known", (*REFINED_RULES, NORMALIZED_NAME_RULE))
+KNOWN_RULES = RuleSet("known", (*REFINED_RULES, *INEXACT_RULES))
 
 # For corpora that come without search results or word lists.
 SEARCH_FREE_RULES = KNOWN_RULES.configured(

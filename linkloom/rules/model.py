@@ -101,10 +101,10 @@ class RuleSet:
         """The rules of the given kinds, in order."""
         return tuple(rule for rule in self if rule.kind in kinds)
 
-    def require_candidate_rules_only(self) -> None:
-        """Raise if a rule refines. Such rules look beyond a mention, so its links cannot be updated by themselves."""
-        if self.refinement_rules:
-            raise InputError(f"rule set '{self.name}' has refinement rules, which incremental jobs cannot apply")
+    def require_incremental(self) -> None:
+        """Raise if a rule may look beyond a mention, whose links could then not be updated by themselves."""
+        if others := [rule.name for rule in self if rule.kind is not Kind.CANDIDATE or "mention" in rule.reads]:
+            raise InputError(f"incremental jobs cannot apply the rules {others}, which may depend on other mentions")
 
     def configured(self, name: str, weights: Mapping[str, float]) -> RuleSet:
         """A set of just the rules named in `weights`, with those weights. Unknown names are refused."""

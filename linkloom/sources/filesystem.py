@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from linkloom.errors import InputError
+
+# How Spark names what it puts in an output folder: markers, checksums, data files and partition folders.
+SPARK_OUTPUT_NAME = re.compile(r"[_.]|part-|\w+=")
+INSPECTED_NAMES = 100
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -32,6 +41,15 @@ def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     return summary.getLength(), summary.getFileCount(), filesystem.getFileStatus(location).getModificationTime()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise if a path holds something other than a job's earlier output, which overwriting would destroy."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        for status in islice(filesystem.listStatus(location), INSPECTED_NAMES):
+            if not SPARK_OUTPUT_NAME.match(status.getPath().getName()):
+                raise InputError(f"{status.getPath().toString()} is not the output of a job, so it is not replaced")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     filesystem, location = _resolve(spark, path)

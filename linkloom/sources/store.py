@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.concurrency import concurrently
 from linkloom.errors import InputError, step
+from linkloom.sources.filesystem import require_replaceable
 from linkloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ class TableStore:
         """Write a table and return it as stored."""
         path = self.table_path(name)
         with step(f"write {name}"):
+            require_replaceable(self.spark, path)
             rows.write.save(path, self.file_format, "overwrite", list(partition_by) or None)
         log.info("wrote %s", path)
         self._saved_schemas[name] = rows.schema

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from linkloom.functions.escaping import escape_field, unescape_field
 from linkloom.operators.numbering import number_rows
+from linkloom.sources.filesystem import require_replaceable
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 
@@ -24,8 +25,7 @@ def write_tsv(rows: DataFrame, path: str) -> None:
         is_time = field.dataType == TimestampType()
         return F.date_format(field.name, TIMESTAMP_FORMAT) if is_time else F.col(field.name).cast("string")
 
-    line = F.concat_ws("\t", *(escape_field(as_text(field)) for field in rows.schema))
-    rows.select(line).write.mode("overwrite").text(path)
+    _write_lines(rows.select(F.concat_ws("\t", *(escape_field(as_text(field)) for field in rows.schema))), path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,7 +45,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n]'), quoted), value, F.lit(""))
 
-    rows.select(F.concat_ws(",", *map(as_field, rows.columns))).write.mode("overwrite").text(path)
+    _write_lines(rows.select(F.concat_ws(",", *map(as_field, rows.columns))), path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
@@ -79,6 +79,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(lines, ["file", "block", "place"], "line_no").drop("block", "place")
 
 
+def _write_lines(lines: DataFrame, path: str) -> None:
+    require_replaceable(lines.sparkSession, path)
+    lines.write.mode("overwrite").text(path)
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("_file")
 

@@ -62,7 +62,7 @@ class MentionLinkStream(BatchStream):
 
     def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES):
         super().__init__(data, incoming_dir, store)
-        rules.require_candidate_rules_only()
+        rules.require_incremental()
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
         schema = "mention_id string, entity_id string, score double, probability double"
@@ -83,6 +83,7 @@ class ContextLinkStream(BatchStream):
 
     def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES):
         super().__init__(data, incoming_dir, store)
+        rules.require_incremental()
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
         self._qualified = AppendTable(store, "qualified_links", "mention_id string, entity_id string, qualifier string")

@@ -163,5 +163,5 @@ def test_a_knowledge_base_update_equals_linking_afresh(spark, tangled_dir, input
 
 
 def test_incremental_jobs_refuse_rules_that_look_beyond_a_mention(spark):
-    with pytest.raises(InputError, match="has refinement rules"):
+    with pytest.raises(InputError, match="cannot apply the rules .*'context'"):
         LinkTable(Dataset(spark), TableStore(spark), REFINED_RULES)

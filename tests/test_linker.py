@@ -10,7 +10,6 @@ from linkloom.operators import inference
 from linkloom.operators.candidates import as_links
 from linkloom.operators.evidence import rule_links
 from linkloom.operators.frames import small_table
-from linkloom.rules.catalog import NORMALIZED_NAME_RULE
 from linkloom.rules.storage import load_rules, save_rules
 from tests.support import assert_same_rows, rows_of
 
@@ -117,10 +116,11 @@ def test_equal_sums_of_weights_tie(spark):
         DEFAULT_RULES.reweighted(wiki_link=-3, everything_nil=0.5),
         DEFAULT_RULES.only("everything_nil", "bing_result"),
         DEFAULT_RULES.only("everything_nil"),
-        DEFAULT_RULES.plus(NORMALIZED_NAME_RULE),
+        DEFAULT_RULES.plus(KNOWN_RULES["normalized_name"]),
+        DEFAULT_RULES.plus(KNOWN_RULES["misspelled_name"]),
         SEARCH_FREE_RULES,
     ],
-    ids=["no NIL", "negative weight", "no spelling", "only NIL", "link table", "refined"],
+    ids=["no NIL", "negative weight", "no spelling", "only NIL", "link table", "misspellings", "refined"],
 )
 def test_looking_up_plain_mentions_gives_what_aggregating_them_does(spark, tangled_dir, rules):
     data = Dataset(spark, tangled_dir)

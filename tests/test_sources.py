@@ -102,9 +102,8 @@ def test_answer_files_can_be_scored_straight_from_text(spark, tmp_path):
     (tmp_path / "key").write_text("EL1 E1\nEL2 NIL\n")
     (tmp_path / "runs" / "half right").write_text("EL1\tE1\nEL2\tE1\n")
     (tmp_path / "runs" / "all+right").write_text("EL1\tE1\r\nEL2\tNIL\r\n")
-    loading.load_answer_key(spark, f"{tmp_path}/key", f"{tmp_path}/tables")
-    loading.load_submissions(spark, f"{tmp_path}/runs", f"{tmp_path}/tables")
-    report = scoring.score_submissions(spark, f"{tmp_path}/tables").where("average = 'micro' AND scope = 'ALL'")
+    report = scoring.score_answer_files(spark, f"{tmp_path}/key", f"{tmp_path}/runs")
+    report = report.where("average = 'micro' AND scope = 'ALL'")
     assert rows_of(report.select("run_name", "accuracy")) == [("all+right", 1.0), ("half right", 0.5)]
 
 
@@ -124,6 +123,16 @@ def test_inputs_are_checked_against_their_schema(spark, tmp_path):
         data.verify("entity")
 
 
+def test_only_the_output_of_a_job_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    (tmp_path / "table.parquet").write_text("mine")
+    with pytest.raises(InputError, match="is not the output of a job"):
+        write_tsv(spark.range(1), str(tmp_path))
+    with pytest.raises(StepError, match="is not the output of a job"):
+        TableStore(spark, tmp_path).save("table", spark.range(1))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine", "mine"]
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """A database inside the test's own process, reached through a settings file."""
