@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.decisions import BEST_FIRST
+from linkloom.operators.prepare import distinct_rows
 from linkloom.operators.skew import first_per_group, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
@@ -20,9 +21,8 @@ def relink_documents(
     entity to the last choice of another phrase of the document. So a new choice is either the first one or
     a supported link, and the passes only handle the links that could be supported and would then win.
     """
-    rows = materialize(
-        annotated.selectExpr("mention_id", "mid", "doc_id", "entity_id AS start", "score AS start_score").distinct()
-    )
+    columns = ("mention_id", "mid", "doc_id", "is_plain", "entity_id AS start", "score AS start_score")
+    rows = materialize(distinct_rows(annotated.selectExpr(*columns)))
     links = marginals.where(~is_nil_entity())
     boosted = links.select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
     would_win = "score > start_score OR (score = start_score AND entity_id <= start)"
@@ -36,7 +36,7 @@ def relink_documents(
     for _ in range(passes):
         winners = materialize(_supported_winners(contenders, related, winners))
 
-    starts = rows.select("mention_id", "start", "start_score").distinct()
+    starts = distinct_rows(rows.drop("mid", "doc_id"))
     return starts.join(winners, "mention_id", "left").selectExpr(
         "mention_id",
         "coalesce(entity_id, start) AS entity_id",

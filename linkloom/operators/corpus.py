@@ -11,7 +11,8 @@ from linkloom.functions.dates import utc_month
 from linkloom.functions.identifiers import clean_doc_id, is_nil_entity
 from linkloom.functions.text import lowercase, tokens
 from linkloom.operators.components import clusters, join_by_key
-from linkloom.operators.frames import total, without_nulls
+from linkloom.operators.frames import without_nulls
+from linkloom.operators.prepare import distinct_rows
 from linkloom.operators.skew import keep_matching, split_left_join
 from linkloom.sources.scratch import materialize
 
@@ -42,26 +43,15 @@ def entity_profiles(annotated: DataFrame) -> DataFrame:
 
 def unlinked_names(annotated: DataFrame) -> DataFrame:
     """(mention_text, n_mentions, n_unlinked, n_without_candidate, n_docs) of each text that some NIL mention has."""
-    unlinked, hopeless = is_nil_entity(), F.col("n_candidates") == 0
-    # Counting a mention's rows as one needs a shuffle by its id, but a plain mention has only one row.
-    mentions = F.struct(F.when(~F.col("is_plain"), F.col("mention_id")).alias("member"), F.lit(False).alias("is_doc"))
-    docs = F.struct(F.col("doc_id").alias("member"), F.lit(True).alias("is_doc"))
-    members = without_nulls(annotated, "mention_text").select(
-        "mention_text", unlinked.alias("unlinked"), hopeless.alias("hopeless"), F.inline(F.array(mentions, docs))
-    )
-    counted = (
-        members.where("unlinked OR NOT is_doc")
-        .groupBy("mention_text", "is_doc", "member", "unlinked", F.expr("hopeless AND NOT is_doc AS hopeless"))
-        .agg(F.when(F.isnull("member"), F.count("*")).otherwise(1).alias("n"))
+    columns = ("mention_text", "mention_id", "is_plain", "doc_id", "n_candidates", is_nil_entity().alias("unlinked"))
+    rows = materialize(without_nulls(annotated, "mention_text").select(*columns))
+    mentions = distinct_rows(rows.drop("doc_id")).groupBy("mention_text").agg(
+        F.count("*").alias("n_mentions"),
+        F.count_if("unlinked").alias("n_unlinked"),
+        F.count_if(F.col("n_candidates") == 0).alias("n_without_candidate"),
     )
-    conditions = {
-        "n_mentions": "NOT is_doc",
-        "n_unlinked": "NOT is_doc AND unlinked",
-        "n_without_candidate": "hopeless",
-        "n_docs": "is_doc",
-    }
-    counts = (total(F.when(F.expr(condition), F.col("n"))).alias(name) for name, condition in conditions.items())
-    return counted.groupBy("mention_text").agg(*counts).where("n_unlinked > 0")
+    documents = rows.where("unlinked").groupBy("mention_text").agg(F.count_distinct("doc_id").alias("n_docs"))
+    return mentions.join(documents, "mention_text")
 
 
 def nil_clusters(annotated: DataFrame) -> DataFrame:
@@ -71,12 +61,13 @@ def nil_clusters(annotated: DataFrame) -> DataFrame:
     the other in the same document, as 'Smith' does 'John Smith'. Case does not matter.
     """
     words = tokens(lowercase("mention_text")).alias("words")
-    rows = materialize(annotated.where(is_nil_entity()).select(F.col("mention_id").alias("node"), "doc_id", words))
+    unlinked = annotated.where(is_nil_entity())
+    rows = materialize(unlinked.select(F.col("mention_id").alias("node"), "is_plain", "doc_id", words))
     full_names = rows.where("size(words) >= 2").selectExpr("node", "array_join(words, ' ') AS key")
     # No word holds a tab, so these keys differ from each other and from the full names.
     endings = rows.where("size(words) >= 1").withColumn("key", F.concat_ws("\t", F.element_at("words", -1), "doc_id"))
     short_forms = keep_matching(endings.select("node", "key"), endings.where("size(words) = 1").select("key"))
-    grouped = clusters(rows.select("node").distinct(), join_by_key(full_names.union(short_forms)))
+    grouped = clusters(distinct_rows(rows.select("node", "is_plain")), join_by_key(full_names.union(short_forms)))
     return grouped.withColumnRenamed("node", "mention_id")
 
 

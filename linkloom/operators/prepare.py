@@ -109,6 +109,11 @@ def _as_mentions(rows: DataFrame) -> DataFrame:
     return clean_phrases(rows, "query_id").select(mention_id("mid", "query_id").alias("mention_id"), "*")
 
 
+def distinct_rows(mentions: DataFrame) -> DataFrame:
+    """`distinct` for columns of marked mention rows that include the id. Plain rows need no shuffle for that."""
+    return mentions.where("is_plain").union(mentions.where("NOT is_plain").distinct())
+
+
 def queried_mentions(mentions: DataFrame) -> DataFrame:
     """Every row of the mentions that a query can ask about, usually a small part of the corpus.
 

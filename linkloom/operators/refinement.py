@@ -28,15 +28,17 @@ def consistent_types(links: DataFrame, mention_types: DataFrame, coarse_types: D
     return split_join(typed_links, types, ["mention_id", "coarse_type"]).select("mention_id", "entity_id")
 
 
-def popular_entities(links: DataFrame, popularity: DataFrame, top: str = TOP_POPULARITY) -> DataFrame:
+def popularity_standing(popularity: DataFrame, top: str = TOP_POPULARITY) -> DataFrame:
+    """(entity_id, is_top, is_lesser): whether an entity has the top popularity, and whether it has another."""
+    is_top = F.col("popularity") == top
+    return popularity.groupBy("entity_id").agg(F.bool_or(is_top).alias("is_top"), F.bool_or(~is_top).alias("is_lesser"))
+
+
+def popular_entities(links: DataFrame, standing: DataFrame) -> DataFrame:
     """Links to an entity of top popularity whose mention has another candidate with a different popularity.
 
     Rivals are counted rather than paired. An entity with both kinds of value is not its own rival.
     """
-    is_top = F.col("popularity") == top
-    standing = popularity.groupBy("entity_id").agg(
-        F.bool_or(is_top).alias("is_top"), F.bool_or(~is_top).alias("is_lesser")
-    )
     rated = split_join(links, standing, "entity_id")
     rivals = rated.where("is_lesser").groupBy("mention_id").agg(F.count("*").alias("n_lesser"))
     contested = split_join(rated.where("is_top"), rivals, "mention_id")

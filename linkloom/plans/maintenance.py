@@ -63,8 +63,10 @@ class LinkTable:
     def merge(self, mention: DataFrame, delivery: int) -> DataFrame:
         """Link raw mention rows, and upsert and return the links that are new or have gained a rule."""
         names, batch = self._linker.rules.names, self._links.next_batch()
-        fresh = self._linker.for_delivery(mention).candidates()
-        both = fresh.alias("fresh").join(self._links.read().alias("known"), LINK, "left")
+        linker = self._linker.for_delivery(mention)
+        fresh = linker.candidates()
+        known = materialize(self._links.read(keys=linker.data.mentions.select("mention_id")))
+        both = fresh.alias("fresh").join(known.alias("known"), LINK, "left")
         changed = both.where(" OR ".join(f"(fresh.`{name}` AND known.`{name}` IS NOT TRUE)" for name in names))
         flags = (f"fresh.`{name}` OR known.`{name}` IS TRUE AS `{name}`" for name in names)
         merged = changed.selectExpr(*LINK, *flags, f"coalesce(first_delivery, {delivery:d}) AS first_delivery")
@@ -129,7 +131,8 @@ class AnnotatedCorpus:
 
         affected = materialize(keep_matching(old.mentions, self._touched_mentions(old, added, removed)))
         relinked = Linker(self.dataset(batch + 1).replace(mentions=affected), self._rules).best_links()
-        both = relinked.alias("new").join(self.annotations.read().alias("old"), "mention_id")
+        annotated = self.annotations.read(keys=affected.select("mention_id"))
+        both = relinked.alias("new").join(annotated.alias("old"), "mention_id")
         differs = " OR ".join(f"new.{name} != old.{name}" for name in ("entity_id", "score", "n_candidates"))
         changes = materialize(both.where(differs).selectExpr("new.*", "old.entity_id AS was", "old.score AS had"))
         self.annotations.write(changes, batch)

@@ -53,7 +53,8 @@ def _consistent_types(scope: Scope) -> DataFrame:
 
 
 def _popular_entities(scope: Scope) -> DataFrame:
-    return refinement.popular_entities(scope.described_links, scope.data.popularity)
+    standing = materialize(refinement.popularity_standing(scope.data.popularity))
+    return refinement.popular_entities(scope.described_links, standing)
 
 
 def _single_names(scope: Scope) -> DataFrame:

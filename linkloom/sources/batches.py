@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.operators.frames import small_table
-from linkloom.operators.skew import first_per_group
+from linkloom.operators.skew import first_per_group, keep_matching
 from linkloom.sources import filesystem
 from linkloom.sources.store import TableStore
 
 # The empty file that completes a batch's folder.
 MARKER = "_COMPLETE"
 
+_BATCH = "_batch"
+
 
 class AppendTable:
     """A table whose rows are those of its complete batches, each a folder `batch=<number>`.
@@ -30,6 +32,7 @@ class AppendTable:
         self.spark = store.spark
         self.path = store.path(name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = [f"`{name}`" for name in self.schema.names]
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -39,9 +42,18 @@ class AppendTable:
         """Store a batch and return it as stored."""
         return self._write(rows, f"{self.path}/batch={batch}")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of the table."""
-        return self._scan(self._folders(before))
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the table, or just those with a value of `keys`, a stored frame of one of its columns.
+
+        The range of the keys is tested first. Where they grow with time, that skips the files of older batches.
+        """
+        folders = self._folders(before)
+        if keys is None or not folders:
+            return self._merge(folders, self._scan).selectExpr(*self._columns)
+        (column,) = keys.columns
+        in_range = F.col(column).between(*keys.select(F.min(column), F.max(column)).first())
+        rows = self._merge(folders, lambda some: keep_matching(self._scan(some).where(in_range), keys))
+        return rows.selectExpr(*self._columns)
 
     def compact(self) -> None:
         """Store the table as `snapshot=<last batch>`. Later reads skip the folders up to that number."""
@@ -49,10 +61,13 @@ class AppendTable:
         if last > max(self._complete("snapshot"), default=0):
             self._write(self.read(), f"{self.path}/snapshot={last}")
 
+    def _merge(self, folders: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        return scan(folders)
+
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.to(self.schema).write.parquet(folder, mode="overwrite")
         filesystem.write_note(self.spark, f"{folder}/{MARKER}", "")
-        return self._scan([folder])
+        return self._scan([folder]).drop(_BATCH)
 
     def _complete(self, kind: str, before: float = math.inf) -> list[int]:
         markers = filesystem.matching(self.spark, f"{self.path}/{kind}=*/{MARKER}")
@@ -66,9 +81,12 @@ class AppendTable:
         return [f"{self.path}/snapshot={n}" for n in snapshots] + [f"{self.path}/batch={n}" for n in batches]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the number of its folder."""
         if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+            return small_table(self.spark, [], self.schema).withColumn(_BATCH, F.lit(0))
+        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        number = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+        return rows.selectExpr("*", f"bigint({number}) AS {_BATCH}")
 
 
 class UpsertTable(AppendTable):
@@ -78,14 +96,12 @@ class UpsertTable(AppendTable):
         super().__init__(store, name, schema)
         self.keys = list(keys)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current row of each key. The oldest folder, usually by far the largest, is only filtered."""
-        folders = self._folders(before)
-        oldest = self._scan(folders[:1])
+    def _merge(self, folders: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The newest row of each key. The oldest folder, usually by far the largest, is only filtered."""
+        oldest = scan(folders[:1])
         if len(folders) <= 1:
             return oldest
-        newer = self._scan(folders[1:])
+        newer = scan(folders[1:])
         if len(folders) > 2:
-            batch = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]*$", 1).cast("long")
-            newer = first_per_group(newer.withColumn("_batch", batch), self.keys, "-_batch").drop("_batch")
-        return oldest.join(newer, self.keys, "left_anti").unionByName(newer).select(*self.schema.names)
+            newer = first_per_group(newer, self.keys, f"-{_BATCH}")
+        return oldest.join(newer, self.keys, "left_anti").unionByName(newer)

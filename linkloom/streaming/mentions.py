@@ -33,23 +33,22 @@ class MentionHistory:
     """The raw mention rows delivered so far. Those that lack a required field are kept apart, with the reason."""
 
     def __init__(self, store: TableStore):
-        schema = INPUT_SCHEMAS["mention"]
-        self.rows = AppendTable(store, "mention_history", schema)
-        self.rejected = AppendTable(store, "rejected_mentions", f"{schema.toDDL()}, reason string")
+        columns = INPUT_SCHEMAS["mention"].toDDL()
+        self.rows = AppendTable(store, "mention_history", f"{columns}, stem string")
+        self.rejected = AppendTable(store, "rejected_mentions", f"{columns}, reason string")
 
     def add(self, delivered: DataFrame, batch: int) -> DataFrame:
         """Record a batch. Returns its valid rows together with the earlier rows of the same mentions."""
+        # All rows of one mention agree in their id up to its first query separator.
+        stem = F.substring_index(F.trim("mid1"), QUERY_SEPARATOR, 1).alias("stem")
         rows, _ = concurrently(
             self.rows.spark,
-            partial(self.rows.write, without_nulls(delivered, *prepare.MENTION_REQUIRED), batch),
+            partial(self.rows.write, without_nulls(delivered, *prepare.MENTION_REQUIRED).select("*", stem), batch),
             partial(self.rejected.write, prepare.rejected_rows(delivered, prepare.MENTION_REQUIRED), batch),
         )
-        if batch == 0:
-            return rows
-        # All rows of one mention agree in their id up to its first query separator.
-        stem = F.substring_index(F.trim("mid1"), QUERY_SEPARATOR, 1).alias("stem")
-        earlier = keep_matching(self.rows.read(before=batch).select("*", stem), rows.select(stem))
-        return rows.union(materialize(earlier.drop("stem")))
+        if batch > 0:
+            rows = rows.union(materialize(self.rows.read(before=batch, keys=rows.select("stem"))))
+        return rows.drop("stem")
 
 
 class MentionLinkStream(BatchStream):
@@ -101,11 +100,15 @@ class ContextLinkStream(BatchStream):
             partial(self._spans.write, refinement.qualifier_spans(linker.data.mentions, qualifiers), batch),
         )
         wanted = self._wanted.write(refinement.wanted_qualifiers(qualified, linker.data.mentions), batch)
-        found = refinement.found_qualifiers(wanted, self._spans.read(before=batch + 1)).union(
-            refinement.found_qualifiers(self._wanted.read(before=batch), spans)
+        known_spans = self._spans.read(before=batch + 1, keys=wanted.select("doc_id"))
+        waiting = self._wanted.read(before=batch, keys=spans.select("doc_id"))
+        found = materialize(
+            refinement.found_qualifiers(wanted, known_spans).union(refinement.found_qualifiers(waiting, spans))
         )
-        supported = keep_matching(self._qualified.read(before=batch + 1), found).select(*LINK).distinct()
-        return supported.join(self.output.read(before=batch), LINK, "left_anti")
+        mention_ids = found.select("mention_id")
+        supported = keep_matching(self._qualified.read(before=batch + 1, keys=mention_ids), found)
+        written = self.output.read(before=batch, keys=mention_ids)
+        return supported.select(*LINK).distinct().join(written, LINK, "left_anti")
 
 
 class DailyEntityCountStream(BatchStream):

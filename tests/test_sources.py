@@ -167,6 +167,7 @@ def test_an_upsert_table_shows_the_last_complete_row_of_each_key(spark, tmp_path
 
     current = [("v", "9"), ("w", "2"), ("x", "0"), ("y", "9"), ("z", "0")]
     assert (rows_of(table.read()), table.next_batch()) == (current, 11)
+    assert rows_of(table.read(keys=small_table(spark, "yyzq", "a string"))) == current[-2:]
     table.compact()
     assert rows_of(table.read()) == current and all("snapshot=10" in path for path in table.read().inputFiles())
     assert rows_of(table.read(before=10)) == [("w", "2"), ("x", "0"), ("y", "2"), ("z", "0")]
