@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from linkloom.operators.frames import small_table
 from linkloom.sources.scratch import materialize
 
-TREES = 40
+TREES = 20
 DEPTH = 8
 SMALLEST_LEAF = 5
 MIN_PARTITIONS = 8

@@ -22,7 +22,7 @@ def relink_documents(
     a supported link, and the passes only handle the links that could be supported and would then win.
     """
     columns = ("mention_id", "mid", "doc_id", "is_plain", "entity_id AS start", "score AS start_score")
-    rows = materialize(distinct_rows(annotated.selectExpr(*columns)))
+    rows, page_graph = materialize_all(distinct_rows(annotated.selectExpr(*columns)), page_graph)
     links = marginals.where(~is_nil_entity())
     boosted = links.select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
     would_win = "score > start_score OR (score = start_score AND entity_id <= start)"
@@ -50,7 +50,7 @@ def _towards_hubs(page_graph: DataFrame) -> DataFrame:
 
     A hub then lists hardly anything, and no entity lists more than about the square root of the graph.
     """
-    ends = materialize(page_graph).selectExpr("stack(2, source, target, target, source) AS (entity_id, neighbour)")
+    ends = page_graph.selectExpr("stack(2, source, target, target, source) AS (entity_id, neighbour)")
     degrees = ends.groupBy("entity_id").count()
     for end in ends.columns:
         ends = split_join(ends, degrees.toDF(end, f"{end}_degree"), end)

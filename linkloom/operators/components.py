@@ -49,7 +49,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = edges.where("node != parent")
     finished = []
     while True:
-        edges = materialize(edges.mapInArrow(_contract_locally, edges.schema).distinct())
+        # What a task contracts depends on the order of its rows, so it is stored before any shuffle sees it.
+        edges = materialize(edges.mapInArrow(_contract_locally, edges.schema))
         unfinished = materialize(_unfinished_parents(edges))
         if unfinished.isEmpty():
             return union_all([*finished, edges])
@@ -75,7 +76,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     joined = split_join(edges, edges.groupBy("node").agg(F.min("parent").alias("smallest")), "node")
     moved = joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
     # Edges with the same parent meet in a task, which can then merge them; a hub's are still spread.
-    return moved.hint("rebalance", "parent")
+    return moved.distinct().hint("rebalance", "parent")
 
 
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

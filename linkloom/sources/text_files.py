@@ -1,6 +1,7 @@
 """Headerless UTF-8 text files: tab-separated, comma-separated, and answer files read line by line.
 
-Readers are strict. A bad record fails the Spark job that meets it, and the error names its file.
+Readers are strict. A bad record fails the Spark job that meets it, and the error names its file. A byte
+order mark at the start of a file is not data.
 """
 
 from __future__ import annotations

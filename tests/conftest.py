@@ -23,6 +23,9 @@ def spark() -> SparkSession:
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tables are tiny, so large memory pages and detailed plan descriptions only cost time.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -51,8 +51,9 @@ def test_components_of_long_chains_hubs_and_loops(spark):
     assert rows_of(found) == sorted((node, min(part), len(part)) for part in parts for node in part)
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_link_rank_is_within_one_percent_of_the_solution(spark, seed):
+@pytest.mark.parametrize(("seed", "hub_degree"), [(0, 1000), (1, 1)])
+def test_link_rank_is_within_one_percent_of_the_solution(spark, monkeypatch, seed, hub_degree):
+    monkeypatch.setattr("linkloom.operators.link_rank.HUB_DEGREE", hub_degree)
     rng, n = random.Random(seed), 200
     edges = {(rng.randrange(20, 150), rng.choice([0, 20, rng.randrange(190)])) for _ in range(600 * seed + 30)}
     edges |= {(0, 1), (1, 0), *((2 + step, 2 + (step + 1) % 7) for step in range(7)), (21, 2)}
