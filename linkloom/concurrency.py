@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
-from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +19,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -29,5 +29,13 @@ class computed_once(cached_property):
     def __get__(self, instance: object, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
+        key, own = f"_pending_{self.attrname}", Future()
+        pending = vars(instance).setdefault(key, own)
+        if pending is own:
+            try:
+                own.set_result(super().__get__(instance, owner))
+            except BaseException as error:
+                # Those who wait share the failure; whoever asks later tries again.
+                del vars(instance)[key]
+                own.set_exception(error)
+        return pending.result()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -29,6 +30,11 @@ class Dataset:
 
     A table is opened when first used, so a job needs only the tables that its rules read. Beside raw
     tables, `tables` may hold stored copies of the prepared `entities` and `mentions`.
+
+    The mentions are by far the largest table, so they come in several forms, from the cheapest up:
+    `phrases` (cleaned, without queries), `unstored_mentions` (with queries, for one pass), `queried_mentions`
+    (stored, only those that queries ask about) and `mentions` (all, stored). Only `mention_rows` multiplies
+    the repeats of the raw tables.
     """
 
     def __init__(
@@ -73,6 +79,9 @@ class Dataset:
 
     def signature(self, name: str) -> list:
         """Where a raw table lies, and figures that change when it is written anew."""
+        if name in self._tables:
+            # Nothing tells whether two DataFrames hold the same rows, so they always count as different.
+            return [uuid.uuid4().hex]
         path = self._store(name).table_path(name)
         return [filesystem.qualified(self.spark, path), filesystem.signature(self.spark, path)]
 
@@ -84,9 +93,7 @@ class Dataset:
     @cached_property
     def entities(self) -> DataFrame:
         """(entity_id, entity_name), with NIL."""
-        if "entities" in self._tables:
-            return self._tables["entities"]
-        return prepare.build_entities(self["entity"])
+        return self._tables["entities"] if "entities" in self._tables else prepare.build_entities(self["entity"])
 
     @cached_property
     def real_entities(self) -> DataFrame:
@@ -101,9 +108,7 @@ class Dataset:
     @computed_once
     def mentions(self) -> DataFrame:
         """The prepared mention rows with `is_plain`, stored on first use because every rule reads them."""
-        if "mentions" not in self._tables:
-            self._tables["mentions"] = materialize(self.marked_mentions)
-        return self._tables["mentions"]
+        return self._tables["mentions"] if "mentions" in self._tables else materialize(self.marked_mentions)
 
     @cached_property
     def marked_mentions(self) -> DataFrame:
@@ -129,8 +134,8 @@ class Dataset:
 
     @cached_property
     def phrases(self) -> DataFrame:
-        """The cleaned mention rows for work that needs no query ids, and so no join."""
-        return prepare.clean_phrases(self["mention"])
+        """The cleaned mention rows for work that needs no query ids, and so no join. Rows may repeat."""
+        return self._tables["mentions"] if "mentions" in self._tables else prepare.clean_phrases(self["mention"])
 
     @cached_property
     def phrase_types(self) -> DataFrame:
@@ -239,10 +244,11 @@ class Scope:
     @computed_once
     def mention_types(self) -> DataFrame:
         """(mention_id, mention_type), possibly with repeats and with ids that no mention has."""
-        types = self.data.phrase_types
-        joined = self.part if self.part is not None else prepare.queried_mentions(self.mentions)
-        looked_up = split_join(joined.select("mid", "mention_id").distinct(), types, "mid").drop("mid")
         if self.part is not None:
-            return looked_up
+            return self._types_of(self.part)
         # The id of a mention without a query is its mid, so most of the corpus needs no join.
-        return looked_up.union(types.where(~F.col("mid").contains(QUERY_SEPARATOR)))
+        unqueried = self.data.phrase_types.where(~F.col("mid").contains(QUERY_SEPARATOR))
+        return self._types_of(prepare.queried_mentions(self.mentions)).union(unqueried)
+
+    def _types_of(self, mentions: DataFrame) -> DataFrame:
+        return split_join(mentions.select("mid", "mention_id").distinct(), self.data.phrase_types, "mid").drop("mid")

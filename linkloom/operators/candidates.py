@@ -43,7 +43,7 @@ def search_hits(search_result: DataFrame) -> DataFrame:
 def search_texts(mentions: DataFrame, query_texts: DataFrame) -> DataFrame:
     """(mention_id, search_text): every text that any query used for the mention's phrase."""
     texts = query_texts.withColumn("search_text", F.trim("search_text")).distinct()
-    return split_join(mentions.select("mid", "mention_id"), texts, "mid").drop("mid")
+    return split_join(mentions.select("mid", "mention_id").distinct(), texts, "mid").drop("mid")
 
 
 def normalized_name_matches(mentions: DataFrame, entities: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = edges.where("node != parent")
     finished = []
     while True:
-        # What a task contracts depends on the order of its rows, so it is stored before any shuffle sees it.
+        # What a task merges depends on the order of its rows, so it is stored before any shuffle sees it.
         edges = materialize(edges.mapInArrow(_contract_locally, edges.schema))
         unfinished = materialize(_unfinished_parents(edges))
         if unfinished.isEmpty():

@@ -54,7 +54,7 @@ def one_edit_matches(texts: DataFrame, entities: DataFrame) -> DataFrame:
     of_texts = signatures(texts, "array(length(text))")
     of_names = signatures(names, "sequence(length(text) - 1, length(text) + 1)")
     close = _pair_up(of_texts, of_names, texts, names).where(F.levenshtein("mention_text", "entity_name", 1) == 1)
-    return split_join(close, entities, "entity_name").select("mention_text", "entity_id").distinct()
+    return split_join(close, entities.distinct(), "entity_name").select("mention_text", "entity_id").distinct()
 
 
 def word_overlap_matches(texts: DataFrame, entities: DataFrame, threshold: Fraction = Fraction(2, 3)) -> DataFrame:
@@ -133,7 +133,7 @@ def _similar_entities(pairs: DataFrame, entities: DataFrame, threshold: Fraction
     shared = F.size(F.array_intersect("text_items", "name_items"))
     similarity = shared / (F.size("text_items") + F.size("name_items") - shared)
     similar = pairs.select("mention_text", "entity_name", similarity.alias("similarity"))
-    matches = split_join(similar.where(F.col("similarity") >= float(threshold)), entities, "entity_name")
+    matches = split_join(similar.where(F.col("similarity") >= float(threshold)), entities.distinct(), "entity_name")
     return matches.groupBy("mention_text", "entity_id").agg(F.max("similarity").alias("similarity"))
 
 

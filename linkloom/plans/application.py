@@ -20,6 +20,7 @@ from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources import filesystem
 from linkloom.sources.schemas import ANSWER_SCHEMA
+from linkloom.sources.scratch import short_lived_tables
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import read_tsv
 
@@ -76,7 +77,7 @@ class StagedRun:
         for name in reversed(left):
             filesystem.write_note(spark, self._record(name), "")
         for name in left:
-            with step(f"stage {name}"):
+            with step(f"stage {name}"), short_lived_tables():
                 stages[name]()
             filesystem.write_note(spark, self._record(name), description)
         return self.store.load("answers")

@@ -55,9 +55,9 @@ def candidate_source_recall(spark: SparkSession, data_dir: str, rules: RuleSet =
 
 def nil_cluster_quality(spark: SparkSession, data_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Score the clusters of unlinked mentions against the key's numbered NIL ids, before they become entities."""
-    linker = Linker(Dataset(spark, data_dir), rules)
-    clusters = nil_clusters(linker.annotated_rows())
-    return diagnostics.nil_cluster_quality(clusters, linker.query_mentions, AnswerKey(linker.data["answer_key"]))
+    data = Dataset(spark, data_dir)
+    clusters = nil_clusters(Linker(data, rules).annotated_rows())
+    return diagnostics.nil_cluster_quality(clusters, _query_mentions_of_corpus(data), AnswerKey(data["answer_key"]))
 
 
 def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +104,14 @@ def labelled(results: DataFrame, data: Dataset) -> DataFrame:
     return diagnostics.label_links(results, data["id_map"], AnswerKey(data["answer_key"]))
 
 
+def _query_mentions_of_corpus(data: Dataset) -> DataFrame:
+    """`Linker.query_mentions` for jobs that have stored all mentions anyway."""
+    return decisions.query_mentions(data["eval_query"], data.mentions)
+
+
 def _rule_patterns(linker: Linker) -> DataFrame:
     evidence = materialize(linker.evidence())
-    results = decisions.query_results(linker.query_mentions, evidence)
+    results = decisions.query_results(_query_mentions_of_corpus(linker.data), evidence)
     return diagnostics.rule_patterns(evidence, labelled(results, linker.data), linker.rules.names)
 
 

@@ -16,7 +16,7 @@ from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SE
 from linkloom.rules.model import RuleSet
 from linkloom.sources.database import Database
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import materialize, materialize_all
+from linkloom.sources.scratch import materialize, materialize_all, short_lived_tables
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import write_tsv
 
@@ -24,6 +24,7 @@ DATABASE_INPUTS = ("entity", "eval_query", "id_map")
 ANSWER_EXPORT = "answers.tsv"
 
 
+@short_lived_tables()
 def link_queries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
 ) -> DataFrame:
@@ -42,6 +43,7 @@ def link_queries_fuzzy(spark: SparkSession, data_dir: str, output_dir: str | Non
     return link_queries(spark, data_dir, output_dir, FUZZY_RULES)
 
 
+@short_lived_tables()
 def link_queries_custom_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = SEARCH_FREE_RULES
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def link_queries_custom_rules(
     return stored
 
 
+@short_lived_tables()
 def link_marginals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
 ) -> DataFrame:
@@ -66,6 +69,7 @@ def joint_marginals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return link_marginals(spark, data_dir, output_dir, REFINED_RULES).select(*LINK, "round1_probability", "probability")
 
 
+@short_lived_tables()
 def link_all_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
 ) -> DataFrame:
@@ -91,6 +95,7 @@ def explain_top_candidates(
     return decisions.top_candidates(Linker(data, rules).query_results(), data.entities, rules.names, top)
 
 
+@short_lived_tables()
 def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, marginals_dir: str | None = None
 ) -> DataFrame:

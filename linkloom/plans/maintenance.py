@@ -106,9 +106,8 @@ class AnnotatedCorpus:
     def dataset(self, before: int | None = None) -> Dataset:
         """The inputs with the stored knowledge base, as it is now or was before an update."""
         before = self.annotations.next_batch() if before is None else before
-        rows = self._store.load("entity_rows").withColumn("entity_id", F.trim("eid1"))
         return self._data.replace(
-            entity=drop_matching(rows, self._withdrawn.read(before)).drop("entity_id"),
+            entity=drop_matching(self._entity_rows(), self._withdrawn.read(before)).drop("entity_id"),
             entity_feature=self._features.read(before),
             mentions=self._store.load("mentions"),
         )
@@ -140,6 +139,9 @@ class AnnotatedCorpus:
             "mention_id", "was AS old_entity_id", "entity_id AS new_entity_id", "had AS old_score", "score AS new_score"
         )
 
+    def _entity_rows(self) -> DataFrame:
+        return self._store.load("entity_rows").withColumn("entity_id", F.trim("eid1"))
+
     @staticmethod
     def _append_new(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
         return table.write(drop_matching(rows.distinct(), table.read(before=batch)), batch)
@@ -148,6 +150,6 @@ class AnnotatedCorpus:
         """The ids of the mentions that spell an added title or had a withdrawn entity as a candidate."""
         spelled = keep_matching(old.mentions, added.select(F.trim("featurevalue2").alias("mention_text")))
         proposing = self._rules.only(*(rule.name for rule in self._rules if rule.find))
-        only_withdrawn = old.replace(entities=keep_matching(old.entities, removed))
-        orphaned = Linker(only_withdrawn, proposing).candidates(old.mentions)
+        only_withdrawn = old.replace(entity=keep_matching(self._entity_rows(), removed).drop("entity_id"))
+        orphaned = Linker(only_withdrawn, proposing).candidates()
         return spelled.select("mention_id").union(orphaned.select("mention_id"))

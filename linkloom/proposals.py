@@ -71,7 +71,8 @@ class Proposals:
         parts = [nil_links(mentions).withColumn(BITS, F.lit(self._nil_bits))] if self._nil_bits else []
         for key, proposed in self.dictionaries.items():
             if key == "mention_text":
-                parts.append(salted_join(mentions.select("mention_id", key), proposed, key, hot_texts, "mention_id"))
+                texts = mentions.select("mention_id", key).distinct()
+                parts.append(salted_join(texts, proposed, key, hot_texts, "mention_id"))
             elif key == "search_text":
                 parts.append(split_join(search_texts(mentions, self._scope.data.query_texts), proposed, key))
             else:

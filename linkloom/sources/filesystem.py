@@ -15,26 +15,27 @@ SPARK_OUTPUT_NAME = re.compile(r"[_.]|part-|\w+=")
 INSPECTED_NAMES = 100
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
+    filesystem, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """The size, file count and modification time of a file or folder, or None if there is none."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
         return None
     summary = filesystem.getContentSummary(location)
@@ -43,7 +44,7 @@ def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise if a path holds something other than a job's earlier output, which overwriting would destroy."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if filesystem.exists(location):
         for status in islice(filesystem.listStatus(location), INSPECTED_NAMES):
             if not SPARK_OUTPUT_NAME.match(status.getPath().getName()):
@@ -52,7 +53,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
         return None
     stream = filesystem.open(location)
@@ -64,15 +65,9 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Remove a folder when the application ends. Only for folders that this application has made."""
-    filesystem, location = _resolve(spark, path)
-    filesystem.deleteOnExit(location)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.concurrency import concurrently
-from linkloom.sources.filesystem import remove_at_exit
+from linkloom.sources.filesystem import resolve
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +39,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that outlives any executor. Unlike a cache, it also lets each reader
-    prune columns, and tells the optimizer the true size. The table is removed when the application ends.
+    prune columns, and tells the optimizer the true size. The table is removed at the end of the enclosing
+    `short_lived_tables` block, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "work")
     rows.write.parquet(path, mode="errorifexists")
-    remove_at_exit(spark, path)
+    # The write has just made this folder, or it would have failed.
+    filesystem, folder = resolve(spark, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(filesystem.delete, folder, True)
+    else:
+        filesystem.deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """A block, or a decorator, for work whose working tables nothing needs afterwards."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames)) if frames else []

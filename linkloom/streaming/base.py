@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from linkloom.dataset import Dataset
 from linkloom.sources.batches import AppendTable
 from linkloom.sources.schemas import INPUT_SCHEMAS
+from linkloom.sources.scratch import short_lived_tables
 from linkloom.sources.store import TableStore
 
 MAX_FILES_PER_BATCH = 1000
@@ -72,11 +73,17 @@ class BatchStream(Stream):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch of arriving rows, unless that is already done."""
         if batch >= self.output.next_batch():
-            self.output.write(self._changes(rows, batch), batch)
+            self._static_tables()
+            with short_lived_tables():
+                self.output.write(self._changes(rows, batch), batch)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.apply_batch)
 
+    @abstractmethod
+    def _static_tables(self) -> object:
+        """The working tables that serve every batch, built on the first call. All others go with their batch."""
+
     @abstractmethod
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record what later batches need to know of this one, and return its rows for `output`."""

@@ -67,6 +67,10 @@ class MentionLinkStream(BatchStream):
         schema = "mention_id string, entity_id string, score double, probability double"
         self.output = UpsertTable(store, "annotations", schema, ["mention_id"])
 
+    def _static_tables(self) -> object:
+        proposals = self._linker.proposals
+        return proposals.best_by_text if proposals.follow_from_text else proposals.dictionaries
+
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         return self._linker.for_delivery(self.history.add(rows, batch)).best_links()
 
@@ -92,6 +96,9 @@ class ContextLinkStream(BatchStream):
         self._spans = AppendTable(store, "spans", "doc_id string, qualifier string, first string, last string")
         self.output = AppendTable(store, "context_links", "mention_id string, entity_id string")
 
+    def _static_tables(self) -> object:
+        return concurrently(self.data.spark, lambda: self._linker.proposals.dictionaries, lambda: self.data.qualifiers)
+
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         linker, qualifiers = self._linker.for_delivery(self.history.add(rows, batch)), self.data.qualifiers
         qualified, spans = concurrently(
@@ -132,6 +139,9 @@ class DailyEntityCountStream(BatchStream):
         eligible = scored.where(~is_nil_entity() & (F.col("score") >= MIN_POINTS))
         return materialize(decisions.best_links(eligible, per="mention_text").select("mention_text", "entity_id"))
 
+    def _static_tables(self) -> object:
+        return self._winners
+
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         linked = split_join(self._winners, prepare.clean_phrases(without_nulls(rows)), "mention_text")
         members = linked.withColumn("doc_day", utc_day("doc_time")).selectExpr(

@@ -18,8 +18,9 @@ from linkloom.operators.frames import small_table
 from linkloom.plans import linking, loading, scoring
 from linkloom.sources.batches import AppendTable, UpsertTable
 from linkloom.sources.database import Database
+from linkloom.sources.filesystem import matching
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import materialize, shared_folder
+from linkloom.sources.scratch import materialize, materialize_all, shared_folder, short_lived_tables
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import read_csv, read_numbered_lines, read_tsv, write_csv, write_tsv
 from tests.support import assert_same_rows, rows_of, settings
@@ -187,6 +188,14 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_tables_are_removed_with_their_block_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with short_lived_tables():
+        inside = materialize_all(before, spark.range(2))
+    tables = [before, *inside, materialize(before)]
+    assert [bool(matching(spark, rows.inputFiles()[0])) for rows in tables] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
