@@ -7,13 +7,16 @@ A proposal is a frame of `entity_id` and one column that says for which mentions
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ENTITY
 from linkloom.functions.text import normal_form
 from linkloom.operators.frames import without_nulls
-from linkloom.operators.skew import split_join
+from linkloom.operators.skew import salted_join, split_join
+from linkloom.sources.scratch import materialize, materialize_all
 
 
 def as_links(rows: DataFrame, mention_column: str = "mention_id", entity_column: str = "entity_id") -> DataFrame:
@@ -46,18 +49,19 @@ def search_texts(mentions: DataFrame, query_texts: DataFrame) -> DataFrame:
     return split_join(mentions.select("mid", "mention_id").distinct(), texts, "mid").drop("mid")
 
 
-def normalized_name_matches(mentions: DataFrame, entities: DataFrame) -> DataFrame:
-    """Links whose text and name agree apart from case, spacing and punctuation.
-
-    Returns (mention_id, entity_id, is_new); a link is new unless the text and a name agree exactly.
-    """
+def normalized_spellings(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """(mention_text, entity_id, is_exact) where a text and a name agree apart from case, spacing and punctuation."""
     names = entities.select(normal_form("entity_name").alias("form"), "entity_id", "entity_name").distinct()
-    texts = mentions.select(normal_form("mention_text").alias("form"), "mention_id", "mention_text")
-    return (
-        split_join(texts, names.where(F.col("form") != ""), "form")
-        .groupBy("mention_id", "entity_id")
-        .agg(F.bool_and(F.col("mention_text") != F.col("entity_name")).alias("is_new"))
-    )
+    forms = texts.select("mention_text").distinct().withColumn("form", normal_form("mention_text"))
+    forms, names = materialize_all(forms, names)
+    matches = split_join(forms, names.where(F.col("form") != ""), "form")
+    return materialize(matches.selectExpr("mention_text", "entity_id", "mention_text = entity_name AS is_exact"))
+
+
+def normalized_name_links(mentions: DataFrame, spellings: DataFrame, hot_texts: Mapping[int, int]) -> DataFrame:
+    """(mention_id, entity_id, is_new) from `normalized_spellings`. A link is new if no exact match gives it."""
+    links = salted_join(mentions, spellings, "mention_text", hot_texts, "mention_id")
+    return links.groupBy("mention_id", "entity_id").agg((~F.bool_or("is_exact")).alias("is_new"))
 
 
 def expanded_abbreviations(mentions: DataFrame, expansions: DataFrame, entities: DataFrame) -> DataFrame:

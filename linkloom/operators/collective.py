@@ -8,33 +8,50 @@ from pyspark.sql import functions as F
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.decisions import BEST_FIRST
 from linkloom.operators.prepare import distinct_rows
-from linkloom.operators.skew import first_per_group, keep_matching, split_join
+from linkloom.operators.skew import drop_matching, first_per_group, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
+SCATTERED_DOCUMENTS = 100
+
+# The ids of a scattered mention's own document and of its phrase there. No real id starts with a space.
+_OWN_DOC_ID, _OWN_MID = "concat(' ', mention_id) AS doc_id", "' ' AS mid"
+
 
 def relink_documents(
-    annotated: DataFrame, marginals: DataFrame, page_graph: DataFrame, bonus: float = 2.0, passes: int = 3
+    annotated: DataFrame,
+    marginals: DataFrame,
+    page_graph: DataFrame,
+    bonus: float = 2.0,
+    passes: int = 3,
+    scattered_documents: int = SCATTERED_DOCUMENTS,
 ) -> DataFrame:
     """(mention_id, entity_id, score, changed) after some passes in which all mentions choose anew at once.
 
     Mentions start with the choice in `annotated`. A link earns the `bonus`, once, if a page link joins its
     entity to the last choice of another phrase of the document. So a new choice is either the first one or
-    a supported link, and the passes only handle the links that could be supported and would then win.
+    a supported link, and the passes only handle the *contenders*: the links that would win if supported.
+
+    An id that is used in very many documents would bring all its contenders into each of them. Such a
+    *scattered* mention gets one document of its own instead, which sees the choices made in its real ones.
     """
-    columns = ("mention_id", "mid", "doc_id", "is_plain", "entity_id AS start", "score AS start_score")
+    columns = ("mention_id", "doc_id", "mid", "is_plain", "entity_id AS start", "score AS start_score")
     rows, page_graph = materialize_all(distinct_rows(annotated.selectExpr(*columns)), page_graph)
-    links = marginals.where(~is_nil_entity())
-    boosted = links.select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
-    would_win = "score > start_score OR (score = start_score AND entity_id <= start)"
-    contenders, edges = materialize_all(
-        split_join(boosted, rows, "mention_id").where(would_win), _towards_hubs(page_graph)
-    )
-    related = materialize(_related_in_documents(contenders.select("doc_id", "entity_id"), edges))
-    contenders = materialize(keep_matching(contenders, related.select("doc_id", "entity_id")))
+    scattered, edges = materialize_all(_scattered_rows(rows, scattered_documents), _towards_hubs(page_graph))
+    has_scattered = not scattered.isEmpty()
+    contenders = materialize(_contenders(marginals, _gathered(rows, scattered) if has_scattered else rows, bonus))
+
+    if not has_scattered:
+        # Every choice is then a contender of its own document, so the related pairs are the same in all passes.
+        related = _related_in_documents(contenders, edges)
+        contenders = materialize(keep_matching(contenders, related.select("doc_id", "entity_id")))
 
     winners = contenders.select("mention_id", "entity_id", "score").where(F.lit(False))
     for _ in range(passes):
-        winners = materialize(_supported_winners(contenders, related, winners))
+        choices = _choices(contenders, winners)
+        if has_scattered:
+            choices = materialize(_with_own_documents(choices.union(_choices(scattered, winners)), scattered))
+            related = _related_in_documents(contenders.unionByName(choices, allowMissingColumns=True), edges)
+        winners = materialize(_supported_winners(contenders, related, choices))
 
     starts = distinct_rows(rows.drop("mid", "doc_id"))
     return starts.join(winners, "mention_id", "left").selectExpr(
@@ -45,6 +62,13 @@ def relink_documents(
     )
 
 
+def _contenders(marginals: DataFrame, rows: DataFrame, bonus: float) -> DataFrame:
+    """The links that the bonus would make their mention's choice, with that score, in each of its documents."""
+    links = marginals.where(~is_nil_entity()).select("mention_id", "entity_id", (F.col("score") + bonus).alias("score"))
+    would_win = "score > start_score OR (score = start_score AND entity_id <= start)"
+    return split_join(links, rows, "mention_id").where(would_win)
+
+
 def _towards_hubs(page_graph: DataFrame) -> DataFrame:
     """Each related pair once, as (entity_id, neighbour) where the neighbour has more page links.
 
@@ -60,25 +84,48 @@ def _towards_hubs(page_graph: DataFrame) -> DataFrame:
 
 def _related_in_documents(present: DataFrame, edges: DataFrame) -> DataFrame:
     """(doc_id, entity_id, neighbour) in both directions, by following edges rather than pairing a document."""
-    present = materialize(present.distinct())
+    present = materialize(present.select("doc_id", "entity_id").distinct())
     followed = split_join(present, edges, "entity_id")
     closed = split_join(followed, present.toDF("doc_id", "neighbour"), ["doc_id", "neighbour"], "left_semi")
-    return closed.selectExpr("doc_id", "stack(2, entity_id, neighbour, neighbour, entity_id) AS (entity_id, neighbour)")
+    both_ways = "stack(2, entity_id, neighbour, neighbour, entity_id) AS (entity_id, neighbour)"
+    return materialize(closed.selectExpr("doc_id", both_ways))
 
 
-def _supported_winners(contenders: DataFrame, related: DataFrame, previous: DataFrame) -> DataFrame:
-    """The best supported link of each mention that has one, given the winners of the pass before."""
-    chosen = split_join(contenders, previous.selectExpr("mention_id", "entity_id AS choice"), "mention_id", "left")
-    # The smallest and the largest supporting phrase are enough to tell whether there is a different one.
-    holders = (
-        chosen.where("entity_id = coalesce(choice, start)")
-        .groupBy("doc_id", F.col("entity_id").alias("neighbour"))
-        .agg(F.min("mid").alias("first"), F.max("mid").alias("last"))
-    )
+def _choices(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """(doc_id, mid, entity_id): what the mention of each row chose in the last pass."""
+    chosen = split_join(rows, winners.selectExpr("mention_id", "entity_id AS winner"), "mention_id", "left")
+    return chosen.selectExpr("doc_id", "mid", "coalesce(winner, start) AS entity_id")
+
+
+def _holders(choices: DataFrame) -> DataFrame:
+    """(doc_id, neighbour, first, last). The two extreme phrases tell whether one other than a given one chose it."""
+    grouped = choices.groupBy("doc_id", F.col("entity_id").alias("neighbour"))
+    return grouped.agg(F.min("mid").alias("first"), F.max("mid").alias("last"))
+
+
+def _supported_winners(contenders: DataFrame, related: DataFrame, choices: DataFrame) -> DataFrame:
+    """The best supported link of each mention that has one."""
     support = (
-        split_join(related, holders, ["doc_id", "neighbour"])
+        split_join(related, _holders(choices), ["doc_id", "neighbour"])
         .groupBy("doc_id", "entity_id")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     supported = split_join(contenders, support, ["doc_id", "entity_id"]).where("first != mid OR last != mid")
     return first_per_group(supported.select("mention_id", "entity_id", "score"), ["mention_id"], BEST_FIRST)
+
+
+def _scattered_rows(rows: DataFrame, documents: int) -> DataFrame:
+    special = rows.where("NOT is_plain")
+    return keep_matching(special, special.groupBy("mention_id").count().where(F.col("count") > documents).drop("count"))
+
+
+def _gathered(rows: DataFrame, scattered: DataFrame) -> DataFrame:
+    """The rows, with those of each scattered mention replaced by one in its own document."""
+    moved = scattered.selectExpr("* EXCEPT (doc_id, mid)", _OWN_DOC_ID, _OWN_MID).distinct()
+    return drop_matching(rows, scattered.select("mention_id")).unionByName(moved)
+
+
+def _with_own_documents(choices: DataFrame, scattered: DataFrame) -> DataFrame:
+    """Repeat in each scattered mention's own document what the other phrases of its real ones chose."""
+    seen = split_join(scattered, _holders(choices), "doc_id").where("first != mid OR last != mid")
+    return choices.union(seen.selectExpr(_OWN_DOC_ID, "first", "neighbour"))

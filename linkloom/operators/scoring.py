@@ -72,7 +72,8 @@ def compare_runs(predictions: DataFrame, key: AnswerKey) -> DataFrame:
     """McNemar's test for every two runs: (run_a, run_b, both_right, only_a, only_b, both_wrong, chi_square).
 
     A run has a query of the key right if its first line for it is. Queries are first counted by the set of
-    runs that have them right, so runs are paired per distinct set, not per query.
+    runs that have them right, so runs are paired per distinct set, not per query. A set has at most one
+    name per run, however long the runs are.
     """
     first_lines = key.mark_accepted(predictions).groupBy("run_name", "query_id")
     right = first_lines.agg(F.min_by("correct", "line_no").alias("correct")).where("correct")

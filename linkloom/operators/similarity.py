@@ -161,6 +161,7 @@ def _rarest_items(texts: DataFrame, names: DataFrame, threshold: Fraction) -> li
         side.selectExpr("id", "size(items) AS size", "explode(items) AS item") for side in (texts, names)
     )
     frequencies = of_names.groupBy("item").count()
+    # A window holds the items of one text.
     place = F.row_number().over(Window.partitionBy("id").orderBy("count", "item"))
     return [
         split_join(items, frequencies, "item", "left")

@@ -27,7 +27,7 @@ def tag_mentions_in_text(spark: SparkSession, data_dir: str, output_dir: str | N
 def extract_mention_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute the text features of every mention, and store each as `feature_<name>` of (mention_id, value)."""
     store = TableStore(spark, output_dir)
-    wide = store.save("mention_features", features.text_features(Dataset(spark, data_dir).mention_rows))
+    wide = store.save("mention_features", features.text_features(_spread_mention_rows(spark, data_dir)))
     narrow = {name: wide.select("mention_id", name) for name in features.TEXT_FEATURES}
     narrow["unigrams"] = features.unigrams(wide)
     store.save_all({f"feature_{name}": rows.toDF("mention_id", "value") for name, rows in narrow.items()})
@@ -49,10 +49,15 @@ def apply_extractor(
     columns: tuple[str, ...] = ("mention_id", "mention_text"),
 ) -> DataFrame:
     """Run a user's extractor over `columns` of every mention row, and store what it yields as `feature_<name>`."""
-    extracted = extractors.apply_extractor(Dataset(spark, data_dir).mention_rows.select(*columns), extractor, schema)
+    extracted = extractors.apply_extractor(_spread_mention_rows(spark, data_dir).select(*columns), extractor, schema)
     return TableStore(spark, output_dir).save(f"feature_{name}", extracted)
 
 
 def abbreviation_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what each abbreviation stands for among the longer mentions of its own document."""
     return features.abbreviation_expansions(Dataset(spark, data_dir).phrases)
+
+
+def _spread_mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return data.replace(mention=data.spread("mention")).mention_rows

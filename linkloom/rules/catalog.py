@@ -30,7 +30,8 @@ def _search_hits(scope: Scope) -> DataFrame:
 
 
 def _normalized_names(scope: Scope) -> DataFrame:
-    return candidates.as_links(candidates.normalized_name_matches(scope.mentions, scope.data.real_entities))
+    spellings = candidates.normalized_spellings(scope.mentions, scope.data.real_entities)
+    return candidates.as_links(candidates.normalized_name_links(scope.mentions, spellings, scope.hot_texts))
 
 
 def _misspelled_names(scope: Scope) -> DataFrame:

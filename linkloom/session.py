@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins leave it to adaptive execution to split the partition of a hot key; see operators.skew.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows of one key compress very well, so a hot partition looks smaller than the work it holds.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A run has more stages than the default cache of generated code holds, and loops repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller gives others.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Rows of one key compress very well, so a hot partition looks smaller than the work it holds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # With a writer per rule, a task need not sort its links to store them by rule.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    conf = SparkConf().setAppName("linkloom").setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("linkloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.conf.getAll
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark

@@ -11,11 +11,14 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from linkloom import Dataset, Linker
 from linkloom.operators import similarity
+from linkloom.operators.collective import relink_documents
 from linkloom.operators.components import clusters
 from linkloom.operators.cooccurrence import entity_cooccurrence
 from linkloom.operators.coupling import OneEntityPerMention, SameEntity, couple_links
 from linkloom.operators.frames import small_table
+from linkloom.operators.knowledge_base import page_graph
 from linkloom.operators.link_rank import link_rank
 from linkloom.operators.numbering import number_rows
 from linkloom.plans import candidates, corpus, knowledge_base
@@ -93,6 +96,14 @@ def test_cooccurrence_is_exact_whichever_documents_count_as_long(spark, short_do
     assert_same_rows(found, small_table(spark, expected, found.schema))
 
 
+@pytest.mark.parametrize("scattered_documents", [0, 1])
+def test_collective_linking_is_the_same_whichever_mentions_count_as_scattered(spark, tangled_dir, scattered_documents):
+    data = Dataset(spark, tangled_dir)
+    linker, graph = Linker(data), page_graph(data["page_link"], data.real_entities.select("entity_id"))
+    found = relink_documents(linker.annotated_rows(), linker.marginals(), graph, 2, 3, scattered_documents)
+    assert_same_rows(found, sql_result(statement("collective_document_linking"), tangled_dir))
+
+
 def as_sides(spark, texts, names):
     entities = small_table(spark, [(name, name) for name in names], "entity_id string, entity_name string")
     return small_table(spark, zip([*texts, None]), "mention_text string"), entities
