@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.concurrency import computed_once, concurrently
 from linkloom.errors import InputError
-from linkloom.functions.identifiers import NIL_ENTITY, QUERY_SEPARATOR, is_nil_entity
+from linkloom.functions.identifiers import QUERY_SEPARATOR, is_nil_entity
 from linkloom.operators import prepare, refinement
 from linkloom.operators.frames import without_nulls
 from linkloom.operators.knowledge_base import title_qualifiers
@@ -185,12 +185,6 @@ class Dataset:
         """(doc_id, qualifier, first, last) of the whole corpus, stored."""
         return materialize(refinement.qualifier_spans(self.phrases, self.qualifiers))
 
-    @computed_once
-    def describes_nil(self) -> bool:
-        """Whether the dumps have rows of their own for the id of NIL, which they seldom do."""
-        ids = self["entity"].select("eid1").union(self["entity_feature"].select("eid1"))
-        return ids.where(F.col("eid1").contains(NIL_ENTITY)).count() > 0
-
     def word_list(self, name: str) -> DataFrame:
         """(word, coarse_type) of one list, as written."""
         words = self["word_list"].where(F.col("list_name") == name)
@@ -234,12 +228,12 @@ class Scope:
         """The most frequent mention texts, for `salted_join`."""
         return hot_keys(self.data.phrases if self.part is None else self.part, "mention_text")
 
-    @computed_once
-    def described_links(self) -> DataFrame:
-        """The links worth joining to facts about entities. Every mention has a NIL link, so this saves much."""
-        is_described = F.lit(True) if self.data.describes_nil else ~is_nil_entity()
+    def links_for(self, facts: DataFrame) -> DataFrame:
+        """The links worth joining to facts about entities: without the many NIL links, unless NIL has a fact."""
+        has_nil = facts.where(is_nil_entity()).count() > 0
         # Spelling out the null filters that some joins would infer lets all of them share one shuffle.
-        return without_nulls(self.links).where(is_described)
+        links = without_nulls(self.links)
+        return links if has_nil else links.where(~is_nil_entity())
 
     @computed_once
     def mention_types(self) -> DataFrame:

@@ -30,7 +30,8 @@ def selected_links(rules: Sequence[Rule], scope: Scope) -> DataFrame:
     """The evidence of the links that at least one of some refinement rules finds; see `operators.refinement`."""
     found = findings(rules, scope, keys=("mention_id", "entity_id"))
     if "entity_id" in found:
-        found["entity_id"] = split_join(scope.described_links, combine_bits(found["entity_id"]), "entity_id")
+        entities = found["entity_id"]
+        found["entity_id"] = split_join(scope.links_for(entities), combine_bits(entities), "entity_id")
     return unpack_bits(combine_bits(union_all(found.values())), [rule.name for rule in rules])
 
 

@@ -50,12 +50,12 @@ def _expanded_abbreviations(scope: Scope) -> DataFrame:
 
 def _consistent_types(scope: Scope) -> DataFrame:
     entity_types = scope.data.coarse_types
-    return refinement.consistent_types(scope.described_links, scope.mention_types, entity_types)
+    return refinement.consistent_types(scope.links_for(entity_types), scope.mention_types, entity_types)
 
 
 def _popular_entities(scope: Scope) -> DataFrame:
     standing = materialize(refinement.popularity_standing(scope.data.popularity))
-    return refinement.popular_entities(scope.described_links, standing)
+    return refinement.popular_entities(scope.links_for(standing), standing)
 
 
 def _single_names(scope: Scope) -> DataFrame:
@@ -65,7 +65,7 @@ def _single_names(scope: Scope) -> DataFrame:
 def _document_context(scope: Scope) -> DataFrame:
     spans = scope.data.qualifier_spans
     mentioned = materialize(keep_matching(scope.data.qualifiers, spans.select("qualifier")))
-    return refinement.document_context(scope.described_links, scope.mentions, mentioned, spans)
+    return refinement.document_context(scope.links_for(mentioned), scope.mentions, mentioned, spans)
 
 
 def _ambiguous_towns(scope: Scope) -> DataFrame:
@@ -108,7 +108,7 @@ SUPPORT_RULES = (
     Rule("consistent_types", Kind.SUPPORT, 4, _consistent_types, ("mention_feature_type", "entity_feature")),
     Rule("entity_popularity", Kind.SUPPORT, 0.2, _popular_entities, ("entity_feature",)),
     Rule("dont_trust_single_name", Kind.SUPPORT, 3, _single_names, ("mention_feature_type",)),
-    Rule("context", Kind.SUPPORT, 2, _document_context, ("entity_feature",)),
+    Rule("context", Kind.SUPPORT, 2, _document_context),
     Rule("city_town_ambiguous", Kind.SUPPORT, 10, _ambiguous_towns, ("word_list", "entity_feature")),
     Rule("state_ambiguous", Kind.SUPPORT, 2, _ambiguous_codes, ("word_list",)),
 )
@@ -125,7 +125,7 @@ PENALTY_RULES = (
 REFINED_RULES = RuleSet("refined", (*DEFAULT_RULES, *SUPPORT_RULES, *PENALTY_RULES))
 
 # Further candidate sources, for texts that are not spelled like any alias. A spelling one character off, and
-# an abbreviation that its document spells out, are each trusted over NIL; the others only add to other rules.
+# an abbreviation that its document spells out, each outweigh NIL; the other two need a second rule.
 INEXACT_RULES = (
     Rule("normalized_name", Kind.CANDIDATE, 2, _normalized_names, ("mention",)),
     Rule("misspelled_name", Kind.CANDIDATE, 3, _misspelled_names, ("mention",)),

@@ -22,5 +22,9 @@ def load_rules(spark: SparkSession, path: str, known: RuleSet = KNOWN_RULES) ->
     text = read_note(spark, path)
     if text is None:
         raise InputError(f"there is no rule set at {path}")
-    configuration = json.loads(text)
-    return known.configured(configuration["name"], configuration["weights"])
+    try:
+        configuration = json.loads(text)
+        name, weights = configuration["name"], {rule: float(value) for rule, value in configuration["weights"].items()}
+    except (ValueError, KeyError, TypeError, AttributeError) as error:
+        raise InputError(f"{path} must be a JSON object with a name and numeric weights") from error
+    return known.configured(name, weights)

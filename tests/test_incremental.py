@@ -45,6 +45,21 @@ def test_streamed_links_equal_those_of_the_whole_corpus(spark, tangled_dir, tmp_
     assert rejected.read(before=3).count() == sum(None in row[:3] for row in TABLES["mention"])
 
 
+def test_a_running_stream_lets_a_later_row_change_a_link(spark, inputs, tmp_path):
+    data_dir = inputs(entity=[("e", "Pell")], page_link=[("e", "e", "Port Pell")])
+    (tmp_path / "incoming").mkdir()
+    stream = MentionLinkStream(Dataset(spark, data_dir), f"{tmp_path}/incoming", TableStore(spark, tmp_path / "output"))
+    query = stream.start()
+    try:
+        for text, expected in [("Pell", ("M1", "NIL0000", 2.8)), ("Port Pell", ("M1", "e", 4.0))]:
+            write_rows(tmp_path / "next.parquet", "mention", [("M1", "S1", "d", text)])
+            (tmp_path / "next.parquet").rename(tmp_path / "incoming" / f"{text}.parquet")
+            query.processAllAvailable()
+            assert rows_of(stream.result().drop("probability")) == [expected]
+    finally:
+        query.stop()
+
+
 def test_streamed_context_links_are_written_once_each(spark, tangled_dir, tmp_path):
     parts = deliveries(TABLES["mention"])
     links = feed(streams.stream_context_links, spark, tangled_dir, tmp_path, "mention", [*parts, parts[0]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -138,3 +139,18 @@ def test_tagged_names_are_typed_and_ready_for_linking(spark, inputs, tmp_path):
     stored.verify("mention", "mention_feature_type")
     links = Linker(Dataset(spark, data_dir).replace(mention=stored["mention"])).best_links()
     assert (links.count(), links.where("entity_id = 'e'").count()) == (9, 3)
+
+
+def test_the_tagger_finds_known_names_planted_in_prose(spark, small_dir, inputs):
+    data, rng = Dataset(spark, small_dir), random.Random(0)
+    names = [name for _, name in rows_of(data.real_entities) if not re.search(r"[,(]", name) and name[:1].isupper()]
+    documents, planted = [], set()
+    for (doc_id, text), name in zip(rows_of(data["documents"]), names):
+        if places := [gap.end() for gap in re.finditer(r" [a-z]+ (?=[a-z])", text)]:
+            place = rng.choice(places)
+            documents.append((doc_id, f"{text[:place]}{name} {text[place:]}"))
+            planted.add((str(doc_id), name))
+    tagged = features.tag_mentions_in_text(spark, inputs(documents=documents))
+    found = set(rows_of(tagged.select("doc_id", "mention_text")))
+    assert len(found & planted) >= 0.9 * len(planted) > 100
+    assert len(found & planted) >= 0.7 * len(found)

@@ -145,6 +145,12 @@ def test_user_defined_rules(spark, inputs):
     assert answers_of(Linker(Dataset(spark, data_dir), rules)) == ["E1", "E1", "NIL"]
 
 
+def test_a_rule_about_entities_may_select_nil(spark, inputs):
+    rule = Rule("distrust_nil", Kind.PENALTY, 1, lambda scope: scope.data.entities, where="entity_id = 'NIL0000'")
+    evidence = Linker(Dataset(spark, inputs(**asking_about("Ann"))), DEFAULT_RULES.plus(rule)).evidence()
+    assert rows_of(rule_links(evidence, [rule.name])) == [("M0#EL0", "NIL0000", rule.name)]
+
+
 def test_a_rule_must_say_which_links_it_means(spark, tangled_dir):
     rules = DEFAULT_RULES.plus(Rule("vague", Kind.CANDIDATE, 1, lambda scope: scope.data.entities))
     with pytest.raises(ValueError, match="rule 'vague' gives"):
@@ -179,3 +185,6 @@ def test_rule_sets_survive_storage(spark, tmp_path):
     assert load_rules(spark, f"{tmp_path}/rules.json") == SEARCH_FREE_RULES
     with pytest.raises(InputError, match="no rule set"):
         load_rules(spark, f"{tmp_path}/absent.json")
+    (tmp_path / "bare.json").write_text('{"wiki_link": 2}')
+    with pytest.raises(InputError, match="a name and numeric weights"):
+        load_rules(spark, f"{tmp_path}/bare.json")
