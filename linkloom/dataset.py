@@ -120,7 +120,7 @@ class Dataset:
         """The rows of the mentions that queries ask about. Only these need linking to answer the queries."""
         if "mentions" in self._tables:
             return prepare.queried_mentions(self.mentions)
-        return materialize(prepare.queried_mentions(self.unstored_mentions))
+        return materialize(prepare.build_queried_mentions(self["mention"], self["asquery"]))
 
     @cached_property
     def unstored_mentions(self) -> DataFrame:

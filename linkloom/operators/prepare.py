@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ENTITY, QUERY_SEPARATOR, clean_doc_id, mention_id
 from linkloom.operators.frames import without_nulls
-from linkloom.operators.skew import keep_matching, split_join, split_left_join
+from linkloom.operators.skew import drop_matching, keep_matching, split_join, split_left_join
+from linkloom.sources.scratch import materialize
 
 ENTITY_REQUIRED = ("eid1", "word2")
 MENTION_REQUIRED = ("mid1", "sentid2", "docid3")
@@ -97,7 +98,7 @@ def build_marked_mentions(mention: DataFrame, asquery: DataFrame) -> DataFrame:
     """
     mid_hash = "xxhash64(trim(mid1)) AS mid_hash"
     hashed = without_nulls(mention, *MENTION_REQUIRED).selectExpr("*", mid_hash)
-    own = hashed.selectExpr("mid_hash", f"if(contains(mid1, '{QUERY_SEPARATOR}'), 2, 1) AS uses")
+    own = mention.selectExpr(mid_hash, f"if(contains(mid1, '{QUERY_SEPARATOR}'), 2, 1) AS uses")
     uses = own.union(asquery.selectExpr(mid_hash, "2")).groupBy("mid_hash").agg(F.expr("sum(uses) AS uses"))
     special = uses.where("uses > 1")
     plain = _as_mentions(split_join(hashed, special, "mid_hash", "left_anti").withColumn("query_id", F.lit(None)))
@@ -105,6 +106,14 @@ def build_marked_mentions(mention: DataFrame, asquery: DataFrame) -> DataFrame:
     return others.withColumn("is_plain", F.lit(False)).union(plain.withColumn("is_plain", F.lit(True)))
 
 
+def build_queried_mentions(mention: DataFrame, asquery: DataFrame) -> DataFrame:
+    """The `queried_mentions` of `build_mentions`, by one inner join. Repeats in `asquery` count once."""
+    lookalikes = mention.select("mid1").where(F.col("mid1").contains(QUERY_SEPARATOR))
+    unasked = drop_matching(lookalikes, asquery.select("mid1")).selectExpr("mid1", "NULL")
+    wanted = materialize(asquery.selectExpr("mid1", "trim(qid2) AS query_id").union(unasked).distinct())
+    return _as_mentions(split_join(mention, wanted, "mid1"))
+
+
 def _as_mentions(rows: DataFrame) -> DataFrame:
     return clean_phrases(rows, "query_id").select(mention_id("mid", "query_id").alias("mention_id"), "*")
 
