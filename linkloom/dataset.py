@@ -32,9 +32,8 @@ class Dataset:
     tables, `tables` may hold stored copies of the prepared `entities` and `mentions`.
 
     The mentions are by far the largest table, so they come in several forms, from the cheapest up:
-    `phrases` (cleaned, without queries), `unstored_mentions` (with queries, for one pass), `queried_mentions`
-    (stored, only those that queries ask about) and `mentions` (all, stored). Only `mention_rows` multiplies
-    the repeats of the raw tables.
+    `phrases` (cleaned, without queries), `mention_ids`, `queried_mentions` (stored, only those that queries
+    ask about) and `mentions` (all, stored). Only `mention_rows` multiplies the repeats of the raw tables.
     """
 
     def __init__(
@@ -123,9 +122,9 @@ class Dataset:
         return materialize(prepare.build_queried_mentions(self["mention"], self["asquery"]))
 
     @cached_property
-    def unstored_mentions(self) -> DataFrame:
-        """The rows of `mentions`, for work that reads them only once."""
-        return prepare.build_mentions(self["mention"], self._queries_asked)
+    def mention_ids(self) -> DataFrame:
+        """(mention_id, mid), for work that needs nothing else of the mentions and reads them once."""
+        return prepare.build_mention_ids(self["mention"], self._queries_asked)
 
     @property
     def _queries_asked(self) -> DataFrame:

@@ -114,6 +114,13 @@ def build_queried_mentions(mention: DataFrame, asquery: DataFrame) -> DataFrame:
     return _as_mentions(split_join(mention, wanted, "mid1"))
 
 
+def build_mention_ids(mention: DataFrame, asquery: DataFrame) -> DataFrame:
+    """Just the (mention_id, mid) of `build_mentions`. The rows of a phrase are merged before they are joined."""
+    phrases = without_nulls(mention, *MENTION_REQUIRED).select("mid1").distinct()
+    rows = split_left_join(phrases, asquery.select("mid1", "qid2"), "mid1")
+    return rows.select(mention_id(F.trim("mid1"), F.trim("qid2")).alias("mention_id"), F.trim("mid1").alias("mid"))
+
+
 def _as_mentions(rows: DataFrame) -> DataFrame:
     return clean_phrases(rows, "query_id").select(mention_id("mid", "query_id").alias("mention_id"), "*")
 

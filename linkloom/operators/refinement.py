@@ -14,6 +14,7 @@ from linkloom.functions.text import word_count
 from linkloom.operators.candidates import nil_links
 from linkloom.operators.frames import intersect_all
 from linkloom.operators.skew import keep_matching, split_join
+from linkloom.sources.scratch import materialize
 
 # The highest popularity, compared as text, and the types that the rules below look for.
 TOP_POPULARITY = "80"
@@ -54,13 +55,6 @@ def single_names(links: DataFrame, mentions: DataFrame, mention_types: DataFrame
     return nil_links(keep_matching(links.where(~is_nil_entity()), lone_names))
 
 
-def document_context(links: DataFrame, mentions: DataFrame, qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
-    """Links to 'Town, State' where, by `qualifier_spans`, another sentence of the document mentions 'State'."""
-    qualified = split_join(links, qualifiers, "entity_id")
-    found = found_qualifiers(wanted_qualifiers(qualified, mentions), spans)
-    return keep_matching(qualified, found).select("mention_id", "entity_id")
-
-
 def qualifier_spans(phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
     """(doc_id, qualifier, first, last): the smallest and largest sentence in which a document has a qualifier."""
     said = phrases.select("doc_id", "sentence_id", F.col("mention_text").alias("qualifier"))
@@ -71,19 +65,21 @@ def qualifier_spans(phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
     )
 
 
-def wanted_qualifiers(qualified_links: DataFrame, mentions: DataFrame) -> DataFrame:
-    """(mention_id, qualifier, doc_id, sentence_id): what each mention's candidates look for, and from where."""
-    wanted = qualified_links.select("mention_id", "qualifier").distinct()
-    return split_join(wanted, mentions.select("mention_id", "doc_id", "sentence_id"), "mention_id")
+def mentioned_qualifiers(qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored rows of `qualifiers` whose qualifier has a span. The others cannot support any link."""
+    return materialize(keep_matching(qualifiers, spans.select("qualifier")))
 
 
-def found_qualifiers(wanted: DataFrame, spans: DataFrame) -> DataFrame:
-    """The wanted (mention_id, qualifier) that occur in another sentence.
+def document_context(links: DataFrame, mentions: DataFrame, qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
+    """Links to 'Town, State' where another sentence of the document mentions 'State'.
 
     A text occurs outside a sentence exactly if one end of its span does, so mentions are never paired.
     """
-    in_document = split_join(wanted, spans, ["doc_id", "qualifier"])
-    return in_document.where("first != sentence_id OR last != sentence_id").select("mention_id", "qualifier")
+    qualified = split_join(links, qualifiers, "entity_id")
+    wanted = qualified.select("mention_id", "qualifier").distinct()
+    placed = split_join(wanted, mentions.select("mention_id", "doc_id", "sentence_id"), "mention_id")
+    found = split_join(placed, spans, ["doc_id", "qualifier"]).where("first != sentence_id OR last != sentence_id")
+    return keep_matching(qualified, found.select("mention_id", "qualifier")).select("mention_id", "entity_id")
 
 
 def states_shared_with_towns(

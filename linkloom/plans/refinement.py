@@ -70,6 +70,6 @@ def _all_candidates(spark: SparkSession, data_dir: str, stored: bool = False) ->
 
 
 def _all_mentions(spark: SparkSession, data_dir: str) -> Scope:
-    """The scope for a rule that reads the mentions once and needs no candidates."""
+    """The scope for a rule that needs only the ids of the mentions, and no candidates."""
     data = Dataset(spark, data_dir)
-    return Scope(data, data.unstored_mentions)
+    return Scope(data, data.mention_ids)

@@ -8,7 +8,6 @@ from linkloom.dataset import Scope
 from linkloom.operators import candidates, refinement, similarity
 from linkloom.operators.features import abbreviation_expansions
 from linkloom.operators.knowledge_base import anchors
-from linkloom.operators.skew import keep_matching
 from linkloom.rules.model import Kind, Rule, RuleSet
 from linkloom.sources.scratch import materialize
 
@@ -64,7 +63,7 @@ def _single_names(scope: Scope) -> DataFrame:
 
 def _document_context(scope: Scope) -> DataFrame:
     spans = scope.data.qualifier_spans
-    mentioned = materialize(keep_matching(scope.data.qualifiers, spans.select("qualifier")))
+    mentioned = refinement.mentioned_qualifiers(scope.data.qualifiers, spans)
     return refinement.document_context(scope.links_for(mentioned), scope.mentions, mentioned, spans)
 
 

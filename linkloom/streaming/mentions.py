@@ -78,8 +78,8 @@ class MentionLinkStream(BatchStream):
 class ContextLinkStream(BatchStream):
     """Appends each (mention_id, entity_id) of the document-context rule once, as soon as both its rows are there.
 
-    It remembers which qualifiers the links wait for and which the documents have shown, so a batch is
-    matched against the past without linking any document again.
+    It remembers the links to entities with a qualifier, where their mentions stand, and which qualifiers the
+    documents have shown. So a batch is matched against the past without linking any document again.
     """
 
     source = "mention"
@@ -89,10 +89,8 @@ class ContextLinkStream(BatchStream):
         rules.require_incremental()
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
-        self._qualified = AppendTable(store, "qualified_links", "mention_id string, entity_id string, qualifier string")
-        self._wanted = AppendTable(
-            store, "wanted", "mention_id string, qualifier string, doc_id string, sentence_id string"
-        )
+        self._links = AppendTable(store, "qualified_links", "mention_id string, entity_id string")
+        self._places = AppendTable(store, "places", "mention_id string, doc_id string, sentence_id string")
         self._spans = AppendTable(store, "spans", "doc_id string, qualifier string, first string, last string")
         self.output = AppendTable(store, "context_links", "mention_id string, entity_id string")
 
@@ -101,21 +99,21 @@ class ContextLinkStream(BatchStream):
 
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         linker, qualifiers = self._linker.for_delivery(self.history.add(rows, batch)), self.data.qualifiers
-        qualified, spans = concurrently(
+        new_links, new_spans = concurrently(
             self.data.spark,
-            partial(self._qualified.write, split_join(linker.candidates(), qualifiers, "entity_id"), batch),
+            partial(self._links.write, keep_matching(linker.candidates(), qualifiers.select("entity_id")), batch),
             partial(self._spans.write, refinement.qualifier_spans(linker.data.mentions, qualifiers), batch),
         )
-        wanted = self._wanted.write(refinement.wanted_qualifiers(qualified, linker.data.mentions), batch)
-        known_spans = self._spans.read(before=batch + 1, keys=wanted.select("doc_id"))
-        waiting = self._wanted.read(before=batch, keys=spans.select("doc_id"))
-        found = materialize(
-            refinement.found_qualifiers(wanted, known_spans).union(refinement.found_qualifiers(waiting, spans))
-        )
-        mention_ids = found.select("mention_id")
-        supported = keep_matching(self._qualified.read(before=batch + 1, keys=mention_ids), found)
-        written = self.output.read(before=batch, keys=mention_ids)
-        return supported.select(*LINK).distinct().join(written, LINK, "left_anti")
+        new_places = self._places.write(keep_matching(linker.data.mentions, new_links.select("mention_id")), batch)
+
+        # A link can gain support if its mention has a new row, or if its document shows a qualifier again.
+        places = materialize(new_places.union(self._places.read(before=batch, keys=new_spans.select("doc_id"))))
+        spans = materialize(self._spans.read(before=batch + 1, keys=places.select("doc_id")))
+        links = self._links.read(before=batch + 1, keys=places.select("mention_id"))
+        mentioned = refinement.mentioned_qualifiers(qualifiers, spans)
+        supported = refinement.document_context(links, places, mentioned, spans)
+        written = self.output.read(before=batch, keys=places.select("mention_id"))
+        return supported.distinct().join(written, LINK, "left_anti")
 
 
 class DailyEntityCountStream(BatchStream):
