@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import split_join
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import discard, keeps_only_result, materialize, materialize_all
 
 # This module travels with the tasks, so that executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +40,7 @@ def clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def component_roots(edges: DataFrame) -> DataFrame:
     """(node, parent) with the smallest node of its component as the parent, for all the other nodes.
 
@@ -47,15 +48,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     so a hub is never gathered in one task. Finished components drop out, and later passes see only the rest.
     """
     edges = edges.where("node != parent")
-    finished = []
+    finished, spent = [], []
     while True:
         # What a task merges depends on the order of its rows, so it is stored before any shuffle sees it.
         edges = materialize(edges.mapInArrow(_contract_locally, edges.schema))
+        discard(*spent)
         unfinished = materialize(_unfinished_parents(edges))
         if unfinished.isEmpty():
             return union_all([*finished, edges])
-        finished.append(split_join(edges, unfinished, "parent", "left_anti"))
-        edges = _small_star(materialize(_large_star(split_join(edges, unfinished, "parent", "left_semi"))))
+        stars, moved = materialize_all(
+            split_join(edges, unfinished, "parent", "left_anti"),
+            _large_star(split_join(edges, unfinished, "parent", "left_semi")),
+        )
+        finished.append(stars)
+        edges, spent = _small_star(moved), [edges, unfinished, moved]
 
 
 def _unfinished_parents(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Hot keys are normal in this work: one name, one long document or the NIL entity can account for a third of
 a table. Aggregations cope by combining rows before the shuffle. Joins cope by cutting the hot key's rows
-into pieces, either at run time (`split_join`) or beforehand (`salted_join`).
+into pieces, either at run time (`split_join`) or beforehand (`salted_join`, `grid_join`).
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.frames import small_table
+from linkloom.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 1000
 MAX_PIECES = 1024
 ROWS_PER_PIECE = 10_000
@@ -87,6 +89,58 @@ def salted_join(
     return split_join(dealt, copied, [key, "_salt"], how).drop("_salt")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """An inner equi-join in which both sides may multiply rows, split by the size of each key's output.
+
+    A key's output is a rectangle of left rows by right rows. Rectangles of more than `rows_per_piece` are cut
+    into a grid of about square cells, and each row goes to the cells of its line. Both sides are read twice, so
+    they should be stored or cheap. A condition applied to the result is evaluated inside the join.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    tasks = shuffle_partitions(left)
+    # A few cells per task spread a key over the whole cluster; more would only copy its rows more often.
+    cells = f"least(double(n_left) * n_right / {rows_per_piece}, {4 * tasks})"
+    grids = materialize(
+        counts.where(f"{cells} > 1").selectExpr(
+            *_quoted(keys),
+            f"int(ceil(least(sqrt({cells} * n_left / n_right), {cells}))) AS _rows",
+            f"int(ceil({cells} / _rows)) AS _columns",
+        )
+    )
+    if grids.isEmpty():
+        return split_join(left, right, keys)
+    grids = broadcast_if_small(grids)
+
+    def placed(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        columns = _quoted(rows.columns)
+        return split_join(rows, grids, keys, "left").selectExpr(
+            *columns,
+            f"pmod(hash({', '.join(columns)}), coalesce({dealt}s, 1)) AS {dealt}",
+            f"explode(sequence(0, coalesce({copied}s, 1) - 1)) AS {copied}",
+        )
+
+    cell = [*keys, "_row", "_column"]
+    # With a stated number of partitions, Spark does not merge the small inputs of large cells again.
+    left, right = (
+        side.repartition(tasks, *cell) for side in (placed(left, "_row", "_column"), placed(right, "_column", "_row"))
+    )
+    return left.join(right, cell).drop("_row", "_column")
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows and mark it for broadcasting if it is small; else it will be shuffled."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of `rows` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
     """The first row of each group by `order`, a list of SQL expressions, with any `extra` aggregates.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from linkloom.concurrency import concurrently
 from linkloom.sources.filesystem import resolve
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,19 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that outlives any executor. Unlike a cache, it also lets each reader
-    prune columns, and tells the optimizer the true size. The table is removed at the end of the enclosing
-    `short_lived_tables` block, or else when the application ends.
+    prune columns, and tells the optimizer the true size. The table is removed by `discard`, at the end of the
+    enclosing `short_lived_tables` block, or else when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "work")
-    rows.write.parquet(path, mode="errorifexists")
-    # The write has just made this folder, or it would have failed.
-    filesystem, folder = resolve(spark, path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(filesystem.delete, folder, True)
-    else:
-        filesystem.deleteOnExit(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _cleanup.get())
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames)) if frames else []
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 @contextmanager
@@ -62,6 +67,28 @@ def short_lived_tables() -> Iterator[None]:
         yield
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """`materialize` independent frames at the same time."""
-    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames)) if frames else []
+def keeps_only_result[**P](work: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """A decorator that materializes a function's result and removes all working tables that led to it."""
+
+    @wraps(work)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        enclosing = _cleanup.get()
+        with short_lived_tables():
+            return _store(work(*args, **kwargs), enclosing)
+
+    return run
+
+
+def _store(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "work")
+    rows.write.parquet(path, mode="errorifexists")
+    # The write has just made this folder, or it would have failed.
+    filesystem, folder = resolve(spark, path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = partial(filesystem.delete, folder, True)
+    if cleanup:
+        cleanup.callback(_removers[table])
+    else:
+        filesystem.deleteOnExit(folder)
+    return table
