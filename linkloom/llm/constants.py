@@ -1,0 +1,14 @@
+"""Small tables as constants of a query plan, for operators that use native functions only."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(items: Iterable, item_type: str) -> Column:
+    """An array of numbers, or of dicts as structs. It reaches Spark in one piece and is parsed once, when planning."""
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
