@@ -197,7 +197,7 @@ def _merge(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "parent"))
     if links.isEmpty():
         return links if roots is None else roots
-    return component_roots(links if roots is None else links.union(roots))
+    return component_roots(links if roots is None else links.union(roots)).select("node", "parent")
 
 
 def _shingle(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
