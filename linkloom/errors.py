@@ -13,6 +13,14 @@ class InputError(ValueError):
     """An input table, file or configuration is missing, malformed or breaks a constraint."""
 
 
+class MalformedKeyError(InputError):
+    """A line of the answer key is malformed."""
+
+    def __init__(self, line_no: int, reason: str, line_text: str):
+        super().__init__(f"line {line_no} of the answer key is malformed ({reason}): {line_text!r}")
+        self.line_no = line_no
+
+
 class StepError(RuntimeError):
     """A named step of a job failed; the original error is its cause."""
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a null field and the special characters are written. A backslash itself is doubled.
+# How a null field and the special characters are written. A backslash itself is doubled. The backslash before
+# U+FEFF keeps a reader from taking it for the byte order mark of a file.
 NULL_FIELD = r"\N"
-ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": "\\\ufeff"}
 BACKSLASH = "\\"
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import InputError
+from linkloom.errors import MalformedKeyError
 from linkloom.functions import answer_lines
 from linkloom.functions.identifiers import NIL_ANSWER
 from linkloom.operators.skew import drop_matching, first_per_group, split_join
@@ -73,7 +73,7 @@ class AnswerKey:
     def require_well_formed(self) -> None:
         """Raise on the first malformed line, if there is one."""
         if line := self.malformed.orderBy("line_no").first():
-            raise InputError(f"line {line.line_no} of the answer key is malformed ({line.reason}): {line.line_text!r}")
+            raise MalformedKeyError(line.line_no, line.reason, line.line_text)
 
 
 def parse_run_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from linkloom.concurrency import concurrently
 from linkloom.errors import step
 from linkloom.operators.constraints import enforce, profile_text_columns, unique
 from linkloom.sources.schemas import INPUT_SCHEMAS
+from linkloom.sources.scratch import short_lived_tables
 from linkloom.sources.store import TableStore
 from linkloom.sources.text_files import read_csv, read_numbered_lines, read_tsv
 
@@ -32,7 +33,7 @@ def load_raw_dumps(
 ) -> DataFrame:
     """Load the tab-separated files in `<dump_dir>/<table>/` into tables, and profile what was stored.
 
-    A missing folder stops the job before anything is written; a malformed record fails its table's step.
+    A missing folder or a malformed record fails its table's step, and then no table is replaced.
     """
 
     def open_dump(name: str) -> DataFrame:
@@ -40,27 +41,37 @@ def load_raw_dumps(
             return read_tsv(spark, f"{dump_dir}/{name}", INPUT_SCHEMAS[name])
 
     dumps = concurrently(spark, *(partial(open_dump, name) for name in tables))
-    return profile_text_columns(TableStore(spark, output_dir).save_all(dict(zip(tables, dumps, strict=True))))
+    store = TableStore(spark, output_dir)
+    with store.draft() as draft:
+        draft.save_all(dict(zip(tables, dumps, strict=True)))
+    return profile_text_columns({name: store.load(name) for name in tables})
 
 
+@short_lived_tables()
 def load_id_map(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the comma-separated map from external ids to entity ids as the table `id_map`."""
-    return TableStore(spark, output_dir).save("id_map", read_csv(spark, path, INPUT_SCHEMAS["id_map"]))
+    with step("open the delivery of id_map"):
+        id_map = read_csv(spark, path, INPUT_SCHEMAS["id_map"])
+    return TableStore(spark, output_dir).save("id_map", id_map)
 
 
 def load_queries(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the tab-separated evaluation queries as the table `eval_query`, refusing a repeated query id."""
-    queries = read_tsv(spark, path, INPUT_SCHEMAS["eval_query"])
-    with step("verify the query ids"):
+    with step("check the delivery of eval_query"):
+        queries = read_tsv(spark, path, INPUT_SCHEMAS["eval_query"])
         enforce({"eval_query": queries}, [unique("eval_query", "query_id")])
     return TableStore(spark, output_dir).save("eval_query", queries)
 
 
+@short_lived_tables()
 def load_answer_key(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the judges' file, line by line and in order, as the table `answer_key`."""
-    return TableStore(spark, output_dir).save("answer_key", read_numbered_lines(spark, path).drop("file"))
+    with step("open the delivery of answer_key"):
+        lines = read_numbered_lines(spark, path).drop("file")
+    return TableStore(spark, output_dir).save("answer_key", lines)
 
 
+@short_lived_tables()
 def load_submissions(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder with one answer file per run as the table `submission_line`. A run has its file's name."""
     # Files come as URLs, in which a plus sign is not a space.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,8 +10,7 @@ from pyspark.sql import SparkSession
 from linkloom.errors import InputError
 
 # How Spark names what it puts in an output folder: markers, checksums, data files and partition folders.
-SPARK_OUTPUT_NAME = re.compile(r"[_.]|part-|\w+=")
-INSPECTED_NAMES = 100
+SPARK_OUTPUT_NAME = re.compile(r"_|\..*\.crc$|part-|(?P<partition>\w+=)")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,7 +28,26 @@ def qualified(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    return _paths(spark, filesystem.globStatus(location))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at a path."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything directly in a folder; none if it does not exist."""
+    filesystem, location = resolve(spark, folder)
+    statuses = filesystem.listStatus(location) if filesystem.exists(location) else None
+    return [path.rpartition("/")[2] for path in _paths(spark, statuses)]
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
@@ -44,11 +61,13 @@ def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise if a path holds something other than a job's earlier output, which overwriting would destroy."""
-    filesystem, location = resolve(spark, path)
-    if filesystem.exists(location):
-        for status in islice(filesystem.listStatus(location), INSPECTED_NAMES):
-            if not SPARK_OUTPUT_NAME.match(status.getPath().getName()):
-                raise InputError(f"{status.getPath().toString()} is not the output of a job, so it is not replaced")
+    if is_file(spark, path):
+        raise InputError(f"{path} is not the output of a job, so it is not replaced")
+    for name in names_in(spark, path):
+        if not (match := SPARK_OUTPUT_NAME.match(name)):
+            raise InputError(f"{path}/{name} is not the output of a job, so it is not replaced")
+        if match["partition"]:
+            require_replaceable(spark, f"{path}/{name}")
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -71,3 +90,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of an array of file statuses, fetched from the JVM as one string rather than one by one."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")

@@ -32,12 +32,19 @@ INPUT_SCHEMAS = {
     "documents": StructType([StructField("doc_id", LongType(), False), *_strings("text")]),
 }
 
+# Tables that a knowledge base may come with, in place of deriving them from its page links and names.
+SIDE_SCHEMAS = {
+    "anchors": StructType([*_strings("entity_id", "anchor"), StructField("frequency", LongType())]),
+    "qualifiers": StructType(_strings("entity_id", "qualifier")),
+    "qualified_entities": StructType(_strings("entity_id")),
+}
+
 ANSWER_SCHEMA = StructType(_strings("query_id", "answer", nullable=False))
 
 
-def require_columns(table: str, found: StructType) -> None:
+def require_columns(table: str, declared: StructType, found: StructType) -> None:
     """Raise unless `found` has every declared column of an input table, with its declared type."""
     types = {field.name: field.dataType for field in found}
-    wrong = [field.simpleString() for field in INPUT_SCHEMAS[table] if types.get(field.name) != field.dataType]
+    wrong = [field.simpleString() for field in declared if types.get(field.name) != field.dataType]
     if wrong:
         raise InputError(f"table '{table}' lacks {', '.join(wrong)}; it has {found.simpleString()}")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,11 +15,24 @@ from pyspark.sql.types import StructType
 
 from linkloom.concurrency import concurrently
 from linkloom.errors import InputError, step
-from linkloom.sources.filesystem import require_replaceable
-from linkloom.sources.scratch import new_folder
+from linkloom.sources import filesystem
+from linkloom.sources.schemas import require_columns
+from linkloom.sources.scratch import materialize, new_folder, short_lived_tables
 
 log = logging.getLogger(__name__)
 
+EXPORT_SUFFIX = ".tsv"
+TYPED_FORMATS = ("parquet", "orc", "avro")
+
+
+@short_lived_tables()
+def replace_output(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a folder of files. An earlier one is not touched until all new rows have been computed and stored."""
+    if filesystem.exists(rows.sparkSession, path):
+        filesystem.require_replaceable(rows.sparkSession, path)
+        rows = materialize(rows)
+    _overwrite(rows, path, file_format, partition_by)
+
 
 class TableStore:
     """Tables stored as `<folder>/<name>.<format>`. Saving a table replaces it, so reruns add no rows.
@@ -44,16 +60,23 @@ class TableStore:
         try:
             return self.spark.read.load(self.table_path(name), self.file_format, schema)
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise InputError(f"table '{name}' is missing from {self.folder}") from error
             raise
 
+    def load_declared(self, name: str, schema: StructType) -> DataFrame:
+        """Read the declared columns of a table. Raises if one is missing, which Spark would read as null."""
+        if self.file_format not in TYPED_FORMATS:
+            return self.load(name, schema)
+        rows = self.load(name)
+        require_columns(name, schema, rows.schema)
+        return rows if rows.columns == schema.names else rows.select(schema.names)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as stored."""
+        """Write a table and return it as stored. If computing it fails, its earlier version stays."""
         path = self.table_path(name)
         with step(f"write {name}"):
-            require_replaceable(self.spark, path)
-            rows.write.save(path, self.file_format, "overwrite", list(partition_by) or None)
+            replace_output(rows, path, self.file_format, partition_by)
         log.info("wrote %s", path)
         self._saved_schemas[name] = rows.schema
         return self.load(name)
@@ -62,3 +85,70 @@ class TableStore:
         """Write independent tables at the same time and return them as stored."""
         writes = (partial(self.save, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
+
+    def add_empty_partitions(self, name: str, column: str, values: Iterable[str]) -> None:
+        """Give each value without rows a folder in a partitioned table, so that it can be read by itself too."""
+        path = self.table_path(name)
+        for partition in {f"{column}={value}" for value in values} - set(filesystem.names_in(self.spark, path)):
+            self.load(name).drop(column).limit(0).write.save(f"{path}/{partition}", self.file_format)
+
+    @contextmanager
+    def draft(self) -> Iterator[TableStore]:
+        """A store for outputs that belong together. They replace this store's only if the block ends without error.
+
+        Frames read from the draft are not valid after the block. If publishing itself fails, the draft is kept.
+        """
+        draft = copy.copy(self)
+        draft.folder, draft._saved_schemas = self.path(f"_draft-{uuid.uuid4().hex}"), {}
+        files, own_folder = filesystem.resolve(self.spark, draft.folder)
+        try:
+            yield draft
+        except BaseException:
+            files.delete(own_folder, True)
+            raise
+        self._saved_schemas |= draft._saved_schemas
+        with step(f"publish {draft.folder}"):
+            self._publish(draft)
+        files.delete(own_folder, True)
+
+    def _publish(self, draft: TableStore) -> None:
+        names = list(draft._contents())
+        notes = [name for name in names if filesystem.is_file(self.spark, draft.path(name))]
+        outputs = [name for name in names if name not in notes]
+        for name in outputs:
+            filesystem.require_replaceable(self.spark, self.path(name))
+        # Notes vouch for tables, so none may be in force while old and new tables are side by side.
+        for name in notes:
+            filesystem.write_note(self.spark, self.path(name), "")
+        concurrently(self.spark, *(partial(self._take_over, draft, name) for name in outputs))
+        for name in notes:
+            filesystem.write_note(self.spark, self.path(name), filesystem.read_note(self.spark, draft.path(name)))
+
+    def _contents(self, below: str = "") -> Iterator[str]:
+        """The tables, exports and notes of the store, by their paths within it."""
+        for name in (below + name for name in filesystem.names_in(self.spark, self.path(below))):
+            if name.endswith((f".{self.file_format}", EXPORT_SUFFIX)) or filesystem.is_file(self.spark, self.path(name)):
+                yield name
+            else:
+                yield from self._contents(f"{name}/")
+
+    def _take_over(self, draft: TableStore, name: str) -> None:
+        """Move an output of a draft into place or, if an earlier one is there, write it over that."""
+        files, target = filesystem.resolve(self.spark, self.path(name))
+        files.mkdirs(target.getParent())
+        if not files.exists(target) and files.rename(filesystem.resolve(self.spark, draft.path(name))[1], target):
+            return
+        if name.endswith(EXPORT_SUFFIX):
+            _overwrite(self.spark.read.text(draft.path(name)), self.path(name), "text")
+            return
+        table = name.removesuffix(f".{self.file_format}")
+        partitions = [part.split("=", 1) for part in filesystem.names_in(self.spark, draft.path(name)) if "=" in part]
+        columns = list({column for column, _ in partitions})
+        _overwrite(draft.load(table), self.path(name), self.file_format, columns)
+        for column in columns:
+            self.add_empty_partitions(table, column, (value for _, value in partitions))
+
+
+def _overwrite(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    # Whatever the session's setting, partitions that the new rows lack must not survive.
+    rows.write.save(path, file_format, "overwrite", list(partition_by) or None, partitionOverwriteMode="static")

@@ -6,18 +6,20 @@ order mark at the start of a file is not data.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from linkloom.errors import InputError
 from linkloom.functions.escaping import escape_field, unescape_field
 from linkloom.operators.numbering import number_rows
-from linkloom.sources.filesystem import require_replaceable
+from linkloom.sources.scratch import materialize
+from linkloom.sources.store import replace_output
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+
 
 def write_tsv(rows: DataFrame, path: str) -> None:
     """Write one line per row, with the escapes of `functions.escaping` and no quoting. Replaces an earlier export."""
@@ -39,50 +41,75 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write comma-separated text, quoting empty fields and those with a comma, quote or line break."""
+    """Write comma-separated text, quoting empty fields and those with a comma, quote, line break or U+FEFF."""
 
     def as_field(name: str) -> Column:
         value = F.col(name).cast("string")
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n]'), quoted), value, F.lit(""))
+        return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n\uFEFF]'), quoted), value, F.lit(""))
 
     _write_lines(rows.select(F.concat_ws(",", *map(as_field, rows.columns))), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` writes, without loss. Only an empty field without quotes is null.
 
-    A file whose fields may hold line breaks cannot be split. Deliver large data as many files, or pass
-    `multiline=False` if no field has a line break.
+    Records end with LF or CRLF; inside quotes both are data. Unlike Spark's reader of such fields, this one
+    splits a large file among tasks.
     """
-    records = spark.read.csv(
-        path,
-        schema,
-        escape='"',
-        mode="FAILFAST",
-        multiLine=multiline,
-        lineSep="\n" if multiline else None,
-        unescapedQuoteHandling="RAISE_ERROR",
-        # Spark reads a quoted empty field as null, too, unless null is spelled like nothing in the data.
-        nullValue=uuid.uuid4().hex,
-    )
-    return _require_fields(records.select("*", _file()), schema)
+    pattern = rf"\A{','.join([_CSV_FIELD] * len(schema))}\r?\z"
+    complaint = F.format_string(f"expected {len(schema)} fields in %s: %s", "_file", "text")
+    records = _csv_records(_placed_lines(spark, path)).toDF("_file", "text")
+    records = records.withColumn("text", _checked(F.col("text"), F.col("text").rlike(pattern), complaint))
+
+    def value(place: int) -> Column:
+        field = F.regexp_extract("text", pattern, place + 1)
+        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+    values = (value(place).cast(field.dataType).alias(field.name) for place, field in enumerate(schema))
+    return _require_fields(records.select(*values, "_file"), schema)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, file, line_text) of a file or folder, numbered from 1 in the order of file names and lines."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    return number_rows(_placed_lines(spark, path), ["file", "block", "place"], "line_no").drop("block", "place")
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line_text` with its `file`, the `block` of the file that one task reads, and its `place` in there."""
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    return number_rows(lines, ["file", "block", "place"], "line_no").drop("block", "place")
+
+
+def _csv_records(lines: DataFrame) -> DataFrame:
+    """(file, text) of each record. Lines with an odd number of quotes open and close records in turn.
+
+    Whether a block starts inside a record thus follows from the number of such lines in the blocks before it.
+    """
+    lines = lines.withColumn("turns", F.regexp_count("line_text", F.lit('"')) % 2)
+    blocks = materialize(lines.groupBy("file", "block").agg(F.sum("turns").alias("turns")))
+    if blocks.where("turns > 0").isEmpty():
+        return lines.select("file", "line_text")
+    if unclosed := blocks.groupBy("file").agg(F.sum("turns").alias("turns")).where("turns % 2 = 1").first():
+        raise InputError(f"a quote is not closed in {unclosed.file}")
+
+    earlier = F.sum("turns").over(Window.partitionBy("file").orderBy("block")) - F.col("turns")
+    so_far = F.col("earlier") + F.sum("turns").over(Window.partitionBy("file", "block").orderBy("place"))
+    counted = lines.join(blocks.select("file", "block", earlier.alias("earlier")), ["file", "block"])
+    counted = materialize(counted.withColumn("so_far", so_far))
+    is_whole = F.expr("turns = 0 AND so_far % 2 = 0")
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(block, place, line_text))).line_text, '\n') AS text")
+    stitched = counted.where(~is_whole).groupBy("file", F.expr("(so_far + 1) DIV 2")).agg(joined)
+    return counted.where(is_whole).select("file", "line_text").union(stitched.select("file", "text"))
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    require_replaceable(lines.sparkSession, path)
-    lines.write.mode("overwrite").text(path)
+    replace_output(lines.toDF("value"), path, "text")
 
 
 def _file() -> Column:
