@@ -14,11 +14,10 @@ from linkloom.concurrency import computed_once, concurrently
 from linkloom.errors import InputError
 from linkloom.functions.identifiers import QUERY_SEPARATOR, is_nil_entity
 from linkloom.operators import prepare, refinement
-from linkloom.operators.frames import without_nulls
-from linkloom.operators.knowledge_base import title_qualifiers
-from linkloom.operators.skew import hot_keys, split_join
+from linkloom.operators.knowledge_base import anchors, title_qualifiers
+from linkloom.operators.skew import split_join
 from linkloom.sources import filesystem
-from linkloom.sources.schemas import INPUT_SCHEMAS, require_columns
+from linkloom.sources.schemas import INPUT_SCHEMAS, SIDE_SCHEMAS
 from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
 
@@ -29,7 +28,7 @@ class Dataset:
     """The raw tables of `sources.schemas`, from a folder, from DataFrames, or from both.
 
     A table is opened when first used, so a job needs only the tables that its rules read. Beside raw
-    tables, `tables` may hold stored copies of the prepared `entities` and `mentions`.
+    tables, `tables` may hold stored copies of the prepared `entities` and `mentions`, and side tables.
 
     The mentions are by far the largest table, so they come in several forms, from the cheapest up:
     `phrases` (cleaned, without queries), `mention_ids`, `queried_mentions` (stored, only those that queries
@@ -50,11 +49,11 @@ class Dataset:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A raw table, read with its declared schema."""
+        """A raw table. Raises unless it exists and has its declared columns, which would otherwise read as null."""
         if name in self._tables:
             return self._tables[name]
         if name not in self._opened:
-            self._opened[name] = self._store(name).load(name, INPUT_SCHEMAS[name])
+            self._opened[name] = self._store(name).load_declared(name, INPUT_SCHEMAS[name])
         return self._opened[name]
 
     def spread(self, name: str) -> DataFrame:
@@ -67,14 +66,23 @@ class Dataset:
         kept = {name: rows for name, rows in self._tables.items() if not tables.keys() & PREPARED_FROM.get(name, ())}
         return Dataset(self.spark, self.folder, kept | tables, self.file_format)
 
-    def verify(self, *names: str) -> None:
-        """Raise unless the tables exist and have their declared columns, which would otherwise read as null."""
+    def with_base_tables(self, store: TableStore) -> Dataset:
+        """The same inputs with the tables that `setup_linking_tables` stored, so that they are not prepared again."""
+        prepared = {name: store.load(name) for name in ("entities", "mentions", "id_map")}
+        return self.replace(eval_query=store.load("queries"), **prepared)
+
+    def with_side_tables(self, store: TableStore) -> Dataset:
+        """The same inputs with the stored tables of `SIDE_SCHEMAS`, which rules then use as they are."""
+        return self.replace(**{name: store.load_declared(name, schema) for name, schema in SIDE_SCHEMAS.items()})
 
-        def verify_one(name: str) -> None:
-            found = self._tables[name] if name in self._tables else self._store(name).load(name)
-            require_columns(name, found.schema)
+    def verify(self, *names: str) -> None:
+        """Open some tables now, so that a fault in one stops a job before it has done any work."""
+        concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
-        concurrently(self.spark, *(partial(verify_one, name) for name in names))
+    def require_apart_from(self, store: TableStore) -> None:
+        """Raise if tables saved in `store` under the names of inputs would replace these."""
+        if self.folder and filesystem.qualified(self.spark, self.folder) == filesystem.qualified(self.spark, store.folder):
+            raise InputError("the results would replace inputs; write them to another folder")
 
     def signature(self, name: str) -> list:
         """Where a raw table lies, and figures that change when it is written anew."""
@@ -146,18 +154,27 @@ class Dataset:
         """(mid, search_text)."""
         return prepare.query_texts(self["asquery"])
 
-    @computed_once
+    @property
     def fine_types(self) -> DataFrame:
-        """(entity_id, raw_type), stored."""
-        return self._types(prepare.FINE_TYPE, "raw_type")
+        """(entity_id, raw_type), stored. Rows may repeat."""
+        return prepare.feature_values(self._types, prepare.FINE_TYPE, "raw_type")
 
-    @computed_once
+    @property
     def coarse_types(self) -> DataFrame:
-        """(entity_id, coarse_type), stored."""
-        return self._types(prepare.COARSE_TYPE, "coarse_type")
+        """(entity_id, coarse_type), stored. Rows may repeat."""
+        return prepare.feature_values(self._types, prepare.COARSE_TYPE, "coarse_type")
+
+    @computed_once
+    def _types(self) -> DataFrame:
+        return materialize(prepare.types_of_entities(self["entity"], self["entity_feature"]))
+
+    @cached_property
+    def anchors(self) -> DataFrame:
+        """(entity_id, anchor), from the side table or else from the page links."""
+        return self._side_table("anchors", "anchor") if "anchors" in self._tables else anchors(self["page_link"])
 
-    def _types(self, feature: str, name: str) -> DataFrame:
-        return materialize(prepare.types_of_entities(self["entity"], self["entity_feature"], feature, name))
+    def _side_table(self, name: str, *columns: str) -> DataFrame:
+        return self._tables[name].select(*(F.trim(column).alias(column) for column in ("entity_id", *columns)))
 
     @cached_property
     def popularity(self) -> DataFrame:
@@ -176,9 +193,18 @@ class Dataset:
 
     @computed_once
     def qualifiers(self) -> DataFrame:
-        """(entity_id, qualifier), stored."""
+        """(entity_id, qualifier), stored: the side table, or else what the names give."""
+        if "qualifiers" in self._tables:
+            return self._side_table("qualifiers", "qualifier")
         return materialize(title_qualifiers(self.entities))
 
+    @property
+    def qualified_ids(self) -> DataFrame:
+        """The `entity_id` of the entities that count as having a qualifier. Rows may repeat."""
+        if "qualified_entities" in self._tables:
+            return self._side_table("qualified_entities")
+        return self.qualifiers.select("entity_id")
+
     @computed_once
     def qualifier_spans(self) -> DataFrame:
         """(doc_id, qualifier, first, last) of the whole corpus, stored."""
@@ -222,26 +248,21 @@ class Scope:
         """`mentions` without the rows known to be plain. Every phrase that was asked about is among them."""
         return self.mentions.where("NOT is_plain") if self.part is None else self.part
 
-    @computed_once
-    def hot_texts(self) -> dict[int, int]:
-        """The most frequent mention texts, for `salted_join`."""
-        return hot_keys(self.data.phrases if self.part is None else self.part, "mention_text")
-
-    def links_for(self, facts: DataFrame) -> DataFrame:
-        """The links worth joining to facts about entities: without the many NIL links, unless NIL has a fact."""
-        has_nil = facts.where(is_nil_entity()).count() > 0
-        # Spelling out the null filters that some joins would infer lets all of them share one shuffle.
-        links = without_nulls(self.links)
-        return links if has_nil else links.where(~is_nil_entity())
+    @property
+    def texts(self) -> DataFrame:
+        """The `mention_text` of the rows being linked, without waiting for the corpus to be prepared."""
+        return (self.data.phrases if self.part is None else self.part).select("mention_text")
 
-    @computed_once
+    @property
     def mention_types(self) -> DataFrame:
         """(mention_id, mention_type), possibly with repeats and with ids that no mention has."""
+        return self.by_mention(self.data.phrase_types)
+
+    def by_mention(self, rows: DataFrame) -> DataFrame:
+        """Rows about phrases (`mid`) as rows about their mentions, and perhaps about ids that no mention has."""
+        joining = prepare.queried_mentions(self.mentions) if self.part is None else self.part
+        joined = split_join(joining.select("mid", "mention_id").distinct(), rows.distinct(), "mid").drop("mid")
         if self.part is not None:
-            return self._types_of(self.part)
+            return joined
         # The id of a mention without a query is its mid, so most of the corpus needs no join.
-        unqueried = self.data.phrase_types.where(~F.col("mid").contains(QUERY_SEPARATOR))
-        return self._types_of(prepare.queried_mentions(self.mentions)).union(unqueried)
-
-    def _types_of(self, mentions: DataFrame) -> DataFrame:
-        return split_join(mentions.select("mid", "mention_id").distinct(), self.data.phrase_types, "mid").drop("mid")
+        return joined.unionByName(rows.where(~F.col("mid").contains(QUERY_SEPARATOR)).withColumnRenamed("mid", "mention_id"))

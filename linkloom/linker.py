@@ -7,11 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from linkloom.concurrency import concurrently
+from linkloom.concurrency import computed_once, concurrently
 from linkloom.dataset import Dataset, Scope
 from linkloom.operators import decisions, inference
 from linkloom.operators.evidence import LINK, refine
-from linkloom.operators.skew import split_join
+from linkloom.operators.skew import Grids, split_join
 from linkloom.proposals import Proposals
 from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
@@ -46,11 +46,11 @@ class Linker:
         """The candidate links, with a column for each candidate rule."""
         if mentions is not None:
             return self._aggregated(Scope(self.data, mentions))
-        self._prepare_corpus(lambda: self.proposals.dictionaries)
+        self._prepare_corpus(lambda: self._hot_keys)
         if not self.proposals.follow_from_text:
-            return self.proposals.evidence(self.data.mentions, self._corpus.hot_texts)
+            return self.proposals.evidence(self.data.mentions, self._hot_keys)
         plain = self.data.mentions.where("is_plain").select("mention_id", "mention_text")
-        looked_up = self.proposals.look_up(plain, self.proposals.by_text, self._corpus.hot_texts)
+        looked_up = self.proposals.look_up(plain, self.proposals.by_text, self._hot_keys["mention_text"])
         return self._special_candidates().unionByName(looked_up.drop("mention_text"))
 
     def refine(self, candidates: Callable[[], DataFrame], mentions: DataFrame | None = None) -> DataFrame:
@@ -112,21 +112,25 @@ class Linker:
     def _proposals_for(self, scope: Scope) -> Proposals:
         return self.proposals if self._shares_proposals else Proposals(self.rules, scope)
 
-    def _prepare_corpus(self, prepare_knowledge: Callable[[], object]) -> None:
-        concurrently(self.data.spark, prepare_knowledge, lambda: self.data.mentions, lambda: self._corpus.hot_texts)
+    @computed_once
+    def _hot_keys(self) -> dict[str, Grids]:
+        return self.proposals.hot_keys(self._corpus)
+
+    def _prepare_corpus(self, *prepare_knowledge: Callable[[], object]) -> None:
+        concurrently(self.data.spark, *prepare_knowledge, lambda: self.data.mentions)
 
     def _aggregated(self, scope: Scope) -> DataFrame:
         proposals = self._proposals_for(scope)
-        return proposals.evidence(scope.mentions, scope.hot_texts if "mention_text" in proposals.dictionaries else {})
+        return proposals.evidence(scope.mentions, proposals.hot_keys(scope))
 
     def _special_candidates(self) -> DataFrame:
-        return self.proposals.evidence(self._corpus.special_mentions, self._corpus.hot_texts)
+        return self.proposals.evidence(self._corpus.special_mentions, self._hot_keys)
 
     def _best(self, evidence: DataFrame) -> DataFrame:
         return decisions.best_links(inference.marginals(evidence, self.rules).selectExpr(*LINK, "score", "probability"))
 
     def _annotate_plain(self) -> DataFrame:
-        self._prepare_corpus(lambda: self.proposals.best_by_text)
+        self._prepare_corpus(lambda: self.proposals.best_by_text, lambda: self._hot_keys)
         plain = self.data.mentions.where("is_plain")
-        annotated = self.proposals.look_up(plain, self.proposals.best_by_text, self._corpus.hot_texts)
+        annotated = self.proposals.look_up(plain, self.proposals.best_by_text, hot_texts={})
         return inference.marginals(annotated.fillna({"n_candidates": 0}), self.rules)

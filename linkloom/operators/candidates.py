@@ -7,15 +7,13 @@ A proposal is a frame of `entity_id` and one column that says for which mentions
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ENTITY
 from linkloom.functions.text import normal_form
 from linkloom.operators.frames import without_nulls
-from linkloom.operators.skew import salted_join, split_join
+from linkloom.operators.skew import Grids, grid_join, salted_join, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
 
@@ -43,10 +41,10 @@ def search_hits(search_result: DataFrame) -> DataFrame:
     return hits.selectExpr("trim(query1) AS search_text", "trim(eid2) AS entity_id", "trim(rank3) AS rank")
 
 
-def search_texts(mentions: DataFrame, query_texts: DataFrame) -> DataFrame:
+def search_texts(mentions: DataFrame, query_texts: DataFrame, hot_mids: Grids) -> DataFrame:
     """(mention_id, search_text): every text that any query used for the mention's phrase."""
     texts = query_texts.withColumn("search_text", F.trim("search_text")).distinct()
-    return split_join(mentions.select("mid", "mention_id").distinct(), texts, "mid").drop("mid")
+    return salted_join(mentions.select("mid", "mention_id").distinct(), texts, "mid", hot_mids).drop("mid")
 
 
 def normalized_spellings(texts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -54,13 +52,13 @@ def normalized_spellings(texts: DataFrame, entities: DataFrame) -> DataFrame:
     names = entities.select(normal_form("entity_name").alias("form"), "entity_id", "entity_name").distinct()
     forms = texts.select("mention_text").distinct().withColumn("form", normal_form("mention_text"))
     forms, names = materialize_all(forms, names)
-    matches = split_join(forms, names.where(F.col("form") != ""), "form")
+    matches = grid_join(forms, names.where(F.col("form") != ""), "form")
     return materialize(matches.selectExpr("mention_text", "entity_id", "mention_text = entity_name AS is_exact"))
 
 
-def normalized_name_links(mentions: DataFrame, spellings: DataFrame, hot_texts: Mapping[int, int]) -> DataFrame:
+def normalized_name_links(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
     """(mention_id, entity_id, is_new) from `normalized_spellings`. A link is new if no exact match gives it."""
-    links = salted_join(mentions, spellings, "mention_text", hot_texts, "mention_id")
+    links = grid_join(mentions.select("mention_id", "mention_text").distinct(), spellings, "mention_text")
     return links.groupBy("mention_id", "entity_id").agg((~F.bool_or("is_exact")).alias("is_new"))
 
 

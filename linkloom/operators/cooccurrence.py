@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import split_join
+from linkloom.operators.skew import grid_join, split_join
 from linkloom.sources.scratch import materialize
 
 SHORT_DOCUMENT = 32
@@ -32,7 +32,7 @@ def entity_cooccurrence(appearances: DataFrame, short_document: int = SHORT_DOCU
     long_docs = F.sort_array(F.collect_list("doc_id")).alias("long_docs")
     lists = materialize(members.where("is_long").groupBy("entity_id", "reach").agg(long_docs))
 
-    seen = split_join(_side(members.where("NOT is_long"), "a", "doc_id"), _side(members, "b", "doc_id"), "doc_id")
+    seen = grid_join(_side(members.where("NOT is_long"), "a", "doc_id"), _side(members, "b", "doc_id"), "doc_id")
     pairs = (
         seen.unionByName(_sharing_two_long_docs(lists), allowMissingColumns=True)
         .where("(reach_a, entity_a) > (reach_b, entity_b)")
@@ -60,14 +60,14 @@ def _side(rows: DataFrame, side: str, key: str) -> DataFrame:
 def _sharing_two_long_docs(lists: DataFrame) -> DataFrame:
     """The entities whose lists overlap in two documents. Equal lists, as copies of a document give, go as one."""
     listed = lists.where("size(long_docs) >= 2").withColumn("list", F.xxhash64("long_docs"))
-    doc_pairs = (
+    doc_pairs = materialize(
         listed.select("list", "long_docs")
         .distinct()
         .selectExpr("*", "posexplode(long_docs) AS (place, first)")
         .selectExpr("list", "first", "explode(slice(long_docs, place + 2, size(long_docs))) AS second")
     )
-    sides = (doc_pairs.withColumnRenamed("list", f"list_{side}") for side in "ab")
-    pairs = split_join(*sides, ["first", "second"]).select("list_a", "list_b").distinct()
+    sides = (doc_pairs.selectExpr(f"list AS list_{side}", "struct(first, second) AS docs") for side in "ab")
+    pairs = grid_join(*sides, "docs").select("list_a", "list_b").distinct()
     for side in "ab":
-        pairs = split_join(pairs.hint("rebalance"), _side(listed, side, f"list AS list_{side}"), f"list_{side}")
+        pairs = grid_join(materialize(pairs), _side(listed, side, f"list AS list_{side}"), f"list_{side}")
     return pairs.drop("list_a", "list_b")

@@ -1,47 +1,60 @@
 """Evidence: one row per link, with a Boolean column per rule that says whether the rule holds for it.
 
-Between shuffles the rules of a link travel as the bits of one number. Or-ing bits removes repeats within a
-rule and combines different rules in the same step, so any number of rules costs one aggregation.
+Between shuffles the candidate rules of a link travel as bits, 63 to a number. Or-ing bits removes repeats within
+a rule and combines different rules in the same step, so any number of rules costs one aggregation.
+
+Refinement works the same way with facts. All that the rules want to know about entities is merged into one table,
+and all about mentions into another, so the links are joined twice however many rules there are.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import batched
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.concurrency import concurrently
+from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import split_join
-from linkloom.rules.model import Rule
+from linkloom.rules.model import Facts, Rule
+from linkloom.sources.scratch import materialize
 
 if TYPE_CHECKING:
     from linkloom.dataset import Scope
 
 LINK = ["mention_id", "entity_id"]
-BITS = "_rule_bits"
-
 
-def selected_links(rules: Sequence[Rule], scope: Scope) -> DataFrame:
-    """The evidence of the links that at least one of some refinement rules finds; see `operators.refinement`."""
-    found = findings(rules, scope, keys=("mention_id", "entity_id"))
-    if "entity_id" in found:
-        entities = found["entity_id"]
-        found["entity_id"] = split_join(scope.links_for(entities), combine_bits(entities), "entity_id")
-    return unpack_bits(combine_bits(union_all(found.values())), [rule.name for rule in rules])
+_BITS = "_rule_bits"
+_RULES_PER_WORD = 63
+_MERGERS = {"boolean": "bool_or", "int": "sum", "bigint": "sum"}
 
 
 def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
     """The scope's candidates with the columns of refinement rules. No link is added or removed."""
-    selective = [rule for rule in rules if rule.find]
-    selected = selected_links(selective, scope) if selective else None
-    joined = scope.candidates if selected is None else scope.candidates.join(selected, LINK, "left")
-    flags = (f"`{rule.name}` IS TRUE AS `{rule.name}`" if rule.find else f"true AS `{rule.name}`" for rule in rules)
-    return joined.selectExpr(*scope.candidates.columns, *flags)
+    facts = list(dict.fromkeys(facts for rule in rules for facts in rule.facts))
+    of_entities, of_mentions = ([one for one in facts if (one.about == "entity_id") == wanted] for wanted in (True, False))
+    described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
+    links, mention_facts, found = concurrently(
+        scope.data.spark,
+        lambda: described.candidates,
+        partial(_merged_facts, of_mentions, described),
+        partial(_found_by, rules, scope, LINK),
+    )
+    if mention_facts is not None:
+        links = split_join(links, mention_facts, "mention_id", "left")
+    for key, selections in found.items():
+        keys = list(dict.fromkeys([key, "entity_id"]))
+        marked = [rows.selectExpr(*keys, *(f"({rule.where}) AS `{rule.name}`" for rule in own)) for rows, own in selections]
+        links = split_join(links, _merged(marked, keys), keys, "left")
+    flags = (f"({f'`{rule.name}`' if rule.find else rule.where}) IS TRUE AS `{rule.name}`" for rule in rules)
+    return links.selectExpr(*scope.candidates.columns, *flags)
 
 
 def rules_that_hold(rule_names: Sequence[str]) -> Column:
@@ -56,36 +69,91 @@ def rule_links(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
 
 
 def findings(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows that rules find, with their `BITS`, united by the first of `keys` that they have as a column."""
-    sharing = defaultdict(list)
-    for bit, rule in enumerate(rules):
+    """The rows that candidate rules find, with their bits, united by the first of `keys` that they have."""
+
+    def marked(key: str, rows: DataFrame, own: Sequence[Rule]) -> DataFrame:
+        words = bit_words([rule.name for rule in rules], {rule.name: rule.where for rule in own})
+        return rows.where(" OR ".join(f"({rule.where})" for rule in own)).withColumns(words).select(key, "entity_id", *words)
+
+    found = _found_by(rules, scope, keys)
+    return {key: union_all(marked(key, *finding) for finding in found[key]) for key in found}
+
+
+def bit_words(rule_names: Sequence[str], conditions: Mapping[str, str]) -> dict[str, Column]:
+    """The columns of bits for `rule_names`, in which each rule of `conditions` holds where its SQL condition does."""
+    return {
+        f"{_BITS}{word}": F.expr(
+            " + ".join(f"if({conditions.get(name, 'false')}, {1 << bit}L, 0L)" for bit, name in enumerate(names))
+        )
+        for word, names in enumerate(batched(rule_names, _RULES_PER_WORD))
+    }
+
+
+def combine_bits(marked: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in their bits."""
+    words = [name for name in marked.columns if name.startswith(_BITS)]
+    others = [name for name in marked.columns if name not in words]
+    return marked.groupBy(*others).agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words))
+
+
+def pack_bits(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+    """Replace the columns of rules by bits."""
+    return evidence.withColumns(bit_words(rule_names, {name: f"`{name}`" for name in rule_names})).drop(*rule_names)
+
+
+def unpack_bits(marked: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+    """Replace the bits by a column per rule."""
+    flags = (
+        f"bit_get({_BITS}{place // _RULES_PER_WORD}, {place % _RULES_PER_WORD}) = 1 AS `{name}`"
+        for place, name in enumerate(rule_names)
+    )
+    return marked.selectExpr(*(name for name in marked.columns if not name.startswith(_BITS)), *flags)
+
+
+def _found_by(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[str, list[tuple[DataFrame, list[Rule]]]]:
+    """The rows of each `find` with the rules that share it, by the first of `keys` that they have as a column."""
+    sharing: dict[Callable, list[Rule]] = defaultdict(list)
+    for rule in rules:
         if rule.find:
-            sharing[rule.find].append((bit, rule))
+            sharing[rule.find].append(rule)
     frames = concurrently(scope.data.spark, *(partial(find, scope) for find in sharing))
 
     by_key = defaultdict(list)
-    for rows, members in zip(frames, sharing.values(), strict=True):
+    for rows, own in zip(frames, sharing.values(), strict=True):
         key = next((name for name in keys if name in rows.columns), None)
         if key is None or "entity_id" not in rows.columns:
-            raise ValueError(f"rule '{members[0][1].name}' gives {rows.columns}, not entity_id and one of {keys}")
-        bits = " + ".join(f"if({rule.where}, {1 << bit}L, 0L)" for bit, rule in members)
-        marked = rows.selectExpr(*dict.fromkeys([key, "entity_id"]), f"{bits} AS {BITS}")
-        by_key[key].append(marked.where(f"{BITS} != 0"))
-    return {key: union_all(marked) for key, marked in by_key.items()}
+            raise ValueError(f"rule '{own[0].name}' gives {rows.columns}, not entity_id and one of {keys}")
+        by_key[key].append((rows, own))
+    return by_key
 
 
-def combine_bits(marked: DataFrame) -> DataFrame:
-    """Merge the rows that differ only in their `BITS`."""
-    return marked.groupBy(*(name for name in marked.columns if name != BITS)).agg(F.expr(f"bit_or({BITS}) AS {BITS}"))
+def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> DataFrame:
+    """The candidates with the facts about their entities. The many NIL links skip the join unless NIL has facts."""
+    if not facts:
+        return scope.candidates
 
+    def entity_facts() -> tuple[DataFrame, bool]:
+        merged = materialize(_merged_facts(facts, scope))
+        return merged, merged.where(is_nil_entity()).isEmpty()
 
-def pack_bits(evidence: DataFrame, rule_names: Sequence[str]) -> DataFrame:
-    """Replace the columns of rules by `BITS`."""
-    bits = " + ".join(f"if(`{name}`, {1 << bit}L, 0L)" for bit, name in enumerate(rule_names))
-    return evidence.selectExpr(*(name for name in evidence.columns if name not in rule_names), f"{bits} AS {BITS}")
+    links, (merged, lacks_nil) = concurrently(scope.data.spark, lambda: scope.candidates, entity_facts)
+    skips = is_nil_entity() & F.lit(lacks_nil)
+    joined = split_join(links.where(~skips), merged, "entity_id", "left")
+    described = joined.unionByName(links.where(skips), allowMissingColumns=True)
+    return materialize(described) if stored else described
 
 
-def unpack_bits(marked: DataFrame, rule_names: Sequence[str]) -> DataFrame:
-    """Replace `BITS` by a column per rule."""
-    flags = (f"bit_get(bigint({BITS}), {bit}) = 1 AS `{name}`" for bit, name in enumerate(rule_names))
-    return marked.selectExpr(f"* EXCEPT ({BITS})", *flags)
+def _merged_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame | None:
+    """One row per entity, or per mention, with all that `facts` say about it."""
+    about = defaultdict(list)
+    for one, rows in zip(facts, concurrently(scope.data.spark, *(partial(one.find, scope) for one in facts)), strict=True):
+        about[one.about].append(rows)
+    if "mid" in about:
+        about["mention_id"].append(scope.by_mention(union_all(about.pop("mid"), fill=True)))
+    return next((_merged(frames, [key]) for key, frames in about.items()), None)
+
+
+def _merged(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    rows = union_all(frames, fill=True)
+    values = (f"{_MERGERS.get(kind, 'collect_set')}(`{name}`) AS `{name}`" for name, kind in rows.dtypes if name not in keys)
+    return rows.groupBy(*keys).agg(*map(F.expr, values))

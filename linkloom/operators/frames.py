@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,9 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With `fill`, those that a frame lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), frames)
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -40,8 +41,16 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def intersect_all(*frames: DataFrame) -> DataFrame:
-    """The distinct rows that occur in every frame, found with a single shuffle."""
-    marked = union_all(frame.withColumn("_seen", F.lit(1 << place)) for place, frame in enumerate(frames))
-    seen = marked.groupBy(*frames[0].columns).agg(F.bit_or("_seen").alias("_seen"))
-    return seen.where(F.bit_count("_seen") == len(frames)).drop("_seen")
+def constant_array(items: Iterable, item_type: str) -> Column:
+    """An array of plain values, or of dicts as structs. It reaches Spark in one piece and is parsed when planning."""
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many items of a sorted array are at most `value`, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

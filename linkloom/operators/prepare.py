@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import NIL_ENTITY, QUERY_SEPARATOR, clean_doc_id, mention_id
 from linkloom.operators.frames import without_nulls
-from linkloom.operators.skew import drop_matching, keep_matching, split_join, split_left_join
+from linkloom.operators.skew import drop_matching, grid_join, keep_matching, repeat_rows, split_join, split_left_join
 from linkloom.sources.scratch import materialize
 
 ENTITY_REQUIRED = ("eid1", "word2")
@@ -53,17 +53,32 @@ def build_entity_types(entity: DataFrame, entity_feature: DataFrame) -> DataFram
     A side without types counts as one null. The dumps are matched on their ids as written, so an id that
     is padded differently is another id.
     """
-    typed = without_nulls(entity, *ENTITY_REQUIRED).select("eid1")
-    for feature, name in ((FINE_TYPE, "raw_type"), (COARSE_TYPE, "coarse_type")):
-        typed = split_left_join(typed, _raw_feature(entity_feature, feature, name), "eid1")
-    return typed.select(F.trim("eid1").alias("entity_id"), "raw_type", "coarse_type")
+    named = without_nulls(entity, *ENTITY_REQUIRED).selectExpr("eid1", "NULL AS feature_name", "NULL AS featurevalue2")
+    types = without_nulls(entity_feature, "eid1").where(F.col("feature_name").isin(FINE_TYPE, COARSE_TYPE))
+    # Repeats are counted first and multiplied out last, so that the joins see each value once.
+    counted = materialize(types.unionByName(named).groupBy(*named.columns).count())
+    ids = materialize(
+        counted.groupBy("eid1")
+        .agg(F.expr("sum(count) FILTER (WHERE feature_name IS NULL) AS n_rows"), F.collect_set("feature_name").alias("has"))
+        .where("n_rows > 0")
+    )
+
+    def side(feature: str, name: str) -> DataFrame:
+        values = counted.where(F.col("feature_name") == feature).drop("feature_name")
+        lacking = ids.where(~F.array_contains("has", feature)).selectExpr("eid1", "NULL", "1")
+        return values.union(lacking).toDF("eid1", name, f"n_{name}")
+
+    paired = grid_join(side(FINE_TYPE, "raw_type"), side(COARSE_TYPE, "coarse_type"), "eid1")
+    typed = split_join(paired, ids.drop("has"), "eid1").selectExpr(
+        "trim(eid1) AS entity_id", "raw_type", "coarse_type", "n_rows * n_raw_type * n_coarse_type AS times"
+    )
+    return repeat_rows(typed, "times")
 
 
-def types_of_entities(entity: DataFrame, entity_feature: DataFrame, feature: str, name: str) -> DataFrame:
-    """The distinct values of one type column of `build_entity_types`, without pairing it with the other."""
-    known = without_nulls(entity, *ENTITY_REQUIRED).select("eid1")
-    types = keep_matching(without_nulls(_raw_feature(entity_feature, feature, name)), known)
-    return types.selectExpr("trim(eid1) AS entity_id", name).distinct()
+def types_of_entities(entity: DataFrame, entity_feature: DataFrame) -> DataFrame:
+    """The fine and coarse types of `build_entity_types` as rows of the feature table, without pairing them."""
+    types = without_nulls(entity_feature).where(F.col("feature_name").isin(FINE_TYPE, COARSE_TYPE))
+    return keep_matching(types, without_nulls(entity, *ENTITY_REQUIRED).select("eid1"))
 
 
 def clean_phrases(mention: DataFrame, *keep: str) -> DataFrame:

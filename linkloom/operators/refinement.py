@@ -1,58 +1,23 @@
-"""Refinement rules: which candidate links gain or lose belief once all candidates are known.
-
-Each returns a selection: (mention_id, entity_id), or just `entity_id` to select every link to those
-entities. A selection may repeat rows; `operators.evidence` counts each rule once per link.
-"""
+"""What the refinement rules know about entities, phrases and documents; `rules.model.Facts` describes the form."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.identifiers import is_nil_entity
-from linkloom.functions.text import word_count
-from linkloom.operators.candidates import nil_links
-from linkloom.operators.frames import intersect_all
-from linkloom.operators.skew import keep_matching, split_join
+from linkloom.operators.skew import broadcast_if_small, hot_keys, keep_matching, salted_join, split_join
 from linkloom.sources.scratch import materialize
 
-# The highest popularity, compared as text, and the types that the rules below look for.
+# The highest popularity, compared as text, and the types that the rules look for.
 TOP_POPULARITY = "80"
 PERSON_TYPE = "PERSON"
 TOWN_TYPE = "/location/citytown"
 
 
-def consistent_types(links: DataFrame, mention_types: DataFrame, coarse_types: DataFrame) -> DataFrame:
-    """Links where some type of the mention is a coarse type of the entity."""
-    typed_links = split_join(links, coarse_types, "entity_id")
-    types = mention_types.withColumnRenamed("mention_type", "coarse_type")
-    return split_join(typed_links, types, ["mention_id", "coarse_type"]).select("mention_id", "entity_id")
-
-
 def popularity_standing(popularity: DataFrame, top: str = TOP_POPULARITY) -> DataFrame:
-    """(entity_id, is_top, is_lesser): whether an entity has the top popularity, and whether it has another."""
+    """(entity_id, is_top, is_lesser) of each popularity value. An entity may have values of both kinds."""
     is_top = F.col("popularity") == top
-    return popularity.groupBy("entity_id").agg(F.bool_or(is_top).alias("is_top"), F.bool_or(~is_top).alias("is_lesser"))
-
-
-def popular_entities(links: DataFrame, standing: DataFrame) -> DataFrame:
-    """Links to an entity of top popularity whose mention has another candidate with a different popularity.
-
-    Rivals are counted rather than paired. An entity with both kinds of value is not its own rival.
-    """
-    rated = split_join(links, standing, "entity_id")
-    rivals = rated.where("is_lesser").groupBy("mention_id").agg(F.count("*").alias("n_lesser"))
-    contested = split_join(rated.where("is_top"), rivals, "mention_id")
-    return contested.where(F.col("n_lesser") > F.col("is_lesser").cast("int")).select("mention_id", "entity_id")
-
-
-def single_names(links: DataFrame, mentions: DataFrame, mention_types: DataFrame) -> DataFrame:
-    """The NIL link of one-word person mentions that have a real candidate: a lone name is weak evidence."""
-    lone_names = intersect_all(
-        mentions.where(word_count("mention_text") == 1).select("mention_id"),
-        mention_types.where(F.col("mention_type") == PERSON_TYPE).select("mention_id"),
-    )
-    return nil_links(keep_matching(links.where(~is_nil_entity()), lone_names))
+    return popularity.select("entity_id", is_top.alias("is_top"), (~is_top).alias("is_lesser"))
 
 
 def qualifier_spans(phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
@@ -65,35 +30,34 @@ def qualifier_spans(phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
     )
 
 
-def mentioned_qualifiers(qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored rows of `qualifiers` whose qualifier has a span. The others cannot support any link."""
-    return materialize(keep_matching(qualifiers, spans.select("qualifier")))
-
-
-def document_context(links: DataFrame, mentions: DataFrame, qualifiers: DataFrame, spans: DataFrame) -> DataFrame:
-    """Links to 'Town, State' where another sentence of the document mentions 'State'.
+def supported_qualifiers(wanted: DataFrame, mentions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The (mention_id, qualifier) of `wanted` for which another sentence of the document mentions the qualifier.
 
     A text occurs outside a sentence exactly if one end of its span does, so mentions are never paired.
     """
-    qualified = split_join(links, qualifiers, "entity_id")
-    wanted = qualified.select("mention_id", "qualifier").distinct()
-    placed = split_join(wanted, mentions.select("mention_id", "doc_id", "sentence_id"), "mention_id")
+    places = mentions.select("mention_id", "doc_id", "sentence_id")
+    placed = salted_join(wanted.distinct(), places, "mention_id", *hot_keys((wanted, places, "mention_id")))
     found = split_join(placed, spans, ["doc_id", "qualifier"]).where("first != sentence_id OR last != sentence_id")
-    return keep_matching(qualified, found.select("mention_id", "qualifier")).select("mention_id", "entity_id")
+    return found.select("mention_id", "qualifier")
 
 
 def states_shared_with_towns(
-    states: DataFrame, disambiguations: DataFrame, fine_types: DataFrame, qualifiers: DataFrame
+    states: DataFrame, disambiguations: DataFrame, fine_types: DataFrame, qualified_ids: DataFrame
 ) -> DataFrame:
-    """The states, as `word`, whose disambiguation page lists a town that has a qualified title."""
-    towns = fine_types.where(F.col("raw_type") == TOWN_TYPE).select("entity_id")
-    towns = intersect_all(towns, qualifiers.select("entity_id"))
-    pages = keep_matching(disambiguations, states.select(F.trim("word").alias("title")))
-    return keep_matching(pages, towns).select(F.col("title").alias("word"))
+    """The states, as a stored `word`, whose disambiguation page lists a town that has a qualified title."""
+    pages = _listed(disambiguations.withColumnRenamed("title", "word"), states.select(F.trim("word").alias("word")))
+    towns = fine_types.where(F.col("raw_type") == TOWN_TYPE).selectExpr("entity_id", "true AS is_town")
+    marks = towns.union(qualified_ids.selectExpr("entity_id", "false"))
+    marked = split_join(marks, broadcast_if_small(materialize(pages.distinct())), "entity_id")
+    both = marked.groupBy("entity_id", "word").agg(F.expr("min(is_town) != max(is_town) AS has_both"))
+    return materialize(both.where("has_both").select("word"))
 
 
-def ambiguous_queries(mentions: DataFrame, query_texts: DataFrame, words: DataFrame, *, trim: bool) -> DataFrame:
-    """The NIL link of the mentions that were asked about with one of `words`, whatever their own text."""
+def asked_with(query_texts: DataFrame, words: DataFrame, *, trim: bool) -> DataFrame:
+    """The `mid` of the phrases that were asked about with one of `words`, whatever their own text."""
     asked = query_texts.select("mid", (F.trim("search_text") if trim else F.col("search_text")).alias("word"))
-    ambiguous = keep_matching(asked, words.select("word")).select("mid")
-    return nil_links(keep_matching(mentions.select("mention_id", "mid"), ambiguous))
+    return _listed(asked, words).select("mid")
+
+
+def _listed(rows: DataFrame, words: DataFrame) -> DataFrame:
+    return split_join(rows, broadcast_if_small(words.select("word")), "word", "left_semi")

@@ -13,14 +13,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.frames import small_table
-from linkloom.sources.scratch import materialize
+from linkloom.operators.frames import small_table, union_all, without_nulls
 
+CELLS_PER_TASK = 32
 MAX_BROADCAST_ROWS = 500_000
-MAX_HOT_KEYS = 1000
-MAX_PIECES = 1024
+MAX_HOT_KEYS = 20_000
 ROWS_PER_PIECE = 10_000
 
+# By the hash of a key, the rows and columns of the grid into which its output is cut.
+type Grids = Mapping[int, tuple[int, int]]
+
 _KEY_HASH = "_key_hash"
 
 
@@ -57,83 +59,70 @@ def split_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return split_join(left, right, key).unionByName(unmatched, allowMissingColumns=True)
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> dict[int, int]:
-    """For `salted_join`: the hashes of the most frequent keys, and into how many pieces to cut each.
-
-    The result is at most `MAX_HOT_KEYS` pairs of numbers, whatever the data, so it is safe to broadcast.
-    """
-    counts = rows.selectExpr(f"xxhash64(`{key}`) AS key_hash").groupBy("key_hash").count()
-    hottest = counts.where(f"count > {rows_per_piece}").orderBy("count", ascending=False).take(MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / rows_per_piece), MAX_PIECES) for key_hash, count in hottest}
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may multiply rows. They are read twice, so they should be stored or cheap."""
+    return salted_join(left, right, key, *hot_keys((left, right, key)))
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, hot: Mapping[int, int], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """A `split_join` for a right side that multiplies rows, such as the many meanings of a common name.
+def hot_keys(*joins: tuple[DataFrame, DataFrame, str], rows_per_piece: int = ROWS_PER_PIECE) -> list[Grids]:
+    """For each join of (left, right, key): how `salted_join` should cut the keys that make the most rows.
 
-    Spark judges a partition by the bytes that go into the join, not by the rows that come out. So the left
-    rows of each key in `hot` are dealt into pieces by their `spread_by` column, and each piece meets its own
-    copy of the key's right rows. The result is the same whichever keys `hot` lists.
+    A key's output is a rectangle of left rows by right rows, which is cut into a grid of about square cells. One
+    job counts all the joins, and returns at most `MAX_HOT_KEYS` entries whatever the data, so they can be broadcast.
     """
-    if not hot:
-        return split_join(left, right, key, how)
-    pieces = F.broadcast(small_table(left.sparkSession, hot.items(), "key_hash long, pieces int"))
-    is_listed = F.expr(f"xxhash64(`{key}`) = key_hash")
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(pieces, is_listed, "left").selectExpr(*_quoted(rows.columns), f"{salt} AS _salt")
-
-    dealt = salted(left, f"pmod(hash(`{spread_by}`), coalesce(pieces, 1))")
-    copied = salted(right, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-    return split_join(dealt, copied, [key, "_salt"], how).drop("_salt")
+    sides = union_all(
+        without_nulls(rows, key).selectExpr(f"{number} AS number", f"xxhash64(`{key}`) AS key_hash", f"{side} AS side")
+        for number, (*both, key) in enumerate(joins)
+        for side, rows in enumerate(both)
+    )
+    counts = sides.groupBy("number", "key_hash").agg(F.expr("sum(1 - side) AS lefts"), F.expr("sum(side) AS rights"))
+    output = F.col("lefts").cast("double") * F.col("rights")
+    # A few cells per task spread a key over the whole cluster; more would only copy its rows more often.
+    grids, most_cells = [{} for _ in joins], CELLS_PER_TASK * shuffle_partitions(sides)
+    for number, key_hash, lefts, rights in counts.where(output > rows_per_piece).orderBy(-output).take(MAX_HOT_KEYS):
+        cells = min(lefts * rights / rows_per_piece, most_cells)
+        rows = math.ceil(min(math.sqrt(cells * lefts / rights), cells))
+        grids[number][key_hash] = rows, math.ceil(cells / rows)
+    return grids
 
 
-def grid_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
-    """An inner equi-join in which both sides may multiply rows, split by the size of each key's output.
+def salted_join(left: DataFrame, right: DataFrame, key: str, hot: Grids, how: str = "inner") -> DataFrame:
+    """An inner or left `split_join` for sides that multiply rows, such as a common name and its many meanings.
 
-    A key's output is a rectangle of left rows by right rows. Rectangles of more than `rows_per_piece` are cut
-    into a grid of about square cells, and each row goes to the cells of its line. Both sides are read twice, so
-    they should be stored or cheap. A condition applied to the result is evaluated inside the join.
+    Spark judges a partition by the bytes that go into the join, not by the rows that come out. So the left rows
+    of each key in `hot` are dealt to the rows of its grid and the right rows to its columns, and each is copied
+    along its line. A left join is cut on the left only. The result is the same whichever keys `hot` lists.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-    tasks = shuffle_partitions(left)
-    # A few cells per task spread a key over the whole cluster; more would only copy its rows more often.
-    cells = f"least(double(n_left) * n_right / {rows_per_piece}, {4 * tasks})"
-    grids = materialize(
-        counts.where(f"{cells} > 1").selectExpr(
-            *_quoted(keys),
-            f"int(ceil(least(sqrt({cells} * n_left / n_right), {cells}))) AS _rows",
-            f"int(ceil({cells} / _rows)) AS _columns",
-        )
-    )
-    if grids.isEmpty():
-        return split_join(left, right, keys)
-    grids = broadcast_if_small(grids)
+    if not hot:
+        return split_join(left, right, key, how)
+    shapes = ((key_hash, *grid) if how == "inner" else (key_hash, math.prod(grid), 1) for key_hash, grid in hot.items())
+    grids = F.broadcast(small_table(left.sparkSession, shapes, f"{_KEY_HASH} long, _rows int, _columns int"))
+    cell = [key, "_row", "_column"]
 
     def placed(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
         columns = _quoted(rows.columns)
-        return split_join(rows, grids, keys, "left").selectExpr(
+        salted = rows.join(grids, F.expr(f"xxhash64(`{key}`) = {_KEY_HASH}"), "left").selectExpr(
             *columns,
-            f"pmod(hash({', '.join(columns)}), coalesce({dealt}s, 1)) AS {dealt}",
+            f"int(pmod(xxhash64({', '.join(columns)}), coalesce({dealt}s, 1))) AS {dealt}",
             f"explode(sequence(0, coalesce({copied}s, 1) - 1)) AS {copied}",
         )
+        # With a stated number of partitions, Spark does not merge the small inputs of large cells again.
+        return salted.repartition(shuffle_partitions(rows), *cell)
 
-    cell = [*keys, "_row", "_column"]
-    # With a stated number of partitions, Spark does not merge the small inputs of large cells again.
-    left, right = (
-        side.repartition(tasks, *cell) for side in (placed(left, "_row", "_column"), placed(right, "_column", "_row"))
-    )
-    return left.join(right, cell).drop("_row", "_column")
+    return placed(left, "_row", "_column").join(placed(right, "_column", "_row"), cell, how).drop(*cell[1:])
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, without that column. Large counts are shared among tasks."""
+    columns = _quoted(rows.drop(times).columns)
+    pieces = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {ROWS_PER_PIECE})) AS _first")
+    copies = f"explode(sequence(1, least({times} - _first, {ROWS_PER_PIECE})))"
+    return pieces.repartition(shuffle_partitions(rows), *columns, "_first").selectExpr(*columns, copies).select(*columns)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows and mark it for broadcasting if it is small; else it will be shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    """Mark a stored table of narrow rows for broadcasting if it has at most `max_rows`; else it will be shuffled."""
+    return table if table.select().offset(max_rows).take(1) else F.broadcast(table)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

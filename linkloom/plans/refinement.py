@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.dataset import Dataset, Scope
 from linkloom.linker import Linker
 from linkloom.operators import inference
-from linkloom.operators.evidence import LINK, rule_links, selected_links
+from linkloom.operators.candidates import nil_links
+from linkloom.operators.evidence import LINK, refine, rule_links
 from linkloom.rules.catalog import PENALTY_RULES, REFINED_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
@@ -20,17 +21,17 @@ def consistent_type_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links to entities of top popularity that compete with a less popular candidate."""
-    return _links_of("entity_popularity", _all_candidates(spark, data_dir, stored=True))
+    return _links_of("entity_popularity", _all_candidates(spark, data_dir))
 
 
 def single_name_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the NIL link of one-word person mentions, since a lone first or last name is weak evidence."""
-    return _links_of("dont_trust_single_name", _all_candidates(spark, data_dir))
+    return _links_of("dont_trust_single_name", _all_candidates(spark, data_dir, stored=True))
 
 
 def context_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links whose entity's title qualifier is mentioned in another sentence of the document."""
-    return _links_of("context", _all_candidates(spark, data_dir, stored=True))
+    return _links_of("context", _all_candidates(spark, data_dir))
 
 
 def ambiguous_city_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def ambiguous_state_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_type_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links to social network users, events, family names, given names and films, by rule."""
-    selected = selected_links(PENALTY_RULES, _all_candidates(spark, data_dir))
+    selected = refine(PENALTY_RULES, _all_candidates(spark, data_dir))
     return rule_links(selected, [rule.name for rule in PENALTY_RULES])
 
 
@@ -55,7 +56,7 @@ def refinement_factors(spark: SparkSession, data_dir: str, rules: RuleSet = REFI
 
 
 def _links_of(rule_name: str, scope: Scope) -> DataFrame:
-    return selected_links([REFINED_RULES[rule_name]], scope).select(*LINK)
+    return refine([REFINED_RULES[rule_name]], scope).where(rule_name).select(*LINK)
 
 
 def _all_candidates(spark: SparkSession, data_dir: str, stored: bool = False) -> Scope:
@@ -70,6 +71,7 @@ def _all_candidates(spark: SparkSession, data_dir: str, stored: bool = False) ->
 
 
 def _all_mentions(spark: SparkSession, data_dir: str) -> Scope:
-    """The scope for a rule that needs only the ids of the mentions, and no candidates."""
+    """The scope for a rule that needs only the ids of the mentions, and their links to NIL."""
     data = Dataset(spark, data_dir)
-    return Scope(data, data.mention_ids)
+    ids = materialize(data.mention_ids)
+    return Scope(data, ids, lambda: nil_links(ids).distinct())

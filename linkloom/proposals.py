@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +10,26 @@ from linkloom.dataset import Scope
 from linkloom.functions.identifiers import NIL_ENTITY, is_nil_entity
 from linkloom.operators.candidates import nil_links, search_texts
 from linkloom.operators.decisions import best_links
-from linkloom.operators.evidence import BITS, LINK, combine_bits, findings, pack_bits, unpack_bits
+from linkloom.operators.evidence import LINK, bit_words, combine_bits, findings, pack_bits, unpack_bits
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.inference import summed_weight
-from linkloom.operators.skew import keep_matching, salted_join, split_join
+from linkloom.operators.skew import Grids, hot_keys, keep_matching, salted_join
 from linkloom.rules.model import RuleSet
-from linkloom.sources.scratch import materialize, materialize_all
+from linkloom.sources.scratch import materialize
 
 
 class Proposals:
     """The merged proposals of a rule set's candidate rules; `operators.candidates` describes their forms.
 
     They are stored on first use. Unless a rule looks at the mentions, they are as large as the knowledge
-    base, and serve any number of batches of mentions. `hot_texts` is always that of `Scope`.
+    base, and serve any number of batches of mentions.
     """
 
     def __init__(self, rules: RuleSet, scope: Scope):
         self._rules = rules.candidate_rules
         self._names = [rule.name for rule in self._rules]
-        self._nil_bits = sum(1 << bit for bit, rule in enumerate(self._rules) if not rule.find)
+        self._proposes_nil = not all(rule.find for rule in self._rules)
+        self._nil_bits = bit_words(self._names, {rule.name: "true" for rule in self._rules if not rule.find})
         self._scope = scope
 
     @computed_once
@@ -45,18 +44,29 @@ class Proposals:
     @computed_once
     def dictionaries(self) -> dict[str, DataFrame]:
         """One table of proposals per column that they go by, limited to the entities of the knowledge base."""
+        if not self._found:
+            return {}
+        proposed = union_all(
+            rows.withColumnRenamed(key, "value").withColumn("goes_by", F.lit(key)) for key, rows in self._found.items()
+        )
         known = self._scope.data.entities.select("entity_id")
-        merged = (keep_matching(combine_bits(without_nulls(rows)), known) for rows in self._found.values())
-        return dict(zip(self._found, materialize_all(*merged), strict=True))
+        merged = materialize(keep_matching(combine_bits(without_nulls(proposed)), known))
+        return {
+            key: merged.where(F.col("goes_by") == key).drop("goes_by").withColumnRenamed("value", key)
+            for key in self._found
+        }
+
+    def prepare(self) -> object:
+        """Store the dictionaries now rather than on first use."""
+        return self.dictionaries
 
     @computed_once
     def by_text(self) -> DataFrame:
         """The evidence of a plain mention for each known spelling, with `mention_text` in place of its id."""
         spellings = self.dictionaries["mention_text"]
-        if self._nil_bits:
-            bits = F.when(is_nil_entity(), F.col(BITS)).otherwise(0).bitwiseOR(self._nil_bits)
-            nil = combine_bits(spellings.withColumns({"entity_id": F.lit(NIL_ENTITY), BITS: bits}))
-            spellings = spellings.where(~is_nil_entity()).union(nil)
+        if self._proposes_nil:
+            nil = spellings.withColumns({"entity_id": F.lit(NIL_ENTITY), **self._nil_bits})
+            spellings = spellings.where(~is_nil_entity()).union(combine_bits(nil.union(spellings.where(is_nil_entity()))))
         return unpack_bits(spellings, self._names)
 
     @computed_once
@@ -66,21 +76,32 @@ class Proposals:
         winners = best_links(pack_bits(scored, self._names), per="mention_text").drop("score")
         return unpack_bits(materialize(winners), self._names)
 
-    def evidence(self, mentions: DataFrame, hot_texts: Mapping[int, int]) -> DataFrame:
+    def hot_keys(self, scope: Scope) -> dict[str, Grids]:
+        """By the column of each join, the values for which a scope's mentions and the proposals make the most rows."""
+        joins = {}
+        if "mention_text" in self.dictionaries:
+            joins["mention_text"] = scope.texts, self.dictionaries["mention_text"]
+        if "search_text" in self.dictionaries:
+            asked = scope.data.query_texts.withColumn("search_text", F.trim("search_text"))
+            joins |= {"mid": (asked, asked), "search_text": (asked, self.dictionaries["search_text"])}
+        return dict(zip(joins, hot_keys(*((*sides, key) for key, sides in joins.items())), strict=True)) if joins else {}
+
+    def evidence(self, mentions: DataFrame, hot: dict[str, Grids]) -> DataFrame:
         """The evidence of any mentions, given with all their rows."""
-        parts = [nil_links(mentions).withColumn(BITS, F.lit(self._nil_bits))] if self._nil_bits else []
+        parts = [nil_links(mentions).withColumns(self._nil_bits)] if self._proposes_nil else []
         for key, proposed in self.dictionaries.items():
             if key == "mention_text":
-                texts = mentions.select("mention_id", key).distinct()
-                parts.append(salted_join(texts, proposed, key, hot_texts, "mention_id"))
+                parts.append(salted_join(mentions.select("mention_id", key).distinct(), proposed, key, hot[key]))
             elif key == "search_text":
-                parts.append(split_join(search_texts(mentions, self._scope.data.query_texts), proposed, key))
+                texts = search_texts(mentions, self._scope.data.query_texts, hot["mid"])
+                parts.append(salted_join(texts, proposed, key, hot[key]))
             else:
                 parts.append(keep_matching(proposed, mentions.select(key)))
-        return unpack_bits(combine_bits(union_all(part.selectExpr(*LINK, BITS) for part in parts)), self._names)
+        return unpack_bits(combine_bits(union_all(part.select(*LINK, *self._nil_bits) for part in parts)), self._names)
 
-    def look_up(self, plain_mentions: DataFrame, table: DataFrame, hot_texts: Mapping[int, int]) -> DataFrame:
+    def look_up(self, plain_mentions: DataFrame, table: DataFrame, hot_texts: Grids) -> DataFrame:
         """Give plain mentions the rows of `by_text` or `best_by_text`. An unknown spelling has only NIL."""
-        how = "left" if self._nil_bits else "inner"
-        links = salted_join(plain_mentions, pack_bits(table, self._names), "mention_text", hot_texts, "mention_id", how)
-        return unpack_bits(links.fillna({"entity_id": NIL_ENTITY, BITS: self._nil_bits}), self._names)
+        how = "left" if self._proposes_nil else "inner"
+        links = salted_join(plain_mentions, pack_bits(table, self._names), "mention_text", hot_texts, how)
+        unknown = {"entity_id": F.lit(NIL_ENTITY), **self._nil_bits}
+        return unpack_bits(links.withColumns({name: F.coalesce(name, unknown[name]) for name in unknown}), self._names)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from linkloom.dataset import Scope
+from linkloom.functions.identifiers import NIL_ENTITY, is_nil_entity
+from linkloom.functions.text import word_count
 from linkloom.operators import candidates, refinement, similarity
 from linkloom.operators.features import abbreviation_expansions
-from linkloom.operators.knowledge_base import anchors
-from linkloom.rules.model import Kind, Rule, RuleSet
-from linkloom.sources.scratch import materialize
+from linkloom.operators.refinement import PERSON_TYPE
+from linkloom.rules.model import Facts, Kind, Rule, RuleSet
 
 
 def _names(scope: Scope) -> DataFrame:
@@ -17,7 +18,7 @@ def _names(scope: Scope) -> DataFrame:
 
 
 def _anchors(scope: Scope) -> DataFrame:
-    return candidates.spellings(anchors(scope.data["page_link"]), "anchor")
+    return candidates.spellings(scope.data.anchors, "anchor")
 
 
 def _redirects(scope: Scope) -> DataFrame:
@@ -30,7 +31,7 @@ def _search_hits(scope: Scope) -> DataFrame:
 
 def _normalized_names(scope: Scope) -> DataFrame:
     spellings = candidates.normalized_spellings(scope.mentions, scope.data.real_entities)
-    return candidates.as_links(candidates.normalized_name_links(scope.mentions, spellings, scope.hot_texts))
+    return candidates.as_links(candidates.normalized_name_links(scope.mentions, spellings))
 
 
 def _misspelled_names(scope: Scope) -> DataFrame:
@@ -47,46 +48,49 @@ def _expanded_abbreviations(scope: Scope) -> DataFrame:
     return candidates.expanded_abbreviations(scope.mentions, expansions, scope.data.real_entities)
 
 
-def _consistent_types(scope: Scope) -> DataFrame:
-    entity_types = scope.data.coarse_types
-    return refinement.consistent_types(scope.links_for(entity_types), scope.mention_types, entity_types)
+def _lesser_rivals(scope: Scope) -> DataFrame:
+    return scope.candidates.where("is_lesser").selectExpr("mention_id", "1 AS n_lesser")
 
 
-def _popular_entities(scope: Scope) -> DataFrame:
-    standing = materialize(refinement.popularity_standing(scope.data.popularity))
-    return refinement.popular_entities(scope.links_for(standing), standing)
+def _real_candidates(scope: Scope) -> DataFrame:
+    return scope.candidates.where(~is_nil_entity()).selectExpr("mention_id", "true AS has_candidate")
 
 
-def _single_names(scope: Scope) -> DataFrame:
-    return refinement.single_names(scope.links, scope.mentions, scope.mention_types)
+def _lone_names(scope: Scope) -> DataFrame:
+    return scope.mentions.where(word_count("mention_text") == 1).selectExpr("mention_id", "true AS is_lone_name")
 
 
-def _document_context(scope: Scope) -> DataFrame:
+def _context(scope: Scope) -> DataFrame:
     spans = scope.data.qualifier_spans
-    mentioned = refinement.mentioned_qualifiers(scope.data.qualifiers, spans)
-    return refinement.document_context(scope.links_for(mentioned), scope.mentions, mentioned, spans)
+    wanted = scope.candidates.selectExpr("mention_id", "explode(qualifiers) AS qualifier")
+    return refinement.supported_qualifiers(wanted, scope.mentions, spans).toDF("mention_id", "said_elsewhere")
 
 
 def _ambiguous_towns(scope: Scope) -> DataFrame:
     data = scope.data
     states = data.word_list("usstate")
-    shared = refinement.states_shared_with_towns(states, data.disambiguations, data.fine_types, data.qualifiers)
-    words = materialize(shared)
-    return refinement.ambiguous_queries(scope.special_mentions, data.query_texts, words, trim=True)
+    shared = refinement.states_shared_with_towns(states, data.disambiguations, data.fine_types, data.qualified_ids)
+    return refinement.asked_with(data.query_texts, shared, trim=True).selectExpr("mid", "true AS is_state_or_town")
 
 
 def _ambiguous_codes(scope: Scope) -> DataFrame:
-    words = scope.data.word_list("ambcode")
-    return refinement.ambiguous_queries(scope.special_mentions, scope.data.query_texts, words, trim=False)
+    asked = refinement.asked_with(scope.data.query_texts, scope.data.word_list("ambcode"), trim=False)
+    return asked.selectExpr("mid", "true AS is_ambiguous_code")
 
 
-def _fine_types(scope: Scope) -> DataFrame:
-    return scope.data.fine_types
+FINE_TYPES = Facts("entity_id", lambda scope: scope.data.fine_types.toDF("entity_id", "fine_types"))
+COARSE_TYPES = Facts("entity_id", lambda scope: scope.data.coarse_types.toDF("entity_id", "coarse_types"))
+POPULARITY = Facts("entity_id", lambda scope: refinement.popularity_standing(scope.data.popularity))
+QUALIFIERS = Facts("entity_id", lambda scope: scope.data.qualifiers.toDF("entity_id", "qualifiers"))
+MENTION_TYPES = Facts("mid", lambda scope: scope.data.phrase_types.toDF("mid", "mention_types"))
+
+_TO_NIL = f"entity_id = '{NIL_ENTITY}'"
 
 
 def type_penalty(name: str, weight: float, raw_type: str) -> Rule:
     """A rule against the links to entities of a fine type."""
-    return Rule(name, Kind.PENALTY, weight, _fine_types, ("entity_feature",), where=f"raw_type = {raw_type!r}")
+    has_type = f"array_contains(fine_types, {raw_type!r})"
+    return Rule(name, Kind.PENALTY, weight, reads=("entity_feature",), where=has_type, facts=(FINE_TYPES,))
 
 
 # NIL outweighs any single spelling, so an entity needs two rules to win. A top search hit meets two.
@@ -104,12 +108,54 @@ DEFAULT_RULES = RuleSet(
 
 SUPPORT_RULES = (
     Rule("believe_first_round", Kind.SUPPORT, 2),
-    Rule("consistent_types", Kind.SUPPORT, 4, _consistent_types, ("mention_feature_type", "entity_feature")),
-    Rule("entity_popularity", Kind.SUPPORT, 0.2, _popular_entities, ("entity_feature",)),
-    Rule("dont_trust_single_name", Kind.SUPPORT, 3, _single_names, ("mention_feature_type",)),
-    Rule("context", Kind.SUPPORT, 2, _document_context),
-    Rule("city_town_ambiguous", Kind.SUPPORT, 10, _ambiguous_towns, ("word_list", "entity_feature")),
-    Rule("state_ambiguous", Kind.SUPPORT, 2, _ambiguous_codes, ("word_list",)),
+    Rule(
+        "consistent_types",
+        Kind.SUPPORT,
+        4,
+        reads=("mention_feature_type", "entity_feature"),
+        where="arrays_overlap(mention_types, coarse_types)",
+        facts=(MENTION_TYPES, COARSE_TYPES),
+    ),
+    Rule(
+        "entity_popularity",
+        Kind.SUPPORT,
+        0.2,
+        reads=("entity_feature",),
+        # Rivals are counted rather than paired. An entity with both kinds of value is not its own rival.
+        where="is_top AND n_lesser > int(is_lesser)",
+        facts=(POPULARITY, Facts("mention_id", _lesser_rivals)),
+    ),
+    Rule(
+        "dont_trust_single_name",
+        Kind.SUPPORT,
+        3,
+        reads=("mention_feature_type",),
+        where=f"{_TO_NIL} AND is_lone_name AND has_candidate AND array_contains(mention_types, '{PERSON_TYPE}')",
+        facts=(MENTION_TYPES, Facts("mention_id", _lone_names), Facts("mention_id", _real_candidates)),
+    ),
+    Rule(
+        "context",
+        Kind.SUPPORT,
+        2,
+        where="arrays_overlap(qualifiers, said_elsewhere)",
+        facts=(QUALIFIERS, Facts("mention_id", _context)),
+    ),
+    Rule(
+        "city_town_ambiguous",
+        Kind.SUPPORT,
+        10,
+        reads=("word_list", "entity_feature"),
+        where=f"{_TO_NIL} AND is_state_or_town",
+        facts=(Facts("mid", _ambiguous_towns),),
+    ),
+    Rule(
+        "state_ambiguous",
+        Kind.SUPPORT,
+        2,
+        reads=("word_list",),
+        where=f"{_TO_NIL} AND is_ambiguous_code",
+        facts=(Facts("mid", _ambiguous_codes),),
+    ),
 )
 
 # Kinds of entity that a mention of a person, place or organization does not mean.

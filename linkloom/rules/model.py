@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, Literal
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +16,6 @@ from linkloom.errors import InputError
 if TYPE_CHECKING:
     from linkloom.dataset import Scope
 
-# Each rule takes one bit of a signed 64-bit number.
-MAX_RULES = 63
-
 # A rule's name becomes a column of the evidence, next to these.
 RESERVED_NAMES = {"query_id", "mention_id", "entity_id", "score", "probability", "round1_probability", "is_correct"}
 
@@ -31,14 +28,29 @@ class Kind(Enum):
     PENALTY = "imply_not"
 
 
+@dataclass(frozen=True)
+class Facts:
+    """Columns that describe the entity, the mention or the phrase of a link, for refinement rules to test.
+
+    `find` gives rows with the column `about` (`entity_id`, `mention_id` or `mid`) and any others. The rows about one
+    thing are merged: Booleans by "or", whole numbers by their sum, and other values into an array of the distinct
+    ones. Those about mentions may read `Scope.candidates`, which by then has the facts about entities.
+    """
+
+    about: Literal["entity_id", "mention_id", "mid"]
+    find: Callable[[Scope], DataFrame] = field(repr=False)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A weighted claim about links.
 
-    `find` gives the rows for which it holds: a proposal (`operators.candidates`) for a candidate rule, and a
-    selection (`operators.refinement`) for the others. `where` is a SQL condition that narrows those rows;
-    rules that share a `find` and differ only in it are served by one pass. A rule without `find` always
-    holds: a candidate rule for each mention's link to NIL, and a refinement rule for every link.
+    `find` gives the rows for which it holds: a proposal (`operators.candidates`) for a candidate rule, and for the
+    others (mention_id, entity_id), or just `entity_id` to select every link to those entities. `where` is a SQL
+    condition that narrows those rows; rules that share a `find` and differ only in it are served by one pass.
+
+    A candidate rule without `find` holds for each mention's link to NIL. A refinement rule without it holds for
+    the links that meet `where`, which may test the columns of its `facts`. Such rules cost no join of their own.
 
     `reads` names the input tables that `find` uses beside the entities, so that a run can check them early.
     A candidate rule that looks at the mentions must list "mention", or its proposal is kept between deliveries.
@@ -50,6 +62,7 @@ class Rule:
     find: Callable[[Scope], DataFrame] | None = field(default=None, repr=False)
     reads: tuple[str, ...] = ()
     where: str = "true"
+    facts: tuple[Facts, ...] = ()
 
     def __post_init__(self) -> None:
         if not re.fullmatch("[a-z][a-z0-9_]*", self.name) or self.name in RESERVED_NAMES:
@@ -68,8 +81,8 @@ class RuleSet:
     def __post_init__(self) -> None:
         if len(set(self.names)) != len(self.rules):
             raise InputError(f"rule set '{self.name}' has a rule twice")
-        if not self.candidate_rules or len(self.rules) > MAX_RULES:
-            raise InputError(f"rule set '{self.name}' needs a candidate rule, and at most {MAX_RULES} rules")
+        if not self.candidate_rules:
+            raise InputError(f"rule set '{self.name}' needs a candidate rule")
 
     def __iter__(self) -> Iterator[Rule]:
         return iter(self.rules)

@@ -69,7 +69,10 @@ class LeaderboardStream(Stream):
         return materialize(self._key.accepted.withColumn("is_accepted", F.lit(True)))
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        judged = parse_run_lines(arriving).join(self._accepted, ["query_id", "answer"], "left")
+        lines = parse_run_lines(arriving)
+        # Malformed lines all have the null key, which would bring them together in one task of the join.
+        judged = lines.where("query_id IS NOT NULL").join(self._accepted, ["query_id", "answer"], "left")
+        judged = judged.unionByName(lines.where("query_id IS NULL"), allowMissingColumns=True)
         board = judged.groupBy("run_name").agg(
             F.count("*").alias("n_lines"),
             F.count_if(F.isnull("query_id")).alias("n_malformed"),
