@@ -18,10 +18,11 @@ from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.batches import AppendTable, UpsertTable
 from linkloom.sources.schemas import INPUT_SCHEMAS
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import keeps_only_result, materialize, short_lived_tables
 from linkloom.sources.store import TableStore
 
 
+@short_lived_tables()
 def merge_new_documents(
     spark: SparkSession, data_dir: str, output_dir: str, delivery: int, rules: RuleSet = DEFAULT_RULES
 ) -> DataFrame:
@@ -62,6 +63,12 @@ class LinkTable:
 
     def merge(self, mention: DataFrame, delivery: int) -> DataFrame:
         """Link raw mention rows, and upsert and return the links that are new or have gained a rule."""
+        # The dictionaries serve every delivery, so they are stored before the working tables of this one.
+        self._linker.proposals.prepare()
+        with short_lived_tables():
+            return self._upsert(mention, delivery)
+
+    def _upsert(self, mention: DataFrame, delivery: int) -> DataFrame:
         names, batch = self._linker.rules.names, self._links.next_batch()
         linker = self._linker.for_delivery(mention)
         fresh = linker.candidates()
@@ -112,6 +119,7 @@ class AnnotatedCorpus:
             mentions=self._store.load("mentions"),
         )
 
+    @keeps_only_result
     def update(self, redirects: DataFrame, withdrawn: DataFrame) -> DataFrame:
         """Add redirects (entity_id, title), withdraw entities (entity_id), and relink the mentions they touch.
 

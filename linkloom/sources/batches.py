@@ -1,90 +1,148 @@
-"""Parquet tables that change by numbered batches, so that a change costs its own size and can be retried."""
+"""Parquet tables that change by numbered batches, so that a change costs its own size and can be retried.
+
+Before a batch is written, earlier ones are merged four at a time, then four such runs, and so on. A table of n
+batches is thus read from O(log n) folders, and each row is rewritten O(log n) times. A merged folder is sorted
+into files of about half a batch each and records their ranges, so a lookup opens only the files that hold its
+keys, however late they are. Superseded folders are left in place for readers that still use them.
+"""
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.operators.frames import small_table
+from linkloom.operators.frames import constant_array, count_at_most, small_table
 from linkloom.operators.skew import first_per_group, keep_matching
 from linkloom.sources import filesystem
 from linkloom.sources.store import TableStore
 
-# The empty file that completes a batch's folder.
+# The file that completes a folder. That of a merged folder lists the name, least key and greatest key of each file.
 MARKER = "_COMPLETE"
+MERGED_AT_ONCE = 4
+FILES_PER_BATCH = 2
+MAX_ROWS_PER_FILE = 2_000_000
 
 _BATCH = "_batch"
 
 
+class _Run(NamedTuple):
+    """The folder that holds the batches from `first` to `last`."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"batch={self.last}" if self.size == 1 else f"from={self.first}-to={self.last}"
+
+    @property
+    def size(self) -> int:
+        return self.last - self.first + 1
+
+
 class AppendTable:
-    """A table whose rows are those of its complete batches, each a folder `batch=<number>`.
+    """A table whose rows are those of its complete batches. They can be looked up by the text or date `sorted_by`.
 
-    Writing a batch again replaces it, so a job that repeats a step after a failure doubles nothing. Readers
+    Writing the last batch again replaces it, so a job that repeats a step after a failure doubles nothing. Readers
     pass `before` to see the table as it was until then, whatever an earlier attempt left behind.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: StructType | str):
+    def __init__(self, store: TableStore, name: str, schema: StructType | str, sorted_by: str | None = None):
         self.spark = store.spark
         self.path = store.path(name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sorted_by = sorted_by or self.schema.names[0]
         self._columns = [f"`{name}`" for name in self.schema.names]
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._complete("batch"), default=-1) + 1
+        return max((run.last for run in self._runs()), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch and return it as stored."""
-        return self._write(rows, f"{self.path}/batch={batch}")
-
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the table, or just those with a value of `keys`, a stored frame of one of its columns.
-
-        The range of the keys is tested first. Where they grow with time, that skips the files of older batches.
-        """
-        folders = self._folders(before)
-        if keys is None or not folders:
-            return self._merge(folders, self._scan).selectExpr(*self._columns)
-        (column,) = keys.columns
-        in_range = F.col(column).between(*keys.select(F.min(column), F.max(column)).first())
-        rows = self._merge(folders, lambda some: keep_matching(self._scan(some).where(in_range), keys))
-        return rows.selectExpr(*self._columns)
-
-    def compact(self) -> None:
-        """Store the table as `snapshot=<last batch>`. Later reads skip the folders up to that number."""
-        last = self.next_batch() - 1
-        if last > max(self._complete("snapshot"), default=0):
-            self._write(self.read(), f"{self.path}/snapshot={last}")
-
-    def _merge(self, folders: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        return scan(folders)
-
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        runs = self._runs(before=batch)
+        while len(due := runs[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE and due[0].size <= due[-1].size:
+            runs[-MERGED_AT_ONCE:] = [self._merge_runs(due)]
+        folder = f"{self.path}/{_Run(batch, batch).name}"
         rows.to(self.schema).write.parquet(folder, mode="overwrite")
         filesystem.write_note(self.spark, f"{folder}/{MARKER}", "")
         return self._scan([folder]).drop(_BATCH)
 
-    def _complete(self, kind: str, before: float = math.inf) -> list[int]:
-        markers = filesystem.matching(self.spark, f"{self.path}/{kind}=*/{MARKER}")
-        numbers = (int(re.search(rf"=(\d+)/{MARKER}$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if number < before)
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the table, or just those whose `sorted_by` occurs in that column of the stored frame `keys`."""
+        return self._read(self._runs(before), keys)
 
-    def _folders(self, before: float) -> list[str]:
-        """The newest snapshot, if any, and the batches after it, oldest first."""
-        snapshots = self._complete("snapshot", before)[-1:]
-        batches = [batch for batch in self._complete("batch", before) if batch > max(snapshots, default=-1)]
-        return [f"{self.path}/snapshot={n}" for n in snapshots] + [f"{self.path}/batch={n}" for n in batches]
+    def compact(self) -> None:
+        """Merge all batches into one folder, for a table that will be read much more often than changed."""
+        if len(runs := self._runs()) > 1:
+            self._merge_runs(runs)
+
+    def _read(self, runs: Sequence[_Run], keys: DataFrame | None = None) -> DataFrame:
+        if keys is None or not runs:
+            return self._combine([[f"{self.path}/{run.name}"] for run in runs], self._scan).selectExpr(*self._columns)
+        keys = keys.select(self.sorted_by)
+        # Recent batches are not sorted yet, but where keys grow with time their statistics still rule most out.
+        in_range = F.col(self.sorted_by).between(*keys.select(F.min(self.sorted_by), F.max(self.sorted_by)).first())
+        rows = self._combine(self._paths_with(keys, runs), lambda paths: keep_matching(self._scan(paths).where(in_range), keys))
+        return rows.selectExpr(*self._columns)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, each with the number of its folder."""
-        if not folders:
+    def _combine(self, paths_by_run: list[list[str]], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        return scan([path for paths in paths_by_run for path in paths])
+
+    def _runs(self, before: float = math.inf) -> list[_Run]:
+        """The fewest complete folders that hold the batches before a number, oldest first."""
+        markers = filesystem.matching(self.spark, f"{self.path}/*=*/{MARKER}")
+        numbers = (re.findall(r"\d+", marker.split("/")[-2]) for marker in markers)
+        runs = []
+        for run in sorted((_Run(int(found[0]), int(found[-1])) for found in numbers), key=lambda run: (run.first, -run.last)):
+            if run.last < before and (not runs or run.first > runs[-1].last):
+                runs.append(run)
+        return runs
+
+    def _merge_runs(self, runs: Sequence[_Run]) -> _Run:
+        merged, rows = _Run(runs[0].first, runs[-1].last), self._read(runs)
+        folder, key = f"{self.path}/{merged.name}", F.col(self.sorted_by).cast("string")
+        n_files = max(FILES_PER_BATCH * merged.size, math.ceil(rows.count() / MAX_ROWS_PER_FILE))
+        # The hash lets the rows of a hot key span several files.
+        ordered = rows.repartitionByRange(n_files, key, F.xxhash64(*self._columns)).sortWithinPartitions(key)
+        ordered.write.parquet(folder, mode="overwrite")
+        files = self.spark.read.schema(self.schema).parquet(folder).where(key.isNotNull()).groupBy("_metadata.file_name")
+        filesystem.write_note(self.spark, f"{folder}/{MARKER}", json.dumps(files.agg(F.min(key), F.max(key)).collect()))
+        return merged
+
+    def _paths_with(self, keys: DataFrame, runs: Sequence[_Run]) -> list[list[str]]:
+        """For each run its folder or, if that is merged, those of its files whose range holds one of the keys."""
+        ranges = {
+            run: json.loads(filesystem.read_note(self.spark, f"{self.path}/{run.name}/{MARKER}"))
+            for run in runs
+            if run.size > 1
+        }
+        # A file holds the keys from its least to just before `greatest + NUL`, the next text in order.
+        bounds = sorted({bound for files in ranges.values() for _, low, high in files for bound in (low, f"{high}\0")})
+        places = keys.select(count_at_most(constant_array(bounds, "string"), F.col(self.sorted_by).cast("string")))
+        reached = sorted(bounds[place - 1] for (place,) in places.distinct().collect() if place) if bounds else []
+
+        def paths(run: _Run) -> list[str]:
+            if run not in ranges:
+                return [f"{self.path}/{run.name}"]
+            held = (name for name, low, high in ranges[run] if bisect_left(reached, low) < bisect_right(reached, high))
+            return [f"{self.path}/{run.name}/{name}" for name in held]
+
+        return [paths(run) for run in runs]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some files or folders, each with the number of the last batch of its folder."""
+        if not paths:
             return small_table(self.spark, [], self.schema).withColumn(_BATCH, F.lit(0))
-        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         number = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
         return rows.selectExpr("*", f"bigint({number}) AS {_BATCH}")
 
@@ -93,15 +151,15 @@ class UpsertTable(AppendTable):
     """A table with one row per key, in which a batch's rows replace earlier ones. Keys must not be null."""
 
     def __init__(self, store: TableStore, name: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(store, name, schema)
+        super().__init__(store, name, schema, sorted_by=keys[0])
         self.keys = list(keys)
 
-    def _merge(self, folders: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        """The newest row of each key. The oldest folder, usually by far the largest, is only filtered."""
-        oldest = scan(folders[:1])
-        if len(folders) <= 1:
+    def _combine(self, paths_by_run: list[list[str]], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The newest row of each key. The oldest run, usually by far the largest, is only filtered."""
+        oldest = super()._combine(paths_by_run[:1], scan)
+        if len(paths_by_run) <= 1:
             return oldest
-        newer = scan(folders[1:])
-        if len(folders) > 2:
+        newer = super()._combine(paths_by_run[1:], scan)
+        if len(paths_by_run) > 2:
             newer = first_per_group(newer, self.keys, f"-{_BATCH}")
         return oldest.join(newer, self.keys, "left_anti").unionByName(newer)

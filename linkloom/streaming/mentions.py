@@ -34,7 +34,7 @@ class MentionHistory:
 
     def __init__(self, store: TableStore):
         columns = INPUT_SCHEMAS["mention"].toDDL()
-        self.rows = AppendTable(store, "mention_history", f"{columns}, stem string")
+        self.rows = AppendTable(store, "mention_history", f"{columns}, stem string", sorted_by="stem")
         self.rejected = AppendTable(store, "rejected_mentions", f"{columns}, reason string")
 
     def add(self, delivered: DataFrame, batch: int) -> DataFrame:
@@ -90,7 +90,7 @@ class ContextLinkStream(BatchStream):
         self._linker = Linker(data, rules)
         self.history = MentionHistory(store)
         self._links = AppendTable(store, "qualified_links", "mention_id string, entity_id string")
-        self._places = AppendTable(store, "places", "mention_id string, doc_id string, sentence_id string")
+        self._places = AppendTable(store, "places", "doc_id string, sentence_id string, mention_id string")
         self._spans = AppendTable(store, "spans", "doc_id string, qualifier string, first string, last string")
         self.output = AppendTable(store, "context_links", "mention_id string, entity_id string")
 
@@ -110,8 +110,9 @@ class ContextLinkStream(BatchStream):
         places = materialize(new_places.union(self._places.read(before=batch, keys=new_spans.select("doc_id"))))
         spans = materialize(self._spans.read(before=batch + 1, keys=places.select("doc_id")))
         links = self._links.read(before=batch + 1, keys=places.select("mention_id"))
-        mentioned = refinement.mentioned_qualifiers(qualifiers, spans)
-        supported = refinement.document_context(links, places, mentioned, spans)
+        qualified = materialize(split_join(links, keep_matching(qualifiers, spans.select("qualifier")), "entity_id"))
+        found = refinement.supported_qualifiers(qualified.select("mention_id", "qualifier"), places, spans)
+        supported = keep_matching(qualified, found).select(*LINK)
         written = self.output.read(before=batch, keys=places.select("mention_id"))
         return supported.distinct().join(written, LINK, "left_anti")
 
@@ -128,7 +129,7 @@ class DailyEntityCountStream(BatchStream):
     def __init__(self, data: Dataset, incoming_dir: str, store: TableStore):
         super().__init__(data, incoming_dir, store)
         day = "doc_day date, entity_id string"
-        self._counted = AppendTable(store, "counted", f"{day}, is_doc boolean, member string")
+        self._counted = AppendTable(store, "counted", f"{day}, is_doc boolean, member string", sorted_by="member")
         self.output = UpsertTable(store, "daily_counts", f"{day}, n_mids long, n_docs long", ["doc_day", "entity_id"])
 
     @cached_property
@@ -146,12 +147,10 @@ class DailyEntityCountStream(BatchStream):
             "doc_day", "entity_id", "stack(2, false, mid, true, doc_id) AS (is_doc, member)"
         )
         members = materialize(members.distinct())
-        # The filter lets the scans skip the files of all days before the batch's first.
-        is_recent = F.col("doc_day") >= members.select(F.min("doc_day")).first()[0]
-        unseen = members.join(self._counted.read(before=batch).where(is_recent), members.columns, "left_anti")
+        unseen = members.join(self._counted.read(before=batch, keys=members), members.columns, "left_anti")
 
         keys = self.output.keys
         added = self._counted.write(unseen, batch).groupBy(*keys)
         added = added.agg(F.count_if(~F.col("is_doc")).alias("mids"), F.count_if("is_doc").alias("docs"))
-        both = added.join(self.output.read(before=batch).where(is_recent), keys, "left")
+        both = added.join(self.output.read(before=batch, keys=members), keys, "left")
         return both.selectExpr(*keys, "mids + zeroifnull(n_mids) AS n_mids", "docs + zeroifnull(n_docs) AS n_docs")
