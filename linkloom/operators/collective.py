@@ -9,7 +9,7 @@ from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.decisions import BEST_FIRST
 from linkloom.operators.prepare import distinct_rows
 from linkloom.operators.skew import drop_matching, first_per_group, keep_matching, split_join
-from linkloom.sources.scratch import materialize, materialize_all
+from linkloom.sources.scratch import discard, keeps_only_result, materialize, materialize_all
 
 SCATTERED_DOCUMENTS = 100
 
@@ -40,18 +40,30 @@ def relink_documents(
     has_scattered = not scattered.isEmpty()
     contenders = materialize(_contenders(marginals, _gathered(rows, scattered) if has_scattered else rows, bonus))
 
-    if not has_scattered:
-        # Every choice is then a contender of its own document, so the related pairs are the same in all passes.
-        related = _related_in_documents(contenders, edges)
-        contenders = materialize(keep_matching(contenders, related.select("doc_id", "entity_id")))
+    # Where no scattered mention reaches, every choice is a contender of its own document. So the related pairs
+    # are the same in all passes, and contenders that are in none can be left out.
+    reached = scattered.select("doc_id").union(scattered.selectExpr(_OWN_DOC_ID))
+    steady = drop_matching(contenders, reached) if has_scattered else contenders
+    steady_pairs = _related_in_documents(steady, edges)
+    steady = keep_matching(steady, steady_pairs.select("doc_id", "entity_id"))
+    all_contenders, unsteady = contenders, keep_matching(contenders, reached)
+    contenders = materialize(steady.union(unsteady) if has_scattered else steady)
+    discard(all_contenders, page_graph)
+
+    @keeps_only_result
+    def next_winners(winners: DataFrame) -> DataFrame:
+        choices, related = _choices(contenders, winners), steady_pairs
+        if has_scattered:
+            near = keep_matching(choices, reached).union(_choices(scattered, winners))
+            near = materialize(_with_own_documents(near, scattered))
+            present = keep_matching(contenders, reached).unionByName(near, allowMissingColumns=True)
+            choices, related = choices.union(near), related.union(_related_in_documents(present, edges))
+        return _supported_winners(contenders, related, choices)
 
     winners = contenders.select("mention_id", "entity_id", "score").where(F.lit(False))
     for _ in range(passes):
-        choices = _choices(contenders, winners)
-        if has_scattered:
-            choices = materialize(_with_own_documents(choices.union(_choices(scattered, winners)), scattered))
-            related = _related_in_documents(contenders.unionByName(choices, allowMissingColumns=True), edges)
-        winners = materialize(_supported_winners(contenders, related, choices))
+        winners, earlier = next_winners(winners), winners
+        discard(earlier)
 
     starts = distinct_rows(rows.drop("mid", "doc_id"))
     return starts.join(winners, "mention_id", "left").selectExpr(
@@ -82,6 +94,7 @@ def _towards_hubs(page_graph: DataFrame) -> DataFrame:
     return upward.select("entity_id", "neighbour").distinct()
 
 
+@keeps_only_result
 def _related_in_documents(present: DataFrame, edges: DataFrame) -> DataFrame:
     """(doc_id, entity_id, neighbour) in both directions, by following edges rather than pairing a document."""
     present = materialize(present.select("doc_id", "entity_id").distinct())

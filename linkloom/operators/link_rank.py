@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.skew import split_join
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import discard, materialize
 
 STEPS_PER_BLOCK = 6
 EXTRAPOLATED_BLOCK = 3
@@ -25,6 +25,7 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # Numbers join faster than names, and once stored they stay the same whatever task is retried.
     degrees = materialize(_degrees(nodes, edges).withColumn("id", F.monotonically_increasing_id()))
     flows = materialize(_flows(edges, degrees, damping))
+    discard(edges)
 
     ranks = degrees.withColumn("rank", F.lit(1.0))
     linking_share, has_hub = degrees.selectExpr("avg(int(out_degree > 0))", f"max(out_degree) > {HUB_DEGREE}").first()
@@ -33,13 +34,15 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         start = ranks
         for _ in range(STEPS_PER_BLOCK):
             ranks = _step(ranks, flows, base, has_hub)
-        ranks = materialize(ranks)
+        ranks = end = materialize(ranks)
         low, high, base, mean = ranks.selectExpr("min(gap)", "max(gap)", "avg(gap)", "avg(rank)").first()
         if mean is None or 0 < high <= low * (1 + tolerance):
             scaled = ranks.select("id", (F.col("rank") / (mean or 1)).alias("link_rank"))
             return degrees.join(scaled, "id").drop("id")
         if block == EXTRAPOLATED_BLOCK:
-            ranks = _extrapolate(start, ranks, damping**STEPS_PER_BLOCK)
+            ranks = materialize(_extrapolate(start, end, damping**STEPS_PER_BLOCK))
+            discard(end)
+        discard(start)
     raise RuntimeError(f"the ranks did not settle within {MAX_BLOCKS * STEPS_PER_BLOCK} steps")
 
 
