@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.dataset import Dataset
-from linkloom.functions.text import lowercase, normal_form, tokens
+from linkloom.functions.text import lowercase, normal_form, tokens, word_count
 from linkloom.operators.frames import small_table, union_all
 from linkloom.operators.prepare import COARSE_TYPE, COARSE_TYPES, feature_values
 from linkloom.operators.skew import split_join
@@ -18,7 +19,7 @@ HASHED_CUES = 2**18
 
 
 def typed_phrases(data: Dataset) -> DataFrame:
-    """(mid, doc_id, mention_text, given_type), once per phrase, with its smallest document id and text.
+    """(mid, doc_id, has_words, given_type), once per phrase, with its smallest document id.
 
     The type is given if the tagger's types include exactly one of `COARSE_TYPES`.
     """
@@ -26,12 +27,19 @@ def typed_phrases(data: Dataset) -> DataFrame:
     rows = data.phrases.select("mid", "doc_id", "mention_text").unionByName(types, allowMissingColumns=True)
     phrases = rows.groupBy("mid").agg(
         F.min("doc_id").alias("doc_id"),
-        F.coalesce(F.min("mention_text"), F.lit("")).alias("mention_text"),
+        (F.count_if(word_count("mention_text") > 0) > 0).alias("has_words"),
         F.when(F.min("mention_type") == F.max("mention_type"), F.min("mention_type")).alias("given_type"),
     )
     return phrases.where("doc_id IS NOT NULL")
 
 
+def phrase_texts(phrases: DataFrame, data: Dataset) -> DataFrame:
+    """Each row of `typed_phrases` with every `mention_text` of the phrase that has a word, or else with the empty one."""
+    worded = data.phrases.select("mid", "mention_text").where(word_count("mention_text") > 0).distinct()
+    blank = phrases.where("NOT has_words").withColumn("mention_text", F.lit(""))
+    return split_join(phrases, worded, "mid").unionByName(blank)
+
+
 def text_cues(texts: DataFrame, data: Dataset) -> DataFrame:
     """(mention_text, cues) for each distinct text: its words, its shape, and the types of entities so called."""
     aliases = union_all(
@@ -64,10 +72,12 @@ def train_type_model(training: DataFrame, cues: DataFrame) -> PipelineModel:
     return Pipeline(stages=[hashing, NaiveBayes(weightCol="weight", smoothing=0.1)]).fit(examples)
 
 
-def predict_types(model: PipelineModel, cues: DataFrame) -> DataFrame:
-    """(mention_text, predicted_type) for the rows of `text_cues`."""
-    predicted = F.lit(list(COARSE_TYPES))[F.col("prediction").cast("int")]
-    return model.transform(cues).select("mention_text", predicted.alias("predicted_type"))
+def predict_types(model: PipelineModel, cues: DataFrame, texts: DataFrame) -> DataFrame:
+    """(mid, predicted_type): the type under which all the `texts` of a phrase together are likeliest."""
+    scored = materialize(model.transform(cues).select("mention_text", vector_to_array("rawPrediction").alias("logs")))
+    logs = F.array(*(F.sum(F.col("logs")[label]) for label in range(len(COARSE_TYPES))))
+    best = F.element_at(F.lit(list(COARSE_TYPES)), F.array_position(logs, F.array_max(logs)).cast("int"))
+    return split_join(texts, scored, "mention_text").groupBy("mid").agg(best.alias("predicted_type"))
 
 
 def _label(coarse_type: str) -> Column:

@@ -2,59 +2,99 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.frames import total
 from linkloom.rules.model import Kind, RuleSet
+from linkloom.sources.scratch import materialize, short_lived_tables
+
+# This module travels with the tasks, so that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_FITTED_RULES = 20
+FEW_PATTERNS = 10_000
 MAX_STEPS = 500
 SMALLEST_STEP = 1e-10
 
 
-def fit_weights(labelled: DataFrame, rules: RuleSet, ridge: float = 1.0) -> tuple[RuleSet, dict[str, int]]:
+@short_lived_tables()
+def fit_weights(
+    labelled: DataFrame, rules: RuleSet, ridge: float = 1.0, few_patterns: int = FEW_PATTERNS
+) -> tuple[RuleSet, dict[str, int]]:
     """The rules with the weights that best explain `is_correct`, and the number of examples of each rule.
 
     It minimizes the negative log-likelihood of the linker's own probabilities plus `ridge` / 2 times the sum
-    of the squared weights. Links with the same rules are interchangeable, so one pass of Spark reduces any
-    number of them to a count per combination of rules, and the optimization runs on those counts.
+    of the squared weights. Links with the same pattern of rules are interchangeable, so they are counted once.
+    Each step sums loss, gradient and curvature over the patterns in Spark. Only if there are no more than
+    `few_patterns` are they fetched instead, which gives the same sums without a job per step.
     """
-    if len(rules.names) > MAX_FITTED_RULES:
-        raise ValueError(f"at most {MAX_FITTED_RULES} rules can be fitted, which bounds the number of combinations")
-    patterns = labelled.groupBy(*rules.names).agg(F.count("*"), F.count_if("is_correct"))
-    table = np.array(sorted(patterns.collect()), dtype=np.int64).reshape(-1, len(rules.names) + 2)
-    holds, n_links, n_correct = table[:, :-2], table[:, -2], table[:, -1]
+    patterns = labelled.groupBy(*rules.names).agg(F.count("*").alias("_links"), F.count_if("is_correct").alias("_true"))
+    patterns = materialize(patterns)
+    sums_at, size = _summation(patterns, rules, few_patterns), len(rules.names)
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds, _ = _log_odds(holds, weights, rules)
-        return n_links @ np.logaddexp(0, log_odds) - n_correct @ log_odds + ridge / 2 * weights @ weights
+    def examine(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss, and the Gauss-Newton step against it."""
+        loss, gradient, curvature = np.split(sums_at(weights), [1, 1 + size])
+        step = np.linalg.solve(curvature.reshape(size, size) + ridge * np.eye(size), gradient + ridge * weights)
+        return loss[0] + ridge / 2 * weights @ weights, step
 
     # Without refinement the loss is convex. With it, the given weights choose the valley.
     weights = np.array(list(rules.weights.values())) * bool(rules.refinement_rules)
+    loss, step = examine(weights)
     for _ in range(MAX_STEPS):
-        log_odds, slopes = _log_odds(holds, weights, rules)
-        probability = _logistic(log_odds)
-        gradient = slopes.T @ (n_links * probability - n_correct) + ridge * weights
-        curvature = (slopes.T * (n_links * probability * (1 - probability))) @ slopes + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        while np.abs(step).max() > SMALLEST_STEP and loss(weights - step) >= loss(weights):
+        while np.abs(step).max() > SMALLEST_STEP and (tried := examine(weights - step))[0] >= loss:
             step /= 2
         if np.abs(step).max() <= SMALLEST_STEP:
             break
-        weights = weights - step
+        weights, (loss, step) = weights - step, tried
 
     fitted = rules.configured(f"learned_{rules.name}", dict(zip(rules.names, weights.tolist(), strict=True)))
-    return fitted, dict(zip(rules.names, (n_links @ holds).tolist(), strict=True))
+    examples = patterns.select(*(total(F.when(F.col(name), F.col("_links"))).alias(name) for name in rules.names))
+    return fitted, examples.first().asDict()
+
+
+def _summation(patterns: DataFrame, rules: RuleSet, few_patterns: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from weights to the `_sums` over all patterns."""
+    kinds = np.array([[rule.kind is kind for rule in rules] for kind in (Kind.CANDIDATE, Kind.SUPPORT, Kind.PENALTY)])
+    if len(fetched := patterns.take(few_patterns + 1)) <= few_patterns:
+        return partial(_sums, np.array(sorted(fetched), np.int64).reshape(-1, len(patterns.columns)), kinds)
+
+    def in_spark(weights: np.ndarray) -> np.ndarray:
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                table = np.column_stack([column.cast(pa.int64()).to_numpy() for column in batch.columns])
+                sums = _sums(table, kinds, weights)
+                yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+        totals = patterns.mapInArrow(per_batch, "place long, value double").groupBy("place").sum("value")
+        return np.array([value for _, value in sorted(totals.collect())])
+
+    return in_spark
+
+
+def _sums(patterns: np.ndarray, kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Loss, gradient and curvature, one after the other, for rows of which rules hold, links and true links."""
+    holds, n_links, n_correct = patterns[:, :-2], patterns[:, -2], patterns[:, -1]
+    log_odds, slopes = _log_odds(holds, kinds, weights)
+    probability = _logistic(log_odds)
+    loss = n_links @ np.logaddexp(0, log_odds) - n_correct @ log_odds
+    gradient = slopes.T @ (n_links * probability - n_correct)
+    curvature = (slopes.T * (n_links * probability * (1 - probability))) @ slopes
+    return np.concatenate([[loss], gradient, curvature.ravel()])
 
 
-def _log_odds(holds: np.ndarray, weights: np.ndarray, rules: RuleSet) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds of each combination, as in `functions.probability`, and their derivatives by the weights."""
-    if not rules.refinement_rules:
+def _log_odds(holds: np.ndarray, kinds: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each pattern, as in `functions.probability`, and their derivatives by the weights."""
+    if kinds[0].all():
         return holds @ weights, holds
-    prior, support, penalty = (
-        holds * [rule.kind is kind for rule in rules] for kind in (Kind.CANDIDATE, Kind.SUPPORT, Kind.PENALTY)
-    )
+    prior, support, penalty = (holds * kind for kind in kinds)
     up, down = prior - penalty, prior - support
     slopes = _logistic(up @ weights)[:, None] * up - _logistic(down @ weights)[:, None] * down
     return np.logaddexp(0, up @ weights) - np.logaddexp(0, down @ weights), slopes

@@ -15,9 +15,9 @@ from linkloom.operators.evidence import rules_that_hold
 from linkloom.operators.frames import as_rows, small_table, total
 from linkloom.operators.inference import SCORE_DECIMALS, log_odds, ranking_score
 from linkloom.operators.prepare import COARSE_TYPES
-from linkloom.operators.skew import split_join
+from linkloom.operators.skew import split_join, split_left_join
 from linkloom.rules.model import RuleSet
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_all
 
 LINK_COUNTS = ("n_links", "n_labelled", "n_correct")
 
@@ -110,24 +110,28 @@ def source_recall(labelled: DataFrame, rule_names: Sequence[str], key: AnswerKey
 def nil_cluster_quality(clusters: DataFrame, query_mentions: DataFrame, key: AnswerKey) -> DataFrame:
     """One row of B-cubed precision, recall and F1 (Bagga and Baldwin, 1998) of NIL clusters against the key.
 
-    The items are the queries whose first id is a numbered NIL and that have a clustered mention. Both figures
-    follow from how many items each cluster shares with each id, so items are not compared in pairs.
+    The items are the queries whose first id is a numbered NIL. One whose mentions lie in several clusters counts
+    in each with an equal share; one without a clustered mention is a cluster of its own, and is counted in
+    `n_unclustered`. Both figures follow from how much each cluster shares with each id, so items are not paired.
     """
-    placed = split_join(query_mentions, clusters, "mention_id").groupBy("query_id")
-    items = placed.agg(F.min("cluster_id").alias("cluster_id")).join(key.queries, "query_id")
-    numbered = items.where(F.col("canonical").rlike(rf"\A{NIL_ANSWER}[0-9]+\z"))
-    overlaps = materialize(numbered.groupBy("cluster_id", "canonical").count())
+    numbered = key.queries.where(F.col("canonical").rlike(rf"\A{NIL_ANSWER}[0-9]+\z")).select("query_id", "canonical")
+    placed = split_join(query_mentions, clusters, "mention_id").select("query_id", "cluster_id").distinct()
+    items = materialize(split_left_join(*materialize_all(numbered, placed), "query_id"))
+    shares = split_join(items, items.groupBy("query_id").agg((1 / F.count("*")).alias("share")), "query_id")
+    cluster = F.expr("struct(cluster_id, if(cluster_id IS NULL, query_id, NULL)) AS cluster")
+    overlaps = materialize(shares.groupBy(cluster, "canonical").agg(F.sum("share").alias("count")))
 
     def purity(side: str) -> Column:
         groups = overlaps.groupBy(side).agg(F.expr("sum(pow(count, 2)) / sum(count) AS credit"))
         return F.try_divide(groups.select(F.sum("credit")).scalar(), "n_queries")
 
-    sizes = overlaps.select(
-        total("count").alias("n_queries"),
+    sizes = items.select(
+        F.count_distinct("query_id").alias("n_queries"),
+        F.count_if(F.isnull("cluster_id")).alias("n_unclustered"),
         F.count_distinct("cluster_id").alias("n_clusters"),
         F.count_distinct("canonical").alias("n_true_clusters"),
     )
-    scored = sizes.withColumns({"b3_precision": purity("cluster_id"), "b3_recall": purity("canonical")})
+    scored = sizes.withColumns({"b3_precision": purity("cluster"), "b3_recall": purity("canonical")})
     return scored.selectExpr("*", "2 * b3_precision * b3_recall / (b3_precision + b3_recall) AS b3_f1")
 
 

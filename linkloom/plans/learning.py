@@ -75,10 +75,11 @@ def learned_mention_types(spark: SparkSession, data_dir: str, output_dir: str |
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, output_dir)
     phrases = materialize(mention_types.typed_phrases(data)).withColumn("held_out", is_held_out("doc_id"))
-    cues = materialize(mention_types.text_cues(phrases, data))
-    model = mention_types.train_type_model(phrases.where("given_type IS NOT NULL AND NOT held_out"), cues)
-    predicted = materialize(mention_types.predict_types(_stored(model, store, "type_classifier"), cues))
-    typed = split_join(phrases, predicted, "mention_text")
+    texts = materialize(mention_types.phrase_texts(phrases, data))
+    cues = materialize(mention_types.text_cues(texts, data))
+    model = mention_types.train_type_model(texts.where("given_type IS NOT NULL AND NOT held_out"), cues)
+    typed = phrases.join(mention_types.predict_types(_stored(model, store, "type_classifier"), cues, texts), "mid")
+    typed = materialize(typed)
     untyped = typed.where("given_type IS NULL")
     store.save("predicted_types", untyped.selectExpr("mid AS mid1", "predicted_type AS featurevalue2"))
     return typed.select("mid", "held_out", "given_type", "predicted_type")
