@@ -14,33 +14,62 @@ from linkloom.sources.scratch import materialize, materialize_all
 # Cue words, in lower case, for English, German, French and Spanish.
 TITLES = "mr mrs ms dr prof sir president senator herr frau mme mlle sr sra".split()
 ORGANIZATION_WORDS = """
-    agency association bank club college committee company corp corporation council foundation group inc
-    institute ltd ministry party press school society trust union university works gmbh verein société sociedad
+    agency airlines association bank board club college commission committee company corp corporation council court
+    department federation foundation fund group holdings inc industries institute league ltd ministry museum office
+    party press school society trust union university works gmbh verein société sociedad
 """.split()
 LOCATION_WORDS = """
-    bay cape city county fort island lake mount port province river street valley stadt ville ciudad
+    bay cape city county fort gulf island isle kingdom lake mount port province republic river sea state states
+    street valley stadt ville ciudad
 """.split()
+LOCATION_PREFIXES = "new north south east west upper lower great united saint san santa".split()
+PARTICLES = "van von der den de del della di da du bin ibn al".split()
 BEFORE_PERSON = "by said says told with".split()
+AFTER_PERSON = "said says spoke told wrote asked who".split()
 BEFORE_ORGANIZATION = "the".split()
 BEFORE_LOCATION = "in at near from aus nach à dans desde".split()
 
-# How many votes a cue inside a name, and one before it, give to a type.
+# Words that are capitalized without being names: anywhere, or when they open a sentence.
+WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+MONTHS = "january february march april may june july august september october november december".split()
+OPENING_WORDS = """
+    a an the this that these those it its he she they we you his her their our my your there here
+    in on at by for from to of with after before during since until about as if when while although because
+    and but or so yet however then now today yesterday tomorrow what who why how where no not nothing all some many
+    der die das ein eine und im le la les un une et el los las una en
+""".split()
+
+# How many votes a cue inside a name, and one next to it, give to a type.
 INNER_VOTES, OUTER_VOTES = 3, 1
 
-_TITLE = f"(?i:{'|'.join(TITLES)})"
-# An initial, or a capitalized word other than a title, perhaps with an apostrophe or hyphen.
-_WORD = r"(?=\p{Lu})(?!%s\b).(?:\.|[\p{L}\p{M}\p{N}]*+(?:['’-][\p{L}\p{M}]{2,}+)*+)" % _TITLE
-# Such words in a row, but not as a part of an address, path or identifier.
-_CAPITALIZED_RUN = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}@/_=.-])%s(?:(?:\h|(?<=\.))%s)*+(?![@/_=])" % (_WORD, _WORD)
+
+def _any_of(words: Sequence[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+_TITLE = f"(?i:{_any_of(TITLES)})"
+# An initial, or a capitalized word other than a title or weekday, perhaps with an apostrophe, hyphen or ampersand.
+_WORD = r"(?=\p{Lu})(?!(?i:%s)\b).(?:\.|[\p{L}\p{M}\p{N}]*+(?:['’-][\p{L}\p{M}]{2,}+|&\p{Lu}++)*+)" % _any_of(
+    TITLES + WEEKDAYS
+)
+# What may stand between two words of a name. "Of" and "for" do so only after the word for a body or place.
+_CONNECTOR = r"(?:\h(?:&\h|(?:%s\h){1,2})?|(?<=\.)|(?<=\b(?i:%s))\h(?:of|for)(?:\hthe)?\h)" % (
+    _any_of(PARTICLES),
+    _any_of(ORGANIZATION_WORDS + LOCATION_WORDS),
+)
+_CAPITALIZED_RUN = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}.-])%s(?:%s%s)*+" % (_WORD, _CONNECTOR, _WORD)
+# An address, path or identifier, whose capitals are no names. A slash between two words alone makes none.
+_ADDRESS = r"(?<!\S)(?=[^\s@_=]*+[@_=]|/|[^\s.:]*+[.:][^\s/]*+/)\S*[\p{L}\p{N}]"
 # A line break, or the space after the end of a sentence; the dot of an initial or title ends none.
-_SENTENCE_BREAK = r"\s(?<=\n|[.!?]\s)(?<!\b\p{Lu}\.\h)(?<!\b%s\.\h)\s*+" % _TITLE
+_SENTENCE_BREAK = r"\s(?<=\n|[.!?]\s)(?<!(?<!&)\b\p{Lu}\.\h)(?<!\b%s\.\h)\s*+" % _TITLE
 
 
 def tag_names(documents: DataFrame) -> DataFrame:
     """(mid, doc_id, sentence_id, mention_text, mention_type) for the names in rows of (doc_id, text).
 
-    A name is a run of capitalized words. A word that stands alone or opens a sentence counts only if the
-    corpus does not usually write it in lower case. All occurrences of a name vote on one type for it.
+    A name is a run of capitalized words, which particles, "&" and some uses of "of" may connect. Its first word is
+    in doubt if it opens a sentence or stands alone, and the rest of the corpus decides. All occurrences of a name
+    vote on one type for it.
     """
     runs, lower_case = materialize_all(_capitalized_runs(documents), _lower_case_counts(documents))
     names = materialize(_without_sentence_capitals(runs, lower_case))
@@ -54,20 +83,21 @@ def tag_names(documents: DataFrame) -> DataFrame:
 
 
 def _capitalized_runs(documents: DataFrame) -> DataFrame:
-    """Each run's `words`, the word `before` it, and whether it `opens` its sentence."""
-    sentences = documents.select("doc_id", F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("sentence_no", "text"))
-    found = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(_CAPITALIZED_RUN), 0).alias("run"),
-        F.split("text", _CAPITALIZED_RUN).alias("gap"),
+    """Each run's `words`, the words `before` and `after` it, and whether it `opens` its sentence."""
+    sentences = F.split(F.regexp_replace("text", _ADDRESS, "x"), _SENTENCE_BREAK)
+    sentences = documents.select("doc_id", F.posexplode(sentences).alias("sentence_no", "text"))
+    runs = sentences.withColumn("gaps", F.split("text", _CAPITALIZED_RUN)).select(
+        "*", F.posexplode(F.regexp_extract_all("text", F.lit(_CAPITALIZED_RUN), 0)).alias("run_no", "run")
     )
-    runs = sentences.select("doc_id", "sentence_no", F.posexplode(found).alias("run_no", "found"))
-    return runs.where("found.run IS NOT NULL").select(
+    gap, next_gap = (F.get("gaps", F.col("run_no") + ahead) for ahead in (0, 1))
+    return runs.select(
         "doc_id",
         "sentence_no",
         "run_no",
-        tokens("found.run").alias("words"),
-        lowercase(F.regexp_extract("found.gap", r"(?<!\p{L})(\p{L}++)\.?\h\z", 1)).alias("before"),
-        ((F.col("run_no") == 0) & ~F.col("found.gap").rlike(r"\p{L}")).alias("opens"),
+        tokens("run").alias("words"),
+        lowercase(F.regexp_extract(gap, r"(?<!\p{L})(\p{L}++)\.?\h\z", 1)).alias("before"),
+        F.regexp_extract(next_gap, r"\A,?\h(\p{Ll}++)", 1).alias("after"),
+        ((F.col("run_no") == 0) & ~gap.rlike(r"\p{L}")).alias("opens"),
     )
 
 
@@ -77,43 +107,52 @@ def _lower_case_counts(documents: DataFrame) -> DataFrame:
 
 
 def _without_sentence_capitals(runs: DataFrame, lower_case: DataFrame) -> DataFrame:
-    """Strip an ordinary word from the front of the runs, and keep what is still a name."""
-    # A run that keeps repeating itself is noise.
-    runs = runs.where("2 * size(array_distinct(words)) > size(words)")
+    """Strip an ordinary word from the front of the runs, and keep what is still a name.
+
+    A word is ordinary if it is usually written in lower case, unless the whole run also occurs inside a sentence.
+    One that only ever opens sentences alone is a name if a cue follows it or it has a capital inside.
+    """
     inner_words = runs.selectExpr("explode(slice(words, if(opens, 2, 1), size(words))) AS word")
     upper_case = inner_words.groupBy(lowercase("word").alias("word")).agg(F.count("*").alias("n_upper"))
     usage = upper_case.join(lower_case, "word", "full")
+    inner_runs = runs.where("NOT opens AND size(words) > 1").selectExpr("words", "true AS is_attested").distinct()
     runs = split_join(runs.withColumn("word", lowercase(F.get("words", 0))), usage, "word", "left")
+    runs = split_join(runs, inner_runs, "words", "left")
 
-    lead = F.zeroifnull("n_upper") - F.zeroifnull("n_lower")
+    lead, word = F.zeroifnull("n_upper") - F.zeroifnull("n_lower"), F.col("word")
     opens, is_alone = F.col("opens"), F.size("words") == 1
-    is_ordinary = ((opens | is_alone) & (lead < 0)) | (opens & is_alone & (lead == 0))
-    stripped = runs.withColumns(
+    starts_names = word.isin(LOCATION_PREFIXES + LOCATION_WORDS + ORGANIZATION_WORDS)
+    belongs = F.isnotnull("is_attested") | (starts_names & ~is_alone)
+    has_cue = F.col("after").isin(AFTER_PERSON) | F.get("words", 0).rlike(r"[\p{Ll}&]\p{Lu}")
+    is_unknown = opens & is_alone & (lead == 0) & ~has_cue
+    is_ordinary = ~belongs & (((opens | is_alone) & (lead < 0)) | (opens & word.isin(OPENING_WORDS)) | is_unknown)
+
+    text = F.array_join("words", " ")
+    names = runs.withColumns(
         {
-            "words": F.when(is_ordinary, F.slice("words", 2, F.size("words"))).otherwise(F.col("words")),
-            "before": F.when(is_ordinary, F.col("word")).otherwise(F.col("before")),
+            "mention_text": F.when(is_ordinary, F.regexp_replace(text, r"\A\S++\P{Lu}*+", "")).otherwise(text),
+            "before": F.when(is_ordinary, word).otherwise(F.col("before")),
         }
     )
-    has_two_letters = F.col("mention_text").rlike(r"\p{L}.*\p{L}")
-    names = stripped.withColumn("mention_text", F.array_join("words", " ")).where(has_two_letters)
-    return names.select("doc_id", "sentence_no", "run_no", "mention_text", "before")
+    is_name = F.col("mention_text").rlike(r"\p{L}.*\p{L}") & ~lowercase("mention_text").isin(MONTHS)
+    return names.where(is_name).select("doc_id", "sentence_no", "run_no", "mention_text", "before", "after")
 
 
 def _vote_on_types(names: DataFrame) -> DataFrame:
     """(mention_text, mention_type). Without any cue, one word is taken for a place and several for a person."""
-    text, words = F.col("mention_text"), tokens(lowercase("mention_text"))
+    text, words = F.col("mention_text"), F.array_distinct(tokens(lowercase("mention_text")))
 
-    def votes(inner: Column, before: Sequence[str], by_default: Column) -> Column:
-        outer = F.count_if(F.col("before").isin(before)) / F.count("*")
+    def votes(inner: Column, before: Sequence[str], after: Sequence[str], by_default: Column) -> Column:
+        outer = F.count_if(F.col("before").isin(before) | F.col("after").isin(after)) / F.count("*")
         return INNER_VOTES * inner.cast("int") + OUTER_VOTES * outer + by_default.cast("int") / 4
 
     is_titled = F.bool_or(F.col("before").isin(TITLES)) | text.rlike(r"(^| )\p{Lu}\. ")
-    is_body = F.arrays_overlap(words, F.lit(ORGANIZATION_WORDS)) | text.rlike(r"^[\p{Lu}.]+$")
-    is_place = F.arrays_overlap(words, F.lit(LOCATION_WORDS)) & ~is_body
+    is_body = F.arrays_overlap(words, F.lit(ORGANIZATION_WORDS)) | text.rlike(r"^[\p{Lu}.]+$|&")
+    is_place = (F.arrays_overlap(words, F.lit(LOCATION_WORDS)) | F.get(words, 0).isin(LOCATION_PREFIXES)) & ~is_body
     ballots = {
-        "PERSON": votes(is_titled & ~is_body, BEFORE_PERSON, F.size(words) > 1),
-        "ORGANIZATION": votes(is_body, BEFORE_ORGANIZATION, F.lit(False)),
-        "LOCATION": votes(is_place, BEFORE_LOCATION, F.size(words) == 1),
+        "PERSON": votes(is_titled & ~is_body, BEFORE_PERSON, AFTER_PERSON, F.size(words) > 1),
+        "ORGANIZATION": votes(is_body, BEFORE_ORGANIZATION, [], F.lit(False)),
+        "LOCATION": votes(is_place, BEFORE_LOCATION, [], F.size(words) == 1),
     }
     winner = F.greatest(*(F.struct(count.alias("votes"), F.lit(name).alias("type")) for name, count in ballots.items()))
     return names.groupBy("mention_text").agg(winner["type"].alias("mention_type"))
