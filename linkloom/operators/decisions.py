@@ -11,7 +11,8 @@ from linkloom.functions.identifiers import NIL_ANSWER, is_nil_entity
 from linkloom.functions.probability import logistic
 from linkloom.functions.text import lowercase
 from linkloom.operators.evidence import rules_that_hold
-from linkloom.operators.skew import first_per_group, split_join
+from linkloom.operators.frames import without_nulls
+from linkloom.operators.skew import first_per_group, grid_join, split_join
 
 QUERY_KEY = ["query_id", "doc_id", "text_lc"]
 
@@ -40,6 +41,15 @@ def query_mentions(queries: DataFrame, mentions: DataFrame) -> DataFrame:
     return agreeing.select("query_id", "mention_id").distinct()
 
 
+def locate_queries(queries: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The distinct (query_id, mid, search_text) where a phrase has a query's document and, but for case, its text."""
+    asked = without_nulls(queries).select("query_id", F.trim("doc_id").alias("doc_id"), F.trim("query_text").alias("text"))
+    offered = without_nulls(phrases, "mention_text").withColumnRenamed("mention_text", "text")
+    place = F.struct("doc_id", lowercase("text").alias("text")).alias("place")
+    located = grid_join(offered.select("mid", place), asked.select("query_id", "text", place), "place")
+    return located.selectExpr("query_id", "mid", "text AS search_text").distinct()
+
+
 def query_results(query_mentions: DataFrame, marginals: DataFrame) -> DataFrame:
     """The scored links of each query's mentions, with the `query_id` in front."""
     return split_join(marginals, query_mentions, "mention_id").selectExpr("query_id", "* EXCEPT (query_id)")

@@ -65,25 +65,32 @@ def derive_coarse_types(fine_types: DataFrame, mapping: DataFrame, curated: Data
     return derived.distinct().join(known, ["entity_id", "coarse_type"], "left").fillna({"is_new": True})
 
 
-def alias_dictionary(
+def spellings_by_source(
     entities: DataFrame, page_link: DataFrame, redirects: DataFrame, disambiguations: DataFrame
 ) -> DataFrame:
-    """Every non-empty way in which an entity of `entities` is written.
-
-    One row per (alias_text, entity_id) tells the sources of the alias, the number of page links behind it,
-    their share of all links with that text, and how many entities the text can mean.
-    """
+    """(alias_text, entity_id, source) of every name, title and page link, whether or not its id is an entity."""
     sources = {
         "name": (entities, "entity_name"),
         "redirect": (redirects, "title"),
         "disambiguation": (disambiguations, "title"),
         "anchor": (anchors(page_link), "anchor"),
     }
-    spellings = union_all(
+    return union_all(
         rows.select(F.trim(text).alias("alias_text"), "entity_id", F.lit(source).alias("source"))
         for source, (rows, text) in sources.items()
     )
-    flags = [F.bool_or(F.col("source") == name).alias(f"is_{name}") for name in sources if name != "anchor"]
+
+
+def alias_dictionary(
+    entities: DataFrame, page_link: DataFrame, redirects: DataFrame, disambiguations: DataFrame
+) -> DataFrame:
+    """Every non-empty way in which an entity of `entities` is written.
+
+    One row per (alias_text, entity_id) tells the sources of the alias, the number of page links behind it,
+    their share of all links with that text, and how many entities the text can mean.
+    """
+    spellings = spellings_by_source(entities, page_link, redirects, disambiguations)
+    flags = [F.bool_or(F.col("source") == name).alias(f"is_{name}") for name in ("name", "redirect", "disambiguation")]
     aliases = (
         spellings.where(F.col("alias_text") != "")
         .groupBy("alias_text", "entity_id")

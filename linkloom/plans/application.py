@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.errors import step
 from linkloom.linker import Linker
 from linkloom.operators import decisions, scoring
 from linkloom.operators.answer_files import AnswerKey
+from linkloom.plans import loading
 from linkloom.plans.linking import export_answers, write_evidence, write_marginals
 from linkloom.plans.preparation import BASE_INPUTS, write_base_tables
 from linkloom.plans.scoring import write_report
@@ -28,16 +32,56 @@ log = logging.getLogger(__name__)
 
 
 def link_and_score_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
-    """Prepare the tables, link every query, export the answers and score the export. Everything is rebuilt."""
+    """Prepare the tables, link every query, export the answers and score the export.
+
+    A finished run replaces all outputs of an earlier one, and a stopped run none. Malformed lines of the key are
+    stored as `malformed_key_lines`; in strict mode the first one stops the run.
+    """
     data, store = Dataset(spark, data_dir), TableStore(spark, output_dir)
-    with step("check the answer key"):
-        data.verify("answer_key")
-    exported = export_answers(StagedRun(data, store, rules).run(resume=False), store)
-    key = AnswerKey(data["answer_key"])
-    judged = scoring.judge(read_tsv(spark, exported, ANSWER_SCHEMA), key)
-    return write_report(scoring.accuracy_report(judged, key), store)
+    with step("check the output folder"):
+        data.require_apart_from(store)
+    with store.draft() as draft:
+        _link_and_score(data, _checked_key(data, draft, strict), draft, rules)
+    return store.load("accuracy")
+
+
+def run_from_delivered_files(
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """Load delivered text files and do `link_and_score_run` on them. The report also counts the malformed key lines.
+
+    `delivery_dir` has a file or folder for each raw table, `id_map`, `eval_query` and `answer_key`, in the formats
+    of the `load_*` jobs. The loaded tables are kept in `inputs/`. A bad delivery leaves all earlier outputs as they were.
+    """
+    store = TableStore(spark, output_dir)
+    with store.draft() as draft:
+        data = Dataset(spark, draft.path("inputs"))
+        loading.load_answer_key(spark, f"{delivery_dir}/answer_key", data.folder)
+        key = _checked_key(data, draft, strict)
+        concurrently(
+            spark,
+            partial(loading.load_raw_dumps, spark, delivery_dir, data.folder),
+            partial(loading.load_id_map, spark, f"{delivery_dir}/id_map", data.folder),
+            partial(loading.load_queries, spark, f"{delivery_dir}/eval_query", data.folder),
+        )
+        _link_and_score(data, key, draft, rules)
+    return stored_report(store)
+
+
+def stored_report(store: TableStore) -> DataFrame:
+    """The accuracy report of the last finished run, with `n_bad_key_lines`."""
+    n_bad = store.load("malformed_key_lines").select(F.count("*")).scalar()
+    return store.load("accuracy").withColumn("n_bad_key_lines", n_bad)
 
 
 def resume_linking_run(
@@ -98,8 +142,7 @@ class StagedRun:
         self.store.save("answers", answers.select(*ANSWER_SCHEMA.names))
 
     def _linker(self) -> Linker:
-        prepared = {name: self.store.load(name) for name in ("entities", "mentions", "id_map")}
-        return Linker(self.data.replace(eval_query=self.store.load("queries"), **prepared), self.rules)
+        return Linker(self.data.with_base_tables(self.store), self.rules)
 
     def _record(self, stage: str) -> str:
         return self.store.path(f"stages/{stage}.json")
@@ -107,3 +150,18 @@ class StagedRun:
     def _describe(self) -> str:
         inputs = {name: self.data.signature(name) for name in sorted(self.rules.inputs | set(BASE_INPUTS))}
         return json.dumps({"inputs": inputs, "rules": [repr(rule) for rule in self.rules]}, indent=2)
+
+
+def _checked_key(data: Dataset, store: TableStore, strict: bool) -> AnswerKey:
+    with step("check the answer key"):
+        key = AnswerKey(data["answer_key"])
+        if strict:
+            key.require_well_formed()
+    store.save("malformed_key_lines", key.malformed)
+    return key
+
+
+def _link_and_score(data: Dataset, key: AnswerKey, store: TableStore, rules: RuleSet) -> None:
+    exported = export_answers(StagedRun(data, store, rules).run(resume=False), store)
+    judged = scoring.judge(read_tsv(data.spark, exported, ANSWER_SCHEMA), key)
+    write_report(scoring.accuracy_report(judged, key), store)

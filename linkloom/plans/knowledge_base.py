@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.operators import knowledge_base, prepare
 from linkloom.operators.components import clusters, join_by_key
+from linkloom.operators.frames import union_all
 from linkloom.operators.link_rank import link_rank
 from linkloom.operators.skew import keep_matching
+from linkloom.sources.schemas import SIDE_SCHEMAS
+from linkloom.sources.scratch import keeps_only_result
 from linkloom.sources.store import TableStore
 
 
+def build_side_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the `anchors`, `qualifiers` and `qualified_entities` for `link_from_side_tables`, and count their rows."""
+    store = TableStore(spark, output_dir)
+    with store.draft() as draft:
+        concurrently(spark, *(partial(job, spark, data_dir, draft.folder) for job in (anchor_frequencies, title_qualifiers)))
+    return union_all(
+        store.load(name, schema).select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, schema in SIDE_SCHEMAS.items()
+    )
+
+
 def title_qualifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what follows the comma in titles as `qualifiers`, and the ids that have one as `qualified_entities`."""
     store = TableStore(spark, output_dir)
@@ -53,6 +71,7 @@ def alias_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None
     return TableStore(spark, output_dir).save("aliases", aliases)
 
 
+@keeps_only_result
 def entity_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each entity's popularity from the graph of page links, for knowledge bases that come without it."""
     data = Dataset(spark, data_dir)
@@ -60,6 +79,7 @@ def entity_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_rank(nodes, knowledge_base.page_graph(data["page_link"], nodes)).withColumnRenamed("node", "entity_id")
 
 
+@keeps_only_result
 def duplicate_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the entities that shared external ids tie together, directly or through a chain."""
     data = Dataset(spark, data_dir)

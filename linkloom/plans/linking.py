@@ -12,6 +12,7 @@ from linkloom.errors import step
 from linkloom.linker import Linker
 from linkloom.operators import decisions, inference
 from linkloom.operators.evidence import LINK, rule_links
+from linkloom.plans.knowledge_base import build_side_tables
 from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SEARCH_FREE_RULES
 from linkloom.rules.model import RuleSet
 from linkloom.sources.database import Database
@@ -26,13 +27,46 @@ ANSWER_EXPORT = "answers.tsv"
 
 @short_lived_tables()
 def link_queries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    setup_dir: str | None = None,
 ) -> DataFrame:
-    """Answer each query with the external id of its best entity, or NIL, and store the `answers`."""
-    answers = Linker(Dataset(spark, data_dir), rules).answers()
+    """Answer each query with the external id of its best entity, or NIL, and store the `answers`.
+
+    `setup_dir` is the output folder of `setup_linking_tables`. Without it, the raw tables are prepared first.
+    """
+    answers = Linker(_inputs(spark, data_dir, setup_dir), rules).answers()
     return TableStore(spark, output_dir).save("answers", answers.select("query_id", "answer"))
 
 
+@short_lived_tables()
+def link_from_side_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    side_dir: str | None = None,
+    rules: RuleSet = REFINED_RULES,
+) -> DataFrame:
+    """Answer each query before and after refinement from ready-made anchors and qualifiers, and store the `answers`.
+
+    `side_dir` has the tables of `build_side_tables`, perhaps curated since. They are only read, and the page links
+    are not needed. Without it, they are built first.
+    """
+    store = TableStore(spark, output_dir)
+    if not side_dir:
+        build_side_tables(spark, data_dir, side_dir := store.path("side_tables"))
+    linker = Linker(Dataset(spark, data_dir).with_side_tables(TableStore(spark, side_dir)), rules)
+    refined = materialize(linker.query_results())
+    unrefined = inference.marginals(refined, RuleSet(rules.name, rules.candidate_rules))
+    before, after = (
+        linker.answers(results).selectExpr("query_id", f"answer AS {name}")
+        for name, results in {"round1_answer": unrefined, "round2_answer": refined}.items()
+    )
+    return store.save("answers", before.join(after.distinct(), "query_id"))
+
+
 def link_queries_refined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each query after refining its candidates by types, popularity, context and ambiguous places."""
     return link_queries_custom_rules(spark, data_dir, output_dir, REFINED_RULES)
@@ -57,11 +91,17 @@ def link_queries_custom_rules(
 
 @short_lived_tables()
 def link_marginals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    setup_dir: str | None = None,
 ) -> DataFrame:
     """Score every candidate link of the corpus; store the `candidates`, the `rule_links` and the `marginals`."""
     store = TableStore(spark, output_dir)
-    return write_marginals(write_evidence(Linker(Dataset(spark, data_dir), rules), store), rules, store)
+    with store.draft() as draft:
+        write_marginals(write_evidence(Linker(_inputs(spark, data_dir, setup_dir), rules), draft), rules, draft)
+    return store.load("marginals")
 
 
 def joint_marginals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,10 +111,15 @@ def joint_marginals(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @short_lived_tables()
 def link_all_mentions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    setup_dir: str | None = None,
 ) -> DataFrame:
     """Choose the best entity, or NIL, for every mention of the corpus, and store these `annotations`."""
-    return TableStore(spark, output_dir).save("annotations", Linker(Dataset(spark, data_dir), rules).best_links())
+    annotations = Linker(_inputs(spark, data_dir, setup_dir), rules).best_links()
+    return TableStore(spark, output_dir).save("annotations", annotations)
 
 
 def query_results(spark: SparkSession, data_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
@@ -132,9 +177,13 @@ def link_queries_in_database(
 
 
 def write_evidence(linker: Linker, store: TableStore) -> DataFrame:
-    """Store the `candidates` and, with refinement rules, the `refined_candidates`. Returns the last of them."""
+    """Store the `candidates` and the `refined_candidates`, and return the table that has all the rules.
+
+    Without refinement rules the second is stored empty, so that none is left from an earlier run.
+    """
     evidence = linker.refine(lambda: store.save("candidates", linker.candidates()))
-    return store.save("refined_candidates", evidence) if linker.rules.refinement_rules else evidence
+    refined = store.save("refined_candidates", evidence if linker.rules.refinement_rules else evidence.limit(0))
+    return refined if linker.rules.refinement_rules else evidence
 
 
 def write_marginals(evidence: DataFrame, rules: RuleSet, store: TableStore) -> DataFrame:
@@ -144,6 +193,7 @@ def write_marginals(evidence: DataFrame, rules: RuleSet, store: TableStore) -> D
         partial(store.save, "marginals", inference.marginals(evidence, rules).drop(*rules.names)),
         partial(store.save, "rule_links", rule_links(evidence, rules.names), ["rule_name"]),
     )
+    store.add_empty_partitions("rule_links", "rule_name", rules.names)
     return marginals
 
 
@@ -152,3 +202,8 @@ def export_answers(answers: DataFrame, store: TableStore) -> str:
     with step("export the answers"):
         write_tsv(answers.select("query_id", "answer"), store.path(ANSWER_EXPORT))
     return store.path(ANSWER_EXPORT)
+
+
+def _inputs(spark: SparkSession, data_dir: str, setup_dir: str | None) -> Dataset:
+    data = Dataset(spark, data_dir)
+    return data.with_base_tables(TableStore(spark, setup_dir)) if setup_dir else data

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.errors import InputError, step
 from linkloom.operators import prepare
 from linkloom.operators.constraints import Check, count_violations, enforce, not_null, refers_to, unique
+from linkloom.operators.decisions import locate_queries
 from linkloom.operators.frames import union_all
 from linkloom.operators.numbering import number_rows
-from linkloom.sources.filesystem import qualified
+from linkloom.operators.skew import drop_matching
 from linkloom.sources.schemas import INPUT_SCHEMAS
+from linkloom.sources.scratch import short_lived_tables
 from linkloom.sources.store import TableStore
 
 BASE_INPUTS = ("mention", "asquery", "entity", "entity_feature", "eval_query", "id_map")
 BASE_TABLES = ("entities", "entity_types", "mentions", "id_map", "queries")
 
-BASE_TABLE_CHECKS = (unique("queries", "query_id"), refers_to("entity_types", "entity_id", "entities", "entity_id"))
+BASE_TABLE_CHECKS = (
+    *(not_null("id_map", column) for column in INPUT_SCHEMAS["id_map"].names),
+    *(not_null("queries", column) for column in INPUT_SCHEMAS["eval_query"].names),
+    unique("queries", "query_id"),
+    refers_to("entity_types", "entity_id", "entities", "entity_id"),
+)
 
 RAW_TABLE_CHECKS = (
     *(not_null("entity", column) for column in prepare.ENTITY_REQUIRED),
@@ -64,6 +74,16 @@ def build_mentions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return data.mention_rows.drop("doc_time")
 
 
+def locate_query_mentions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the phrases that each query asks about. Stores them as `asquery`, and the `unmatched_queries`."""
+    data, store = Dataset(spark, data_dir), TableStore(spark, output_dir)
+    located = locate_queries(data["eval_query"], data.phrases)
+    with store.draft() as draft:
+        asked = draft.save("asquery", located.selectExpr("mid AS mid1", "query_id AS qid2", "search_text AS word3"))
+        draft.save("unmatched_queries", drop_matching(data["eval_query"], asked.selectExpr("qid2 AS query_id")))
+    return store.load("asquery").selectExpr("qid2 AS query_id", "mid1 AS mid", "word3 AS search_text")
+
+
 def assign_mention_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every prepared mention row a dense serial number that is the same on every run."""
     rows = Dataset(spark, data_dir).mention_rows.select("mention_id", "doc_id", "sentence_id", "mention_text")
@@ -85,14 +105,14 @@ def setup_linking_tables(
     return union_all(map(count, BASE_TABLES))
 
 
+@short_lived_tables()
 def write_base_tables(data: Dataset, store: TableStore, strict: bool = False) -> dict[str, DataFrame]:
     """Write and verify `BASE_TABLES`, and keep the rejected rows with their reason.
 
-    In strict mode a rejected row stops the job before any base table is replaced.
+    A failed check, or in strict mode a rejected row, stops the job before any table is replaced.
     """
     with step("check the inputs"):
-        if data.folder and qualified(data.spark, data.folder) == qualified(data.spark, store.folder):
-            raise InputError("the base tables would replace inputs; write them to another folder")
+        data.require_apart_from(store)
         data.verify(*BASE_INPUTS)
     rejected = {"rejected_entities": _rejected_entities(data), "rejected_mentions": _rejected_mentions(data)}
     if strict:
@@ -100,17 +120,24 @@ def write_base_tables(data: Dataset, store: TableStore, strict: bool = False) ->
             for rows in rejected.values():
                 if row := rows.first():
                     raise InputError(f"{row.reason}: {row}")
-    tables = {
-        "entities": data.entities,
-        "entity_types": prepare.build_entity_types(data["entity"], data["entity_feature"]),
-        "mentions": prepare.build_marked_mentions(data.spread("mention"), data["asquery"]),
-        "id_map": data["id_map"],
-        "queries": data["eval_query"],
-    }
-    stored = store.save_all(tables | rejected)
-    with step("verify the keys"):
-        enforce(stored, BASE_TABLE_CHECKS)
-    return stored
+
+    def write_keyed_tables(draft: TableStore) -> None:
+        tables = {
+            "entities": data.entities,
+            "entity_types": prepare.build_entity_types(data["entity"], data["entity_feature"]),
+            "id_map": data["id_map"],
+            "queries": data["eval_query"],
+        }
+        stored = draft.save_all(tables)
+        with step("verify the keys"):
+            enforce(stored, BASE_TABLE_CHECKS)
+
+    def write_other_tables(draft: TableStore) -> None:
+        draft.save_all({"mentions": prepare.build_marked_mentions(data.spread("mention"), data["asquery"]), **rejected})
+
+    with store.draft() as draft:
+        concurrently(data.spark, partial(write_keyed_tables, draft), partial(write_other_tables, draft))
+    return {name: store.load(name) for name in (*BASE_TABLES, *rejected)}
 
 
 def _rejected_entities(data: Dataset) -> DataFrame:

@@ -1,9 +1,11 @@
--- The forms of every mention text, name and query text.
+-- The forms of every mention text, name, alias and query text.
 -- DuckDB lower-cases letter by letter, so the dotted capital I and the final sigma are handled first.
 WITH texts AS (
     SELECT trim(word4, ' ') AS text FROM mention
     UNION SELECT entity_name FROM build_entities
     UNION SELECT trim(query_text, ' ') FROM eval_query
+    UNION SELECT trim(featurevalue2, ' ') FROM entity_feature
+    UNION SELECT trim(anchor, ' ') FROM page_link
 ), lowered AS (
     SELECT
         text,
