@@ -65,12 +65,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     sizes = sorted(items_by_size) or [matching.shingle_words]
     scanner = _Scanner(matching, sizes, items, sum(items_by_size.values()))
 
-    item_profiles = materialize(scanner.profiles(items))
+    item_words = materialize(scanner.word_rows(items))
     stretches = materialize(scanner.stretches(docs))
-    profiles = materialize(scanner.profiles(stretches.select("passage", "words")).join(stretches.drop("words"), "passage"))
-    candidates = near_fingerprints(scanner.windows(profiles), scanner.whole(item_profiles), matching)
+    words = materialize(scanner.word_rows(stretches.select("passage", "words")))
+    candidates = materialize(near_fingerprints(scanner.windows(stretches, words), scanner.whole(item_words), matching))
 
-    best = first_per_group(_verified(candidates, profiles, item_profiles, matching), ["key", "item"], "-similarity, first_word")
+    matches = _with_similarity(candidates, words, item_words, matching).where(F.col("similarity") >= matching.threshold)
+    placed = matches.join(stretches.drop("words"), "passage").withColumn("first_word", F.expr("origin + start"))
+    best = first_per_group(placed, ["key", "item"], "-similarity, first_word")
     ids = named.select(F.col("passage").alias("item"), "item_id").distinct()
     return split_join(best, ids, "item").select(
         "key", "key.doc_id", "item_id", "first_word", "n_words", "distance", "similarity"
@@ -155,41 +157,43 @@ class _Scanner:
             }
         )
 
-    def profiles(self, passages: DataFrame) -> DataFrame:
-        """Per passage, for each word and for its end: the `counts` of bits so far, and the weighted `shingles`."""
+    def word_rows(self, passages: DataFrame) -> DataFrame:
+        """A row for each word and for the end of a passage: its `hash`, and the `shingle` from there with its `weight`."""
         ended = passages.withColumn("words", F.array_append("words", F.lit(None).cast("string")))
-        words = split_join(self._shingles(ended, "passage").drop("words"), self.lexicon, "shingle", "left")
-        earlier = Window.partitionBy("passage").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-        bits = (F.shiftrightunsigned("hash", lane).bitwiseAND(self.counter_ones) for lane in range(self.width))
-        weight = F.ceil(1000 * F.log1p(self.n_items / F.coalesce("holders", F.lit(1))))
-        entry = F.struct(
-            "place",
-            F.array(*(F.coalesce(F.sum(lane).over(earlier), F.lit(0)) for lane in bits)).alias("counts"),
-            F.struct("shingle", weight.alias("weight")).alias("shingles"),
-        )
-        return (
-            words.withColumn("hash", F.xxhash64("word"))
-            .select("passage", entry.alias("entry"))
-            .groupBy("passage")
-            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-            .select("passage", "entries.counts", "entries.shingles")
+        is_whole = F.col("place") + self.matching.shingle_words < F.size("words")
+        words = self._shingles(ended, "passage").withColumn("is_whole", is_whole).drop("words")
+        weight = F.when(F.col("is_whole"), F.ceil(1000 * F.log1p(self.n_items / F.coalesce("holders", F.lit(1)))))
+        return split_join(words, self.lexicon, "shingle", "left").select(
+            "passage", "place", F.xxhash64("word").alias("hash"), "shingle", weight.alias("weight")
         )
 
-    def windows(self, profiles: DataFrame) -> DataFrame:
+    def windows(self, stretches: DataFrame, words: DataFrame) -> DataFrame:
         """The fingerprint of each item-sized window of the stretches."""
         return (
-            profiles.select("passage", "counts", "n_starts")
-            .repartition(shuffle_partitions(profiles), "passage")
+            self._running_counts(words)
+            .join(stretches.select("passage", "n_starts"), "passage")
             .selectExpr("passage", "counts", "explode(sequence(0, n_starts - 1)) AS start")
             .select("*", F.explode(constant_array(self.sizes, "int")).alias("n_words"))
             .where("start + n_words < size(counts)")
             .select("passage", "start", "n_words", self._fingerprint().alias("fingerprint"))
         )
 
-    def whole(self, profiles: DataFrame) -> DataFrame:
+    def whole(self, words: DataFrame) -> DataFrame:
         """The fingerprint of each item."""
-        spans = profiles.selectExpr("passage AS item", "counts", "0 AS start", "size(counts) - 1 AS n_words")
-        return spans.select("item", "n_words", self._fingerprint().alias("fingerprint"))
+        spans = self._running_counts(words).selectExpr("*", "0 AS start", "size(counts) - 1 AS n_words")
+        return spans.select(F.col("passage").alias("item"), "n_words", self._fingerprint().alias("fingerprint"))
+
+    def _running_counts(self, words: DataFrame) -> DataFrame:
+        """Per passage, the `counts` of each bit in the hashes before each place."""
+        earlier = Window.partitionBy("passage").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        lanes = (F.shiftrightunsigned("hash", lane).bitwiseAND(self.counter_ones) for lane in range(self.width))
+        counts = F.array(*(F.coalesce(F.sum(lane).over(earlier), F.lit(0)) for lane in lanes))
+        return (
+            words.repartition(shuffle_partitions(words), "passage")
+            .select("passage", "place", counts.alias("counts"))
+            .groupBy("passage")
+            .agg(F.expr("sort_array(collect_list(struct(place, counts))).counts AS counts"))
+        )
 
     def _shingles(self, passages: DataFrame, name: str) -> DataFrame:
         exploded = passages.select(name, "words", F.posexplode_outer("words").alias("place", "word"))
@@ -232,36 +236,33 @@ class _Scanner:
         return reduce(Column.bitwiseOR, map(F.expr, lanes))
 
 
-def _verified(candidates: DataFrame, profiles: DataFrame, item_profiles: DataFrame, matching: Matching) -> DataFrame:
-    """The candidates that are similar enough. The shingles of a stretch and an item meet once for all its windows."""
-    gathered = candidates.groupBy("passage", "item", "n_words").agg(F.expr("collect_list(struct(start, distance)) AS at"))
-    items = item_profiles.selectExpr("passage AS item", "shingles AS item_shingles")
-    both = split_join(gathered.join(profiles.drop("counts"), "passage"), items, "item").select("*", F.inline("at"))
-    span = F.col("n_words") - matching.shingle_words + 1
-    similarity = _weighted_jaccard(F.slice("shingles", F.col("start") + 1, span), F.slice("item_shingles", 1, span))
-    return both.select(
-        "key", "item", F.expr("origin + start AS first_word"), "n_words", "distance", similarity.alias("similarity")
-    ).where(F.col("similarity") >= matching.threshold)
-
-
-def _weighted_jaccard(bag: Column, other: Column) -> Column:
-    """For arrays of (shingle, weight): the sum of minima over the sum of maxima, from one pass over both in order."""
-    signed = F.concat(bag, F.transform(other, lambda entry: entry.withField("weight", -entry.weight)))
-
-    def tally(shingle: Column, balance: Column, difference: Column, weight: Column) -> Column:
-        return F.struct(
-            shingle.alias("shingle"), balance.alias("balance"), difference.alias("difference"), weight.alias("weight")
-        )
-
-    def add(so_far: Column, entry: Column) -> Column:
-        balance = F.when(entry.shingle == so_far.shingle, so_far.balance).otherwise(0)
-        difference = so_far.difference - F.abs(balance) + F.abs(balance + entry.weight)
-        return tally(entry.shingle, balance + entry.weight, difference, so_far.weight + F.abs(entry.weight))
+def _with_similarity(candidates: DataFrame, words: DataFrame, item_words: DataFrame, matching: Matching) -> DataFrame:
+    """Add each candidate's weighted Jaccard `similarity`.
 
-    nothing = tally(*[F.lit(0).cast("long")] * 4)
-    return F.aggregate(
-        F.sort_array(signed), nothing, add, lambda end: (end.weight - end.difference) / (end.weight + end.difference)
+    As an item's window slides along a stretch, each shingle enters it once and leaves it once. Running sums of
+    these changes give the weight and the overlap of all windows, at a cost that is linear in the stretch.
+    """
+    pair = ["passage", "item", "n_words"]
+    of_items = item_words.where("weight IS NOT NULL").withColumnRenamed("passage", "item")
+    paired = split_join(candidates.select(pair).distinct(), words.where("weight IS NOT NULL"), "passage")
+    changes = (
+        split_join(paired, of_items.groupBy("item", "shingle").count(), ["item", "shingle"], "left")
+        .repartition(shuffle_partitions(words), *pair)
+        .selectExpr("*", f"stack(2, place - n_words + {matching.shingle_words}, 1, place + 1, -1) AS (start, change)")
+    )
+    turns = Window.partitionBy(*pair, "shingle").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    held, wanted = F.sum("change").over(turns), F.zeroifnull("count")
+    matched = F.least(held, wanted) - F.least(held - F.col("change"), wanted)
+    so_far = Window.partitionBy(*pair).orderBy("start")
+    sums = (
+        changes.withColumn("matched", matched)
+        .groupBy(*pair, "start")
+        .agg(F.expr("sum(weight * change) AS own"), F.expr("sum(weight * matched) AS shared"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("own", "shared")})
     )
+    totals = of_items.groupBy("item").agg(F.sum("weight").alias("total"))
+    weighed = split_join(sums.join(candidates, [*pair, "start"]), totals, "item")
+    return weighed.selectExpr(*candidates.columns, "shared / (own + total - shared) AS similarity")
 
 
 def _words(text: str) -> Column:
