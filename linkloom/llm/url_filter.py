@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
+from linkloom.operators.frames import small_table, total
+from linkloom.operators.skew import keep_matching, split_join
 
 ALLOW, BLOCK = "allow", "block"
-MAX_RULE_BYTES = 32 << 20
+MAX_TRIE_BYTES = 4 << 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,52 +28,79 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PATHS, _RULES = ".", "/"
 
 
-def build_trie(rules: Iterable[tuple[str, str]], max_bytes: int = MAX_RULE_BYTES) -> dict:
-    """The trie of (verdict, rule) pairs such as `("block", "example.com/ads/")`. A bare host covers all its paths.
-
-    Every executor holds the trie, so lists of more than `max_bytes` are refused rather than cut.
-    """
-    root, size = {}, 0
-    for verdict, rule in rules:
-        if verdict not in (ALLOW, BLOCK) or not rule or rule.startswith("/"):
-            raise InputError(f"not a URL rule: {verdict!r}, {rule!r}")
-        if (size := size + len(rule.encode())) > max_bytes:
-            raise InputError(f"the URL rules exceed {max_bytes} bytes; raise the limit if executors have the memory")
-        host, slash, path = rule.partition("/")
-        *segments, rest = (slash + path).split("/")
-        node = root
-        for edge in (*reversed(host.encode().lower().decode().split(".")), _PATHS, *segments, _RULES):
-            node = node.setdefault(edge, {})
-        node[rest] = max(node.get(rest, ()), (verdict == BLOCK, rule))
-    return root
-
-
 def judge_urls(
     pages: DataFrame,
-    rules: Iterable[tuple[str, str]],
+    rules: DataFrame | Iterable[tuple[str, str]],
     default: str = ALLOW,
     bare_hosts: bool = True,
-    max_rule_bytes: int = MAX_RULE_BYTES,
+    max_trie_bytes: int = MAX_TRIE_BYTES,
 ) -> DataFrame:
-    """Add `host`, `path`, the winning `rule` (or null) and the `verdict` to rows with a `url`, without a shuffle.
+    """Add `host`, `path`, the winning `rule` (or null) and the `verdict` to rows with a `url`.
+
+    `rules` are (verdict, rule) such as `("block", "example.com/ads/")`; a bare host covers all its paths. Up to
+    `max_trie_bytes` of them are broadcast, and no page is shuffled. A longer list is joined, with the same result.
 
     Hosts are compared with A to Z in lower case, paths as they are. With `bare_hosts`, a host loses its user name,
     port and final dot, so that none of them gets around a rule. A null URL, or one without `://`, has an empty
     host and path. Where no rule fits, the verdict is `default`. Rows are judged one by one, repeats alike.
     """
-    if default not in (ALLOW, BLOCK):
-        raise InputError(f"the default verdict must be '{ALLOW}' or '{BLOCK}'")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules, max_rule_bytes))
+    if not isinstance(rules, DataFrame):
+        rules = small_table(pages.sparkSession, rules, "verdict string, rule string")
+    is_valid = F.col("verdict").isin(ALLOW, BLOCK) & F.col("rule").rlike("^[^/]")
+    flawed = F.when(~is_valid.eqNullSafe(True), F.struct("verdict", "rule"))
+    size, fault = rules.select(total(F.octet_length("rule")), F.min(flawed)).first()
+    if fault or default not in (ALLOW, BLOCK):
+        raise InputError(f"not a URL rule or verdict: {fault or default}")
+
+    parsed = rules.select(
+        _lower_case(F.substring_index("rule", "/", 1)).alias("domain"),
+        F.regexp_extract("rule", "(?s)/.*", 0).alias("start"),
+        F.struct((F.col("verdict") == BLOCK).alias("blocks"), "rule").alias("match"),
+    )
+    located = pages.withColumns({"host": _host(bare_hosts), "path": _url_part(2)})
+    urls = located.select(F.struct("*").alias("page"), "host", "path")
+    matched = _match_in_trie(urls, parsed) if size <= max_trie_bytes else _match_by_join(urls, parsed)
+    blocks = F.col("match.blocks")
+    verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
+    own = (F.col("page")[name].alias(name) for name in located.drop("rule", "verdict").columns)
+    return matched.select(*own, "match.rule", verdict.alias("verdict"))
+
+
+def _match_in_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    root = {}
+    for domain, start, match in rules.collect():
+        *segments, rest = start.split("/")
+        node = root
+        for edge in (*reversed(domain.split(".")), _PATHS, *segments, _RULES):
+            node = node.setdefault(edge, {})
+        node[rest] = max(node.get(rest, ()), tuple(match))
+    trie = urls.sparkSession.sparkContext.broadcast(root)
 
     @F.arrow_udf("blocks boolean, rule string")
     def winning_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         found = [_longest_match(trie.value, *url) for url in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)]
         return pa.array(found, pa.struct({"blocks": pa.bool_(), "rule": pa.string()}))
 
-    host, path = _host(bare_hosts), _url_part(2)
-    match = winning_rule(host, path)
-    verdict = F.when(match.blocks, BLOCK).when(~match.blocks, ALLOW).otherwise(default)
-    return pages.withColumns({"host": host, "path": path, "rule": match.rule, "verdict": verdict})
+    return urls.withColumn("match", winning_rule("host", "path"))
+
+
+def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Walk the same trie with joins: a node is a `domain` and a `folder`, which is a path's whole segments."""
+    domains = "transform(labels, (label, n) -> array_join(slice(labels, n + 1, size(labels)), '.'))"
+    sites = urls.selectExpr("host", "path").distinct().withColumn("labels", F.split("host", r"\."))
+    sites = keep_matching(sites.selectExpr("host", "path", f"explode({domains}) AS domain"), rules.select("domain"))
+    folders = "transform(segments, (segment, n) -> slice(segments, 1, n))"
+    nodes = sites.withColumn("segments", F.split("path", "/")).withColumn("folder", F.explode(F.expr(folders)))
+    placed = rules.withColumn("folder", F.expr("slice(split(start, '/'), 1, size(split(start, '/')) - 1)"))
+    fitting = split_join(nodes.drop("segments"), placed, ["domain", "folder"]).where("startswith(path, start)")
+    best = fitting.groupBy("host", "path").agg(
+        F.expr("max(struct(length(domain), length(start), match)).match AS match")
+    )
+    return split_join(urls, best, ["host", "path"], "left")
+
+
+def _lower_case(text: Column) -> Column:
+    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
 def _url_part(group: int) -> Column:
@@ -79,7 +108,7 @@ def _url_part(group: int) -> Column:
 
 
 def _host(bare: bool) -> Column:
-    host = F.translate(_url_part(1), _UPPER_CASE, _UPPER_CASE.lower())
+    host = _lower_case(_url_part(1))
     return F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "") if bare else host
 
 
