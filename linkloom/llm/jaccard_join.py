@@ -102,7 +102,9 @@ def jaccard_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold
     return SimilarPairs(membership, pairs.toDF("class_id", "other_class_id", "jaccard"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each component, that of its first document. Texts without words all stay, repeated rows once."""
     components = jaccard_components(docs, shingle_words, threshold)
     verdicts = components.groupBy("key").agg(F.expr("bool_and(key = first) AS stays"), F.count("*").alias("rows"))

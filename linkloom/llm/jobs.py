@@ -88,7 +88,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MinHash fingerprint of each document."""
-    return read_table(spark, data_dir, "documents").select("doc_id", MinHasher().fingerprint("text").alias("fingerprint"))
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id", MinHasher().fingerprint("text").alias("fingerprint")
+    )
 
 
 def fingerprint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

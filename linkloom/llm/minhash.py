@@ -50,13 +50,17 @@ class MinHasher:
         @F.arrow_udf("binary")
         def minhash(texts: pa.Array) -> pa.Array:
             sets = (shingle_sets(texts[part], self.shingle_words) for part in slices(texts, _CACHED_BYTES))
-            return pa.array([row.tobytes() for part in sets for row in mix(self.minima(part)).astype(">u2")], pa.binary())
+            return pa.array(
+                [row.tobytes() for part in sets for row in mix(self.minima(part)).astype(">u2")], pa.binary()
+            )
 
         return minhash(text)
 
     def minima(self, sets: Ragged) -> np.ndarray:
         """The smallest image of each set (row) under each permutation (column); 0 for an empty set."""
-        draws = mix(mix(np.array([self.seed]).view(np.uint64)) + np.arange(1, 2 * self.permutations + 1, dtype=np.uint64))
+        draws = mix(
+            mix(np.array([self.seed]).view(np.uint64)) + np.arange(1, 2 * self.permutations + 1, dtype=np.uint64)
+        )
         shingles, is_filled = sets.values.view(np.uint64), sets.lengths() > 0
         starts, images = sets.offsets[:-1][is_filled], np.empty_like(shingles)
         minima = np.zeros((len(is_filled), self.permutations), np.uint64)
@@ -75,7 +79,9 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
 def band_rows(permutations: int, threshold: float, max_miss_rate: float = MAX_MISS_RATE) -> int:
     """The longest bands with which a pair at the threshold is still unlikely to agree in none."""
     lengths = range(1, permutations + 1)
-    return max((rows for rows in lengths if (1 - threshold**rows) ** (permutations // rows) <= max_miss_rate), default=1)
+    return max(
+        (rows for rows in lengths if (1 - threshold**rows) ** (permutations // rows) <= max_miss_rate), default=1
+    )
 
 
 @corpus_job
@@ -125,5 +131,7 @@ def _bands(batches: Iterator[pa.RecordBatch], hasher: MinHasher, rows: int) -> I
 
 
 def _agreement(fingerprints: pa.Array, others: pa.Array) -> pa.Array:
-    one, other = (utf8_bytes(column).values.view(np.uint16).reshape(len(column), -1) for column in (fingerprints, others))
+    one, other = (
+        utf8_bytes(column).values.view(np.uint16).reshape(len(column), -1) for column in (fingerprints, others)
+    )
     return pa.array((one == other).mean(axis=1))

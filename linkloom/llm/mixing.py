@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 from linkloom.errors import InputError
 from linkloom.llm.documents import corpus_job, document_key, with_findings, word_count
 from linkloom.llm.running_totals import with_offsets
-from linkloom.operators.frames import small_table
+from linkloom.operators.frames import count_at_most, small_table
 from linkloom.sources.scratch import materialize
 
 LARGEST_BLOCK = 2048
 MAX_QUOTAS = 1_000_000
 MIN_BLOCKS_PER_SHARE = 1000
 
+_PLAN_SCHEMA = "source string, source_size long, target double, quotas array<long>, bounds array<long>"
+
 type Source = str | None
 type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 
 class SourcePlan(NamedTuple):
-    """What a mix takes from a source. Shard k gets `quotas[k]` blocks: its stream from `bounds[k]` to `bounds[k + 1]`."""
+    """What a mix takes from a source. Shard k gets `quotas[k]` blocks, from `bounds[k]` to `bounds[k + 1]`."""
 
     source: Source
     source_size: int
@@ -70,9 +72,7 @@ def mix_sources(
     plans = plan_sources(
         sizes, weights(list(sizes)) if callable(weights) else weights, scale, max_epochs, shards, seed, block_tokens
     )
-    planned = small_table(
-        docs.sparkSession, plans, "source string, source_size long, target double, quotas array<long>, bounds array<long>"
-    )
+    planned = small_table(docs.sparkSession, plans, _PLAN_SCHEMA)
 
     stream = F.struct(F.col("key.source").alias("source"))
     shuffled = sized.select("*", stream.alias("stream"), F.xxhash64(F.lit(seed), "key").alias("order"))
@@ -179,11 +179,5 @@ def _pieces_in_pass(number: Column) -> Column:
 
 
 def _shard_at(place: Column) -> Column:
-    """The last shard whose selection starts at or before a place, or the first shard, by binary search."""
-    bounds, last = F.col("bounds"), F.size("bounds") - 2
-
-    def advance(shard: Column, power: Column) -> Column:
-        further = F.least(shard + F.pow(2, power).cast("int"), last)
-        return F.when(bounds[further] <= place, further).otherwise(shard)
-
-    return F.aggregate(F.sequence(F.ceil(F.log2(last + 1)), F.lit(0)), F.lit(0), advance)
+    """The last shard whose selection starts at or before a place, or else the first."""
+    return F.least(F.greatest(count_at_most(F.col("bounds"), place) - 1, F.lit(0)), F.size("bounds") - 2)

@@ -135,7 +135,9 @@ def _mixed_buckets(labelled: DataFrame) -> DataFrame:
         .where("crowd > largest.count")
     )
     mixed = split_join(postings, buckets, "bucket")
-    return materialize(mixed.selectExpr("bucket", "posting", "crowd", "posting.component != largest.component AS is_stray"))
+    return materialize(
+        mixed.selectExpr("bucket", "posting", "crowd", "posting.component != largest.component AS is_stray")
+    )
 
 
 def _pivot_links(

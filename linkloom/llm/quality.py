@@ -127,7 +127,9 @@ def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -
         for teacher, pupil in zip(VIEWS, reversed(VIEWS), strict=True):
             chance = F.col(f"{teacher}_score")
             sure = scored.where(F.greatest(chance, 1 - chance) >= training.confidence)
-            lessons = sure.select("draw", pupil, F.round(chance).alias("label"), F.round(chance).cast("int").alias("stratum"))
+            lessons = sure.select(
+                "draw", pupil, F.round(chance).alias("label"), F.round(chance).cast("int").alias("stratum")
+            )
             lessons = _sample(lessons, sizes, exchange)
             log.info("exchange %d: the %s view labels %d documents for the other", exchange, teacher, len(lessons))
             fits[pupil] = _fit_view(labelled, pupil, lessons)
@@ -161,7 +163,8 @@ def _sample(rows: DataFrame, sizes: Sequence[int], salt: int) -> pa.Table:
     counts = dict(rows.groupBy("stratum").count().collect())
     rates = F.lit([size / counts.get(stratum, 1) for stratum, size in enumerate(sizes)])
     drawn = rows.withColumn("draw", F.xxhash64("draw", F.lit(salt)))
-    return drawn.where(F.col("draw") / 2.0**64 + 0.5 < rates[F.col("stratum")]).orderBy("draw").limit(sum(sizes)).toArrow()
+    is_chosen = F.col("draw") / 2.0**64 + 0.5 < rates[F.col("stratum")]
+    return drawn.where(is_chosen).orderBy("draw").limit(sum(sizes)).toArrow()
 
 
 def _scores(featured: DataFrame, models: dict[str, Linear], combined: Linear | None, kept: list[str]) -> DataFrame:
@@ -177,7 +180,9 @@ def _score(
         odds.append(combined(np.column_stack(odds)) if combined else np.mean(odds, axis=0))
         # Rounding hides the last digits, which depend on where in a batch a row lies.
         chances = [(_logistic(column) * batch["has_words"].to_numpy(zero_copy_only=False)).round(9) for column in odds]
-        yield pa.record_batch([*batch.select(kept).columns, *chances], [*kept, "content_score", "metadata_score", "score"])
+        yield pa.record_batch(
+            [*batch.select(kept).columns, *chances], [*kept, "content_score", "metadata_score", "score"]
+        )
 
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

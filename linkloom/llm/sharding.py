@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from linkloom.errors import InputError
-from linkloom.llm.constants import constant_array
 from linkloom.llm.documents import corpus_job, document_key
 from linkloom.llm.running_totals import with_offsets
-from linkloom.operators.frames import total
+from linkloom.operators.frames import constant_array, total
 from linkloom.operators.skew import split_join
 from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
@@ -44,7 +43,7 @@ def assign_shards(
     shards: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: `key`, `doc_id`, `size`, `text_crc32`, its `shard`, and its `slot` there, gapless from 0 in seeded order.
+    """Per row: `key`, `doc_id`, `size`, `text_crc32`, `shard`, and the `slot` there, gapless from 0 in seeded order.
 
     There are as many shards as `target_bytes` calls for, unless their number is given. The size is that of the text
     in UTF-8, plus 1; a null text counts as empty. Numbers and times keep their order along a dimension, with null
@@ -139,7 +138,9 @@ def _median_cuts(points: DataFrame, tree: _Tree, n_dimensions: int, precision: f
     while searches:
         for node, low, high, size, goal in _median_bins(placed, searches).collect():
             if low == high or size <= precision:
-                cuts[node] = {"dimension": searches.pop(node)["dimension"], "last": high if 2 * goal >= size else low - 1}
+                cuts[node] = {
+                    "dimension": searches.pop(node)["dimension"], "last": high if 2 * goal >= size else low - 1
+                }
             else:
                 searches[node] |= {"low": low, "high": high, "goal": goal}
     return cuts

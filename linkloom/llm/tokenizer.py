@@ -64,6 +64,8 @@ class Tokenizer:
         distinct = words.dictionary_encode()
         encoded = list(map(self._encode_word, distinct.dictionary.to_numpy(zero_copy_only=False)))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
-        ids = Ragged(np.frombuffer(b"".join(encoded), self.dtype), offsets_of(lengths)).take(distinct.indices.to_numpy())
+        ids = Ragged(np.frombuffer(b"".join(encoded), self.dtype), offsets_of(lengths)).take(
+            distinct.indices.to_numpy()
+        )
         bounds = ids.offsets[np.searchsorted(cuts, offsets)]
         return Ragged(np.insert(ids.values, bounds[1:], self.end_of_text), bounds + np.arange(len(bounds)))
