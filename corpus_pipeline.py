@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: python corpus_pipeline.py DATA_DIR OUTPUT_DIR.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but the last return
 rows of their input, with its columns and whole texts. An empty input gives an empty result.
@@ -6,6 +6,8 @@ rows of their input, with its columns and whole texts. An empty input gives an e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import step
@@ -15,7 +17,8 @@ from linkloom.llm.jaccard_join import drop_near_duplicates
 from linkloom.llm.jobs import training_mix
 from linkloom.llm.language import keep_identified, train_language_model
 from linkloom.llm.mixing import apply_mix
-from linkloom.llm.packing import pack_sequences
+from linkloom.llm.packing import pack_sequences, write_sequences
+from linkloom.session import build_session
 from linkloom.sources.scratch import discard, keeps_only_result
 
 
@@ -57,10 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply the stages to the table `documents`. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with step(name):
             docs, earlier = keeps_only_result(stage)(spark, docs, sf_dir), docs
         discard(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output_dir", help="where to store the table packed_sequences")
+    arguments = parser.parse_args()
+    write_sequences(run(build_session(), arguments.data_dir), arguments.output_dir)
