@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,12 @@ OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session first."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, "linkloom.plans."))
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take a session first, of some modules or else of those in `linkloom.plans`."""
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__, "linkloom.plans."))
     return {
         name: function
-        for module in modules
+        for module in modules or map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -45,11 +46,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="linkloom", description="Entity linking on Spark.")
+    parser = argparse.ArgumentParser(
+        "linkloom", description=modules[0].__doc__ if modules else "Entity linking on Spark."
+    )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(*modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -78,9 +81,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Parse the command line and run the job. A failure that the user can mend ends with its message."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(*modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     try:

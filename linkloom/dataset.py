@@ -81,7 +81,9 @@ class Dataset:
 
     def require_apart_from(self, store: TableStore) -> None:
         """Raise if tables saved in `store` under the names of inputs would replace these."""
-        if self.folder and filesystem.qualified(self.spark, self.folder) == filesystem.qualified(self.spark, store.folder):
+        if self.folder and filesystem.qualified(self.spark, self.folder) == filesystem.qualified(
+            self.spark, store.folder
+        ):
             raise InputError("the results would replace inputs; write them to another folder")
 
     def signature(self, name: str) -> list:
@@ -265,4 +267,6 @@ class Scope:
         if self.part is not None:
             return joined
         # The id of a mention without a query is its mid, so most of the corpus needs no join.
-        return joined.unionByName(rows.where(~F.col("mid").contains(QUERY_SEPARATOR)).withColumnRenamed("mid", "mention_id"))
+        return joined.unionByName(
+            rows.where(~F.col("mid").contains(QUERY_SEPARATOR)).withColumnRenamed("mid", "mention_id")
+        )

@@ -14,6 +14,7 @@ from linkloom.functions.text import lowercase, normal_form, tokens, word_count
 from linkloom.operators.frames import small_table, union_all
 from linkloom.operators.prepare import COARSE_TYPE, COARSE_TYPES, feature_values
 from linkloom.operators.skew import split_join
+from linkloom.sources.scratch import materialize
 
 HASHED_CUES = 2**18
 
@@ -34,7 +35,7 @@ def typed_phrases(data: Dataset) -> DataFrame:
 
 
 def phrase_texts(phrases: DataFrame, data: Dataset) -> DataFrame:
-    """Each row of `typed_phrases` with every `mention_text` of the phrase that has a word, or else with the empty one."""
+    """Each row of `typed_phrases` with each of its texts that has a word, or else with the empty `mention_text`."""
     worded = data.phrases.select("mid", "mention_text").where(word_count("mention_text") > 0).distinct()
     blank = phrases.where("NOT has_words").withColumn("mention_text", F.lit(""))
     return split_join(phrases, worded, "mid").unionByName(blank)

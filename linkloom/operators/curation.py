@@ -44,7 +44,7 @@ def used_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def entity_inventory(entity_ids: DataFrame, tables: Mapping[str, DataFrame], retired: DataFrame) -> DataFrame:
-    """For each `entity_id`: how many retired ids, names, features, search texts and links it has, and its external id."""
+    """For each `entity_id`: its counts of retired ids, names, features, search texts and links, and its external id."""
 
     def distinct(table: str, name: str, *values: str) -> DataFrame:
         trimmed = without_nulls(tables[table], *values).select(*map(F.trim, (*ID_COLUMNS[table], *values)))
@@ -64,7 +64,9 @@ def entity_inventory(entity_ids: DataFrame, tables: Mapping[str, DataFrame], ret
     return totals.where("is_listed").drop("is_listed")
 
 
-def found_entities(clustered: DataFrame, phrase_types: DataFrame, known_texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def found_entities(clustered: DataFrame, phrase_types: DataFrame, known_texts: DataFrame) -> tuple[
+    DataFrame, DataFrame
+]:
     """New entities, and their other texts as (entity_id, alias), from mention rows with a `cluster_id`.
 
     A cluster is named by the text, and typed by the type, that the most of its phrases have; of equals, by the
@@ -73,7 +75,9 @@ def found_entities(clustered: DataFrame, phrase_types: DataFrame, known_texts: D
     """
     entity_id = F.concat(F.lit(NEW_ENTITY_PREFIX), "cluster_id").alias("entity_id")
     rows = materialize(clustered.select(entity_id, "mid", "doc_id", "mention_text"))
-    sizes = rows.groupBy("entity_id").agg(F.count_distinct("mid").alias("n_mids"), F.count_distinct("doc_id").alias("n_docs"))
+    sizes = rows.groupBy("entity_id").agg(
+        F.count_distinct("mid").alias("n_mids"), F.count_distinct("doc_id").alias("n_docs")
+    )
     texts = rows.where(word_count("mention_text") > 0).groupBy("entity_id", F.col("mention_text").alias("entity_name"))
     types = phrase_types.where(F.col("mention_type").isin(*COARSE_TYPES)).distinct()
     types = split_join(rows.select("entity_id", "mid").distinct(), types, "mid")
@@ -87,7 +91,9 @@ def found_entities(clustered: DataFrame, phrase_types: DataFrame, known_texts: D
     unknown = drop_matching(named, known_texts.select(normal_form(known_texts.columns[0]).alias("form")))
     typed = unknown.join(first_per_group(types, ["entity_id"], "-count, coarse_type"), "entity_id", "left")
     entities = materialize(typed.select("entity_id", "entity_name", "coarse_type", "n_aliases", "n_mids", "n_docs"))
-    others = drop_matching(keep_matching(texts, entities.select("entity_id")), entities.select("entity_id", "entity_name"))
+    others = drop_matching(
+        keep_matching(texts, entities.select("entity_id")), entities.select("entity_id", "entity_name")
+    )
     return entities, others.selectExpr("entity_id", "entity_name AS alias")
 
 

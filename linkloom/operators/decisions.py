@@ -43,7 +43,9 @@ def query_mentions(queries: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def locate_queries(queries: DataFrame, phrases: DataFrame) -> DataFrame:
     """The distinct (query_id, mid, search_text) where a phrase has a query's document and, but for case, its text."""
-    asked = without_nulls(queries).select("query_id", F.trim("doc_id").alias("doc_id"), F.trim("query_text").alias("text"))
+    asked = without_nulls(queries).select(
+        "query_id", F.trim("doc_id").alias("doc_id"), F.trim("query_text").alias("text")
+    )
     offered = without_nulls(phrases, "mention_text").withColumnRenamed("mention_text", "text")
     place = F.struct("doc_id", lowercase("text").alias("text")).alias("place")
     located = grid_join(offered.select("mid", place), asked.select("query_id", "text", place), "place")

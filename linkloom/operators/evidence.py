@@ -39,7 +39,9 @@ _MERGERS = {"boolean": "bool_or", "int": "sum", "bigint": "sum"}
 def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
     """The scope's candidates with the columns of refinement rules. No link is added or removed."""
     facts = list(dict.fromkeys(facts for rule in rules for facts in rule.facts))
-    of_entities, of_mentions = ([one for one in facts if (one.about == "entity_id") == wanted] for wanted in (True, False))
+    of_entities, of_mentions = (
+        [one for one in facts if (one.about == "entity_id") == wanted] for wanted in (True, False)
+    )
     described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
     links, mention_facts, found = concurrently(
         scope.data.spark,
@@ -51,7 +53,9 @@ def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
         links = split_join(links, mention_facts, "mention_id", "left")
     for key, selections in found.items():
         keys = list(dict.fromkeys([key, "entity_id"]))
-        marked = [rows.selectExpr(*keys, *(f"({rule.where}) AS `{rule.name}`" for rule in own)) for rows, own in selections]
+        marked = [
+            rows.selectExpr(*keys, *(f"({rule.where}) AS `{rule.name}`" for rule in own)) for rows, own in selections
+        ]
         links = split_join(links, _merged(marked, keys), keys, "left")
     flags = (f"({f'`{rule.name}`' if rule.find else rule.where}) IS TRUE AS `{rule.name}`" for rule in rules)
     return links.selectExpr(*scope.candidates.columns, *flags)
@@ -73,7 +77,9 @@ def findings(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[s
 
     def marked(key: str, rows: DataFrame, own: Sequence[Rule]) -> DataFrame:
         words = bit_words([rule.name for rule in rules], {rule.name: rule.where for rule in own})
-        return rows.where(" OR ".join(f"({rule.where})" for rule in own)).withColumns(words).select(key, "entity_id", *words)
+        return rows.where(" OR ".join(f"({rule.where})" for rule in own)).withColumns(words).select(
+            key, "entity_id", *words
+        )
 
     found = _found_by(rules, scope, keys)
     return {key: union_all(marked(key, *finding) for finding in found[key]) for key in found}
@@ -110,7 +116,9 @@ def unpack_bits(marked: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     return marked.selectExpr(*(name for name in marked.columns if not name.startswith(_BITS)), *flags)
 
 
-def _found_by(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[str, list[tuple[DataFrame, list[Rule]]]]:
+def _found_by(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[
+    str, list[tuple[DataFrame, list[Rule]]]
+]:
     """The rows of each `find` with the rules that share it, by the first of `keys` that they have as a column."""
     sharing: dict[Callable, list[Rule]] = defaultdict(list)
     for rule in rules:
@@ -146,7 +154,9 @@ def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> Data
 def _merged_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame | None:
     """One row per entity, or per mention, with all that `facts` say about it."""
     about = defaultdict(list)
-    for one, rows in zip(facts, concurrently(scope.data.spark, *(partial(one.find, scope) for one in facts)), strict=True):
+    for one, rows in zip(
+        facts, concurrently(scope.data.spark, *(partial(one.find, scope) for one in facts)), strict=True
+    ):
         about[one.about].append(rows)
     if "mid" in about:
         about["mention_id"].append(scope.by_mention(union_all(about.pop("mid"), fill=True)))
@@ -155,5 +165,7 @@ def _merged_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame | None:
 
 def _merged(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     rows = union_all(frames, fill=True)
-    values = (f"{_MERGERS.get(kind, 'collect_set')}(`{name}`) AS `{name}`" for name, kind in rows.dtypes if name not in keys)
+    values = (
+        f"{_MERGERS.get(kind, 'collect_set')}(`{name}`) AS `{name}`" for name, kind in rows.dtypes if name not in keys
+    )
     return rows.groupBy(*keys).agg(*map(F.expr, values))

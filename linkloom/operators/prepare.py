@@ -59,7 +59,10 @@ def build_entity_types(entity: DataFrame, entity_feature: DataFrame) -> DataFram
     counted = materialize(types.unionByName(named).groupBy(*named.columns).count())
     ids = materialize(
         counted.groupBy("eid1")
-        .agg(F.expr("sum(count) FILTER (WHERE feature_name IS NULL) AS n_rows"), F.collect_set("feature_name").alias("has"))
+        .agg(
+            F.expr("sum(count) FILTER (WHERE feature_name IS NULL) AS n_rows"),
+            F.collect_set("feature_name").alias("has"),
+        )
         .where("n_rows > 0")
     )
 

@@ -117,7 +117,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     columns = _quoted(rows.drop(times).columns)
     pieces = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {ROWS_PER_PIECE})) AS _first")
     copies = f"explode(sequence(1, least({times} - _first, {ROWS_PER_PIECE})))"
-    return pieces.repartition(shuffle_partitions(rows), *columns, "_first").selectExpr(*columns, copies).select(*columns)
+    dealt = pieces.repartition(shuffle_partitions(rows), *columns, "_first")
+    return dealt.selectExpr(*columns, copies).select(*columns)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

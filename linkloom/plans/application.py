@@ -61,7 +61,7 @@ def run_from_delivered_files(
     """Load delivered text files and do `link_and_score_run` on them. The report also counts the malformed key lines.
 
     `delivery_dir` has a file or folder for each raw table, `id_map`, `eval_query` and `answer_key`, in the formats
-    of the `load_*` jobs. The loaded tables are kept in `inputs/`. A bad delivery leaves all earlier outputs as they were.
+    of the `load_*` jobs. The loaded tables are kept in `inputs/`. A bad delivery changes no earlier output.
     """
     store = TableStore(spark, output_dir)
     with store.draft() as draft:

@@ -33,9 +33,13 @@ def merge_duplicate_entities(spark: SparkSession, data_dir: str, output_dir: str
     data.verify(*curation.ID_COLUMNS)
     duplicates = duplicate_entity_clusters(spark, data_dir).where("entity_id != cluster_id")
     with store.draft() as draft:
-        retired = draft.save("retired_ids", duplicates.selectExpr("entity_id AS retired_id", "cluster_id AS surviving_id"))
+        retired = draft.save(
+            "retired_ids", duplicates.selectExpr("entity_id AS retired_id", "cluster_id AS surviving_id")
+        )
         retired = broadcast_if_small(retired)
-        merged = draft.save_all({name: curation.with_survivors(name, data[name], retired) for name in curation.ID_COLUMNS})
+        merged = draft.save_all(
+            {name: curation.with_survivors(name, data[name], retired) for name in curation.ID_COLUMNS}
+        )
         with step("verify the merged tables"):
             if left := split_join(curation.used_ids(merged).toDF("retired_id"), retired, "retired_id").first():
                 raise InputError(f"the retired id {left.retired_id!r} is still in use")
@@ -53,7 +57,9 @@ def populate_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, output_dir)
     data.require_apart_from(store)
-    annotated = Linker(data).annotated_rows().select("mention_id", "entity_id", "is_plain", "mid", "doc_id", "mention_text")
+    annotated = Linker(data).annotated_rows().select(
+        "mention_id", "entity_id", "is_plain", "mid", "doc_id", "mention_text"
+    )
     annotated = materialize(annotated)
     clusters = materialize(nil_clusters(annotated))
     known = spellings_by_source(data.real_entities, data["page_link"], data.redirects, data.disambiguations)

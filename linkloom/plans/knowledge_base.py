@@ -23,7 +23,9 @@ def build_side_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the `anchors`, `qualifiers` and `qualified_entities` for `link_from_side_tables`, and count their rows."""
     store = TableStore(spark, output_dir)
     with store.draft() as draft:
-        concurrently(spark, *(partial(job, spark, data_dir, draft.folder) for job in (anchor_frequencies, title_qualifiers)))
+        concurrently(
+            spark, *(partial(job, spark, data_dir, draft.folder) for job in (anchor_frequencies, title_qualifiers))
+        )
     return union_all(
         store.load(name, schema).select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
         for name, schema in SIDE_SCHEMAS.items()

@@ -13,7 +13,6 @@ from linkloom.learning.weights import fit_weights
 from linkloom.linker import Linker
 from linkloom.operators.answer_files import AnswerKey
 from linkloom.operators.frames import small_table
-from linkloom.operators.skew import split_join
 from linkloom.plans.diagnostics import labelled
 from linkloom.rules.catalog import DEFAULT_RULES, REFINED_RULES
 from linkloom.rules.model import RuleSet

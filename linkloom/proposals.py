@@ -66,7 +66,9 @@ class Proposals:
         spellings = self.dictionaries["mention_text"]
         if self._proposes_nil:
             nil = spellings.withColumns({"entity_id": F.lit(NIL_ENTITY), **self._nil_bits})
-            spellings = spellings.where(~is_nil_entity()).union(combine_bits(nil.union(spellings.where(is_nil_entity()))))
+            spellings = spellings.where(~is_nil_entity()).union(
+                combine_bits(nil.union(spellings.where(is_nil_entity())))
+            )
         return unpack_bits(spellings, self._names)
 
     @computed_once
@@ -84,7 +86,9 @@ class Proposals:
         if "search_text" in self.dictionaries:
             asked = scope.data.query_texts.withColumn("search_text", F.trim("search_text"))
             joins |= {"mid": (asked, asked), "search_text": (asked, self.dictionaries["search_text"])}
-        return dict(zip(joins, hot_keys(*((*sides, key) for key, sides in joins.items())), strict=True)) if joins else {}
+        return dict(
+            zip(joins, hot_keys(*((*sides, key) for key, sides in joins.items())), strict=True)
+        ) if joins else {}
 
     def evidence(self, mentions: DataFrame, hot: dict[str, Grids]) -> DataFrame:
         """The evidence of any mentions, given with all their rows."""

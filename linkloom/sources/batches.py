@@ -91,7 +91,9 @@ class AppendTable:
         keys = keys.select(self.sorted_by)
         # Recent batches are not sorted yet, but where keys grow with time their statistics still rule most out.
         in_range = F.col(self.sorted_by).between(*keys.select(F.min(self.sorted_by), F.max(self.sorted_by)).first())
-        rows = self._combine(self._paths_with(keys, runs), lambda paths: keep_matching(self._scan(paths).where(in_range), keys))
+        rows = self._combine(
+            self._paths_with(keys, runs), lambda paths: keep_matching(self._scan(paths).where(in_range), keys)
+        )
         return rows.selectExpr(*self._columns)
 
     def _combine(self, paths_by_run: list[list[str]], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
@@ -102,7 +104,9 @@ class AppendTable:
         markers = filesystem.matching(self.spark, f"{self.path}/*=*/{MARKER}")
         numbers = (re.findall(r"\d+", marker.split("/")[-2]) for marker in markers)
         runs = []
-        for run in sorted((_Run(int(found[0]), int(found[-1])) for found in numbers), key=lambda run: (run.first, -run.last)):
+        for run in sorted(
+            (_Run(int(found[0]), int(found[-1])) for found in numbers), key=lambda run: (run.first, -run.last)
+        ):
             if run.last < before and (not runs or run.first > runs[-1].last):
                 runs.append(run)
         return runs
@@ -114,7 +118,9 @@ class AppendTable:
         # The hash lets the rows of a hot key span several files.
         ordered = rows.repartitionByRange(n_files, key, F.xxhash64(*self._columns)).sortWithinPartitions(key)
         ordered.write.parquet(folder, mode="overwrite")
-        files = self.spark.read.schema(self.schema).parquet(folder).where(key.isNotNull()).groupBy("_metadata.file_name")
+        files = self.spark.read.schema(self.schema).parquet(folder).where(key.isNotNull()).groupBy(
+            "_metadata.file_name"
+        )
         filesystem.write_note(self.spark, f"{folder}/{MARKER}", json.dumps(files.agg(F.min(key), F.max(key)).collect()))
         return merged
 

@@ -127,7 +127,9 @@ class TableStore:
     def _contents(self, below: str = "") -> Iterator[str]:
         """The tables, exports and notes of the store, by their paths within it."""
         for name in (below + name for name in filesystem.names_in(self.spark, self.path(below))):
-            if name.endswith((f".{self.file_format}", EXPORT_SUFFIX)) or filesystem.is_file(self.spark, self.path(name)):
+            if name.endswith((f".{self.file_format}", EXPORT_SUFFIX)) or filesystem.is_file(
+                self.spark, self.path(name)
+            ):
                 yield name
             else:
                 yield from self._contents(f"{name}/")

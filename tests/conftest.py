@@ -34,12 +34,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,9 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
     """Write an input folder from rows given by table name."""
     numbers = count()
     return lambda **tables: write_tables(tmp_path / f"inputs{next(numbers)}", **tables)
+
+
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

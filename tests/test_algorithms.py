@@ -223,6 +223,33 @@ def test_coupled_probabilities_equal_those_of_enumerating_all_worlds(spark, excl
     assert_same_rows(found, small_table(spark, expected, found.schema))
 
 
+def coupled(spark, scores, texts, *couplings):
+    links = [(*link, score, 0.5) for link, score in scores.items()]
+    found = couple_links(
+        small_table(spark, links, "mention_id string, entity_id string, score double, probability double"),
+        small_table(spark, texts, "mention_id string, mention_text string"),
+        [OneEntityPerMention(), *couplings],
+    )
+    return {(row.mention_id, row.entity_id): row.probability for row in found.collect()}
+
+
+def test_very_large_scores_stay_apart_when_coupled(spark):
+    scores = {("m1", "a"): 5000.5, ("m1", "b"): 4999.5, ("m1", "c"): 0.0, ("m2", "a"): -2000.0, ("m2", "b"): -2001.0}
+    lead = 1 / (1 + math.exp(-1))
+    assert coupled(spark, scores, []) == pytest.approx(dict(zip(scores, [lead, 1 - lead, 0, lead, 1 - lead])))
+
+
+def test_a_mention_with_two_texts_is_coupled_through_both(spark):
+    scores = dict.fromkeys(
+        [("ann", "a"), ("ann", "nil"), ("bo", "b"), ("bo", "nil"), ("both", "a"), ("both", "b")], 0.0
+    )
+    texts = [("ann", "Ann"), ("bo", "Bo"), ("both", "Ann"), ("both", "Bo")]
+    found = coupled(spark, scores, texts, SameEntity(("mention_text",), math.log(3)))
+    # In each group the entity gets votes of 2 from both members and NIL from one, so it is the sense in 2 of 3 cases.
+    favoured = 2 / 3 * 3 / 4 + 1 / 3 * 1 / 4
+    assert found == pytest.approx(dict(zip(scores, [favoured, 1 - favoured] * 2 + [0.5, 0.5])))
+
+
 def test_coupling_keeps_every_link_and_fits_the_key_better(spark, small_dir):
     coupled = corpus.coupled_link_marginals(spark, small_dir).toPandas()
     assert len(coupled) == len(sql_result(statement("union_candidates"), small_dir))

@@ -8,11 +8,11 @@ import pytest
 
 from linkloom import DEFAULT_RULES, REFINED_RULES, Dataset
 from linkloom.errors import StepError
-from linkloom.plans import application, linking, preparation
+from linkloom.plans import application, linking, loading, preparation
 from linkloom.plans.application import StagedRun
 from linkloom.plans.sql import statement, with_relations
 from linkloom.sources.store import TableStore
-from tests.support import assert_same_rows, rows_of, sql_result, write_tables
+from tests.support import assert_same_rows, rows_of, settings, sql_result, write_tables
 from tests.tangled import tangled_tables
 
 
@@ -32,8 +32,9 @@ class WatchedStore(TableStore):
 
 
 def test_a_run_replaces_everything_that_an_earlier_one_stored(spark, small_dir, tangled_dir, tmp_path):
-    application.link_and_score_run(spark, small_dir, tmp_path)
+    application.link_and_score_run(spark, small_dir, tmp_path, REFINED_RULES)
     application.link_and_score_run(spark, tangled_dir, tmp_path)
+    assert TableStore(spark, tmp_path).load("refined_candidates").isEmpty() and not list(tmp_path.glob("_*"))
     expected = {
         "entities": statement("build_entities"),
         "entity_types": statement("build_entity_types"),
@@ -103,9 +104,66 @@ def test_rejected_rows_are_kept_with_their_reason(spark, inputs, tmp_path):
         preparation.setup_linking_tables(spark, data_dir, strict=True)
 
 
-def test_a_repeated_query_id_fails_the_setup(spark, inputs):
+def files_in(folder):
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def test_a_broken_key_or_null_field_fails_the_setup_and_leaves_the_earlier_tables(spark, inputs, tmp_path):
+    preparation.setup_linking_tables(spark, inputs(eval_query=[("EL1", "d", "a")]), tmp_path / "base")
+    before = files_in(tmp_path / "base")
     with pytest.raises(StepError, match="step 'verify the keys' failed: queries.query_id"):
-        preparation.setup_linking_tables(spark, inputs(eval_query=[("EL1", "d", "a"), ("EL1", "d", "b")]))
+        preparation.setup_linking_tables(
+            spark, inputs(eval_query=[("EL1", "d", "a"), ("EL1", "d", "b")]), tmp_path / "base"
+        )
+    unmapped = spark.sql("SELECT 'E1' AS external_id, string(NULL) AS entity_id")
+    with pytest.raises(StepError, match="id_map.entity_id breaks its not_null check"):
+        preparation.write_base_tables(
+            Dataset(spark, inputs(), {"id_map": unmapped}), TableStore(spark, tmp_path / "base")
+        )
+    assert files_in(tmp_path / "base") == before
+
+
+def test_linking_can_start_from_the_stored_setup(spark, tangled_dir, inputs, tmp_path):
+    preparation.setup_linking_tables(spark, tangled_dir, tmp_path / "base")
+    without_corpus = inputs(**tangled_tables(seed=1) | {"mention": [], "entity": []})
+    marginals = linking.link_marginals(spark, without_corpus, setup_dir=tmp_path / "base")
+    assert_same_rows(marginals, sql_result(statement("link_marginals"), tangled_dir))
+
+
+def test_a_rerun_stores_a_link_table_for_each_of_its_rules_and_no_other(spark, inputs, tmp_path):
+    data_dir = inputs(mention=[("M1", "S1", "d", "Ann")], entity=[("a", "Ann")], page_link=[("a", "a", "Ann")])
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for rules in (DEFAULT_RULES, DEFAULT_RULES.only("exact_str_match", "wiki_redirect")):
+            linking.link_marginals(spark, data_dir, tmp_path / "run", rules)
+    tables = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("run/rule_links.parquet/*=*")}
+    assert tables == {"rule_name=exact_str_match": 1, "rule_name=wiki_redirect": 0}
+
+
+def test_delivered_files_are_scored_and_a_bad_delivery_leaves_the_last_results(spark, tmp_path):
+    texts = dict.fromkeys(loading.DUMPED_TABLES, "") | {
+        "mention": "M1\tS1\td\tAnn\t\\N\n",
+        "asquery": "M1\tEL1\tAnn\n",
+        "entity": "a\tAnn\n",
+        "page_link": "a\ta\tAnn\n",
+        "id_map": "E1,a\r\n",
+        "eval_query": "EL1\td\tAnn\n",
+        "answer_key": "# judged\nEL1 E1\n\nEL2 E2\n EL3 E3\n",
+    }
+    delivery, output = tmp_path / "delivery", tmp_path / "run"
+    delivery.mkdir()
+    for name, text in texts.items():
+        (delivery / name).write_bytes(text.encode())
+    report = application.run_from_delivered_files(spark, delivery, output)
+    assert ("micro", "ALL", 2, 0.5, 2) in rows_of(report)
+    assert rows_of(TableStore(spark, output).load("malformed_key_lines").select("line_no")) == [(3,), (5,)]
+
+    before = files_in(output)
+    with pytest.raises(StepError, match="line 3 of the answer key is malformed"):
+        application.run_from_delivered_files(spark, delivery, output, strict=True)
+    (delivery / "entity").write_text("a\n")
+    with pytest.raises(StepError, match="(?s)write entity.*expected 2 fields"):
+        application.run_from_delivered_files(spark, delivery, output)
+    assert files_in(output) == before
 
 
 def test_the_setup_never_overwrites_its_inputs(spark, inputs):

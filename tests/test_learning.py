@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from linkloom import DEFAULT_RULES, REFINED_RULES, Dataset, Linker
+from linkloom import DEFAULT_RULES, KNOWN_RULES, REFINED_RULES, Dataset, Linker
 from linkloom.concurrency import concurrently
+from linkloom.learning.weights import fit_weights
 from linkloom.plans import diagnostics, features, learning
 from linkloom.plans.sql import with_relations
 from linkloom.rules.storage import load_rules
@@ -105,6 +106,30 @@ def test_held_out_types_have_no_influence(spark, inputs):
     assert len(found) == 5 and found[4][3] in ("PERSON", "LOCATION", "ORGANIZATION")
 
 
+def test_every_text_of_a_phrase_counts_towards_its_type(spark, inputs):
+    texts = {"M1": ["", "Ann Marsh"], "M2": ["Port Pell", "Lake Tesk"], "M3": ["Quill Corp"], "M4": [" ", "Ann Marsh"]}
+    mention = [
+        (mid, "S", "d1", text)
+        for mid, own in (texts | {"M5": ["Port Pell"], "M6": ["Lake Tesk"]}).items()
+        for text in own
+    ]
+    types = [("M1", "PERSON"), ("M2", "LOCATION"), ("M3", "ORGANIZATION")]
+    found = rows_of(learning.learned_mention_types(spark, inputs(mention=mention, mention_feature_type=types)))
+    assert [row[3] for row in found[3:]] == ["PERSON", "LOCATION", "LOCATION"]
+
+
+def test_all_known_rules_can_be_fitted(spark, tangled_dir):
+    learned = learning.learn_refined_weights(spark, tangled_dir, rules=KNOWN_RULES)
+    assert sorted(row.rule_name for row in learned.collect()) == sorted(KNOWN_RULES.names)
+
+
+def test_summing_patterns_in_spark_gives_the_same_weights(spark):
+    flags = (f"pmod(hash(id, {place}), 3) = 0 AS {name}" for place, name in enumerate(DEFAULT_RULES.names))
+    labelled = spark.range(2000).selectExpr(*flags, "wiki_link OR id % 5 = 0 AND NOT everything_nil AS is_correct")
+    fetched, summed = (fit_weights(labelled, DEFAULT_RULES, 50.0, few) for few in (64, 0))
+    assert summed[0].weights == pytest.approx(fetched[0].weights, abs=1e-6) and summed[1] == fetched[1]
+
+
 def test_models_train_without_any_label(spark, inputs):
     data_dir = inputs(eval_query=[("EL1", "d", "Ann")], mention=[("M1", "S1", "d", "Ann")])
     jobs = (learning.learned_query_linker, learning.learned_nil_detector, learning.learned_mention_types)
@@ -119,7 +144,7 @@ def test_tagged_names_are_typed_and_ready_for_linking(spark, inputs, tmp_path):
     documents = [
         (1, "Yesterday Dr. Ann K. Marsh left Ohra. The bank said nothing yesterday.\nOhra lies near Lake Tesk!"),
         (2, 'The McVarn Corp hired Élo O\'Quill, who lives in Ohra. "Nothing," said Marsh to the GQA.'),
-        (3, "Write to Ann@Example.org or see example.org/Path. Na Na Na Na Na."),
+        (3, "Write to Ann@Example.org or see example.org/Path."),
         *[(4, None), (5, ""), (6, "x" * 50_000 + " Echo" * 20_000)],
     ]
     data_dir = inputs(documents=documents, entity=[("e", "Ohra")], page_link=[("e", "e", "Ohra")])
@@ -134,23 +159,55 @@ def test_tagged_names_are_typed_and_ready_for_linking(spark, inputs, tmp_path):
         ("2", "S1", "Ohra", "LOCATION"),
         ("2", "S2", "Marsh", "PERSON"),
         ("2", "S2", "GQA", "ORGANIZATION"),
+        ("6", "S1", " ".join(["Echo"] * 20_000), "LOCATION"),
     ]
     stored = Dataset(spark, tmp_path)
     stored.verify("mention", "mention_feature_type")
     links = Linker(Dataset(spark, data_dir).replace(mention=stored["mention"])).best_links()
-    assert (links.count(), links.where("entity_id = 'e'").count()) == (9, 3)
+    assert (links.count(), links.where("entity_id = 'e'").count()) == (10, 3)
+
+
+def test_the_tagger_finds_whole_names(spark, inputs):
+    sentences = {
+        "He left the Bank of England for the University of Michigan.": [
+            ("Bank of England", "ORGANIZATION"),
+            ("University of Michigan", "ORGANIZATION"),
+        ],
+        "On Monday Ludwig van Beethoven wrote a new piece, due in March.": [("Ludwig van Beethoven", "PERSON")],
+        "New York is large.": [("New York", "LOCATION")],
+        "She joined AT&T. Later, later on, she joined Marks & Spencer.": [
+            ("AT&T", "ORGANIZATION"),
+            ("Marks & Spencer", "ORGANIZATION"),
+        ],
+        "Ask John Smith/Mary Jones of Leeds, or ask anyone.": [
+            ("John Smith", "PERSON"),
+            ("Mary Jones", "PERSON"),
+            ("Leeds", "LOCATION"),
+        ],
+        "Obama spoke.": [("Obama", "PERSON")],
+        "Walla Walla is far from Bora Bora.": [("Walla Walla", "LOCATION"), ("Bora Bora", "LOCATION")],
+        "Red Rock has red, red sand. We met in Red Rock.": [("Red Rock", "LOCATION")] * 2,
+    }
+    tagged = features.tag_mentions_in_text(spark, inputs(documents=list(enumerate(sentences))))
+    assert [row[3:] for row in rows_of(tagged)] == [name for names in sentences.values() for name in names]
 
 
-def test_the_tagger_finds_known_names_planted_in_prose(spark, small_dir, inputs):
+@pytest.mark.parametrize(
+    ("gap", "least_recall"), [(r" [a-z]+ (?=[a-z])", 0.9), (r"[a-z]{2}\. (?=[A-Z])", 0.6)], ids=["inside", "opening"]
+)
+def test_the_tagger_finds_and_types_known_names_planted_in_prose(spark, small_dir, inputs, gap, least_recall):
     data, rng = Dataset(spark, small_dir), random.Random(0)
-    names = [name for _, name in rows_of(data.real_entities) if not re.search(r"[,(]", name) and name[:1].isupper()]
-    documents, planted = [], set()
-    for (doc_id, text), name in zip(rows_of(data["documents"]), names):
-        if places := [gap.end() for gap in re.finditer(r" [a-z]+ (?=[a-z])", text)]:
+    entities = [row for row in rows_of(data.real_entities) if not re.search(r"[,(]", row[1]) and row[1][:1].isupper()]
+    documents, planted, types = [], {}, dict(rows_of(data.coarse_types))
+    for (doc_id, text), (entity_id, name) in zip(rows_of(data["documents"]), entities):
+        if places := [found.end() for found in re.finditer(gap, text)]:
             place = rng.choice(places)
-            documents.append((doc_id, f"{text[:place]}{name} {text[place:]}"))
-            planted.add((str(doc_id), name))
+            documents.append((doc_id, f"{text[:place]}{name} {text[place].lower()}{text[place + 1 :]}"))
+            planted[str(doc_id), name] = types.get(entity_id)
     tagged = features.tag_mentions_in_text(spark, inputs(documents=documents))
-    found = set(rows_of(tagged.select("doc_id", "mention_text")))
-    assert len(found & planted) >= 0.9 * len(planted) > 100
-    assert len(found & planted) >= 0.7 * len(found)
+    found = {(row.doc_id, row.mention_text): row.mention_type for row in tagged.collect()}
+    both = found.keys() & planted.keys()
+    typed_right = [found[name] == planted[name] for name in both if planted[name]]
+    assert len(both) >= least_recall * len(planted) > 80
+    assert len(both) >= 0.7 * len(found)
+    assert np.mean(typed_right) >= 0.7

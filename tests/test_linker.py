@@ -73,7 +73,7 @@ def test_refinement_rules(spark, inputs):
         mention_feature_type=[("M2", " PERSON"), ("M3", "PERSON")],
         word_list=[("usstate", "Ohra "), ("ambcode", "Nobody"), ("ambcode", "Marsh ")],
     )
-    selective = [rule.name for rule in REFINED_RULES.refinement_rules if rule.find]
+    selective = [rule.name for rule in REFINED_RULES.refinement_rules if rule.facts]
     assert rows_of(rule_links(Linker(Dataset(spark, data_dir), REFINED_RULES).evidence(), selective)) == [
         ("M0#EL0", "film", "no_film"),
         ("M0#EL0", "town", "context"),
@@ -151,6 +151,21 @@ def test_a_rule_about_entities_may_select_nil(spark, inputs):
     assert rows_of(rule_links(evidence, [rule.name])) == [("M0#EL0", "NIL0000", rule.name)]
 
 
+def test_a_rule_set_may_have_more_rules_than_a_number_has_bits(spark, inputs):
+    def names(scope):
+        return scope.data.entities.withColumnRenamed("entity_name", "mention_text")
+
+    many = [Rule(f"rule{n}", Kind.CANDIDATE, 1, names, where=f"entity_id = '{n % 2}'") for n in range(70)]
+    rules = RuleSet("many", (*many, DEFAULT_RULES["everything_nil"]))
+    tables = asking_about("Ann")
+    tables["mention"] += [("M8", "S1", "d", "Ann"), ("M9", "S1", "d", "Zed")]
+    links = rule_links(Linker(Dataset(spark, inputs(**tables, entity=[("1", "Ann")])), rules).evidence(), rules.names)
+    expected = [(mention, "1", rule.name) for mention in ("M0#EL0", "M8") for rule in many[1::2]]
+    assert rows_of(links) == sorted(
+        expected + [(mention, "NIL0000", "everything_nil") for mention in ("M0#EL0", "M8", "M9")]
+    )
+
+
 def test_a_rule_must_say_which_links_it_means(spark, tangled_dir):
     rules = DEFAULT_RULES.plus(Rule("vague", Kind.CANDIDATE, 1, lambda scope: scope.data.entities))
     with pytest.raises(ValueError, match="rule 'vague' gives"):

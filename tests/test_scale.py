@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import REFINED_RULES, Dataset, Linker
-from linkloom.operators.skew import MAX_HOT_KEYS, hot_keys, salted_join, split_join, split_left_join
-from linkloom.plans import candidates, corpus, knowledge_base, scoring
+from linkloom.operators import cooccurrence, skew
+from linkloom.operators.skew import hot_keys, salted_join, split_join, split_left_join
+from linkloom.plans import candidates, corpus, knowledge_base, preparation, scoring
+from linkloom.sources.filesystem import matching
+from linkloom.sources.scratch import shared_folder
 from tests.support import assert_same_rows, settings
 
 ROWS = 90_000
@@ -57,14 +60,82 @@ def test_a_key_that_is_hot_on_the_right_of_an_outer_join_is_split(spark, skewed)
 def test_salting_spreads_a_join_that_multiplies_a_few_rows(spark, skewed):
     meanings = spark.range(40).selectExpr("if(id < 5, 'hot', string(id)) AS key", "id AS meaning")
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = salted_join(skewed, meanings, "key", hot_keys(skewed, "key", rows_per_piece=100), "id", "left")
+        joined = salted_join(skewed, meanings, "key", *hot_keys((skewed, meanings, "key"), rows_per_piece=500), "left")
         assert largest_task_share(split_join(skewed, meanings, "key", "left")) > 2 / 3
         assert largest_task_share(joined) < 1 / 10
         assert_same_rows(joined, skewed.join(meanings, "key", "left"))
 
 
-def test_the_list_of_hot_keys_is_bounded(skewed):
-    assert len(hot_keys(skewed, "key", rows_per_piece=1)) == MAX_HOT_KEYS
+def test_the_list_of_hot_keys_is_bounded(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1000)
+    assert sum(map(len, hot_keys(*[(skewed, skewed, "key")] * 2, rows_per_piece=1))) == 1000
+
+
+@pytest.fixture
+def multiplying_joins(spark, monkeypatch):
+    """The rows that each task makes in the joins of a job that may multiply rows, noted as the job plans them."""
+    noted = []
+
+    def measured(*arguments):
+        joined = salted_join(*arguments)
+        noted.append(rows_per_task(joined))
+        return joined
+
+    for module in ("operators.skew", "operators.candidates", "operators.refinement", "proposals"):
+        monkeypatch.setattr(f"linkloom.{module}.salted_join", measured)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield noted
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def assert_spread(joins, n_rows):
+    tasks = max(joins, key=sum)
+    assert sum(tasks) == n_rows and max(tasks) <= n_rows / 4
+
+
+def test_a_search_text_with_many_mentions_and_hits_is_spread(spark, inputs, multiplying_joins):
+    data_dir = inputs(
+        mention=[(f"M{n}", "S1", "d", "Pell") for n in range(30_000)],
+        asquery=[(f"M{n}", f"EL{n}", "Pell") for n in range(30_000)],
+        entity=[(str(n), "other") for n in range(100)],
+        search_result=[("Pell", str(n), str(n)) for n in range(100)],
+    )
+    assert candidates.search_candidates(spark, data_dir).count() == 3_000_000
+    assert_spread(multiplying_joins, 3_000_000)
+
+
+@pytest.mark.parametrize("job", [candidates.exact_name_candidates, candidates.normalized_name_candidates])
+def test_a_text_with_many_meanings_is_spread(spark, inputs, multiplying_joins, job):
+    data_dir = inputs(
+        mention=[(f"M{n}", "S1", "d", "Pell") for n in range(9000)], entity=[(str(n), "Pell") for n in range(300)]
+    )
+    assert job(spark, data_dir).count() == 2_700_000
+    assert_spread(multiplying_joins, 2_700_000)
+
+
+def test_the_pairs_of_two_long_documents_are_spread(spark, multiplying_joins):
+    appearances = spark.range(3000).selectExpr("string(id % 2) AS doc_id", "string(id DIV 2) AS entity_id")
+    assert cooccurrence.entity_cooccurrence(appearances).count() == 1500 * 1499 // 2
+    assert_spread(multiplying_joins, 1500 * 1500)
+
+
+@pytest.mark.parametrize("n_values", [1, 100])
+def test_the_types_of_an_id_that_repeats_in_all_three_dumps_are_spread(spark, inputs, n_values):
+    features = [("e", feature, str(n % n_values)) for feature in ("type", "type_formatted") for n in range(100)]
+    types = preparation.build_entity_types(spark, inputs(entity=[("e", "Pell")] * 100, entity_feature=features))
+    assert_spread([rows_per_task(types)], 1_000_000)
+
+
+@pytest.mark.parametrize(
+    "job", [corpus.coupled_link_marginals, corpus.collective_document_linking, knowledge_base.entity_link_rank]
+)
+def test_iterative_jobs_keep_only_the_table_of_their_result(spark, tangled_dir, job):
+    before = set(matching(spark, f"{shared_folder(spark)}/*/work-*"))
+    result = job(spark, tangled_dir)
+    assert len(set(matching(spark, f"{shared_folder(spark)}/*/work-*")) - before) == 1 and result.count() > 0
 
 
 def test_preparing_mentions_shuffles_their_texts_once(spark, medium_dir, capsys):

@@ -7,10 +7,12 @@ import uuid
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linkloom import Dataset
 from linkloom.errors import InputError, StepError
@@ -28,7 +30,7 @@ from tests.support import assert_same_rows, rows_of, settings
 # Made up for the test: values that text formats tend to damage.
 AWKWARD = [
     *(None, "", " ", " padded ", '"', '""', '"quoted" start', "a,b", "#comment", "null", "\\", "\\N", "\\n", "\\\\n"),
-    *("a\tb", "a\nb", "a\r\nb", "a\rb", "\n", "ends\r", "\x00", "É😀\u00a0\u2028", "x" * 70_000),
+    *("a\tb", "a\nb", "a\r\nb", "a\rb", "\n", "ends\r", "\x00", "\ufeffa", "É😀\u00a0\u2028", "x" * 70_000),
 ]
 PAIRS = "a string, b string"
 FORMATS = pytest.mark.parametrize(("write", "read"), [(write_tsv, read_tsv), (write_csv, read_csv)], ids=["tsv", "csv"])
@@ -77,18 +79,49 @@ def test_a_failed_load_names_its_table(spark, tmp_path):
 @pytest.mark.parametrize(
     ("load", "content", "complaint"),
     [
-        (loading.load_id_map, "E1,a\nE2\n", "FAILED_READ_FILE"),
-        (loading.load_id_map, "E1,a,b\n", "FAILED_READ_FILE"),
+        (loading.load_id_map, "E1,a\nE2\n", "expected 2 fields"),
+        (loading.load_id_map, "E1,a,b\n", "expected 2 fields"),
+        (loading.load_id_map, 'E1,"a"b\n', "expected 2 fields"),
+        (loading.load_id_map, 'E1,"a\nE2,b\n', "a quote is not closed"),
         (loading.load_id_map, "E1,\n", "null entity_id"),
         (loading.load_queries, "EL1\td\n", "expected 3 fields"),
         (loading.load_queries, "EL1\td\t\\N\n", "null query_text"),
         (loading.load_queries, "EL1\td\ta\nEL1\td\tb\n", "query_id breaks its unique check 1"),
     ],
 )
-def test_bad_records_stop_a_load(spark, tmp_path, load, content, complaint):
-    (tmp_path / "file").write_text(content)
+def test_bad_records_stop_a_load_and_the_last_good_table_stays(spark, tmp_path, load, content, complaint):
+    (tmp_path / "good").write_text("E0\tx\t,y\n")
+    (tmp_path / "bad").write_text(content)
+    good = load(spark, f"{tmp_path}/good", f"{tmp_path}/tables")
     with pytest.raises(StepError, match=complaint):
-        load(spark, f"{tmp_path}/file")
+        load(spark, f"{tmp_path}/bad", f"{tmp_path}/tables")
+    assert len(good.collect()) == 1
+
+
+@FORMATS
+def test_a_first_value_that_looks_like_a_byte_order_mark_survives(spark, tmp_path, write, read):
+    rows = small_table(spark, [("\ufeffa", "\ufeff")], PAIRS)
+    write(rows, f"{tmp_path}/out")
+    assert_same_rows(read(spark, f"{tmp_path}/out", rows.schema), rows)
+
+
+def test_crlf_ends_a_record_but_is_data_inside_quotes(spark, tmp_path):
+    (tmp_path / "file").write_bytes('\ufeffE1,a\r\nE2,"b\r\nc"\r\n"E3\r",d\r\n'.encode())
+    assert rows_of(loading.load_id_map(spark, f"{tmp_path}/file")) == [("E1", "a"), ("E2", "b\r\nc"), ("E3\r", "d")]
+
+
+@pytest.mark.parametrize(
+    "values", [["plain", 'a "quote"'], ["plain", '"\n' * 3, "x,y\n" * 700]], ids=["lines", "records"]
+)
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, values):
+    rows = small_table(
+        spark, [(str(n), values[min(n % 200, len(values)) - 1 if n % 200 < 4 else 0]) for n in range(3000)], PAIRS
+    )
+    write_csv(rows.coalesce(1), f"{tmp_path}/out")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_csv(spark, f"{tmp_path}/out", rows.schema)
+        assert read.rdd.getNumPartitions() > 8
+        assert_same_rows(read, rows)
 
 
 def test_lines_are_numbered_in_order_across_the_splits_of_a_file(spark, tmp_path):
@@ -134,6 +167,25 @@ def test_only_the_output_of_a_job_is_replaced(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["mine", "mine"]
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "rule=a/notes.txt", ".git"])
+def test_one_foreign_file_among_a_thousand_is_noticed(spark, tmp_path, foreign):
+    table = tmp_path / "table.parquet"
+    (table / "rule=a").mkdir(parents=True)
+    for name in [*(f"part-{number}" for number in range(1000)), foreign]:
+        (table / name).touch()
+    with pytest.raises(StepError, match=f"{foreign} is not the output of a job"):
+        TableStore(spark, tmp_path).save("table", spark.range(1))
+    assert (table / foreign).exists()
+
+
+def test_a_missing_column_stops_any_job_and_names_its_table(spark, inputs):
+    data_dir = inputs(eval_query=[("EL1", "d", "Ann")], mention=[("M1", "S1", "d", "Ann")])
+    renamed = pq.read_table(f"{data_dir}/mention.parquet").rename_columns({"word4": "phrase"})
+    pq.write_table(renamed, f"{data_dir}/mention.parquet")
+    with pytest.raises(InputError, match="table 'mention' lacks word4"):
+        linking.link_queries(spark, data_dir)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """A database inside the test's own process, reached through a settings file."""
@@ -170,12 +222,32 @@ def test_an_upsert_table_shows_the_last_complete_row_of_each_key(spark, tmp_path
     assert (rows_of(table.read()), table.next_batch()) == (current, 11)
     assert rows_of(table.read(keys=small_table(spark, "yyzq", "a string"))) == current[-2:]
     table.compact()
-    assert rows_of(table.read()) == current and all("snapshot=10" in path for path in table.read().inputFiles())
+    assert rows_of(table.read()) == current and all("from=0-to=10" in path for path in table.read().inputFiles())
     assert rows_of(table.read(before=10)) == [("w", "2"), ("x", "0"), ("y", "2"), ("z", "0")]
     table.write(small_table(spark, ["z1"], PAIRS), 11)
     assert rows_of(table.read()) == [*current[:-1], ("z", "1")]
 
 
+def test_lookups_with_late_keys_read_no_more_as_the_history_grows(spark, tmp_path):
+    table, costs = AppendTable(TableStore(spark, tmp_path), "table", PAIRS), []
+    for batch in range(20):
+        late = ["00-007", f"{max(batch - 1, 0):02}-150"]
+        rows = small_table(
+            spark, [(key, str(batch)) for key in [*late, *(f"{batch:02}-{n:03}" for n in range(200))]], PAIRS
+        )
+        stored = table.write(rows.coalesce(1), batch)
+        if batch in (3, 7, 15, 19):
+            found = table.read(before=batch, keys=stored)
+            assert_same_rows(found, table.read(before=batch).where(F.col("a").isin(late)))
+            files = set(found.inputFiles()) - set(stored.inputFiles())
+            costs.append((len(files), spark.read.parquet(*files).count()))
+    assert all(n_files <= 6 and n_rows <= 5 * 202 for n_files, n_rows in costs) and costs[-1][0] <= costs[1][0]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
+        "from=0-to=15", *(f"batch={n}" for n in range(16, 20))
+    }
+    assert table.read().count() == 20 * 202
+
+
 def test_writing_a_batch_again_doubles_nothing(spark, tmp_path):
     table = AppendTable(TableStore(spark, tmp_path), "table", INPUT_SCHEMAS["mention"])
     rows = small_table(spark, [("M1", "S1", "d", None, datetime(2024, 1, 1, tzinfo=UTC))], table.schema)
