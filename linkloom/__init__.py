@@ -3,7 +3,7 @@
 from linkloom.dataset import Dataset, Scope
 from linkloom.linker import Linker
 from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, KNOWN_RULES, REFINED_RULES, SEARCH_FREE_RULES
-from linkloom.rules.model import Kind, Rule, RuleSet
+from linkloom.rules.model import Facts, Kind, Rule, RuleSet
 from linkloom.session import build_session
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "REFINED_RULES",
     "SEARCH_FREE_RULES",
     "Dataset",
+    "Facts",
     "Kind",
     "Linker",
     "Rule",
