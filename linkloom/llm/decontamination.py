@@ -16,15 +16,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
-from linkloom.llm.constants import constant_array
 from linkloom.llm.documents import corpus_job, document_key, with_findings
+from linkloom.operators.frames import constant_array
 from linkloom.operators.skew import broadcast_if_small, first_per_group, shuffle_partitions, split_join
 from linkloom.sources.scratch import materialize
 
@@ -80,7 +79,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by `n_items`, and the best match (null or 0 if there is none)."""
+    """Per row: `doc_id`, whether it is `contaminated`, by `n_items`, and its best match, else null or 0."""
     matches = find_benchmark_items(docs, benchmark, matching).drop("doc_id")
     best = first_per_group(matches, ["key"], "-similarity, first_word, item_id", F.count("*").alias("n_items"))
     return split_join(docs.select(document_key().alias("key")), best, "key", "left").selectExpr(
@@ -102,7 +101,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def near_fingerprints(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Each window with each `item` that has its `n_words` and a `fingerprint` within the radius, and their `distance`."""
+    """Each window with each `item` that has its `n_words` and a `fingerprint` at a `distance` within the radius."""
     blocks = [range(block, 64, matching.blocks) for block in range(matching.blocks)]
     variants = [
         {"mask": _bit_mask(block), "flips": _bit_mask(flipped)}
@@ -149,7 +148,9 @@ class _Scanner:
         starts = materialize(self._possible_starts(texts))
         suspects = with_findings(texts, materialize(starts.select("key").distinct()), "left_semi")
         spans = starts.groupBy("key").agg(F.collect_list(F.struct("origin", "n_starts")).alias("spans"))
-        worded = suspects.dropDuplicates(["key"]).join(spans, "key").select("key", "spans", _words("row.text").alias("words"))
+        worded = suspects.dropDuplicates(["key"]).join(spans, "key").select(
+            "key", "spans", _words("row.text").alias("words")
+        )
         return worded.select("key", "words", F.inline("spans")).withColumns(
             {
                 "words": F.slice("words", F.col("origin") + 1, F.col("n_starts") + self.sizes[-1] - 1),
@@ -158,7 +159,7 @@ class _Scanner:
         )
 
     def word_rows(self, passages: DataFrame) -> DataFrame:
-        """A row for each word and for the end of a passage: its `hash`, and the `shingle` from there with its `weight`."""
+        """For each word of a passage, and its end: the `hash`, and the `shingle` from there with its `weight`."""
         ended = passages.withColumn("words", F.array_append("words", F.lit(None).cast("string")))
         is_whole = F.col("place") + self.matching.shingle_words < F.size("words")
         words = self._shingles(ended, "passage").withColumn("is_whole", is_whole).drop("words")
@@ -169,25 +170,24 @@ class _Scanner:
 
     def windows(self, stretches: DataFrame, words: DataFrame) -> DataFrame:
         """The fingerprint of each item-sized window of the stretches."""
-        return (
+        return self._fingerprints(
             self._running_counts(words)
             .join(stretches.select("passage", "n_starts"), "passage")
             .selectExpr("passage", "counts", "explode(sequence(0, n_starts - 1)) AS start")
             .select("*", F.explode(constant_array(self.sizes, "int")).alias("n_words"))
             .where("start + n_words < size(counts)")
-            .select("passage", "start", "n_words", self._fingerprint().alias("fingerprint"))
         )
 
     def whole(self, words: DataFrame) -> DataFrame:
         """The fingerprint of each item."""
         spans = self._running_counts(words).selectExpr("*", "0 AS start", "size(counts) - 1 AS n_words")
-        return spans.select(F.col("passage").alias("item"), "n_words", self._fingerprint().alias("fingerprint"))
+        return self._fingerprints(spans).withColumnRenamed("passage", "item")
 
     def _running_counts(self, words: DataFrame) -> DataFrame:
         """Per passage, the `counts` of each bit in the hashes before each place."""
         earlier = Window.partitionBy("passage").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
         lanes = (F.shiftrightunsigned("hash", lane).bitwiseAND(self.counter_ones) for lane in range(self.width))
-        counts = F.array(*(F.coalesce(F.sum(lane).over(earlier), F.lit(0)) for lane in lanes))
+        counts = F.struct(*(F.coalesce(F.sum(lane).over(earlier), F.lit(0)) for lane in lanes))
         return (
             words.repartition(shuffle_partitions(words), "passage")
             .select("passage", "place", counts.alias("counts"))
@@ -203,7 +203,9 @@ class _Scanner:
     def _possible_starts(self, texts: DataFrame) -> DataFrame:
         """Ranges of places that cover the start of every window with enough of the benchmark's shingles."""
         worded = texts.select(document_key().alias("key"), _words("text").alias("words"))
-        known = self._shingles(worded, "key").select("key", "place", "shingle").join(self.lexicon, "shingle", "left_semi")
+        known = self._shingles(worded, "key").select("key", "place", "shingle").join(
+            self.lexicon, "shingle", "left_semi"
+        )
         share = Fraction(self.matching.threshold).limit_denominator(1_000_000)
         spans = (size - self.matching.shingle_words + 1 for size in self.sizes)
         demands = [{"span": span, "needed": math.ceil(share * span)} for span in spans]
@@ -224,16 +226,19 @@ class _Scanner:
             .selectExpr("key", "origin", "last_start - origin + 1 AS n_starts")
         )
 
-    def _fingerprint(self) -> Column:
-        """A counter's second highest bit is set by adding `bias` exactly if it counts more than half of the words."""
-        flag = self.width - 2
-        bias = f"({(1 << flag) - 1} - shiftright(n_words, 1)) * {self.counter_ones}L"
-        lanes = (
-            f"shiftleft(shiftright(counts[start + n_words][{lane}] - counts[start][{lane}] + {bias}, {flag})"
-            f" & {self.counter_ones}L, {lane})"
+    def _fingerprints(self, windows: DataFrame) -> DataFrame:
+        """Adding `bias` sets a counter's second highest bit exactly if it counts more than half of the words.
+
+        The operands are fetched in a step of their own, which keeps the generated code small enough to be compiled.
+        """
+        flag, ones = self.width - 2, f"{self.counter_ones}L"
+        bias = f"({(1 << flag) - 1} - shiftright(n_words, 1)) * {ones} AS bias"
+        bits = " | ".join(
+            f"shiftleft(shiftright(after.col{lane + 1} - before.col{lane + 1} + bias, {flag}) & {ones}, {lane})"
             for lane in range(self.width)
         )
-        return reduce(Column.bitwiseOR, map(F.expr, lanes))
+        operands = windows.selectExpr("*", "counts[start] AS before", "counts[start + n_words] AS after", bias)
+        return operands.selectExpr("passage", "start", "n_words", f"coalesce({bits}, 0) AS fingerprint")
 
 
 def _with_similarity(candidates: DataFrame, words: DataFrame, item_words: DataFrame, matching: Matching) -> DataFrame:
