@@ -15,7 +15,10 @@ from linkloom.sources.store import TableStore
 # A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOB_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,21 +52,24 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str, key: Column |
 
 
 def corpus_job[**P](work: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """A decorator for work in several corpus-sized steps, which bounds the disk that it takes.
+    """A decorator for work in several corpus-sized steps, which bounds the disk and memory that it takes.
 
     The result is stored in the shared folder. Each step's shuffle files are removed as soon as its table is
-    written, rather than at some later garbage collection, and the working tables are removed at the end.
+    written, rather than at some later garbage collection, and the working tables are removed at the end. Texts
+    reach Python in small batches. The session has the settings for this only while the work runs.
     """
     stored_work = keeps_only_result(work)
 
     @wraps(work)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         settings = SparkSession.active().conf
-        earlier = settings.get(_REMOVE_SHUFFLE_FILES)
-        settings.set(_REMOVE_SHUFFLE_FILES, "true")
+        earlier = {name: settings.get(name) for name in _JOB_SETTINGS}
         try:
+            for name, value in _JOB_SETTINGS.items():
+                settings.set(name, value)
             return stored_work(*args, **kwargs)
         finally:
-            settings.set(_REMOVE_SHUFFLE_FILES, earlier)
+            for name, value in earlier.items():
+                settings.set(name, value)
 
     return run
