@@ -13,6 +13,7 @@ Only pairs that are then still in different components remain to be tried, and a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -37,6 +38,7 @@ THRESHOLD = 0.8
 
 PARITY_WORDS = 16
 CHEAP_PAIRS_PER_POSTING = 50
+EDGES_PER_TASK = 500_000
 
 # Says whether two postings, with their `size`, `n_shared` and `position` among their buckets, can be similar.
 type PairFilter = Callable[[Column, Column], Column]
@@ -199,7 +201,9 @@ def _merge(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "parent"))
     if links.isEmpty():
         return links if roots is None else roots
-    return component_roots(links if roots is None else links.union(roots)).select("node", "parent")
+    edges = links if roots is None else links.union(roots)
+    # The more edges a task contracts by itself, the fewer passes remain, so none should get just a small file.
+    return component_roots(edges.coalesce(math.ceil(edges.count() / EDGES_PER_TASK))).select("node", "parent")
 
 
 def _shingle(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
