@@ -41,6 +41,7 @@ CHEAP_PAIRS_PER_POSTING = 50
 EDGES_PER_TASK = 500_000
 
 # Says whether two postings, with their `size`, `n_shared` and `position` among their buckets, can be similar.
+# If they can, one of them must be a *core* posting, which could also be similar to another just like it.
 type PairFilter = Callable[[Column, Column], Column]
 
 
@@ -72,7 +73,7 @@ def parity_bitmap(shingles: str) -> Column:
 def similar_members(members: DataFrame, threshold: Fraction, may_link: PairFilter | None = None) -> DataFrame:
     """Every similar pair of members, once: `node`, `parent` and their `jaccard` similarity."""
     labelled = _labelled(members, None)
-    return _remaining_links(members, labelled, _mixed_buckets(labelled), threshold, may_link)
+    return _remaining_links(members, labelled, _mixed_buckets(labelled, threshold, may_link), threshold, may_link)
 
 
 @keeps_only_result
@@ -85,8 +86,10 @@ def member_components(members: DataFrame, threshold: Fraction, may_link: PairFil
         roots = _merge(roots, _pivot_links(members, postings, order, threshold, may_link))
         discard(postings)
         labelled = _labelled(members, roots)
-        postings = _mixed_buckets(labelled)
-        n_postings, pairs = postings.select(F.count("*"), total(F.when(F.col("is_stray"), F.col("crowd")))).first()
+        postings = _mixed_buckets(labelled, threshold, may_link)
+        n_postings, pairs = postings.select(
+            F.count("*"), total(F.expr("int(is_stray) * if(is_core, crowd, cores)"))
+        ).first()
         if pairs <= CHEAP_PAIRS_PER_POSTING * n_postings or (attempt and 4 * pairs > 3 * pairs_before):
             break
         pairs_before = pairs
@@ -126,20 +129,19 @@ def _postings(labelled: DataFrame) -> DataFrame:
     return exploded.select("bucket", posting.alias("posting"), F.lit(True).alias("is_stray"))
 
 
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """The postings of buckets with several components. A stray is one outside the largest of its bucket."""
-    postings = _postings(labelled)
+def _mixed_buckets(labelled: DataFrame, threshold: Fraction, may_link: PairFilter | None) -> DataFrame:
+    """The postings of buckets with several components and a core. A stray is one outside the largest component."""
+    posting = F.col("posting")
+    postings = _postings(labelled).withColumn("is_core", _plausible(posting, posting, threshold, may_link))
     buckets = (
         postings.groupBy("bucket", "posting.component")
-        .count()
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_core) AS cores"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, component)) AS largest"), F.sum("count").alias("crowd"))
-        .where("crowd > largest.count")
+        .agg(F.expr("max(struct(n, component)) AS largest"), F.expr("sum(n) AS crowd"), F.expr("sum(cores) AS cores"))
+        .where("crowd > largest.n AND cores > 0")
     )
     mixed = split_join(postings, buckets, "bucket")
-    return materialize(
-        mixed.selectExpr("bucket", "posting", "crowd", "posting.component != largest.component AS is_stray")
-    )
+    return materialize(mixed.withColumn("is_stray", F.expr("posting.component != largest.component")).drop("largest"))
 
 
 def _pivot_links(
@@ -160,11 +162,19 @@ def _pivot_links(
 def _remaining_links(
     members: DataFrame, labelled: DataFrame, postings: DataFrame, threshold: Fraction, may_link: PairFilter | None
 ) -> DataFrame:
-    """Pair each stray with everything of another component in its bucket, then expand the groups and verify."""
-    strays = postings.where("is_stray").selectExpr("bucket", "posting AS stray")
+    """Pair the strays with other components in their bucket, then expand the groups and verify.
+
+    A core stray meets all postings, and another only the cores.
+    """
+    strays = postings.where("is_stray").selectExpr(
+        "struct(bucket, is_core AS takes_all) AS meeting", "posting AS stray"
+    )
+    invited = F.explode(F.expr("if(is_core AND cores < crowd, array(true, false), array(true))"))
+    others = postings.withColumn("takes_all", invited)
+    others = others.selectExpr("struct(bucket, takes_all) AS meeting", "posting", "is_stray")
     stray, other = F.col("stray"), F.col("posting")
     pairs = (
-        grid_join(strays, postings.drop("crowd"), "bucket")
+        grid_join(strays, others, "meeting")
         .where("stray.component < posting.component OR NOT is_stray")
         .where(_plausible(stray, other, threshold, may_link) & _bitmaps_allow(stray, other, threshold))
         .selectExpr("struct(stray.group, stray.component) AS team", "struct(posting.group, posting.component) AS other")

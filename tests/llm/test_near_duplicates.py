@@ -81,6 +81,13 @@ def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch, c
     assert sum(verified) < 40 * len(texts)
 
 
+def test_a_large_family_of_near_misses_is_not_paired(spark, monkeypatch):
+    chance, base = random.Random(5), prose("base", 300)
+    texts = [edited(base, *chance.sample(range(2, 298, 3), 7), tag=number) for number in range(500)]
+    monkeypatch.delattr(near_copies, "grid_join")
+    assert jaccard_components(numbered(spark, texts), 3, 0.9).where("doc_id = component_id").count() == len(texts)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
