@@ -164,6 +164,10 @@ def _merged_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame | None:
 
 
 def _merged(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key. Flags and counts are merged first, since Spark does that much faster than collecting sets."""
+    with_sets = [rows for rows in frames if any(kind not in _MERGERS for _, kind in rows.drop(*keys).dtypes)]
+    if 0 < len(with_sets) < len(frames) - 1:
+        frames = [_merged([rows for rows in frames if rows not in with_sets], keys), *with_sets]
     rows = union_all(frames, fill=True)
     values = (
         f"{_MERGERS.get(kind, 'collect_set')}(`{name}`) AS `{name}`" for name, kind in rows.dtypes if name not in keys

@@ -40,10 +40,17 @@ def marginals(evidence: DataFrame, rules: RuleSet) -> DataFrame:
     With refinement rules these describe the refined link, and `round1_probability` is added for the
     candidate. No rule relates two links, so the probabilities of a mention need not sum to 1.
     """
-    columns = {"score": ranking_score(rules), "probability": logistic(log_odds(rules))}
-    if rules.refinement_rules:
-        columns["round1_probability"] = logistic(candidate_log_odds(*_weight_totals(rules)))
-    return evidence.withColumns(columns)
+    if not rules.refinement_rules:
+        return evidence.withColumn("score", log_odds(rules)).withColumn("probability", logistic(F.col("score")))
+    # Naming each step keeps it from being spelled out again in every expression that uses it.
+    totals = dict(zip(("_prior", "_support", "_penalty"), _weight_totals(rules), strict=True))
+    summed = evidence.withColumns(totals).withColumn("_refined", refined_log_odds(*map(F.col, totals)))
+    columns = {
+        "score": F.round("_refined", SCORE_DECIMALS),
+        "probability": logistic(F.col("_refined")),
+        "round1_probability": logistic(candidate_log_odds(*map(F.col, totals))),
+    }
+    return summed.withColumns(columns).drop("_refined", *totals)
 
 
 def factors(evidence: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import broadcast_if_small, hot_keys, keep_matching, salted_join, split_join
+from linkloom.operators.skew import broadcast_if_small, hot_keys, salted_join, split_join
 from linkloom.sources.scratch import materialize
 
 # The highest popularity, compared as text, and the types that the rules look for.
@@ -22,10 +22,10 @@ def popularity_standing(popularity: DataFrame, top: str = TOP_POPULARITY) -> Dat
 
 def qualifier_spans(phrases: DataFrame, qualifiers: DataFrame) -> DataFrame:
     """(doc_id, qualifier, first, last): the smallest and largest sentence in which a document has a qualifier."""
-    said = phrases.select("doc_id", "sentence_id", F.col("mention_text").alias("qualifier"))
+    said = phrases.select("doc_id", "sentence_id", F.col("mention_text").alias("word"))
     return (
-        keep_matching(said, qualifiers.select("qualifier"))
-        .groupBy("doc_id", "qualifier")
+        _listed(said, materialize(qualifiers.selectExpr("qualifier AS word").distinct()))
+        .groupBy("doc_id", F.col("word").alias("qualifier"))
         .agg(F.min("sentence_id").alias("first"), F.max("sentence_id").alias("last"))
     )
 
