@@ -2,7 +2,7 @@
 
 One logistic model reads a document's content, another its metadata. In each exchange both score all unlabelled
 documents, and each model is fitted again on the labels and on documents that the other one is sure about. Their
-scores are calibrated on the true labels, as if each had been left out of the fit, and finally combined.
+scores are calibrated on the true labels, as if each had been left out of the fit, and finally averaged.
 """
 
 from __future__ import annotations
@@ -133,7 +133,8 @@ def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -
             lessons = _sample(lessons, sizes, exchange)
             log.info("exchange %d: the %s view labels %d documents for the other", exchange, teacher, len(lessons))
             fits[pupil] = _fit_view(labelled, pupil, lessons)
-    combined = _calibrate(np.column_stack([fits[view][1] for view in VIEWS]), targets)
+    # The views agree too closely for separate weights to be fitted, so only their mean is calibrated again.
+    combined = _calibrate(np.mean([fits[view][1] for view in VIEWS], axis=0)[:, None], targets)
     return {view: fit[0] for view, fit in fits.items()}, combined
 
 
@@ -177,7 +178,8 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         odds = [models[view](_matrix(batch[view], np.float64)) if models else np.zeros(len(batch)) for view in VIEWS]
-        odds.append(combined(np.column_stack(odds)) if combined else np.mean(odds, axis=0))
+        mean = np.mean(odds, axis=0)
+        odds.append(combined(mean[:, None]) if combined else mean)
         # Rounding hides the last digits, which depend on where in a batch a row lies.
         chances = [(_logistic(column) * batch["has_words"].to_numpy(zero_copy_only=False)).round(9) for column in odds]
         yield pa.record_batch(
