@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -43,13 +42,7 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end_of_text = max(ranks.values()) + 1
         self.dtype = np.promote_types(np.uint16, np.min_scalar_type(self.end_of_text))
-        encode, code = self.encoding.encode_ordinary, self.dtype.char
-
-        @lru_cache(CACHED_WORDS)
-        def encode_word(word: bytes) -> bytes:
-            return array(code, encode(word.decode(errors="replace"))).tobytes()
-
-        self._encode_word = encode_word
+        self._words = _EncodedWords(self.encoding, self.dtype.char)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end-of-text id. The names of special tokens are ordinary text."""
@@ -62,10 +55,24 @@ class Tokenizer:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
         distinct = words.dictionary_encode()
-        encoded = list(map(self._encode_word, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        encoded = list(map(self._words.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
         ids = Ragged(np.frombuffer(b"".join(encoded), self.dtype), offsets_of(lengths)).take(
             distinct.indices.to_numpy()
         )
         bounds = ids.offsets[np.searchsorted(cuts, offsets)]
         return Ragged(np.insert(ids.values, bounds[1:], self.end_of_text), bounds + np.arange(len(bounds)))
+
+
+class _EncodedWords(dict):
+    """The packed ids of each word asked for. It starts afresh when full, which takes half the memory of an LRU list."""
+
+    def __init__(self, encoding: tiktoken.Encoding, type_code: str):
+        super().__init__()
+        self._encode, self._type_code = encoding.encode_ordinary, type_code
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = array(self._type_code, self._encode(word.decode(errors="replace"))).tobytes()
+        return ids
