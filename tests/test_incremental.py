@@ -16,6 +16,7 @@ from linkloom.operators.frames import small_table
 from linkloom.plans import linking, maintenance, streams
 from linkloom.plans.maintenance import AnnotatedCorpus, LinkTable
 from linkloom.plans.sql import statement, with_relations
+from linkloom.sources.schemas import INPUT_SCHEMAS
 from linkloom.sources.store import TableStore
 from linkloom.streaming.mentions import ContextLinkStream, DailyEntityCountStream, MentionLinkStream
 from tests.support import assert_same_rows, rows_of, settings, sql_result, write_rows
@@ -111,6 +112,20 @@ def test_a_file_with_an_old_date_is_still_read(spark, tangled_dir, tmp_path):
     assert board.first().n_lines == 2
 
 
+@pytest.mark.parametrize("kind", [MentionLinkStream, ContextLinkStream, DailyEntityCountStream])
+def test_a_stream_merges_its_history_by_itself_and_still_finds_late_rows_there(spark, tangled_dir, tmp_path, kind):
+    def fed(name, parts):
+        stream = kind(Dataset(spark, tangled_dir), "", TableStore(spark, tmp_path / name))
+        for batch, rows in enumerate(parts):
+            stream.apply_batch(small_table(spark, rows, INPUT_SCHEMAS["mention"]).coalesce(1), batch)
+        return stream.result()
+
+    parts = deliveries(TABLES["mention"], count=5)
+    gradual = fed("gradual", [*parts[:-1], parts[-1] + parts[0]])
+    assert any("/from=0-to=3/" in path for path in gradual.inputFiles())
+    assert_same_rows(gradual, fed("at once", [TABLES["mention"]]))
+
+
 @pytest.mark.parametrize("kind", [MentionLinkStream, ContextLinkStream, DailyEntityCountStream])
 def test_a_crash_before_or_after_writing_a_batch_changes_nothing(spark, tangled_dir, tmp_path, kind):
     def stream(name):
