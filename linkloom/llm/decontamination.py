@@ -52,8 +52,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
     Returns `key`, `doc_id`, `item_id`, the window's `first_word` (from 0) and `n_words`, the Hamming `distance` and
     the `similarity`. Of equally good windows the earliest counts. Words are runs of letters, marks and digits, so
-    case, punctuation and spacing do not matter. Null and empty texts hold nothing, and an item with fewer words
-    than a shingle is found nowhere. Repeated rows of either table give one match.
+    case, punctuation and spacing do not matter. A text shorter than the longest item is filled up with blanks that
+    match nothing. Null and empty texts hold nothing, and an item with fewer words than a shingle is found nowhere.
+    Repeated rows of either table give one match.
     """
     matching = matching or Matching()
     worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= matching.shingle_words)
@@ -148,10 +149,11 @@ class _Scanner:
         starts = materialize(self._possible_starts(texts))
         suspects = with_findings(texts, materialize(starts.select("key").distinct()), "left_semi")
         spans = starts.groupBy("key").agg(F.collect_list(F.struct("origin", "n_starts")).alias("spans"))
-        worded = suspects.dropDuplicates(["key"]).join(spans, "key").select(
-            "key", "spans", _words("row.text").alias("words")
-        )
-        return worded.select("key", "words", F.inline("spans")).withColumns(
+        distinct = suspects.dropDuplicates(["key"]).join(spans, "key")
+        worded = distinct.select("key", "spans", _words("row.text").alias("words"))
+        blanks = F.array_repeat(F.lit(None).cast("string"), self.sizes[-1] - F.size("words"))
+        padded = worded.withColumn("words", F.concat("words", blanks))
+        return padded.select("key", "words", F.inline("spans")).withColumns(
             {
                 "words": F.slice("words", F.col("origin") + 1, F.col("n_starts") + self.sizes[-1] - 1),
                 "passage": F.monotonically_increasing_id(),

@@ -35,7 +35,8 @@ def scan_every_window(texts, items, word_hashes, matching):
         return sum(n * math.ceil(1000 * math.log1p(len(items) / holders.get(key, 1))) for key, n in shingles.items())
 
     holders = Counter(shingle for item in items for shingle in bag(item))
-    for doc_id, words in enumerate(texts):
+    for doc_id, text in enumerate(texts):
+        words = text + [None] * (max(map(len, items)) - len(text))
         for item_id, item in enumerate(items):
             found = []
             for start in range(len(words) - len(item) + 1):
@@ -61,11 +62,13 @@ def test_matches_equal_a_scan_of_every_window(spark, matching):
             words += [chance.choice(vocabulary) if chance.random() < rate else word for word in item]
             words += chance.choices(vocabulary, k=chance.choice([0, 1, 30]))
         texts.append(words)
+    texts += [item[:-2] for item in items]
 
-    hashes = dict(spark.range(1).select(F.explode(F.lit(vocabulary))).select("col", F.xxhash64("col")).collect())
+    spelled = small_table(spark, zip([*vocabulary, None]), "word string")
+    hashes = dict(spelled.select("word", F.xxhash64("word")).collect())
     docs, table = numbered(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items)))
     expected = sorted(scan_every_window(texts, items, hashes, matching))
-    assert len(expected) > 60
+    assert len(expected) > 60 and (65, 5, 0) in [match[:3] for match in expected]
     assert rows_of(find_benchmark_items(docs, table, matching).drop("key")) == expected
 
 
