@@ -39,9 +39,8 @@ _MERGERS = {"boolean": "bool_or", "int": "sum", "bigint": "sum"}
 def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
     """The scope's candidates with the columns of refinement rules. No link is added or removed."""
     facts = list(dict.fromkeys(facts for rule in rules for facts in rule.facts))
-    of_entities, of_mentions = (
-        [one for one in facts if (one.about == "entity_id") == wanted] for wanted in (True, False)
-    )
+    of_entities = [one for one in facts if one.about == "entity_id"]
+    of_mentions = [one for one in facts if one not in of_entities]
     described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
     links, mention_facts, found = concurrently(
         scope.data.spark,
@@ -153,10 +152,8 @@ def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> Data
 
 def _merged_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame | None:
     """One row per entity, or per mention, with all that `facts` say about it."""
-    about = defaultdict(list)
-    for one, rows in zip(
-        facts, concurrently(scope.data.spark, *(partial(one.find, scope) for one in facts)), strict=True
-    ):
+    found, about = concurrently(scope.data.spark, *(partial(one.find, scope) for one in facts)), defaultdict(list)
+    for one, rows in zip(facts, found, strict=True):
         about[one.about].append(rows)
     if "mid" in about:
         about["mention_id"].append(scope.by_mention(union_all(about.pop("mid"), fill=True)))
