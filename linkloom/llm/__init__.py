@@ -7,6 +7,7 @@ They share these conventions:
 - Where documents compete, the smallest id wins, null ids come last, and the digest of the text breaks ties.
 - Operators read only the columns that they name, so other columns may have any name. Filters return their
   input's columns unchanged; an operator that adds columns replaces those of the same name.
+- A text is always processed whole, however long it is.
 - An empty input gives an empty result with the usual columns.
 """
 

@@ -166,12 +166,10 @@ def _remaining_links(
 
     A core stray meets all postings, and another only the cores.
     """
-    strays = postings.where("is_stray").selectExpr(
-        "struct(bucket, is_core AS takes_all) AS meeting", "posting AS stray"
-    )
+    strays = postings.where("is_stray").selectExpr("xxhash64(bucket, is_core) AS meeting", "posting AS stray")
     invited = F.explode(F.expr("if(is_core AND cores < crowd, array(true, false), array(true))"))
     others = postings.withColumn("takes_all", invited)
-    others = others.selectExpr("struct(bucket, takes_all) AS meeting", "posting", "is_stray")
+    others = others.selectExpr("xxhash64(bucket, takes_all) AS meeting", "posting", "is_stray")
     stray, other = F.col("stray"), F.col("posting")
     pairs = (
         grid_join(strays, others, "meeting")
