@@ -168,6 +168,7 @@ def test_tagged_names_are_typed_and_ready_for_linking(spark, inputs, tmp_path):
 
 
 def test_the_tagger_finds_whole_names(spark, inputs):
+    # These sentences are made up for the test.
     sentences = {
         "He left the Bank of England for the University of Michigan.": [
             ("Bank of England", "ORGANIZATION"),
