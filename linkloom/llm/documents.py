@@ -41,13 +41,13 @@ def word_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str, key: Column | None = None) -> DataFrame:
-    """Join documents with a stored, narrow table that has at most one row per `key`, by default the `document_key`.
+def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents with a stored, narrow table that has at most one row per `key`, their `document_key`.
 
     Each input row is wrapped in the struct `row`, where none of its columns can clash with another. Texts are
     shuffled only if there are too many findings to broadcast.
     """
-    keyed = docs.select(F.struct("*").alias("row"), (document_key() if key is None else key).alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     return split_join(keyed, broadcast_if_small(findings), "key", how)
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
-from linkloom.llm.documents import corpus_job, document_key, with_findings, word_count
+from linkloom.llm.documents import corpus_job, document_key, word_count
 from linkloom.llm.running_totals import with_offsets
 from linkloom.operators.frames import count_at_most, small_table
+from linkloom.operators.skew import split_join
 from linkloom.sources.scratch import materialize
 
 LARGEST_BLOCK = 2048
@@ -87,12 +88,13 @@ def mix_sources(
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as its mix takes it.
+    """The rows of `docs`, each as often as its mix takes it, shuffled so that every task gets a like part of the mix.
 
     Texts stay whole: the two documents at the ends of a source's selection are rounded to the nearest number of copies.
     """
     copies = mix.groupBy("key").agg(F.expr("int(round(try_divide(sum(taken), sum(size)))) AS copies"))
-    chosen = with_findings(docs, materialize(copies.where("copies > 0")), "inner", _row_key())
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("key"))
+    chosen = split_join(rows, copies.where("copies > 0"), "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
