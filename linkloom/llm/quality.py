@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import sliced, utf8_bytes
 from linkloom.llm.documents import corpus_job
 from linkloom.llm.quality_features import views
-from linkloom.operators.skew import broadcast_if_small, split_join
-from linkloom.sources.scratch import materialize
+from linkloom.operators.skew import split_join
+from linkloom.sources.scratch import materialize, materialize_all
 
 log = logging.getLogger(__name__)
 
 VIEWS = ("content", "metadata")
 RIDGE = 0.1
 
+# What stands for a row while labels are joined and samples drawn. Rows with one `row_key` have the same features.
+_ROW = ["doc_id", "draw", "row_key"]
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -67,10 +70,12 @@ def score_quality(
     0.5 and are kept. Repeated rows score alike.
     """
     training = training or CoTraining()
-    featured = _featured(docs, labels, facts, label, training.seed)
-    usable = featured.where("has_words")
-    labelled = _sample(usable.where("label IS NOT NULL").withColumn("stratum", F.lit(0)), [training.max_labelled], 0)
-    models, combined = _co_train(labelled, usable.where("label IS NULL"), training) if len(labelled) else ({}, None)
+    featured, verdicts = materialize_all(_featured(docs, facts, training.seed), _verdicts(labels, label))
+    # Labels compress so well that Spark, going by the size of their files, would broadcast millions of them.
+    usable, verdicts = featured.where("has_words"), verdicts.hint("merge")
+    known = materialize(split_join(usable.select(*_ROW), verdicts, "doc_id"))
+    labelled = _sample(usable, known.withColumn("stratum", F.lit(0)), [training.max_labelled], 0)
+    models, combined = _co_train(labelled, usable, verdicts, training) if len(labelled) else ({}, None)
     scores = _scores(featured, models, combined, ["doc_id"])
     return scores.withColumn("keep", F.col("score") >= 0.5)
 
@@ -105,32 +110,36 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray)
     return Linear(coefficients[:-1], float(coefficients[-1])), left_out
 
 
-def _featured(docs: DataFrame, labels: DataFrame, facts: Sequence[Column | str], label: str, seed: int) -> DataFrame:
+def _featured(docs: DataFrame, facts: Sequence[Column | str], seed: int) -> DataFrame:
     hashed_facts = F.array(F.lit(0), *(F.xxhash64(F.lit(number), fact) for number, fact in enumerate(facts)))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "text", hashed_facts.alias("facts"))
     featured = rows.mapInArrow(_featurize, "doc_id long, draw long, has_words boolean, content binary, metadata binary")
+    return featured.withColumn("row_key", F.xxhash64("draw", "metadata"))
+
+
+def _verdicts(labels: DataFrame, label: str) -> DataFrame:
     votes = labels.select("doc_id", F.col(label).try_cast("double").alias("vote")).where("vote IN (0, 1)")
     majority = votes.groupBy("doc_id").agg(F.avg("vote").alias("vote")).where("vote != 0.5")
-    verdicts = materialize(majority.select("doc_id", F.round("vote").alias("label")))
-    return materialize(split_join(featured, broadcast_if_small(verdicts), "doc_id", "left"))
+    return majority.select("doc_id", F.round("vote").alias("label"))
 
 
-def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -> tuple[dict[str, Linear], Linear]:
+def _co_train(
+    labelled: pa.Table, featured: DataFrame, verdicts: DataFrame, training: CoTraining
+) -> tuple[dict[str, Linear], Linear]:
     targets = labelled["label"].to_numpy()
     fits = {view: _fit_view(labelled, view) for view in VIEWS}
     for exchange in range(1, training.exchanges + 1):
-        scored = _scores(unlabelled, {view: fit[0] for view, fit in fits.items()}, None, ["draw", *VIEWS])
+        scored = _scores(featured, {view: fit[0] for view, fit in fits.items()}, None, _ROW)
+        scored = materialize(split_join(scored, verdicts, "doc_id", "left_anti").drop("doc_id", "score"))
         # The lessons grow with each exchange, and keep the proportion of the classes among the labels.
         size = training.max_pseudo_labelled * exchange / training.exchanges
         sizes = [int(size * (1 - targets.mean())), int(size * targets.mean())]
         for teacher, pupil in zip(VIEWS, reversed(VIEWS), strict=True):
             chance = F.col(f"{teacher}_score")
             sure = scored.where(F.greatest(chance, 1 - chance) >= training.confidence)
-            lessons = sure.select(
-                "draw", pupil, F.round(chance).alias("label"), F.round(chance).cast("int").alias("stratum")
-            )
-            lessons = _sample(lessons, sizes, exchange)
+            lessons = sure.withColumns({"label": F.round(chance), "stratum": F.round(chance).cast("int")})
+            lessons = _sample(featured.drop(teacher), lessons, sizes, exchange)
             log.info("exchange %d: the %s view labels %d documents for the other", exchange, teacher, len(lessons))
             fits[pupil] = _fit_view(labelled, pupil, lessons)
     # The views agree too closely for separate weights to be fitted, so only their mean is calibrated again.
@@ -159,13 +168,17 @@ def _calibrate(odds: np.ndarray, labels: np.ndarray) -> Linear:
     return fit_logistic(odds * is_informative, targets, np.ones(len(labels)))[0]
 
 
-def _sample(rows: DataFrame, sizes: Sequence[int], salt: int) -> pa.Table:
-    """About `sizes[s]` rows of each `stratum` s, and never more than their sum, in a repeatable order."""
+def _sample(featured: DataFrame, rows: DataFrame, sizes: Sequence[int], salt: int) -> pa.Table:
+    """About `sizes[s]` rows of each `stratum` s, and never more than their sum, in a repeatable order.
+
+    They are drawn from the narrow `rows`, which give the `label`. Only the chosen ones get their features.
+    """
     counts = dict(rows.groupBy("stratum").count().collect())
     rates = F.lit([size / counts.get(stratum, 1) for stratum, size in enumerate(sizes)])
-    drawn = rows.withColumn("draw", F.xxhash64("draw", F.lit(salt)))
-    is_chosen = F.col("draw") / 2.0**64 + 0.5 < rates[F.col("stratum")]
-    return drawn.where(is_chosen).orderBy("draw").limit(sum(sizes)).toArrow()
+    draw = F.xxhash64("draw", F.lit(salt))
+    chosen = rows.where(draw / 2.0**64 + 0.5 < rates[F.col("stratum")]).orderBy(draw).limit(sum(sizes))
+    found = featured.join(F.broadcast(chosen.select("row_key", "label").distinct()), "row_key")
+    return found.orderBy(draw).limit(sum(sizes)).toArrow()
 
 
 def _scores(featured: DataFrame, models: dict[str, Linear], combined: Linear | None, kept: list[str]) -> DataFrame:

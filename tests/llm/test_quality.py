@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from linkloom.llm import quality
 from linkloom.llm.quality import RIDGE, CoTraining, fit_logistic, score_quality
 from linkloom.operators.frames import small_table
 from tests.llm.support import ODD_ROWS, documents, split_words, with_clashing_columns, words
@@ -45,6 +46,21 @@ def test_the_views_teach_each_other_and_score_unlabelled_documents_correctly(spa
         assert np.mean([(row[view] >= 0.5) == is_good(row.doc_id) for row in scores]) >= 0.95
 
 
+def test_each_exchange_scores_the_documents_once_and_returns_no_features(spark, docs, monkeypatch):
+    scored, score = spark.sparkContext.accumulator(0), quality._score
+
+    def counted(batches, **arguments):
+        for batch in score(batches, **arguments):
+            assert "content" not in batch.schema.names
+            scored.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(quality, "_score", counted)
+    few = labels(spark, [(number, int(is_good(number))) for number in range(72)])
+    assert score_quality(docs, few, training=CoTraining(exchanges=1)).count() == 1200
+    assert scored.value == 2 * 1200
+
+
 def test_scores_are_calibrated_to_noisy_labels_and_do_not_depend_on_partitions(spark, docs):
     flipped = np.random.default_rng(0).random(1000) < 0.15
     noisy = labels(spark, [(number, int(is_good(number) != flipped[number])) for number in range(1000)])
