@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import trigram_set, word_set
+from linkloom.operators.sieve import may_match
 from linkloom.operators.skew import drop_matching, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
@@ -48,11 +49,12 @@ def one_edit_matches(texts: DataFrame, entities: DataFrame) -> DataFrame:
             "*", "explode(sequence(0, greatest(length - 1, 0), width)) AS start"
         )
         around_block = "left(text, start), right(text, length - start - width)"
-        return blocks.selectExpr("id", f"xxhash64(length, start, {around_block})")
+        return blocks.selectExpr("id", f"xxhash64(length, start, {around_block}) AS signature")
 
     texts, names = _sides(texts, entities)
     of_texts = signatures(texts, "array(length(text))")
     of_names = signatures(names, "sequence(length(text) - 1, length(text) + 1)")
+    of_names = may_match(of_names, of_texts.select("signature"))
     close = _pair_up(of_texts, of_names, texts, names).where(F.levenshtein("mention_text", "entity_name", 1) == 1)
     return split_join(close, entities.distinct(), "entity_name").select("mention_text", "entity_id").distinct()
 
@@ -123,7 +125,9 @@ def _sides(texts: DataFrame, entities: DataFrame, to_set: Callable[[str], Column
 
 def _pair_up(of_texts: DataFrame, of_names: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
     """The texts and names that share a signature, side by side and once each."""
-    meetings = split_join(of_texts.toDF("text_id", "signature"), of_names.toDF("name_id", "signature"), "signature")
+    # Spark takes the signatures to be as small as the table that they are made from, and would broadcast them.
+    of_names = of_names.toDF("name_id", "signature").hint("merge")
+    meetings = split_join(of_texts.toDF("text_id", "signature"), of_names, "signature")
     texts = texts.withColumnsRenamed({"id": "text_id", "text": "mention_text", "items": "text_items"})
     names = names.withColumnsRenamed({"id": "name_id", "text": "entity_name", "items": "name_items"})
     return split_join(split_join(meetings.drop("signature").distinct(), texts, "text_id"), names, "name_id")
