@@ -72,7 +72,7 @@ class LinkTable:
         names, batch = self._linker.rules.names, self._links.next_batch()
         linker = self._linker.for_delivery(mention)
         fresh = linker.candidates()
-        known = materialize(self._links.read(keys=linker.data.mentions.select("mention_id")))
+        known = self._links.read_for_join(linker.data.mentions.select("mention_id"))
         both = fresh.alias("fresh").join(known.alias("known"), LINK, "left")
         changed = both.where(" OR ".join(f"(fresh.`{name}` AND known.`{name}` IS NOT TRUE)" for name in names))
         flags = (f"fresh.`{name}` OR known.`{name}` IS TRUE AS `{name}`" for name in names)

@@ -12,7 +12,7 @@ import json
 import math
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.operators.frames import constant_array, count_at_most, small_table
-from linkloom.operators.skew import first_per_group, keep_matching
+from linkloom.operators.sieve import cannot_match, may_match, may_match_many
+from linkloom.operators.skew import first_per_group, split_join
 from linkloom.sources import filesystem
 from linkloom.sources.store import TableStore
 
@@ -78,7 +79,16 @@ class AppendTable:
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The rows of the table, or just those whose `sorted_by` occurs in that column of the stored frame `keys`."""
-        return self._read(self._runs(before), keys)
+        runs = self._runs(before)
+        if keys is None or not runs:
+            return self._read(runs)
+        # Keys compress so well that Spark, going by the size of their files, would broadcast millions of them.
+        wanted = keys.select(self.sorted_by).distinct().hint("merge")
+        return split_join(self._read(runs, keys), wanted, self.sorted_by).selectExpr(*self._columns)
+
+    def read_for_join(self, keys: DataFrame) -> DataFrame:
+        """The rows of `keys` and a few others, perhaps outdated. That saves a shuffle if a join drops those anyway."""
+        return self._read(self._runs(), keys)
 
     def compact(self) -> None:
         """Merge all batches into one folder, for a table that will be read much more often than changed."""
@@ -87,17 +97,17 @@ class AppendTable:
 
     def _read(self, runs: Sequence[_Run], keys: DataFrame | None = None) -> DataFrame:
         if keys is None or not runs:
-            return self._combine([[f"{self.path}/{run.name}"] for run in runs], self._scan).selectExpr(*self._columns)
-        keys = keys.select(self.sorted_by)
-        # Recent batches are not sorted yet, but where keys grow with time their statistics still rule most out.
-        in_range = F.col(self.sorted_by).between(*keys.select(F.min(self.sorted_by), F.max(self.sorted_by)).first())
-        rows = self._combine(
-            self._paths_with(keys, runs), lambda paths: keep_matching(self._scan(paths).where(in_range), keys)
-        )
-        return rows.selectExpr(*self._columns)
-
-    def _combine(self, paths_by_run: list[list[str]], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        return scan([path for paths in paths_by_run for path in paths])
+            rows = self._scan([f"{self.path}/{run.name}" for run in runs])
+        else:
+            keys = keys.select(self.sorted_by)
+            # Recent batches are not sorted yet, but where keys grow with time their statistics still rule most out.
+            in_range = F.col(self.sorted_by).between(*keys.select(F.min(self.sorted_by), F.max(self.sorted_by)).first())
+            rows = may_match_many(self._scan(self._paths_with(keys, runs)).where(in_range), keys)
+        return (self._current(rows) if len(runs) > 1 else rows).selectExpr(*self._columns)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Those rows of several runs that no later one replaces."""
+        return rows
 
     def _runs(self, before: float = math.inf) -> list[_Run]:
         """The fewest complete folders that hold the batches before a number, oldest first."""
@@ -124,7 +134,7 @@ class AppendTable:
         filesystem.write_note(self.spark, f"{folder}/{MARKER}", json.dumps(files.agg(F.min(key), F.max(key)).collect()))
         return merged
 
-    def _paths_with(self, keys: DataFrame, runs: Sequence[_Run]) -> list[list[str]]:
+    def _paths_with(self, keys: DataFrame, runs: Sequence[_Run]) -> list[str]:
         """For each run its folder or, if that is merged, those of its files whose range holds one of the keys."""
         ranges = {
             run: json.loads(filesystem.read_note(self.spark, f"{self.path}/{run.name}/{MARKER}"))
@@ -142,7 +152,7 @@ class AppendTable:
             held = (name for name, low, high in ranges[run] if bisect_left(reached, low) < bisect_right(reached, high))
             return [f"{self.path}/{run.name}/{name}" for name in held]
 
-        return [paths(run) for run in runs]
+        return [path for run in runs for path in paths(run)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some files or folders, each with the number of the last batch of its folder."""
@@ -160,12 +170,10 @@ class UpsertTable(AppendTable):
         super().__init__(store, name, schema, sorted_by=keys[0])
         self.keys = list(keys)
 
-    def _combine(self, paths_by_run: list[list[str]], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        """The newest row of each key. The oldest run, usually by far the largest, is only filtered."""
-        oldest = super()._combine(paths_by_run[:1], scan)
-        if len(paths_by_run) <= 1:
-            return oldest
-        newer = super()._combine(paths_by_run[1:], scan)
-        if len(paths_by_run) > 2:
-            newer = first_per_group(newer, self.keys, f"-{_BATCH}")
-        return oldest.join(newer, self.keys, "left_anti").unionByName(newer)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The newest row of each key. Only rows whose `sorted_by` occurs in several runs are shuffled for that."""
+        hashed = rows.withColumn("_hash", F.xxhash64(self.sorted_by))
+        spans = hashed.groupBy("_hash").agg((F.min(_BATCH) < F.max(_BATCH)).alias("recurs"))
+        recurring = spans.where("recurs").select("_hash")
+        newest = first_per_group(may_match(hashed, recurring).drop("_hash"), self.keys, f"-{_BATCH}")
+        return cannot_match(hashed, recurring).drop("_hash").unionByName(newest)
