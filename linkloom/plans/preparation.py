@@ -133,7 +133,7 @@ def write_base_tables(data: Dataset, store: TableStore, strict: bool = False) ->
             enforce(stored, BASE_TABLE_CHECKS)
 
     def write_other_tables(draft: TableStore) -> None:
-        draft.save_all({"mentions": prepare.build_marked_mentions(data.spread("mention"), data["asquery"]), **rejected})
+        draft.save_all({"mentions": prepare.build_marked_mentions(data["mention"], data["asquery"]), **rejected})
 
     with store.draft() as draft:
         concurrently(data.spark, partial(write_keyed_tables, draft), partial(write_other_tables, draft))
