@@ -12,6 +12,7 @@ from linkloom.functions.probability import logistic
 from linkloom.functions.text import lowercase
 from linkloom.operators.evidence import rules_that_hold
 from linkloom.operators.frames import without_nulls
+from linkloom.operators.sieve import may_match
 from linkloom.operators.skew import first_per_group, grid_join, split_join
 
 QUERY_KEY = ["query_id", "doc_id", "text_lc"]
@@ -57,6 +58,11 @@ def query_results(query_mentions: DataFrame, marginals: DataFrame) -> DataFrame:
     return split_join(marginals, query_mentions, "mention_id").selectExpr("query_id", "* EXCEPT (query_id)")
 
 
+def query_results_of_corpus(query_mentions: DataFrame, marginals: DataFrame) -> DataFrame:
+    """`query_results` from the links of a whole corpus. Those that no query asks about are not shuffled."""
+    return query_results(query_mentions, may_match(marginals, query_mentions.select("mention_id")))
+
+
 def external_ids(id_map: DataFrame) -> DataFrame:
     """(entity_id, external_id): the smallest external id of each mapped entity."""
     return id_map.groupBy("entity_id").agg(F.min("external_id").alias("external_id"))

@@ -138,7 +138,7 @@ class StagedRun:
 
     def _answer(self) -> None:
         linker = self._linker()
-        answers = linker.answers(decisions.query_results(linker.query_mentions, self.store.load("marginals")))
+        answers = linker.answers(decisions.query_results_of_corpus(linker.query_mentions, self.store.load("marginals")))
         self.store.save("answers", answers.select(*ANSWER_SCHEMA.names))
 
     def _linker(self) -> Linker:

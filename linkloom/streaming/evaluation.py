@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from linkloom.dataset import Dataset
 from linkloom.operators import decisions
 from linkloom.operators.answer_files import AnswerKey, parse_run_lines
-from linkloom.operators.skew import keep_matching, split_join
+from linkloom.operators.sieve import may_match
+from linkloom.operators.skew import split_join
 from linkloom.sources.batches import UpsertTable
 from linkloom.sources.scratch import materialize
 from linkloom.sources.store import TableStore
@@ -37,7 +38,7 @@ class QueryAnswerStream(Stream):
     @cached_property
     def _winners(self) -> DataFrame:
         offered = decisions.offered_keys(self.data.queried_mentions).dropna()
-        links = keep_matching(self._marginals, offered.select("mention_id"))
+        links = may_match(self._marginals, offered.select("mention_id"))
         results = split_join(decisions.best_links(links), offered, "mention_id")
         return materialize(decisions.mapped_winners(results, self.data["id_map"], per=decisions.QUERY_KEY))
 
