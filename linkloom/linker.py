@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from linkloom.concurrency import computed_once, concurrently
 from linkloom.dataset import Dataset, Scope
 from linkloom.operators import decisions, inference
-from linkloom.operators.evidence import LINK, refine
+from linkloom.operators.evidence import LINK, StandIns, refine
 from linkloom.operators.skew import Grids, split_join
 from linkloom.proposals import Proposals
 from linkloom.rules.catalog import DEFAULT_RULES
-from linkloom.rules.model import RuleSet
+from linkloom.rules.model import Rule, RuleSet
 from linkloom.sources.scratch import materialize
 
 BEST_LINK_SCHEMA = "mention_id string, entity_id string, score double, probability double, n_candidates long"
 
+# A plain mention has its text for a stand-in, and any other has one of its own. No text or id starts with a space.
+_SHARED_STAND_IN, _OWN_STAND_IN = "coalesce(mention_text, '  ')", "concat(' ', mention_id)"
+
 
 class Linker:
     """Proposes, refines, scores and chooses links.
@@ -60,10 +63,17 @@ class Linker:
         """
         return refine(self.rules.refinement_rules, Scope(self.data, mentions, candidates))
 
+    def refine_corpus(self, rules: Sequence[Rule]) -> DataFrame:
+        """The candidate links of the whole corpus, with a column for each of some refinement rules."""
+        scope = Scope(self.data, store_candidates=lambda: materialize(self.candidates()))
+        return refine(rules, scope, self._stand_ins() if self.proposals.follow_from_text else None)
+
     def evidence(self, mentions: DataFrame | None = None) -> DataFrame:
         """The candidate links, with a column for every rule."""
         if not self.rules.refinement_rules:
             return self.candidates(mentions)
+        if mentions is None:
+            return self.refine_corpus(self.rules.refinement_rules)
         return self.refine(lambda: materialize(self.candidates(mentions)), mentions)
 
     def marginals(self, mentions: DataFrame | None = None) -> DataFrame:
@@ -126,6 +136,18 @@ class Linker:
     def _special_candidates(self) -> DataFrame:
         return self.proposals.evidence(self._corpus.special_mentions, self._hot_keys)
 
+    def _stand_ins(self) -> StandIns:
+        self._prepare_corpus(lambda: self._hot_keys)
+        plain, special = self.data.mentions.where("is_plain"), self._corpus.special_mentions
+        texts = materialize(plain.select("mention_text").distinct())
+        texts = texts.selectExpr(f"{_SHARED_STAND_IN} AS mention_id", "mention_text")
+        own_links = self._special_candidates().selectExpr(f"{_OWN_STAND_IN} AS mention_id", "* EXCEPT (mention_id)")
+        links = own_links.unionByName(self.proposals.look_up(texts, self.proposals.by_text, {}).drop("mention_text"))
+        scope = Scope(self.data, texts.union(special.selectExpr(_OWN_STAND_IN, "mention_text")), lambda: links)
+        members = plain.selectExpr("mention_id", f"{_SHARED_STAND_IN} AS stand_in")
+        members = members.union(special.select("mention_id").distinct().selectExpr("mention_id", _OWN_STAND_IN))
+        return StandIns(scope, members, self._hot_keys["mention_text"])
+
     def _best(self, evidence: DataFrame) -> DataFrame:
         return decisions.best_links(inference.marginals(evidence, self.rules).selectExpr(*LINK, "score", "probability"))
 

@@ -4,7 +4,8 @@ Between shuffles the candidate rules of a link travel as bits, 63 to a number. O
 a rule and combines different rules in the same step, so any number of rules costs one aggregation.
 
 Refinement works the same way with facts. All that the rules want to know about entities is merged into one table,
-and all about mentions into another, so the links are joined twice however many rules there are.
+and all about mentions into another, so the links are joined twice however many rules there are. The links of a
+whole corpus are not joined at all: see `StandIns`.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import batched
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from linkloom.concurrency import concurrently
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.frames import union_all
-from linkloom.operators.skew import split_join
+from linkloom.operators.skew import Grids, salted_join, split_join
 from linkloom.rules.model import Facts, Rule
 from linkloom.sources.scratch import materialize
 
@@ -36,20 +37,26 @@ _RULES_PER_WORD = 63
 _MERGERS = {"boolean": "bool_or", "int": "sum", "bigint": "sum"}
 
 
-def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
+class StandIns(NamedTuple):
+    """A corpus in which one stand-in takes the place of all the mentions that have the same text and candidates.
+
+    `scope` has the stand-ins as its mentions, `members` is (mention_id, stand_in) for every real mention, and `hot`
+    lists the stand-ins that make the most links. Facts are joined to these two sides, which are multiplied out last.
+    """
+
+    scope: Scope
+    members: DataFrame
+    hot: Grids
+
+
+def refine(rules: Sequence[Rule], scope: Scope, stand_ins: StandIns | None = None) -> DataFrame:
     """The scope's candidates with the columns of refinement rules. No link is added or removed."""
     facts = list(dict.fromkeys(facts for rule in rules for facts in rule.facts))
-    of_entities = [one for one in facts if one.about == "entity_id"]
-    of_mentions = [one for one in facts if one not in of_entities]
-    described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
-    links, mention_facts, found = concurrently(
+    links, found = concurrently(
         scope.data.spark,
-        lambda: described.candidates,
-        partial(_merged_facts, of_mentions, described),
+        partial(_with_shared_facts, facts, scope, stand_ins) if stand_ins else partial(_with_facts, facts, scope),
         partial(_found_by, rules, scope, LINK),
     )
-    if mention_facts is not None:
-        links = split_join(links, mention_facts, "mention_id", "left")
     for key, selections in found.items():
         keys = list(dict.fromkeys([key, "entity_id"]))
         marked = [
@@ -57,7 +64,7 @@ def refine(rules: Sequence[Rule], scope: Scope) -> DataFrame:
         ]
         links = split_join(links, _merged(marked, keys), keys, "left")
     flags = (f"({f'`{rule.name}`' if rule.find else rule.where}) IS TRUE AS `{rule.name}`" for rule in rules)
-    return links.selectExpr(*scope.candidates.columns, *flags)
+    return links.selectExpr(*(stand_ins.scope if stand_ins else scope).candidates.columns, *flags)
 
 
 def rules_that_hold(rule_names: Sequence[str]) -> Column:
@@ -134,6 +141,32 @@ def _found_by(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[
     return by_key
 
 
+def _with_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame:
+    """The candidates with the facts about their entities and their mentions."""
+    of_entities = [one for one in facts if one.about == "entity_id"]
+    of_mentions = [one for one in facts if one not in of_entities]
+    described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
+    links, mention_facts = concurrently(
+        scope.data.spark, lambda: described.candidates, partial(_merged_facts, of_mentions, described)
+    )
+    return links if mention_facts is None else split_join(links, mention_facts, "mention_id", "left")
+
+
+def _with_shared_facts(facts: Sequence[Facts], scope: Scope, stand_ins: StandIns) -> DataFrame:
+    """The rows of `_with_facts`, for which only mentions and the links of their stand-ins are shuffled."""
+    shared = [one for one in facts if one.about == "entity_id" or one.from_text]
+    described = replace(stand_ins.scope, store_candidates=lambda: materialize(_with_facts(shared, stand_ins.scope)))
+
+    def links_of(members: DataFrame) -> DataFrame:
+        links = described.candidates.withColumnRenamed("mention_id", "stand_in")
+        return salted_join(members, links, "stand_in", stand_ins.hot).drop("stand_in")
+
+    whole = replace(scope, store_candidates=partial(links_of, stand_ins.members))
+    own_facts = partial(_merged_facts, [one for one in facts if one not in shared], whole)
+    _, own = concurrently(scope.data.spark, lambda: described.candidates, own_facts)
+    return links_of(stand_ins.members if own is None else split_join(stand_ins.members, own, "mention_id", "left"))
+
+
 def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> DataFrame:
     """The candidates with the facts about their entities. The many NIL links skip the join unless NIL has facts."""
     if not facts:

@@ -111,7 +111,7 @@ def _query_mentions_of_corpus(data: Dataset) -> DataFrame:
 
 def _rule_patterns(linker: Linker) -> DataFrame:
     evidence = materialize(linker.evidence())
-    results = decisions.query_results(_query_mentions_of_corpus(linker.data), evidence)
+    results = decisions.query_results_of_corpus(_query_mentions_of_corpus(linker.data), evidence)
     return diagnostics.rule_patterns(evidence, labelled(results, linker.data), linker.rules.names)
 
 

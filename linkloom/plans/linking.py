@@ -15,6 +15,7 @@ from linkloom.operators.evidence import LINK, rule_links
 from linkloom.plans.knowledge_base import build_side_tables
 from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES, SEARCH_FREE_RULES
 from linkloom.rules.model import RuleSet
+from linkloom.session import temporary_settings
 from linkloom.sources.database import Database
 from linkloom.sources.schemas import INPUT_SCHEMAS
 from linkloom.sources.scratch import materialize, materialize_all, short_lived_tables
@@ -153,7 +154,7 @@ def write_predictions(
         marginals = TableStore(spark, marginals_dir).load("marginals")
     else:
         marginals = store.save("marginals", linker.marginals().drop(*linker.rules.names))
-    answers = linker.answers(decisions.query_results(linker.query_mentions, marginals))
+    answers = linker.answers(decisions.query_results_of_corpus(linker.query_mentions, marginals))
     return spark.read.text(export_answers(answers, store)).toDF("line_text")
 
 
@@ -181,18 +182,22 @@ def write_evidence(linker: Linker, store: TableStore) -> DataFrame:
 
     Without refinement rules the second is stored empty, so that none is left from an earlier run.
     """
-    evidence = linker.refine(lambda: store.save("candidates", linker.candidates()))
-    refined = store.save("refined_candidates", evidence if linker.rules.refinement_rules else evidence.limit(0))
-    return refined if linker.rules.refinement_rules else evidence
+    candidates = store.save("candidates", linker.candidates())
+    if linker.rules.refinement_rules:
+        return store.save("refined_candidates", linker.evidence())
+    store.save("refined_candidates", candidates.limit(0))
+    return candidates
 
 
 def write_marginals(evidence: DataFrame, rules: RuleSet, store: TableStore) -> DataFrame:
     """Store the `marginals` of stored evidence, and each rule's links as `rule_links/rule_name=<rule>`."""
-    marginals, _ = concurrently(
-        store.spark,
-        partial(store.save, "marginals", inference.marginals(evidence, rules).drop(*rules.names)),
-        partial(store.save, "rule_links", rule_links(evidence, rules.names), ["rule_name"]),
-    )
+    # With fewer writers than rules, each task would sort and spill all its links to store them by rule.
+    with temporary_settings(store.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(rules.names) + 1)}):
+        marginals, _ = concurrently(
+            store.spark,
+            partial(store.save, "marginals", inference.marginals(evidence, rules).drop(*rules.names)),
+            partial(store.save, "rule_links", rule_links(evidence, rules.names), ["rule_name"]),
+        )
     store.add_empty_partitions("rule_links", "rule_name", rules.names)
     return marginals
 

@@ -16,37 +16,37 @@ from linkloom.sources.scratch import materialize
 
 def consistent_type_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the candidate links whose mention and entity agree in coarse type."""
-    return _links_of("consistent_types", _all_candidates(spark, data_dir))
+    return _links_of("consistent_types", Dataset(spark, data_dir))
 
 
 def popular_entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links to entities of top popularity that compete with a less popular candidate."""
-    return _links_of("entity_popularity", _all_candidates(spark, data_dir))
+    return _links_of("entity_popularity", Dataset(spark, data_dir))
 
 
 def single_name_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the NIL link of one-word person mentions, since a lone first or last name is weak evidence."""
-    return _links_of("dont_trust_single_name", _all_candidates(spark, data_dir, stored=True))
+    return _links_of("dont_trust_single_name", Dataset(spark, data_dir))
 
 
 def context_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links whose entity's title qualifier is mentioned in another sentence of the document."""
-    return _links_of("context", _all_candidates(spark, data_dir))
+    return _links_of("context", Dataset(spark, data_dir))
 
 
 def ambiguous_city_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the NIL link of the mentions asked about with a text that is both a state and a town."""
-    return _links_of("city_town_ambiguous", _all_mentions(spark, data_dir))
+    return _nil_links_of("city_town_ambiguous", Dataset(spark, data_dir))
 
 
 def ambiguous_state_nil_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the NIL link of the mentions asked about with an ambiguous place name or code."""
-    return _links_of("state_ambiguous", _all_mentions(spark, data_dir))
+    return _nil_links_of("state_ambiguous", Dataset(spark, data_dir))
 
 
 def excluded_type_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the links to social network users, events, family names, given names and films, by rule."""
-    selected = refine(PENALTY_RULES, _all_candidates(spark, data_dir))
+    selected = Linker(Dataset(spark, data_dir)).refine_corpus(PENALTY_RULES)
     return rule_links(selected, [rule.name for rule in PENALTY_RULES])
 
 
@@ -55,23 +55,12 @@ def refinement_factors(spark: SparkSession, data_dir: str, rules: RuleSet = REFI
     return inference.factors(Linker(Dataset(spark, data_dir), rules).evidence(), rules.refinement_rules)
 
 
-def _links_of(rule_name: str, scope: Scope) -> DataFrame:
-    return refine([REFINED_RULES[rule_name]], scope).where(rule_name).select(*LINK)
-
-
-def _all_candidates(spark: SparkSession, data_dir: str, stored: bool = False) -> Scope:
-    """The scope for a rule that reads the candidates; `stored` if it reads them more than once."""
-    data = Dataset(spark, data_dir)
+def _links_of(rule_name: str, data: Dataset) -> DataFrame:
+    return Linker(data).refine_corpus([REFINED_RULES[rule_name]]).where(rule_name).select(*LINK)
 
-    def links() -> DataFrame:
-        rows = Linker(data).candidates().select(*LINK)
-        return materialize(rows) if stored else rows
 
-    return Scope(data, store_candidates=links)
-
-
-def _all_mentions(spark: SparkSession, data_dir: str) -> Scope:
-    """The scope for a rule that needs only the ids of the mentions, and their links to NIL."""
-    data = Dataset(spark, data_dir)
+def _nil_links_of(rule_name: str, data: Dataset) -> DataFrame:
+    """`_links_of` for a rule that needs only the ids of the mentions, and their links to NIL."""
     ids = materialize(data.mention_ids)
-    return Scope(data, ids, lambda: nil_links(ids).distinct())
+    scope = Scope(data, ids, lambda: nil_links(ids).distinct())
+    return refine([REFINED_RULES[rule_name]], scope).where(rule_name).select(*LINK)

@@ -83,6 +83,9 @@ COARSE_TYPES = Facts("entity_id", lambda scope: scope.data.coarse_types.toDF("en
 POPULARITY = Facts("entity_id", lambda scope: refinement.popularity_standing(scope.data.popularity))
 QUALIFIERS = Facts("entity_id", lambda scope: scope.data.qualifiers.toDF("entity_id", "qualifiers"))
 MENTION_TYPES = Facts("mid", lambda scope: scope.data.phrase_types.toDF("mid", "mention_types"))
+LESSER_RIVALS = Facts("mention_id", _lesser_rivals, from_text=True)
+LONE_NAMES = Facts("mention_id", _lone_names, from_text=True)
+REAL_CANDIDATES = Facts("mention_id", _real_candidates, from_text=True)
 
 _TO_NIL = f"entity_id = '{NIL_ENTITY}'"
 
@@ -123,7 +126,7 @@ SUPPORT_RULES = (
         reads=("entity_feature",),
         # Rivals are counted rather than paired. An entity with both kinds of value is not its own rival.
         where="is_top AND n_lesser > int(is_lesser)",
-        facts=(POPULARITY, Facts("mention_id", _lesser_rivals)),
+        facts=(POPULARITY, LESSER_RIVALS),
     ),
     Rule(
         "dont_trust_single_name",
@@ -131,7 +134,7 @@ SUPPORT_RULES = (
         3,
         reads=("mention_feature_type",),
         where=f"{_TO_NIL} AND is_lone_name AND has_candidate AND array_contains(mention_types, '{PERSON_TYPE}')",
-        facts=(MENTION_TYPES, Facts("mention_id", _lone_names), Facts("mention_id", _real_candidates)),
+        facts=(MENTION_TYPES, LONE_NAMES, REAL_CANDIDATES),
     ),
     Rule(
         "context",

@@ -35,10 +35,14 @@ class Facts:
     `find` gives rows with the column `about` (`entity_id`, `mention_id` or `mid`) and any others. The rows about one
     thing are merged: Booleans by "or", whole numbers by their sum, and other values into an array of the distinct
     ones. Those about mentions may read `Scope.candidates`, which by then has the facts about entities.
+
+    Facts are `from_text` if they need only a mention's candidates and `mention_text`, and share no column with facts
+    that need more. They are then worked out once per spelling.
     """
 
     about: Literal["entity_id", "mention_id", "mid"]
     find: Callable[[Scope], DataFrame] = field(repr=False)
+    from_text: bool = field(default=False, repr=False)
 
 
 @dataclass(frozen=True)
