@@ -102,13 +102,30 @@ class Linker:
 
     def query_results(self) -> DataFrame:
         """The marginals of the links that may answer each query."""
-        if self._shares_proposals:
-            concurrently(self.data.spark, lambda: self.proposals.dictionaries, lambda: self.query_mentions)
+        self._prepare_queries()
         return decisions.query_results(self.query_mentions, self.marginals(self.data.queried_mentions))
 
+    def abridged_results(self, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """`query_results` and the counts of the links left out, by query; see `Proposals.abridged_evidence`.
+
+        `wanted` has the (query_id, entity_id) that must be listed. With refinement rules every link is.
+        """
+        if self.rules.refinement_rules:
+            return self.query_results(), None
+        self._prepare_queries()
+        scope, asked = Scope(self.data, self.data.queried_mentions), self.query_mentions
+        wanted = None if wanted is None else split_join(wanted, asked, "query_id")
+        evidence, counts = self._proposals_for(scope).abridged_evidence(scope, wanted)
+        results = decisions.query_results(asked, inference.marginals(evidence, self.rules))
+        return results, None if counts is None else decisions.query_results(asked, counts)
+
     def answers(self, results: DataFrame | None = None) -> DataFrame:
         """Each query's winner and answer, from its own `query_results` unless others are given."""
-        winners = decisions.mapped_winners(self.query_results() if results is None else results, self.data["id_map"])
+        if results is None:
+            # Unless further evidence can lower a score, no link that is left out beats the best one of its text.
+            can_fall = any(rule.weight < 0 for rule in self.rules)
+            results = self.query_results() if can_fall else self.abridged_results()[0]
+        winners = decisions.mapped_winners(results, self.data["id_map"])
         return decisions.answer_queries(self.data["eval_query"].select("query_id"), winners)
 
     @property
@@ -129,6 +146,10 @@ class Linker:
     def _prepare_corpus(self, *prepare_knowledge: Callable[[], object]) -> None:
         concurrently(self.data.spark, *prepare_knowledge, lambda: self.data.mentions)
 
+    def _prepare_queries(self) -> None:
+        if self._shares_proposals:
+            concurrently(self.data.spark, lambda: self.proposals.dictionaries, lambda: self.query_mentions)
+
     def _aggregated(self, scope: Scope) -> DataFrame:
         proposals = self._proposals_for(scope)
         return proposals.evidence(scope.mentions, proposals.hot_keys(scope))

@@ -34,6 +34,12 @@ def label_links(results: DataFrame, id_map: DataFrame, key: AnswerKey) -> DataFr
     return marked.select(*results.columns, is_correct.alias("is_correct"))
 
 
+def true_entities(id_map: DataFrame, key: AnswerKey) -> DataFrame:
+    """(query_id, entity_id) wherever the key accepts the answer that the linker would give for the entity."""
+    accepted = key.accepted.withColumnRenamed("answer", "external_id")
+    return split_join(accepted, external_ids(id_map), "external_id").select("query_id", "entity_id")
+
+
 def hold_out(labelled: DataFrame, fraction: float = 0.0, seed: int = 0) -> DataFrame:
     """Add `held_out` for a repeatable random share of the queries. Raising the share only adds queries."""
     if not 0 <= fraction <= 1:
@@ -84,14 +90,21 @@ def rule_precision(patterns: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     )
 
 
-def source_recall(labelled: DataFrame, rule_names: Sequence[str], key: AnswerKey) -> DataFrame:
+def source_recall(
+    labelled: DataFrame, rule_names: Sequence[str], key: AnswerKey, unlisted: DataFrame | None = None
+) -> DataFrame:
     """(rule_name, n_links, n_found, n_found_alone, recall): what each candidate source costs and brings.
 
     `n_links` counts its labelled links to real entities, `n_found` the queries for which one of them is true,
     and `n_found_alone` those that no other source finds. Recall is over the key's queries that have an entity.
+    `unlisted` has counts of further links, none of them true, as `Linker.abridged_results` gives them.
     """
-    links = labelled.where(~is_nil_entity()).withColumn("rule_name", F.explode(rules_that_hold(rule_names)))
-    per_rule = links.groupBy("query_id", "rule_name").agg(F.expr("count(*) AS n"), F.expr("any(is_correct) AS found"))
+    links = labelled.where(~is_nil_entity()).selectExpr("query_id", *rule_names, "1L AS n", "is_correct")
+    if unlisted is not None:
+        judged = split_join(unlisted, key.queries.select("query_id"), "query_id")
+        links = links.union(judged.selectExpr("query_id", *rule_names, "n_links", "false"))
+    links = links.withColumn("rule_name", F.explode(rules_that_hold(rule_names)))
+    per_rule = links.groupBy("query_id", "rule_name").agg(F.expr("sum(n) AS n"), F.expr("any(is_correct) AS found"))
     # A query has one row per rule here, so the window is small.
     shared = per_rule.selectExpr("*", "count_if(found) OVER (PARTITION BY query_id) AS finders")
     rules = small_table(labelled.sparkSession, zip(rule_names), "rule_name string")

@@ -49,8 +49,9 @@ def candidate_source_recall(spark: SparkSession, data_dir: str, rules: RuleSet =
     """Measure for how many queries each candidate source finds the true entity, and how many no other does."""
     data = Dataset(spark, data_dir)
     sources = [rule.name for rule in rules.candidate_rules if rule.find]
-    links = labelled(Linker(data, rules).query_results(), data)
-    return diagnostics.source_recall(links, sources, AnswerKey(data["answer_key"]))
+    key = AnswerKey(data["answer_key"])
+    results, unlisted = Linker(data, rules).abridged_results(diagnostics.true_entities(data["id_map"], key))
+    return diagnostics.source_recall(labelled(results, data), sources, key, unlisted)
 
 
 def nil_cluster_quality(spark: SparkSession, data_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:

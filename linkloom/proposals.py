@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,20 @@ from linkloom.concurrency import computed_once
 from linkloom.dataset import Scope
 from linkloom.functions.identifiers import NIL_ENTITY, is_nil_entity
 from linkloom.operators.candidates import nil_links, search_texts
-from linkloom.operators.decisions import best_links
+from linkloom.operators.decisions import BEST_FIRST, best_links
 from linkloom.operators.evidence import LINK, bit_words, combine_bits, findings, pack_bits, unpack_bits
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.inference import summed_weight
-from linkloom.operators.skew import Grids, hot_keys, keep_matching, salted_join
+from linkloom.operators.sieve import cannot_match, may_match
+from linkloom.operators.skew import Grids, first_per_group, hot_keys, keep_matching, salted_join, split_join
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
 
+# A text with more candidates than this is crowded.
+CROWDED_TEXT = 256
+
+_N_LINKS = "count(*) AS n_links"
+
 
 class Proposals:
     """The merged proposals of a rule set's candidate rules; `operators.candidates` describes their forms.
@@ -103,6 +111,47 @@ class Proposals:
                 parts.append(keep_matching(proposed, mentions.select(key)))
         return unpack_bits(combine_bits(union_all(part.select(*LINK, *self._nil_bits) for part in parts)), self._names)
 
+    def abridged_evidence(self, scope: Scope, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The evidence of a scope's mentions without most links of crowded texts, and counts of those, if any.
+
+        'New York' shares its words with every town of that state, so its links grow with the corpus times the
+        knowledge base. A link is left out if only its mention's most crowded text proposes it, unless it is that
+        text's best or among the `wanted` (mention_id, entity_id). Those that stay have all their evidence.
+        The counts are rows of `mention_id`, the rules that hold and `n_links`, not counting links to NIL.
+        """
+        crowded = self._crowded_spellings
+        if crowded is None:
+            return self.evidence(scope.mentions, self.hot_keys(scope)), None
+        placed = ["mention_id", "mention_text"]
+        scored = unpack_bits(crowded, self._names).withColumn("score", summed_weight(self._rules))
+        best = materialize(first_per_group(scored.drop(*self._names), ["mention_text"], BEST_FIRST, F.expr(_N_LINKS)))
+        main = split_join(scope.mentions.select(*placed), best, "mention_text")
+        main = materialize(first_per_group(main, ["mention_id"], "-n_links, mention_text"))
+        ids, texts = main.select("mention_id"), main.select(*placed)
+
+        rest = split_join(scope.mentions, main.select(*placed, "n_links"), placed, "left")
+        rest = rest.withColumn("mention_text", F.when(F.isnull("n_links"), F.col("mention_text")))
+        others = materialize(pack_bits(self.evidence(rest, self.hot_keys(replace(scope, part=rest))), self._names))
+        touched = may_match(others, ids)
+        asked = union_all(links.select(*LINK) for links in (touched, main, wanted) if links is not None)
+        asked = split_join(asked, texts, "mention_id").distinct()
+        kept = materialize(split_join(asked, crowded, ["mention_text", "entity_id"]).drop("mention_text"))
+        links = cannot_match(others, ids).unionByName(combine_bits(touched.unionByName(kept)))
+
+        patterns = crowded.where(~is_nil_entity()).groupBy("mention_text", *self._nil_bits).agg(F.expr(_N_LINKS))
+        listed = kept.where(~is_nil_entity()).withColumn("n_links", F.lit(-1))
+        counts = union_all([split_join(texts, patterns, "mention_text"), listed], fill=True)
+        counts = counts.groupBy("mention_id", *self._nil_bits).agg(F.sum("n_links").alias("n_links"))
+        return unpack_bits(links, self._names), unpack_bits(counts, self._names)
+
+    @computed_once
+    def _crowded_spellings(self) -> DataFrame | None:
+        """The stored proposals for crowded texts, if there are any."""
+        if (spellings := self.dictionaries.get("mention_text")) is None:
+            return None
+        texts = materialize(spellings.groupBy("mention_text").count().where(F.col("count") > CROWDED_TEXT))
+        return None if texts.isEmpty() else materialize(keep_matching(spellings, texts.drop("count")))
+
     def look_up(self, plain_mentions: DataFrame, table: DataFrame, hot_texts: Grids) -> DataFrame:
         """Give plain mentions the rows of `by_text` or `best_by_text`. An unknown spelling has only NIL."""
         how = "left" if self._proposes_nil else "inner"
