@@ -33,8 +33,8 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 def sql_result(query: str, data_dir: str) -> pa.Table:
     """Run a query in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(query))
 
 
