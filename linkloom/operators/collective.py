@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.decisions import BEST_FIRST
 from linkloom.operators.prepare import distinct_rows
+from linkloom.operators.sieve import cannot_match, may_match
 from linkloom.operators.skew import drop_matching, first_per_group, keep_matching, split_join
 from linkloom.sources.scratch import discard, keeps_only_result, materialize, materialize_all
 
 SCATTERED_DOCUMENTS = 100
+# A document with more contenders and related pairs than this is spread over tasks.
+LONG_DOCUMENT = 50_000
 
 # The ids of a scattered mention's own document and of its phrase there. No real id starts with a space.
 _OWN_DOC_ID, _OWN_MID = "concat(' ', mention_id) AS doc_id", "' ' AS mid"
@@ -24,6 +32,7 @@ def relink_documents(
     bonus: float = 2.0,
     passes: int = 3,
     scattered_documents: int = SCATTERED_DOCUMENTS,
+    long_document: int = LONG_DOCUMENT,
 ) -> DataFrame:
     """(mention_id, entity_id, score, changed) after some passes in which all mentions choose anew at once.
 
@@ -31,6 +40,9 @@ def relink_documents(
     entity to the last choice of another phrase of the document. So a new choice is either the first one or
     a supported link, and the passes only handle the *contenders*: the links that would win if supported.
 
+    A document that shares no mention with another needs nothing from outside, so it is shuffled once for all
+    passes. Only the others, and very long ones, are joined anew in each pass.
+
     An id that is used in very many documents would bring all its contenders into each of them. Such a
     *scattered* mention gets one document of its own instead, which sees the choices made in its real ones.
     """
@@ -45,6 +57,12 @@ def relink_documents(
     reached = scattered.select("doc_id").union(scattered.selectExpr(_OWN_DOC_ID))
     steady = drop_matching(contenders, reached) if has_scattered else contenders
     steady_pairs = _related_in_documents(steady, edges)
+    spread = materialize(_spread_documents(rows, steady, steady_pairs, long_document))
+    settled, steady, steady_pairs = materialize_all(
+        _winners_within_documents(cannot_match(steady, spread), cannot_match(steady_pairs, spread), passes),
+        may_match(steady, spread),
+        may_match(steady_pairs, spread),
+    )
     steady = keep_matching(steady, steady_pairs.select("doc_id", "entity_id"))
     all_contenders, unsteady = contenders, keep_matching(contenders, reached)
     contenders = materialize(steady.union(unsteady) if has_scattered else steady)
@@ -61,12 +79,12 @@ def relink_documents(
         return _supported_winners(contenders, related, choices)
 
     winners = contenders.select("mention_id", "entity_id", "score").where(F.lit(False))
-    for _ in range(passes):
+    for _ in range(0 if contenders.isEmpty() else passes):
         winners, earlier = next_winners(winners), winners
         discard(earlier)
 
     starts = distinct_rows(rows.drop("mid", "doc_id"))
-    return starts.join(winners, "mention_id", "left").selectExpr(
+    return starts.join(winners.union(settled), "mention_id", "left").selectExpr(
         "mention_id",
         "coalesce(entity_id, start) AS entity_id",
         "coalesce(score, start_score) AS score",
@@ -86,24 +104,78 @@ def _towards_hubs(page_graph: DataFrame) -> DataFrame:
 
     A hub then lists hardly anything, and no entity lists more than about the square root of the graph.
     """
-    ends = page_graph.selectExpr("stack(2, source, target, target, source) AS (entity_id, neighbour)")
-    degrees = ends.groupBy("entity_id").count()
+    ends = page_graph.select("source", "target").where("source != target")
+    degrees = ends.selectExpr("explode(array(source, target)) AS entity_id").groupBy("entity_id").count()
     for end in ends.columns:
         ends = split_join(ends, degrees.toDF(end, f"{end}_degree"), end)
-    upward = ends.where("(entity_id_degree, entity_id) < (neighbour_degree, neighbour)")
-    return upward.select("entity_id", "neighbour").distinct()
+    rises = "(source_degree, source) < (target_degree, target)"
+    upward = ends.selectExpr(f"if({rises}, source, target) AS entity_id", f"if({rises}, target, source) AS neighbour")
+    return upward.distinct()
 
 
 @keeps_only_result
 def _related_in_documents(present: DataFrame, edges: DataFrame) -> DataFrame:
     """(doc_id, entity_id, neighbour) in both directions, by following edges rather than pairing a document."""
     present = materialize(present.select("doc_id", "entity_id").distinct())
-    followed = split_join(present, edges, "entity_id")
-    closed = split_join(followed, present.toDF("doc_id", "neighbour"), ["doc_id", "neighbour"], "left_semi")
+    ends = present.toDF("doc_id", "neighbour")
+    followed = may_match(split_join(present, edges, "entity_id"), ends)
+    closed = split_join(followed, ends.hint("merge"), ends.columns)
     both_ways = "stack(2, entity_id, neighbour, neighbour, entity_id) AS (entity_id, neighbour)"
     return materialize(closed.selectExpr("doc_id", both_ways))
 
 
+def _spread_documents(rows: DataFrame, contenders: DataFrame, related: DataFrame, long_document: int) -> DataFrame:
+    """The `doc_id`s that one task cannot relink by itself, because they share a mention or are too long."""
+    special = rows.where("NOT is_plain").select("mention_id", "doc_id")
+    shared = keep_matching(special, special.groupBy("mention_id").count().where("count > 1").drop("count"))
+    sizes = contenders.select("doc_id").union(related.select("doc_id")).groupBy("doc_id").count()
+    return shared.select("doc_id").union(sizes.where(F.col("count") > long_document).select("doc_id"))
+
+
+def _winners_within_documents(contenders: DataFrame, related: DataFrame, passes: int) -> DataFrame:
+    """`_supported_winners` after all passes, for documents in which every mention has one row."""
+
+    def relink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*unfinished, batch])
+            last_document = pc.index(rows["doc_id"], rows["doc_id"][-1]).as_py()
+            unfinished = rows.slice(last_document).to_batches()
+            if last_document:
+                yield from winners_of(rows.slice(0, last_document))
+        if unfinished:
+            yield from winners_of(pa.Table.from_batches(unfinished))
+
+    def winners_of(rows: pa.Table) -> list[pa.RecordBatch]:
+        def numbered(part: pa.Table, column: str, like: str) -> np.ndarray:
+            return pc.index_in(part[column], rows[like]).to_numpy().astype(np.int64)
+
+        def nodes(part: pa.Table, column: str) -> np.ndarray:
+            return numbered(part, "doc_id", "doc_id") * len(rows) + numbered(part, column, "entity_id")
+
+        links, pairs = rows.filter(rows["neighbour"].is_null()), rows.filter(rows["neighbour"].is_valid())
+        known, node = np.unique(nodes(links, "entity_id"), return_inverse=True)
+        near, far = (np.searchsorted(known, nodes(pairs, end)) for end in ("entity_id", "neighbour"))
+        mention, is_start = numbered(links, "mention_id", "mention_id"), links["is_start"].to_numpy()
+        start = np.full(len(rows), -1)
+        start[mention[is_start]] = node[is_start]
+        winners = np.empty(0, np.int64)
+        for _ in range(passes):
+            choice = start.copy()
+            choice[mention[winners]] = node[winners]
+            holders = np.bincount(choice[choice >= 0], minlength=len(known))
+            supporters = np.bincount(near, holders[far], len(known))[node]
+            supports_itself = np.isin(choice[mention] * len(known) + node, far * len(known) + near)
+            supported = np.flatnonzero(supporters > supports_itself)
+            winners = supported[np.unique(mention[supported], return_index=True)[1]]
+        return links.select(["mention_id", "entity_id", "score"]).take(winners).to_batches()
+
+    own = contenders.selectExpr("doc_id", "entity_id", "mention_id", "score", "entity_id = start AS is_start")
+    documents = own.unionByName(related, allowMissingColumns=True).repartition("doc_id")
+    best_first = documents.sortWithinPartitions("doc_id", F.desc("score"), "entity_id")
+    return best_first.mapInArrow(relink, "mention_id string, entity_id string, score double")
+
+
 def _choices(rows: DataFrame, winners: DataFrame) -> DataFrame:
     """(doc_id, mid, entity_id): what the mention of each row chose in the last pass."""
     chosen = split_join(rows, winners.selectExpr("mention_id", "entity_id AS winner"), "mention_id", "left")
