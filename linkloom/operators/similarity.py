@@ -4,6 +4,10 @@ Each matcher gives texts and names signatures that similar ones share, joins on
 the pairs that result. `texts` has `mention_text` and `entities` has (entity_id, entity_name).
 Signatures carry a hash in place of their text, so a long text is not shuffled once per signature; colliding
 hashes only add pairs to verify.
+
+Chance meetings grow with the texts times the names. So a signature may come with a `sketch`, in which each item
+of the text flips one bit (Sandes et al., 2020). Sketches differ in no more bits than texts differ in items, which
+rules out most such pairs where they meet, before they are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import trigram_set, word_set
+from linkloom.operators.frames import as_rows
 from linkloom.operators.sieve import may_match
 from linkloom.operators.skew import drop_matching, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
@@ -43,19 +48,21 @@ def one_edit_matches(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """
 
     def signatures(side: DataFrame, lengths: str) -> DataFrame:
-        sized = side.selectExpr("id", "text", f"explode({lengths}) AS length").where("length >= 0")
+        sketch = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) & 63)) AS sketch"
+        sized = side.selectExpr("*", sketch).selectExpr("*", f"explode({lengths}) AS length").where("length >= 0")
         width = F.greatest(F.ceil(F.col("length") / MAX_BLOCKS), F.lit(2)).cast("int")
         blocks = sized.withColumn("width", width).selectExpr(
             "*", "explode(sequence(0, greatest(length - 1, 0), width)) AS start"
         )
         around_block = "left(text, start), right(text, length - start - width)"
-        return blocks.selectExpr("id", f"xxhash64(length, start, {around_block}) AS signature")
+        return blocks.selectExpr("id", f"xxhash64(length, start, {around_block}) AS signature", "sketch")
 
     texts, names = _sides(texts, entities)
     of_texts = signatures(texts, "array(length(text))")
     of_names = signatures(names, "sequence(length(text) - 1, length(text) + 1)")
     of_names = may_match(of_names, of_texts.select("signature"))
-    close = _pair_up(of_texts, of_names, texts, names).where(F.levenshtein("mention_text", "entity_name", 1) == 1)
+    pairs = _pair_up(of_texts, of_names, texts, names, "bit_count(text_sketch ^ name_sketch) <= 2")
+    close = pairs.where(F.levenshtein("mention_text", "entity_name", 1) == 1)
     return split_join(close, entities.distinct(), "entity_name").select("mention_text", "entity_id").distinct()
 
 
@@ -79,7 +86,7 @@ def word_overlap_matches(texts: DataFrame, entities: DataFrame, threshold: Fract
     )
     of_names = _subsets(names, threshold).select("id", F.xxhash64("subset", "size"))
     pairs = _pair_up(of_texts.union(long_texts), of_names.union(long_names), texts, names)
-    return _similar_entities(pairs, entities, threshold)
+    return _similar_entities(pairs, entities, threshold, word_set)
 
 
 def trigram_matches(
@@ -101,7 +108,7 @@ def trigram_matches(
         rarest_of_texts, rarest_of_names = _rarest_items(*members, threshold)
         of_texts = _split_buckets(of_texts, crowded, rarest_of_texts)
         of_names = _split_buckets(of_names, crowded, rarest_of_names)
-    return _similar_entities(_pair_up(of_texts, of_names, texts, names), entities, threshold)
+    return _similar_entities(_pair_up(of_texts, of_names, texts, names), entities, threshold, trigram_set)
 
 
 def _members_of(buckets: DataFrame, side: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -123,17 +130,26 @@ def _sides(texts: DataFrame, entities: DataFrame, to_set: Callable[[str], Column
     return [side.where("size(items) > 0") if to_set else side for side in materialize_all(*sides)]
 
 
-def _pair_up(of_texts: DataFrame, of_names: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The texts and names that share a signature, side by side and once each."""
+def _pair_up(
+    of_texts: DataFrame, of_names: DataFrame, texts: DataFrame, names: DataFrame, could_match: str = "true"
+) -> DataFrame:
+    """The texts and names that share a signature and whose sketches `could_match`, side by side and once each."""
+    of_texts, of_names = (
+        rows.toDF(*(f"{side}_id", "signature", f"{side}_sketch")[: len(rows.columns)])
+        for side, rows in (("text", of_texts), ("name", of_names))
+    )
     # Spark takes the signatures to be as small as the table that they are made from, and would broadcast them.
-    of_names = of_names.toDF("name_id", "signature").hint("merge")
-    meetings = split_join(of_texts.toDF("text_id", "signature"), of_names, "signature")
-    texts = texts.withColumnsRenamed({"id": "text_id", "text": "mention_text", "items": "text_items"})
-    names = names.withColumnsRenamed({"id": "name_id", "text": "entity_name", "items": "name_items"})
-    return split_join(split_join(meetings.drop("signature").distinct(), texts, "text_id"), names, "name_id")
+    meetings = split_join(of_texts, of_names.hint("merge"), "signature").where(could_match)
+    texts = texts.selectExpr("id AS text_id", "text AS mention_text")
+    names = names.selectExpr("id AS name_id", "text AS entity_name")
+    return split_join(split_join(meetings.select("text_id", "name_id").distinct(), texts, "text_id"), names, "name_id")
 
 
-def _similar_entities(pairs: DataFrame, entities: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_entities(
+    pairs: DataFrame, entities: DataFrame, threshold: Fraction, to_set: Callable[[str], Column]
+) -> DataFrame:
+    # Sets are much larger than their texts, so they are made again here. The generator makes each only once.
+    pairs = pairs.select("*", as_rows([{"text_items": to_set("mention_text"), "name_items": to_set("entity_name")}]))
     shared = F.size(F.array_intersect("text_items", "name_items"))
     similarity = shared / (F.size("text_items") + F.size("name_items") - shared)
     similar = pairs.select("mention_text", "entity_name", similarity.alias("similarity"))
