@@ -10,6 +10,7 @@ whole corpus are not joined at all: see `StandIns`.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -33,6 +34,7 @@ if TYPE_CHECKING:
 LINK = ["mention_id", "entity_id"]
 
 _BITS = "_rule_bits"
+_HOLDS = "_holds_"
 _RULES_PER_WORD = 63
 _MERGERS = {"boolean": "bool_or", "int": "sum", "bigint": "sum"}
 
@@ -54,7 +56,9 @@ def refine(rules: Sequence[Rule], scope: Scope, stand_ins: StandIns | None = Non
     facts = list(dict.fromkeys(facts for rule in rules for facts in rule.facts))
     links, found = concurrently(
         scope.data.spark,
-        partial(_with_shared_facts, facts, scope, stand_ins) if stand_ins else partial(_with_facts, facts, scope),
+        partial(_with_shared_facts, rules, facts, scope, stand_ins)
+        if stand_ins
+        else partial(_with_facts, facts, scope),
         partial(_found_by, rules, scope, LINK),
     )
     for key, selections in found.items():
@@ -63,7 +67,9 @@ def refine(rules: Sequence[Rule], scope: Scope, stand_ins: StandIns | None = Non
             rows.selectExpr(*keys, *(f"({rule.where}) AS `{rule.name}`" for rule in own)) for rows, own in selections
         ]
         links = split_join(links, _merged(marked, keys), keys, "left")
-    flags = (f"({f'`{rule.name}`' if rule.find else rule.where}) IS TRUE AS `{rule.name}`" for rule in rules)
+    conditions = {rule.name: f"`{rule.name}`" if rule.find else rule.where for rule in rules}
+    conditions |= {name.removeprefix(_HOLDS): name for name in links.columns if name.startswith(_HOLDS)}
+    flags = (f"({condition}) IS TRUE AS `{name}`" for name, condition in conditions.items())
     return links.selectExpr(*(stand_ins.scope if stand_ins else scope).candidates.columns, *flags)
 
 
@@ -152,19 +158,28 @@ def _with_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame:
     return links if mention_facts is None else split_join(links, mention_facts, "mention_id", "left")
 
 
-def _with_shared_facts(facts: Sequence[Facts], scope: Scope, stand_ins: StandIns) -> DataFrame:
-    """The rows of `_with_facts`, for which only mentions and the links of their stand-ins are shuffled."""
+def _with_shared_facts(rules: Sequence[Rule], facts: Sequence[Facts], scope: Scope, stand_ins: StandIns) -> DataFrame:
+    """The rows of `_with_facts`, for which only mentions and the links of their stand-ins are shuffled.
+
+    Rules that name nothing about the single mention are decided for the stand-ins, so one bit travels in place of
+    their facts. They come as columns that start with `_HOLDS`.
+    """
     shared = [one for one in facts if one.about == "entity_id" or one.from_text]
     described = replace(stand_ins.scope, store_candidates=lambda: materialize(_with_facts(shared, stand_ins.scope)))
 
-    def links_of(members: DataFrame) -> DataFrame:
-        links = described.candidates.withColumnRenamed("mention_id", "stand_in")
-        return salted_join(members, links, "stand_in", stand_ins.hot).drop("stand_in")
+    def links_of(members: DataFrame, decided: Sequence[Rule] = ()) -> DataFrame:
+        holds = {f"{_HOLDS}{rule.name}": F.expr(f"({rule.where}) IS TRUE") for rule in decided}
+        flags = [*stand_ins.scope.candidates.drop(*LINK).columns, *holds]
+        links = pack_bits(described.candidates.withColumns(holds), flags).withColumnRenamed("mention_id", "stand_in")
+        return unpack_bits(salted_join(members, links, "stand_in", stand_ins.hot).drop("stand_in"), flags)
 
     whole = replace(scope, store_candidates=partial(links_of, stand_ins.members))
     own_facts = partial(_merged_facts, [one for one in facts if one not in shared], whole)
     _, own = concurrently(scope.data.spark, lambda: described.candidates, own_facts)
-    return links_of(stand_ins.members if own is None else split_join(stand_ins.members, own, "mention_id", "left"))
+    members = stand_ins.members if own is None else split_join(stand_ins.members, own, "mention_id", "left")
+    unknown = [*members.columns, *(rule.name for rule in rules if rule.find)]
+    names_unknown = re.compile("|".join(map(re.escape, unknown)), re.IGNORECASE).search
+    return links_of(members, [rule for rule in rules if not rule.find and not names_unknown(rule.where)])
 
 
 def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> DataFrame:

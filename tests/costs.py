@@ -13,6 +13,17 @@ from tests.support import settings
 
 def shuffled_rows[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
     """The result of `work` and the rows that it shuffles, if no table is small enough to be broadcast unasked."""
+    result, stages = _stages_of(spark, work)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def shuffled_bytes[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
+    """`shuffled_rows` in compressed bytes."""
+    result, stages = _stages_of(spark, work)
+    return result, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def _stages_of[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,7 +35,7 @@ def shuffled_rows[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return result, [store.lastStageAttempt(stage) for stage in known]
 
 
 def broadcast_join_keys(rows: DataFrame) -> str:
