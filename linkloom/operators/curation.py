@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import normal_form, word_count
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.prepare import COARSE_TYPES
+from linkloom.operators.sieve import keep_few, may_match
 from linkloom.operators.skew import drop_matching, first_per_group, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
@@ -75,21 +76,26 @@ def found_entities(clustered: DataFrame, phrase_types: DataFrame, known_texts: D
     """
     entity_id = F.concat(F.lit(NEW_ENTITY_PREFIX), "cluster_id").alias("entity_id")
     rows = materialize(clustered.select(entity_id, "mid", "doc_id", "mention_text"))
-    sizes = rows.groupBy("entity_id").agg(
-        F.count_distinct("mid").alias("n_mids"), F.count_distinct("doc_id").alias("n_docs")
-    )
     texts = rows.where(word_count("mention_text") > 0).groupBy("entity_id", F.col("mention_text").alias("entity_name"))
-    types = phrase_types.where(F.col("mention_type").isin(*COARSE_TYPES)).distinct()
-    types = split_join(rows.select("entity_id", "mid").distinct(), types, "mid")
-    sizes, texts, types = materialize_all(
-        sizes.where("n_docs >= 2"),
-        texts.agg(F.count_distinct("mid").alias("count")),
-        types.groupBy("entity_id", F.col("mention_type").alias("coarse_type")).count(),
+    spans = rows.groupBy("entity_id").agg((F.min("doc_id") < F.max("doc_id")).alias("recurs"))
+    recurring, texts = materialize_all(
+        spans.where("recurs").select("entity_id"), texts.agg(F.count_distinct("mid").alias("count"))
     )
     names = first_per_group(texts, ["entity_id"], "-count, entity_name", (F.count("*") - 1).alias("n_aliases"))
-    named = sizes.join(names, "entity_id").withColumn("form", normal_form("entity_name")).where("form != ''")
+    named = recurring.join(names, "entity_id").withColumn("form", normal_form("entity_name")).where("form != ''")
     unknown = drop_matching(named, known_texts.select(normal_form(known_texts.columns[0]).alias("form")))
-    typed = unknown.join(first_per_group(types, ["entity_id"], "-count, coarse_type"), "entity_id", "left")
+    unknown = materialize(unknown.drop("form"))
+
+    # Few clusters become entities, so only their phrases are counted and typed.
+    members = materialize(keep_few(rows.drop("mention_text"), unknown.select("entity_id")))
+    sizes = members.groupBy("entity_id").agg(
+        F.count_distinct("mid").alias("n_mids"), F.count_distinct("doc_id").alias("n_docs")
+    )
+    types = may_match(phrase_types.where(F.col("mention_type").isin(*COARSE_TYPES)), members.select("mid"))
+    types = split_join(members.select("entity_id", "mid").distinct(), types.distinct(), "mid")
+    types = types.groupBy("entity_id", F.col("mention_type").alias("coarse_type")).count()
+    types = first_per_group(types, ["entity_id"], "-count, coarse_type")
+    typed = unknown.join(sizes, "entity_id").join(types, "entity_id", "left")
     entities = materialize(typed.select("entity_id", "entity_name", "coarse_type", "n_aliases", "n_mids", "n_docs"))
     others = drop_matching(
         keep_matching(texts, entities.select("entity_id")), entities.select("entity_id", "entity_name")

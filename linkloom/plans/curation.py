@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from linkloom.concurrency import concurrently
 from linkloom.dataset import Dataset
 from linkloom.errors import InputError, step
+from linkloom.functions.identifiers import is_nil_entity
 from linkloom.linker import Linker
 from linkloom.operators import curation
 from linkloom.operators.corpus import nil_clusters
 from linkloom.operators.frames import union_all
 from linkloom.operators.knowledge_base import spellings_by_source
 from linkloom.operators.prepare import COARSE_TYPE, REDIRECT, distinct_rows
+from linkloom.operators.sieve import keep_few, sparse_left_join
 from linkloom.operators.skew import broadcast_if_small, keep_matching, split_join
 from linkloom.plans.knowledge_base import duplicate_entity_clusters
 from linkloom.sources.scratch import materialize, short_lived_tables
@@ -64,7 +66,7 @@ def populate_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str
     clusters = materialize(nil_clusters(annotated))
     known = spellings_by_source(data.real_entities, data["page_link"], data.redirects, data.disambiguations)
     known = keep_matching(known.select("entity_id", "alias_text").distinct(), data.real_entities.select("entity_id"))
-    clustered = split_join(annotated, clusters, "mention_id")
+    clustered = split_join(annotated.where(is_nil_entity()), clusters, "mention_id")
     entities, aliases = curation.found_entities(clustered, data.phrase_types, known.select("alias_text"))
 
     features = (
@@ -73,8 +75,9 @@ def populate_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str
         aliases.select("entity_id", F.lit(REDIRECT), "alias"),
     )
     proposed = clusters.select("mention_id", F.concat(F.lit(curation.NEW_ENTITY_PREFIX), "cluster_id").alias("new_id"))
-    adopted = keep_matching(proposed, entities.selectExpr("entity_id AS new_id"))
-    chosen = distinct_rows(annotated.select("mention_id", "entity_id", "is_plain")).join(adopted, "mention_id", "left")
+    adopted = materialize(keep_few(proposed, entities.selectExpr("entity_id AS new_id")))
+    chosen = distinct_rows(annotated.select("mention_id", "entity_id", "is_plain"))
+    chosen = sparse_left_join(chosen, adopted, "mention_id")
     tables = {
         "new_entities": entities,
         "entity": data["entity"].union(entities.select("entity_id", "entity_name")),
