@@ -13,6 +13,7 @@ from linkloom.linker import BEST_LINK_SCHEMA, Linker
 from linkloom.operators import inference
 from linkloom.operators.evidence import LINK
 from linkloom.operators.prepare import REDIRECT
+from linkloom.operators.sieve import keep_few
 from linkloom.operators.skew import drop_matching, keep_matching
 from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
@@ -136,7 +137,7 @@ class AnnotatedCorpus:
             partial(self._append_new, self._withdrawn, withdrawn_ids, batch),
         )
 
-        affected = materialize(keep_matching(old.mentions, self._touched_mentions(old, added, removed)))
+        affected = materialize(keep_few(old.mentions, self._touched_mentions(old, added, removed)))
         relinked = Linker(self.dataset(batch + 1).replace(mentions=affected), self._rules).best_links()
         annotated = self.annotations.read(keys=affected.select("mention_id"))
         both = relinked.alias("new").join(annotated.alias("old"), "mention_id")
@@ -155,9 +156,9 @@ class AnnotatedCorpus:
         return table.write(drop_matching(rows.distinct(), table.read(before=batch)), batch)
 
     def _touched_mentions(self, old: Dataset, added: DataFrame, removed: DataFrame) -> DataFrame:
-        """The ids of the mentions that spell an added title or had a withdrawn entity as a candidate."""
-        spelled = keep_matching(old.mentions, added.select(F.trim("featurevalue2").alias("mention_text")))
+        """The stored ids of the mentions that spell an added title or had a withdrawn entity as a candidate."""
+        spelled = keep_few(old.mentions, added.select(F.trim("featurevalue2").alias("mention_text")))
         proposing = self._rules.only(*(rule.name for rule in self._rules if rule.find))
         only_withdrawn = old.replace(entity=keep_matching(self._entity_rows(), removed).drop("entity_id"))
         orphaned = Linker(only_withdrawn, proposing).candidates()
-        return spelled.select("mention_id").union(orphaned.select("mention_id"))
+        return materialize(spelled.select("mention_id").union(orphaned.select("mention_id")))

@@ -155,6 +155,8 @@ class Proposals:
     def look_up(self, plain_mentions: DataFrame, table: DataFrame, hot_texts: Grids) -> DataFrame:
         """Give plain mentions the rows of `by_text` or `best_by_text`. An unknown spelling has only NIL."""
         how = "left" if self._proposes_nil else "inner"
+        if not self._proposes_nil:
+            plain_mentions = may_match(plain_mentions, table.select("mention_text"))
         links = salted_join(plain_mentions, pack_bits(table, self._names), "mention_text", hot_texts, how)
         unknown = {"entity_id": F.lit(NIL_ENTITY), **self._nil_bits}
         return unpack_bits(links.withColumns({name: F.coalesce(name, unknown[name]) for name in unknown}), self._names)
