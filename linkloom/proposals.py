@@ -15,7 +15,7 @@ from linkloom.operators.decisions import BEST_FIRST, best_links
 from linkloom.operators.evidence import LINK, bit_words, combine_bits, findings, pack_bits, unpack_bits
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.inference import summed_weight
-from linkloom.operators.sieve import cannot_match, may_match
+from linkloom.operators.sieve import cannot_match, keep_few, may_match
 from linkloom.operators.skew import Grids, first_per_group, hot_keys, keep_matching, salted_join, split_join
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
@@ -33,12 +33,13 @@ class Proposals:
     base, and serve any number of batches of mentions.
     """
 
-    def __init__(self, rules: RuleSet, scope: Scope):
+    def __init__(self, rules: RuleSet, scope: Scope, among: DataFrame | None = None):
         self._rules = rules.candidate_rules
         self._names = [rule.name for rule in self._rules]
         self._proposes_nil = not all(rule.find for rule in self._rules)
         self._nil_bits = bit_words(self._names, {rule.name: "true" for rule in self._rules if not rule.find})
         self._scope = scope
+        self._among = among
 
     @computed_once
     def _found(self) -> dict[str, DataFrame]:
@@ -58,7 +59,12 @@ class Proposals:
             rows.withColumnRenamed(key, "value").withColumn("goes_by", F.lit(key)) for key, rows in self._found.items()
         )
         known = self._scope.data.entities.select("entity_id")
-        merged = materialize(keep_matching(combine_bits(without_nulls(proposed)), known))
+        if self._among is None:
+            proposed = combine_bits(without_nulls(proposed))
+        else:
+            proposed = materialize(combine_bits(may_match(without_nulls(proposed), self._among)))
+            known = keep_few(known, self._among)
+        merged = materialize(keep_matching(proposed, known))
         return {
             key: merged.where(F.col("goes_by") == key).drop("goes_by").withColumnRenamed("value", key)
             for key in self._found

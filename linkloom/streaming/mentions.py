@@ -15,6 +15,7 @@ from linkloom.linker import Linker
 from linkloom.operators import decisions, inference, prepare, refinement
 from linkloom.operators.evidence import LINK
 from linkloom.operators.frames import without_nulls
+from linkloom.operators.sieve import keep_few
 from linkloom.operators.skew import keep_matching, split_join
 from linkloom.rules.catalog import DEFAULT_RULES
 from linkloom.rules.model import RuleSet
@@ -87,15 +88,24 @@ class ContextLinkStream(BatchStream):
     def __init__(self, data: Dataset, incoming_dir: str, store: TableStore, rules: RuleSet = DEFAULT_RULES):
         super().__init__(data, incoming_dir, store)
         rules.require_incremental()
-        self._linker = Linker(data, rules)
+        self._rules = rules
         self.history = MentionHistory(store)
         self._links = AppendTable(store, "qualified_links", "mention_id string, entity_id string")
         self._places = AppendTable(store, "places", "doc_id string, sentence_id string, mention_id string")
         self._spans = AppendTable(store, "spans", "doc_id string, qualifier string, first string, last string")
         self.output = AppendTable(store, "context_links", "mention_id string, entity_id string")
 
+    @cached_property
+    def _linker(self) -> Linker:
+        """A linker that proposes only entities with a qualifier, since the rule can hold for no other."""
+        qualified, rules = self.data.qualifiers.select("entity_id"), self._rules
+        proposing = [rule.name for rule in rules if rule.find]
+        if proposing and qualified.where(is_nil_entity()).isEmpty():
+            rules = rules.only(*proposing)
+        return Linker(self.data, rules, among=qualified)
+
     def _static_tables(self) -> object:
-        return concurrently(self.data.spark, lambda: self._linker.proposals.dictionaries, lambda: self.data.qualifiers)
+        return self._linker.proposals.dictionaries
 
     def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
         linker, qualifiers = self._linker.for_delivery(self.history.add(rows, batch)), self.data.qualifiers
@@ -104,7 +114,7 @@ class ContextLinkStream(BatchStream):
             partial(self._links.write, keep_matching(linker.candidates(), qualifiers.select("entity_id")), batch),
             partial(self._spans.write, refinement.qualifier_spans(linker.data.mentions, qualifiers), batch),
         )
-        new_places = self._places.write(keep_matching(linker.data.mentions, new_links.select("mention_id")), batch)
+        new_places = self._places.write(keep_few(linker.data.mentions, new_links.select("mention_id")), batch)
 
         # A link can gain support if its mention has a new row, or if its document shows a qualifier again.
         places = materialize(new_places.union(self._places.read(before=batch, keys=new_spans.select("doc_id"))))
