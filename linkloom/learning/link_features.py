@@ -11,8 +11,10 @@ from linkloom.functions.identifiers import is_nil_entity
 from linkloom.functions.text import capitals, normal_form, word_count
 from linkloom.linker import Linker
 from linkloom.operators.decisions import external_ids
+from linkloom.operators.evidence import pack_bits, unpack_bits
 from linkloom.operators.inference import summed_weight
 from linkloom.operators.knowledge_base import anchor_frequencies
+from linkloom.operators.sieve import may_match
 from linkloom.operators.skew import keep_matching, split_join
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
@@ -35,15 +37,17 @@ def described_results(linker: Linker) -> DataFrame:
     data = linker.data
     results, anchors, traits, named = concurrently(
         data.spark,
-        lambda: materialize(linker.query_results()),
+        lambda: materialize(pack_bits(linker.query_results(), linker.rules.names)),
         lambda: materialize(_anchor_shares(data)),
         lambda: materialize(_entity_traits(data)),
         lambda: materialize(_named_in_documents(data)),
     )
     queries = data["eval_query"].selectExpr("query_id", "trim(doc_id) AS doc_id", "trim(query_text) AS anchor")
-    links = split_join(results, queries.withColumn("n_words", word_count("anchor")), "query_id")
-    links = split_join(links.withColumn("form", normal_form("anchor")), anchors, ["form", "entity_id"], "left")
-    links = split_join(split_join(links, named, ["doc_id", "entity_id"], "left"), traits, "entity_id", "left")
+    # Document ids and texts are the widest columns, so they join the links late and leave them early.
+    links = split_join(results, traits, "entity_id", "left")
+    links = split_join(links, queries.withColumn("n_words", word_count("anchor")), "query_id")
+    links = split_join(links, named, ["doc_id", "entity_id"], "left").withColumn("form", normal_form("anchor"))
+    links = unpack_bits(split_join(links, anchors, ["form", "entity_id"], "left"), linker.rules.names)
     links = links.withColumns({"prior": summed_weight(linker.rules.candidate_rules), "is_nil": is_nil_entity()})
     return materialize(links.drop("doc_id", "anchor", "form").fillna(0).fillna(False))
 
@@ -95,6 +99,7 @@ def _named_in_documents(data: Dataset) -> DataFrame:
     titles = data.redirects.select("entity_id", F.trim("title"))
     spellings = data.real_entities.union(titles).toDF("entity_id", "mention_text").distinct()
     weighted = split_join(spellings, spellings.groupBy("mention_text").count(), "mention_text")
-    said = keep_matching(data.phrases, data["eval_query"].selectExpr("trim(doc_id) AS doc_id"))
+    # The few other documents that pass the sieve meet no link later.
+    said = may_match(data.phrases, data["eval_query"].selectExpr("trim(doc_id) AS doc_id"))
     found = split_join(said.select("doc_id", "mention_text").distinct(), weighted, "mention_text")
     return found.groupBy("doc_id", "entity_id").agg(F.round(F.sum(1 / F.col("count")), 6).alias("named_in_document"))
