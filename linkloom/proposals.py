@@ -11,7 +11,7 @@ from linkloom.concurrency import computed_once
 from linkloom.dataset import Scope
 from linkloom.functions.identifiers import NIL_ENTITY, is_nil_entity
 from linkloom.operators.candidates import nil_links, search_texts
-from linkloom.operators.decisions import BEST_FIRST, best_links
+from linkloom.operators.decisions import BEST_FIRST
 from linkloom.operators.evidence import LINK, bit_words, combine_bits, findings, pack_bits, unpack_bits
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.inference import summed_weight
@@ -87,9 +87,25 @@ class Proposals:
 
     @computed_once
     def best_by_text(self) -> DataFrame:
-        """The best row of `by_text` for each spelling, with `n_candidates`."""
-        scored = self.by_text.withColumn("score", summed_weight(self._rules))
-        winners = best_links(pack_bits(scored, self._names), per="mention_text").drop("score")
+        """The best row of `by_text` for each spelling, with `n_candidates`. NIL enters only after the shuffle."""
+
+        def ranked(rows: DataFrame) -> DataFrame:
+            scored = unpack_bits(rows, self._names).withColumn("_rank", -summed_weight(self._rules))
+            return pack_bits(scored, self._names).withColumn("_link", F.struct("_rank", "entity_id", *self._nil_bits))
+
+        is_nil = is_nil_entity()
+        texts = ranked(self.dictionaries["mention_text"]).groupBy("mention_text").agg(
+            F.min(F.when(~is_nil, F.col("_link"))).alias("_best"),
+            F.count_if(~is_nil).alias("n_candidates"),
+            F.bool_or(is_nil | F.lit(self._proposes_nil)).alias("_has_nil"),
+            *(
+                F.bit_or(F.when(is_nil, F.col(word)).otherwise(0)).bitwiseOR(bits).alias(word)
+                for word, bits in self._nil_bits.items()
+            ),
+        )
+        best = F.least("_best", F.when(F.col("_has_nil"), F.col("_link")))
+        winners = ranked(texts.withColumn("entity_id", F.lit(NIL_ENTITY))).withColumn("_best", best)
+        winners = winners.select("mention_text", "_best.*", "n_candidates").drop("_rank")
         return unpack_bits(materialize(winners), self._names)
 
     def hot_keys(self, scope: Scope) -> dict[str, Grids]:
