@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import trigram_set, word_set
 from linkloom.operators.frames import as_rows
-from linkloom.operators.sieve import may_match
-from linkloom.operators.skew import drop_matching, keep_matching, split_join
+from linkloom.operators.sieve import keep_few, may_match
+from linkloom.operators.skew import broadcast_if_small, drop_matching, keep_matching, split_join
 from linkloom.sources.scratch import materialize, materialize_all
 
 # A shorter text is one edit away from too many names to be taken for a misspelling.
@@ -33,6 +33,10 @@ MAX_BLOCKS = 16
 MAX_ENUMERATED_WORDS = 8
 CROWDED_BUCKET = 64
 
+# The lowest bits of a set's sketch hold its size, or their largest value for any size from there on.
+_SIZE_BITS = 8
+_LARGE = (1 << _SIZE_BITS) - 1
+
 
 def unknown_texts(mentions: DataFrame, entities: DataFrame, min_length: int = 0) -> DataFrame:
     """The distinct `mention_text`s of some length that are no entity's name."""
@@ -104,21 +108,31 @@ def trigram_matches(
     of_texts, of_names = materialize_all(*(_minhash_bands(side, bands, band_size) for side in (texts, names)))
     crowded = materialize(of_names.groupBy("signature").count().where(F.col("count") > CROWDED_BUCKET).drop("count"))
     if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
         members = materialize_all(_members_of(crowded, texts, of_texts), _members_of(crowded, names, of_names))
         rarest_of_texts, rarest_of_names = _rarest_items(*members, threshold)
         of_texts = _split_buckets(of_texts, crowded, rarest_of_texts)
         of_names = _split_buckets(of_names, crowded, rarest_of_names)
-    return _similar_entities(_pair_up(of_texts, of_names, texts, names), entities, threshold, trigram_set)
+    pairs = _pair_up(of_texts, of_names, texts, names, _could_reach(threshold))
+    return _similar_entities(pairs, entities, threshold, trigram_set)
+
+
+def _could_reach(threshold: Fraction) -> str:
+    """A condition on sketches: similar sets of the sizes m and n differ in at most (m + n)(1 - t) / (1 + t) items."""
+    share = (1 - threshold) / (1 + threshold)
+    m, n = (f"({side}_sketch & {_LARGE})" for side in ("text", "name"))
+    differing = f"bit_count(shiftrightunsigned(text_sketch ^ name_sketch, {_SIZE_BITS}))"
+    return f"{differing} * {share.denominator}L <= ({m} + {n}) * {share.numerator} OR greatest({m}, {n}) = {_LARGE}"
 
 
 def _members_of(buckets: DataFrame, side: DataFrame, signatures: DataFrame) -> DataFrame:
-    return keep_matching(side, keep_matching(signatures, buckets).select("id"))
+    return keep_few(side, materialize(keep_matching(signatures, buckets).select("id")))
 
 
 def _split_buckets(signatures: DataFrame, crowded: DataFrame, rarest: DataFrame) -> DataFrame:
     """Replace each crowded signature of a set by one for each of its rarest items."""
-    split = split_join(keep_matching(signatures, crowded), rarest, "id").select("id", F.xxhash64("signature", "item"))
-    return drop_matching(signatures, crowded).union(split)
+    split = split_join(keep_matching(signatures, crowded), rarest, "id")
+    return drop_matching(signatures, crowded).union(split.select("id", F.xxhash64("signature", "item"), "sketch"))
 
 
 def _sides(texts: DataFrame, entities: DataFrame, to_set: Callable[[str], Column] | None = None) -> list[DataFrame]:
@@ -193,17 +207,21 @@ def _rarest_items(texts: DataFrame, names: DataFrame, threshold: Fraction) -> li
 
 
 def _minhash_bands(side: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """(id, signature) with one signature per band."""
+    """(id, signature, sketch) with one signature per band."""
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, band_size), dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
             offsets = batch["hashes"].offsets.to_numpy()
+            flips = np.uint64(1) << (hashes % np.uint64(64 - _SIZE_BITS) + np.uint64(_SIZE_BITS))
+            bits = np.bitwise_xor.reduceat(flips, offsets[:-1] - offsets[0]).view(np.int64)
+            sketch = bits | np.minimum(np.diff(offsets), _LARGE)
             for band in multipliers:
                 # An odd multiplier permutes the hashes; the signature mixes each permutation's minimum.
                 minima = np.minimum.reduceat(band[:, None] * hashes, offsets[:-1] - offsets[0], axis=1)
-                yield pa.record_batch([batch["id"], minima.sum(axis=0).view(np.int64)], ["id", "signature"])
+                signature = minima.sum(axis=0).view(np.int64)
+                yield pa.record_batch([batch["id"], signature, sketch], ["id", "signature", "sketch"])
 
     hashed = side.select("id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
-    return hashed.mapInArrow(sign, "id long, signature long")
+    return hashed.mapInArrow(sign, "id long, signature long, sketch long")
