@@ -15,9 +15,10 @@ from linkloom.operators.evidence import rules_that_hold
 from linkloom.operators.frames import as_rows, small_table, total
 from linkloom.operators.inference import SCORE_DECIMALS, log_odds, ranking_score
 from linkloom.operators.prepare import COARSE_TYPES
+from linkloom.operators.sieve import may_match
 from linkloom.operators.skew import split_join, split_left_join
 from linkloom.rules.model import RuleSet
-from linkloom.sources.scratch import materialize, materialize_all
+from linkloom.sources.scratch import materialize
 
 LINK_COUNTS = ("n_links", "n_labelled", "n_correct")
 
@@ -128,8 +129,11 @@ def nil_cluster_quality(clusters: DataFrame, query_mentions: DataFrame, key: Ans
     `n_unclustered`. Both figures follow from how much each cluster shares with each id, so items are not paired.
     """
     numbered = key.queries.where(F.col("canonical").rlike(rf"\A{NIL_ANSWER}[0-9]+\z")).select("query_id", "canonical")
-    placed = split_join(query_mentions, clusters, "mention_id").select("query_id", "cluster_id").distinct()
-    items = materialize(split_left_join(*materialize_all(numbered, placed), "query_id"))
+    numbered = materialize(numbered)
+    asked = materialize(split_join(query_mentions, numbered, "query_id", "left_semi"))
+    placed = split_join(asked, may_match(clusters, asked.select("mention_id")), "mention_id")
+    placed = materialize(placed.select("query_id", "cluster_id").distinct())
+    items = materialize(split_left_join(numbered, placed, "query_id"))
     shares = split_join(items, items.groupBy("query_id").agg((1 / F.count("*")).alias("share")), "query_id")
     cluster = F.expr("struct(cluster_id, if(cluster_id IS NULL, query_id, NULL)) AS cluster")
     overlaps = materialize(shares.groupBy(cluster, "canonical").agg(F.sum("share").alias("count")))
