@@ -176,7 +176,8 @@ def _with_shared_facts(rules: Sequence[Rule], facts: Sequence[Facts], scope: Sco
     whole = replace(scope, store_candidates=partial(links_of, stand_ins.members))
     own_facts = partial(_merged_facts, [one for one in facts if one not in shared], whole)
     _, own = concurrently(scope.data.spark, lambda: described.candidates, own_facts)
-    members = stand_ins.members if own is None else split_join(stand_ins.members, own, "mention_id", "left")
+    # Both sides have one row per mention, so no key is hot and the facts can stay where they were merged.
+    members = stand_ins.members if own is None else stand_ins.members.join(own, "mention_id", "left")
     unknown = [*members.columns, *(rule.name for rule in rules if rule.find)]
     names_unknown = re.compile("|".join(map(re.escape, unknown)), re.IGNORECASE).search
     return links_of(members, [rule for rule in rules if not rule.find and not names_unknown(rule.where)])
