@@ -23,6 +23,7 @@ from linkloom.operators.frames import constant_array, count_at_most, small_table
 from linkloom.operators.sieve import cannot_match, may_match, may_match_many
 from linkloom.operators.skew import first_per_group, split_join
 from linkloom.sources import filesystem
+from linkloom.sources.scratch import COMPRESSION
 from linkloom.sources.store import TableStore
 
 # The file that completes a folder. That of a merged folder lists the name, least key and greatest key of each file.
@@ -73,7 +74,7 @@ class AppendTable:
         while len(due := runs[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE and due[0].size <= due[-1].size:
             runs[-MERGED_AT_ONCE:] = [self._merge_runs(due)]
         folder = f"{self.path}/{_Run(batch, batch).name}"
-        rows.to(self.schema).write.parquet(folder, mode="overwrite")
+        rows.to(self.schema).write.parquet(folder, mode="overwrite", compression=COMPRESSION)
         filesystem.write_note(self.spark, f"{folder}/{MARKER}", "")
         return self._scan([folder]).drop(_BATCH)
 
@@ -127,7 +128,7 @@ class AppendTable:
         n_files = max(FILES_PER_BATCH * merged.size, math.ceil(rows.count() / MAX_ROWS_PER_FILE))
         # The hash lets the rows of a hot key span several files.
         ordered = rows.repartitionByRange(n_files, key, F.xxhash64(*self._columns)).sortWithinPartitions(key)
-        ordered.write.parquet(folder, mode="overwrite")
+        ordered.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
         files = self.spark.read.schema(self.schema).parquet(folder).where(key.isNotNull()).groupBy(
             "_metadata.file_name"
         )
