@@ -158,19 +158,21 @@ class Linker:
         return proposals.evidence(scope.mentions, proposals.hot_keys(scope))
 
     def _special_candidates(self) -> DataFrame:
-        return self.proposals.evidence(self._corpus.special_mentions, self._hot_keys)
+        return self.proposals.evidence(self._corpus.special_mentions, self._hot_keys, few=True)
 
     def _stand_ins(self) -> StandIns:
         self._prepare_corpus(lambda: self._hot_keys)
         plain, special = self.data.mentions.where("is_plain"), self._corpus.special_mentions
         texts = materialize(plain.select("mention_text").distinct())
-        texts = texts.selectExpr(f"{_SHARED_STAND_IN} AS mention_id", "mention_text")
+        shared = f"{_SHARED_STAND_IN} AS mention_id"
         own_links = self._special_candidates().selectExpr(f"{_OWN_STAND_IN} AS mention_id", "* EXCEPT (mention_id)")
-        links = own_links.unionByName(self.proposals.look_up(texts, self.proposals.by_text, {}).drop("mention_text"))
+        links = own_links.unionByName(self.proposals.of_texts(texts).selectExpr(shared, "* EXCEPT (mention_text)"))
+        texts = texts.selectExpr(shared, "mention_text")
         scope = Scope(self.data, texts.union(special.selectExpr(_OWN_STAND_IN, "mention_text")), lambda: links)
         members = plain.selectExpr("mention_id", f"{_SHARED_STAND_IN} AS stand_in")
         members = members.union(special.select("mention_id").distinct().selectExpr("mention_id", _OWN_STAND_IN))
-        return StandIns(scope, members, self._hot_keys["mention_text"])
+        of_row = f"if(is_plain, {_SHARED_STAND_IN}, {_OWN_STAND_IN})"
+        return StandIns(scope, members, self._hot_keys["mention_text"], of_row)
 
     def _best(self, evidence: DataFrame) -> DataFrame:
         return decisions.best_links(inference.marginals(evidence, self.rules).selectExpr(*LINK, "score", "probability"))

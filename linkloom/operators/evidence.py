@@ -14,7 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from linkloom.concurrency import concurrently
 from linkloom.functions.identifiers import is_nil_entity
 from linkloom.operators.frames import union_all
-from linkloom.operators.skew import Grids, salted_join, split_join
+from linkloom.operators.skew import Grids, detailed_join, salted_join, split_join
 from linkloom.rules.model import Facts, Rule
 from linkloom.sources.scratch import materialize
 
@@ -44,11 +44,13 @@ class StandIns(NamedTuple):
 
     `scope` has the stand-ins as its mentions, `members` is (mention_id, stand_in) for every real mention, and `hot`
     lists the stand-ins that make the most links. Facts are joined to these two sides, which are multiplied out last.
+    `of_row` is the SQL expression that gives a mention row its stand-in.
     """
 
     scope: Scope
     members: DataFrame
     hot: Grids
+    of_row: str
 
 
 def refine(rules: Sequence[Rule], scope: Scope, stand_ins: StandIns | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def refine(rules: Sequence[Rule], scope: Scope, stand_ins: StandIns | None = Non
         scope.data.spark,
         partial(_with_shared_facts, rules, facts, scope, stand_ins)
         if stand_ins
-        else partial(_with_facts, facts, scope),
+        else partial(_with_facts, rules, facts, scope),
         partial(_found_by, rules, scope, LINK),
     )
     for key, selections in found.items():
@@ -147,40 +149,64 @@ def _found_by(rules: Sequence[Rule], scope: Scope, keys: Sequence[str]) -> dict[
     return by_key
 
 
-def _with_facts(facts: Sequence[Facts], scope: Scope) -> DataFrame:
-    """The candidates with the facts about their entities and their mentions."""
+def _with_facts(rules: Sequence[Rule], facts: Sequence[Facts], scope: Scope) -> DataFrame:
+    """The candidates with the facts about their entities and their mentions, and the columns of `_narrowed`."""
     of_entities = [one for one in facts if one.about == "entity_id"]
     of_mentions = [one for one in facts if one not in of_entities]
     described = replace(scope, store_candidates=partial(_described_links, of_entities, scope, stored=bool(of_mentions)))
     links, mention_facts = concurrently(
         scope.data.spark, lambda: described.candidates, partial(_merged_facts, of_mentions, described)
     )
-    return links if mention_facts is None else split_join(links, mention_facts, "mention_id", "left")
+    if mention_facts is None:
+        return links
+    narrow, flags = _narrowed(links, scope, rules, mention_facts.columns)
+    return unpack_bits(split_join(narrow, mention_facts, "mention_id", "left"), flags)
 
 
 def _with_shared_facts(rules: Sequence[Rule], facts: Sequence[Facts], scope: Scope, stand_ins: StandIns) -> DataFrame:
-    """The rows of `_with_facts`, for which only mentions and the links of their stand-ins are shuffled.
+    """The rows of `_with_facts`, for which only mentions and the links of their stand-ins are shuffled."""
+    of_entities = [one for one in facts if one.about == "entity_id"]
+    of_texts = [one for one in facts if one.from_text and one not in of_entities]
+    of_mentions = [one for one in facts if one not in (*of_entities, *of_texts)]
+    shared = stand_ins.scope
+
+    def store_links() -> DataFrame:
+        # In this order the ids of stand-ins compress well, here and in every shuffle that follows.
+        return materialize(_described_links(of_entities, shared, stored=False).sortWithinPartitions("mention_id"))
+
+    described = replace(shared, store_candidates=store_links)
+    text_facts = cache(partial(_merged_facts, of_texts, described))
+
+    def links_of(members: DataFrame, to_decide: Sequence[Rule] = ()) -> DataFrame:
+        details = text_facts()
+        unknown = [*members.columns, *(() if details is None else details.columns)]
+        links, flags = _narrowed(described.candidates, shared, to_decide, unknown)
+        sides = [rows.withColumnRenamed("mention_id", "stand_in") for rows in (links, details) if rows is not None]
+        join = salted_join if details is None else detailed_join
+        return unpack_bits(join(members, *sides, "stand_in", stand_ins.hot).drop("stand_in"), flags)
+
+    whole = replace(
+        scope, store_candidates=partial(links_of, stand_ins.members), stand_ins=stand_ins._replace(scope=described)
+    )
+    _, own = concurrently(scope.data.spark, lambda: described.candidates, partial(_merged_facts, of_mentions, whole))
+    # Both sides have one row per mention, so no key is hot and the facts can stay where they were merged.
+    return links_of(stand_ins.members if own is None else stand_ins.members.join(own, "mention_id", "left"), rules)
+
 
-    Rules that name nothing about the single mention are decided for the stand-ins, so one bit travels in place of
-    their facts. They come as columns that start with `_HOLDS`.
+def _narrowed(links: DataFrame, scope: Scope, rules: Sequence[Rule], unknown: Sequence[str]) -> tuple[
+    DataFrame, list[str]
+]:
+    """A scope's described links with their rules as bits, and the names of those bits.
+
+    Rules that name none of the `unknown` columns are decided now, so one bit travels in place of their facts.
+    Their names start with `_HOLDS`.
     """
-    shared = [one for one in facts if one.about == "entity_id" or one.from_text]
-    described = replace(stand_ins.scope, store_candidates=lambda: materialize(_with_facts(shared, stand_ins.scope)))
-
-    def links_of(members: DataFrame, decided: Sequence[Rule] = ()) -> DataFrame:
-        holds = {f"{_HOLDS}{rule.name}": F.expr(f"({rule.where}) IS TRUE") for rule in decided}
-        flags = [*stand_ins.scope.candidates.drop(*LINK).columns, *holds]
-        links = pack_bits(described.candidates.withColumns(holds), flags).withColumnRenamed("mention_id", "stand_in")
-        return unpack_bits(salted_join(members, links, "stand_in", stand_ins.hot).drop("stand_in"), flags)
-
-    whole = replace(scope, store_candidates=partial(links_of, stand_ins.members))
-    own_facts = partial(_merged_facts, [one for one in facts if one not in shared], whole)
-    _, own = concurrently(scope.data.spark, lambda: described.candidates, own_facts)
-    # Both sides have one row per mention, so no key is hot and the facts can stay where they were merged.
-    members = stand_ins.members if own is None else stand_ins.members.join(own, "mention_id", "left")
-    unknown = [*members.columns, *(rule.name for rule in rules if rule.find)]
-    names_unknown = re.compile("|".join(map(re.escape, unknown)), re.IGNORECASE).search
-    return links_of(members, [rule for rule in rules if not rule.find and not names_unknown(rule.where)])
+    pending = [*unknown, *(rule.name for rule in rules)]
+    names_pending = re.compile("|".join(map(re.escape, pending)), re.IGNORECASE).search
+    decided = [rule for rule in rules if not rule.find and not names_pending(rule.where)]
+    holds = {f"{_HOLDS}{rule.name}": F.expr(f"({rule.where}) IS TRUE") for rule in decided}
+    flags = [*(name for name, kind in scope.candidates.dtypes if kind == "boolean"), *holds]
+    return pack_bits(links.withColumns(holds), flags), flags
 
 
 def _described_links(facts: Sequence[Facts], scope: Scope, stored: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from linkloom.linker import Linker
 from linkloom.operators import decisions, diagnostics, inference
 from linkloom.operators.answer_files import AnswerKey
 from linkloom.operators.corpus import nil_clusters
-from linkloom.operators.evidence import LINK
+from linkloom.operators.evidence import LINK, pack_bits, unpack_bits
 from linkloom.operators.skew import split_join
 from linkloom.rules.catalog import DEFAULT_RULES, FUZZY_RULES, REFINED_RULES
 from linkloom.rules.model import RuleSet
@@ -111,9 +111,10 @@ def _query_mentions_of_corpus(data: Dataset) -> DataFrame:
 
 
 def _rule_patterns(linker: Linker) -> DataFrame:
-    evidence = materialize(linker.evidence())
-    results = decisions.query_results_of_corpus(_query_mentions_of_corpus(linker.data), evidence)
-    return diagnostics.rule_patterns(evidence, labelled(results, linker.data), linker.rules.names)
+    data, names = linker.data, linker.rules.names
+    evidence = materialize(pack_bits(linker.evidence(), names))
+    results = decisions.query_results_of_corpus(materialize(_query_mentions_of_corpus(data)), evidence)
+    return diagnostics.rule_patterns(unpack_bits(evidence, names), unpack_bits(labelled(results, data), names), names)
 
 
 def _compare(data: Dataset, variants: dict) -> DataFrame:

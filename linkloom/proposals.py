@@ -16,7 +16,15 @@ from linkloom.operators.evidence import LINK, bit_words, combine_bits, findings,
 from linkloom.operators.frames import union_all, without_nulls
 from linkloom.operators.inference import summed_weight
 from linkloom.operators.sieve import cannot_match, keep_few, may_match
-from linkloom.operators.skew import Grids, first_per_group, hot_keys, keep_matching, salted_join, split_join
+from linkloom.operators.skew import (
+    Grids,
+    broadcast_if_small,
+    first_per_group,
+    hot_keys,
+    keep_matching,
+    salted_join,
+    split_join,
+)
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
 
@@ -85,6 +93,19 @@ class Proposals:
             )
         return unpack_bits(spellings, self._names)
 
+    def of_texts(self, texts: DataFrame) -> DataFrame:
+        """The evidence of a plain mention for each of some stored, distinct texts, without shuffling either side.
+
+        A few links of other trimmed spellings come with it.
+        """
+        spellings = self.dictionaries["mention_text"].where("mention_text = trim(mention_text)")
+        if not self._proposes_nil:
+            return unpack_bits(may_match(spellings, texts), self._names)
+        nil = split_join(texts, broadcast_if_small(spellings.where(is_nil_entity())), "mention_text", "left")
+        bits = {word: F.zeroifnull(word).bitwiseOR(own) for word, own in self._nil_bits.items()}
+        nil = nil.withColumns({"entity_id": F.lit(NIL_ENTITY), **bits})
+        return unpack_bits(may_match(spellings.where(~is_nil_entity()), texts).unionByName(nil), self._names)
+
     @computed_once
     def best_by_text(self) -> DataFrame:
         """The best row of `by_text` for each spelling, with `n_candidates`. NIL enters only after the shuffle."""
@@ -120,11 +141,12 @@ class Proposals:
             zip(joins, hot_keys(*((*sides, key) for key, sides in joins.items())), strict=True)
         ) if joins else {}
 
-    def evidence(self, mentions: DataFrame, hot: dict[str, Grids]) -> DataFrame:
-        """The evidence of any mentions, given with all their rows."""
+    def evidence(self, mentions: DataFrame, hot: dict[str, Grids], few: bool = False) -> DataFrame:
+        """The evidence of any mentions, given with all their rows. For a `few` stored ones, spellings are sifted."""
         parts = [nil_links(mentions).withColumns(self._nil_bits)] if self._proposes_nil else []
         for key, proposed in self.dictionaries.items():
             if key == "mention_text":
+                proposed = may_match(proposed, mentions.select(key)) if few else proposed
                 parts.append(salted_join(mentions.select("mention_id", key).distinct(), proposed, key, hot[key]))
             elif key == "search_text":
                 texts = search_texts(mentions, self._scope.data.query_texts, hot["mid"])

@@ -10,6 +10,7 @@ from linkloom.functions.text import word_count
 from linkloom.operators import candidates, refinement, similarity
 from linkloom.operators.features import abbreviation_expansions
 from linkloom.operators.refinement import PERSON_TYPE
+from linkloom.operators.sieve import may_match
 from linkloom.rules.model import Facts, Kind, Rule, RuleSet
 
 
@@ -62,8 +63,10 @@ def _lone_names(scope: Scope) -> DataFrame:
 
 def _context(scope: Scope) -> DataFrame:
     spans = scope.data.qualifier_spans
-    wanted = scope.candidates.selectExpr("mention_id", "explode(qualifiers) AS qualifier")
-    return refinement.supported_qualifiers(wanted, scope.mentions, spans).toDF("mention_id", "said_elsewhere")
+    shared, stand_in = (scope.stand_ins.scope, scope.stand_ins.of_row) if scope.stand_ins else (scope, "mention_id")
+    wanted = shared.candidates.selectExpr("mention_id AS stand_in", "explode(qualifiers) AS qualifier")
+    rows = may_match(scope.mentions.selectExpr("*", f"{stand_in} AS stand_in"), spans.select("doc_id"))
+    return refinement.supported_qualifiers(wanted, rows, spans, "stand_in").toDF("mention_id", "said_elsewhere")
 
 
 def _ambiguous_towns(scope: Scope) -> DataFrame:
