@@ -12,9 +12,9 @@ from linkloom.functions.text import capitals, normal_form, word_count
 from linkloom.linker import Linker
 from linkloom.operators.decisions import external_ids
 from linkloom.operators.evidence import pack_bits, unpack_bits
-from linkloom.operators.inference import summed_weight
+from linkloom.operators.inference import marginals, summed_weight
 from linkloom.operators.knowledge_base import anchor_frequencies
-from linkloom.operators.sieve import may_match
+from linkloom.operators.sieve import may_match, sparse_left_join
 from linkloom.operators.skew import keep_matching, split_join
 from linkloom.rules.model import RuleSet
 from linkloom.sources.scratch import materialize
@@ -33,23 +33,25 @@ def link_feature_names(rules: RuleSet) -> list[str]:
 
 
 def described_results(linker: Linker) -> DataFrame:
-    """The stored query results with `STRENGTHS`, `is_nil`, `is_mapped` and `n_words`."""
-    data = linker.data
-    results, anchors, traits, named = concurrently(
-        data.spark,
-        lambda: materialize(pack_bits(linker.query_results(), linker.rules.names)),
-        lambda: materialize(_anchor_shares(data)),
-        lambda: materialize(_entity_traits(data)),
-        lambda: materialize(_named_in_documents(data)),
+    """The stored query results with `STRENGTHS`, `is_nil`, `is_mapped` and `n_words` in place of `mention_id`."""
+    data, rules = linker.data, linker.rules
+    queries = data["eval_query"].select(
+        "query_id",
+        F.trim("doc_id").alias("doc_id"),
+        normal_form("query_text").alias("form"),
+        word_count("query_text").alias("n_words"),
+    )
+    results, anchors = concurrently(
+        data.spark, linker.query_results, lambda: materialize(_anchor_shares(data, queries.select("form")))
     )
-    queries = data["eval_query"].selectExpr("query_id", "trim(doc_id) AS doc_id", "trim(query_text) AS anchor")
-    # Document ids and texts are the widest columns, so they join the links late and leave them early.
-    links = split_join(results, traits, "entity_id", "left")
-    links = split_join(links, queries.withColumn("n_words", word_count("anchor")), "query_id")
-    links = split_join(links, named, ["doc_id", "entity_id"], "left").withColumn("form", normal_form("anchor"))
-    links = unpack_bits(split_join(links, anchors, ["form", "entity_id"], "left"), linker.rules.names)
-    links = links.withColumns({"prior": summed_weight(linker.rules.candidate_rules), "is_nil": is_nil_entity()})
-    return materialize(links.drop("doc_id", "anchor", "form").fillna(0).fillna(False))
+    # Scores follow from the rules, so they are added after the joins. Document ids and texts leave early.
+    links = pack_bits(results.select("query_id", "entity_id", *rules.names), rules.names)
+    links = materialize(split_join(split_join(links, _entity_traits(data), "entity_id", "left"), queries, "query_id"))
+    named = materialize(_named_in_documents(data, links.select("doc_id", "entity_id")))
+    links = sparse_left_join(links, named, ["doc_id", "entity_id"]).drop("doc_id")
+    links = marginals(unpack_bits(split_join(links, anchors, ["form", "entity_id"], "left"), rules.names), rules)
+    links = links.withColumns({"prior": summed_weight(rules.candidate_rules), "is_nil": is_nil_entity()})
+    return materialize(links.drop("form").fillna(0).fillna(False))
 
 
 def link_features(described: DataFrame) -> DataFrame:
@@ -80,10 +82,11 @@ def _rivals(described: DataFrame) -> DataFrame:
     return described.groupBy("query_id").agg(*map(F.expr, (*best, *others)))
 
 
-def _anchor_shares(data: Dataset) -> DataFrame:
-    """How many page links with a text, in normal form, go to an entity, and which share of them that is."""
-    frequencies = anchor_frequencies(data["page_link"]).groupBy(normal_form("anchor").alias("form"), "entity_id")
-    counts = frequencies.agg(F.sum("frequency").alias("anchor_links"))
+def _anchor_shares(data: Dataset, forms: DataFrame) -> DataFrame:
+    """How many page links with a text of the normal `forms` go to an entity, and which share of them that is."""
+    page_links = may_match(data["page_link"].withColumn("form", normal_form("anchor")), forms)
+    frequencies = anchor_frequencies(page_links.withColumn("anchor", F.col("form")))
+    counts = frequencies.selectExpr("anchor AS form", "entity_id", "frequency AS anchor_links")
     shares = split_join(counts, counts.groupBy("form").agg(F.sum("anchor_links").alias("total")), "form")
     return shares.selectExpr("form", "entity_id", "anchor_links", "anchor_links / total AS anchor_share")
 
@@ -94,12 +97,17 @@ def _entity_traits(data: Dataset) -> DataFrame:
     return popularity.join(mapped, "entity_id", "full")
 
 
-def _named_in_documents(data: Dataset) -> DataFrame:
-    """How surely a queried document spells out an entity's name or redirect; a shared spelling counts in part."""
+def _named_in_documents(data: Dataset, wanted: DataFrame) -> DataFrame:
+    """How surely a document spells out an entity's name or redirect; a shared spelling counts in part.
+
+    It holds for the stored (doc_id, entity_id) of `wanted`. The few others that pass the sieves meet no link later.
+    """
     titles = data.redirects.select("entity_id", F.trim("title"))
-    spellings = data.real_entities.union(titles).toDF("entity_id", "mention_text").distinct()
-    weighted = split_join(spellings, spellings.groupBy("mention_text").count(), "mention_text")
-    # The few other documents that pass the sieve meet no link later.
+    spellings = data.real_entities.union(titles).toDF("entity_id", "mention_text")
+    sought = materialize(may_match(spellings, wanted.select("entity_id")).distinct())
     said = may_match(data.phrases, data["eval_query"].selectExpr("trim(doc_id) AS doc_id"))
-    found = split_join(said.select("doc_id", "mention_text").distinct(), weighted, "mention_text")
-    return found.groupBy("doc_id", "entity_id").agg(F.round(F.sum(1 / F.col("count")), 6).alias("named_in_document"))
+    said = may_match(said.select("doc_id", "mention_text"), sought.select("mention_text"))
+    found = materialize(may_match(split_join(said, sought, "mention_text"), wanted).distinct())
+    sharing = may_match(spellings, found.select("mention_text")).distinct().groupBy("mention_text").count()
+    weighted = split_join(found, sharing, "mention_text").groupBy("doc_id", "entity_id")
+    return weighted.agg(F.round(F.sum(1 / F.col("count")), 6).alias("named_in_document"))

@@ -105,8 +105,7 @@ class Linker:
 
     def query_results(self) -> DataFrame:
         """The marginals of the links that may answer each query."""
-        self._prepare_queries()
-        return decisions.query_results(self.query_mentions, self.marginals(self.data.queried_mentions))
+        return decisions.query_results(self.query_mentions, self._of_queries.marginals(self.data.queried_mentions))
 
     def abridged_results(self, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
         """`query_results` and the counts of the links left out, by query; see `Proposals.abridged_evidence`.
@@ -142,6 +141,13 @@ class Linker:
     def _proposals_for(self, scope: Scope) -> Proposals:
         return self.proposals if self._shares_proposals else Proposals(self.rules, scope, self._among)
 
+    @computed_once
+    def _of_queries(self) -> Linker:
+        """A linker for just the queried mentions, which gathers no spellings but theirs."""
+        linker, texts = Linker(self.data, self.rules, self._among), self.data.queried_mentions.select("mention_text")
+        linker.proposals = Proposals(self.rules, self._corpus, self._among, texts)
+        return linker
+
     @computed_once
     def _hot_keys(self) -> dict[str, Grids]:
         return self.proposals.hot_keys(self._corpus)

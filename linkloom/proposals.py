@@ -38,20 +38,25 @@ class Proposals:
     """The merged proposals of a rule set's candidate rules; `operators.candidates` describes their forms.
 
     They are stored on first use. Unless a rule looks at the mentions, they are as large as the knowledge
-    base, and serve any number of batches of mentions.
+    base, and serve any number of batches of mentions. With `texts`, a stored table of `mention_text`, they serve
+    only mentions that have those texts.
     """
 
-    def __init__(self, rules: RuleSet, scope: Scope, among: DataFrame | None = None):
+    def __init__(self, rules: RuleSet, scope: Scope, among: DataFrame | None = None, texts: DataFrame | None = None):
         self._rules = rules.candidate_rules
         self._names = [rule.name for rule in self._rules]
         self._proposes_nil = not all(rule.find for rule in self._rules)
         self._nil_bits = bit_words(self._names, {rule.name: "true" for rule in self._rules if not rule.find})
         self._scope = scope
         self._among = among
+        self._texts = texts
 
     @computed_once
     def _found(self) -> dict[str, DataFrame]:
-        return findings(self._rules, self._scope, keys=("mention_id", "mention_text", "search_text"))
+        found = findings(self._rules, self._scope, keys=("mention_id", "mention_text", "search_text"))
+        if self._texts is not None and "mention_text" in found:
+            found["mention_text"] = may_match(found["mention_text"], self._texts)
+        return found
 
     @property
     def follow_from_text(self) -> bool:

@@ -1,4 +1,4 @@
-"""Describing the links of queries moves only the documents that queries ask about."""
+"""Describing the links of queries moves only the documents and spellings that queries ask about."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from linkloom.linker import Linker
 from tests.costs import shuffled_rows
 from tests.support import rows_of
 
+ANCHORS = 10_000
 MENTIONS = 10_000
 
 
@@ -22,3 +23,30 @@ def test_the_phrases_of_other_documents_are_not_shuffled(spark, inputs):
     found = rows_of(described.select("entity_id", "exact_str_match", "named_in_document"))
     assert found == [("NIL0000", False, 0.0), ("a", True, 0.5), ("b", True, 0.5)]
     assert shuffled < MENTIONS / 10
+
+
+def test_anchors_that_no_query_asks_about_are_not_shuffled(spark, inputs):
+    unasked = [("b", "a", f"Other {n}") for n in range(ANCHORS)]
+    data_dir = inputs(
+        mention=[("M0", "S1", "d0", "Pell")],
+        asquery=[("M0", "EL0", "Pell")],
+        eval_query=[("EL0", "d0", " Pell")],
+        entity=[("a", "Pell"), ("b", "Tesk")],
+        page_link=[("b", "a", "Pell"), ("b", "a", "PELL!"), ("b", "a", " pell"), ("a", "b", "P.E.L.L."), *unasked],
+    )
+    described, shuffled = shuffled_rows(spark, lambda: described_results(Linker(Dataset(spark, data_dir))))
+    found = rows_of(described.select("entity_id", "wiki_link", "anchor_links", "anchor_share"))
+    assert found == [("NIL0000", False, 0, 0.0), ("a", True, 3, 0.75)]
+    assert shuffled < ANCHORS / 10
+
+
+def test_a_name_in_the_document_counts_once_and_is_shared_with_entities_that_are_no_candidates(spark, inputs):
+    data_dir = inputs(
+        mention=[("M0", "S1", "d0", "Ann"), ("M1", "S2", "d0", "Ann Pell"), ("M2", "S3", "d0", "Ann Pell")],
+        asquery=[("M0", "EL0", "Ann")],
+        eval_query=[("EL0", "d0", "Ann")],
+        entity=[("a", "Ann Pell"), ("a", "Ann Pell"), ("b", "Ann Pell")],
+        page_link=[("b", "a", "Ann")],
+    )
+    described = described_results(Linker(Dataset(spark, data_dir)))
+    assert rows_of(described.select("entity_id", "named_in_document")) == [("NIL0000", 0.0), ("a", 0.5)]
